@@ -39,7 +39,7 @@ def correlated_peers(shapes: DataFrame, peers: int = 5, recall: float = 0.95) ->
     distinct = top_per_key(shapes, ["shape"], ["ticker"], peers + 1).withColumn("features", array_to_vector("shape"))
     cells = min(max(2, math.isqrt(count)), _MAX_CELLS)
     model = KMeans(k=cells, maxIter=5, initMode="random", predictionCol="cell", seed=0).fit(distinct)
-    members = checkpoint(model.transform(distinct).select("ticker", "shape", "cell"))
+    members = checkpoint(model.transform(distinct).selectExpr("ticker AS peer", "shape AS peer_shape", "cell"))
     centres = np.array(model.clusterCenters())
     sizes = np.zeros(len(centres), dtype=np.int64)
     for cell, size in members.groupBy("cell").count().collect():
@@ -83,8 +83,8 @@ def _rank_cells(shapes: pa.Array, centres: np.ndarray) -> np.ndarray:
 
 def _search(seekers: pa.Table, members: pa.Table, peers: int) -> pa.Table:
     """Each seeker's best matches among ``members``, itself left out."""
-    width = len((seekers if len(seekers) else members)["shape"][0])
-    left, right = (to_matrix(side["shape"].combine_chunks(), width) for side in (seekers, members))
+    width = len((seekers["shape"] or members["peer_shape"])[0])
+    left, right = (to_matrix(side.combine_chunks(), width) for side in (seekers["shape"], members["peer_shape"]))
     correlations = np.clip(left @ right.T, -1, 1)
     kept = min(peers + 1, len(right))
     columns = np.argpartition(-correlations, kept - 1, axis=1)[:, :kept].ravel()
@@ -92,7 +92,7 @@ def _search(seekers: pa.Table, members: pa.Table, peers: int) -> pa.Table:
     matches = pa.table(
         {
             "ticker": seekers["ticker"].take(rows),
-            "peer": members["ticker"].take(columns),
+            "peer": members["peer"].take(columns),
             "cell": members["cell"].take(columns),
             "correlation": correlations[rows, columns],
         }
