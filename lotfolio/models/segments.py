@@ -32,5 +32,5 @@ def segment_accounts(profiles: DataFrame, segments: int = 5) -> DataFrame:
     if not any(scales):
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*(t * scale for t, scale in zip(traits, scales)))))
-    model = KMeans(k=segments, maxIter=50, tol=0.01, predictionCol="segment", seed=0).fit(points)
+    model = KMeans(k=segments, maxIter=50, tol=0.01, solver="row", predictionCol="segment", seed=0).fit(points)
     return model.transform(points).drop("features")

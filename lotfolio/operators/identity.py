@@ -7,9 +7,9 @@ from lotfolio.functions.numbers import or_zero
 from lotfolio.functions.text import comparable_name, strip_to_null
 from lotfolio.operators.relational import latest_per_key, lookup, suffixed, tiled_join
 from lotfolio.operators.tickers import entries_in_force
-from lotfolio.runtime import checkpoint, parallelism
+from lotfolio.runtime import checkpoint, parallelism, written_out
 
-_SEGMENT = 10
+_SEGMENT_LENGTH = 10
 
 
 def suggest_tickers(trades: DataFrame, tickers: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -17,67 +17,61 @@ def suggest_tickers(trades: DataFrame, tickers: DataFrame, max_distance: int = 2
 
     Names are compared without padding, case or differences in accent encoding, by edit ``distance``.
     Ties go to the most recent entry. Beyond ``max_distance`` there is no suggestion.
+
+    Cut two such names at the same fixed places, and each segment of one becomes equal to that of
+    the other when ``max_distance`` characters are deleted from both. Any one segment therefore finds
+    all of a name's matches, and each name uses the one that finds fewest, so common words cost nothing.
     """
     entries = entries_in_force(tickers).withColumn("ticker", strip_to_null("ticker"))
-    names = checkpoint(
-        trades.select("asset")
-        .dropna()
-        .distinct()
-        .join(entries, "asset", "full")
-        .withColumn("name", comparable_name("asset"))
-    )
+    traded = trades.select("asset").dropna().distinct()
+    names = checkpoint(traded.join(entries, "asset", "full").withColumn("name", comparable_name("asset")))
     unknown = names.where(F.col("seq").isNull()).select("asset", "name")
-    listed = latest_per_key(names.where(F.col("ticker").isNotNull()), ["name"], ["seq"])
+    sought = _segments(unknown, F.length("name"))
+    listed = _segments(names.where(F.col("ticker").isNotNull()), F.length("name") + max_distance)
+    listed = suffixed(listed, "listed", "start", "seq", "ticker")
+
+    alike = checkpoint(_alike_segments(sought, listed, max_distance))
+    yields = alike.groupBy("start", "text").agg(F.sum("names").alias("found"))
+    rated = lookup(sought, yields, ["start", "text"]).withColumn("rarity", -or_zero("found"))
+    probes = checkpoint(latest_per_key(rated, ["asset"], ["rarity", "start"]).join(alike, ["start", "text"]))
 
-    wanted = unknown.select(F.unhex(F.md5("name")).alias("name_id"), "name").distinct()
-    distance = F.levenshtein("name", "name_listed", max_distance)
     matches = (
-        lookup(_candidates(wanted, listed, max_distance), wanted, "name_id")
-        .transform(lookup, suffixed(listed, "listed", "seq", "ticker"), "seq")
-        .withColumn("distance", distance)
+        tiled_join(probes, listed, ["start", "text_listed"])
+        .withColumn("distance", F.levenshtein("name", "name_listed", max_distance))
         .where(F.col("distance") >= 0)
         .withColumn("closeness", -F.col("distance"))
     )
-    return lookup(unknown, latest_per_key(matches, ["name"], ["closeness", "seq"]), "name").select(
+    return unknown.join(latest_per_key(matches, ["asset"], ["closeness", "seq"]), "asset", "left").select(
         "asset", F.col("asset_listed").alias("suggested_asset"), "ticker", "distance"
     )
 
 
-def _candidates(wanted: DataFrame, listed: DataFrame, edits: int) -> DataFrame:
-    """Pairs of ``name_id`` and ``seq`` that include all pairs of names within ``edits`` of each other.
+def _segments(names: DataFrame, length: Column) -> DataFrame:
+    """One row per ``start`` and ``text`` of the segments that cover ``length``, padded to equal size."""
+    starts = F.sequence(F.lit(1), F.greatest(length, F.lit(1)), F.lit(_SEGMENT_LENGTH))
+    text = F.rpad(F.substring("name", F.col("start"), _SEGMENT_LENGTH), _SEGMENT_LENGTH, " ")
+    return names.withColumn("start", F.explode(starts)).withColumn("text", text)
 
-    Cut two such names at the same fixed places, and every segment of one can be made equal to that
-    of the other by deleting up to ``edits`` characters from each. Any one segment therefore finds
-    all matches, and each name uses the one that finds fewest, so a common word costs nothing.
-    """
-    index = _deletion_signatures(listed, "seq", edits, F.length("name") + edits)
-    probes = _deletion_signatures(wanted, "name_id", edits, F.length("name"))
-    hits = checkpoint(
-        lookup(probes, index.groupBy("signature").count().hint("merge"), "signature")
-        .groupBy("name_id", "segment")
-        .agg(
-            or_zero(F.sum("count")).alias("found"),
-            F.collect_set(F.when(F.col("count") > 0, F.col("signature"))).alias("signatures"),
-        )
-        .groupBy("name_id")
-        .agg(F.explode(F.min_by("signatures", "found")).alias("signature"))
-    )
-    return tiled_join(hits, index.select("seq", "signature"), ["signature"]).select("name_id", "seq").distinct()
 
+def _alike_segments(sought: DataFrame, listed: DataFrame, deletions: int) -> DataFrame:
+    """The distinct sought and listed segments that deletions make equal, and how many ``names`` have the latter."""
 
-def _deletion_signatures(names: DataFrame, key: str, edits: int, covered: Column) -> DataFrame:
-    """A hash for each way to delete up to ``edits`` characters from each segment of each name."""
-    starts = F.sequence(F.lit(1), F.greatest(covered, F.lit(1)), F.lit(_SEGMENT))
-    variants = (
-        names.repartition(parallelism(names.sparkSession), key)
-        .select(key, "name", F.explode(starts).alias("segment"))
-        .select(key, "segment", F.substring("name", F.col("segment"), _SEGMENT).alias("text"), F.lit(1).alias("cut"))
+    def shortened(segments: DataFrame, text: str) -> DataFrame:
+        spread = segments.repartition(parallelism(segments.sparkSession), text)
+        variants = spread.withColumns({"rest": F.col(text), "cut": F.lit(1)})
+        for deleted in range(deletions):
+            variants = variants.withColumn("cut", F.explode(F.sequence("cut", F.lit(_SEGMENT_LENGTH - deleted))))
+            variants = variants.withColumn("rest", F.overlay("rest", F.lit(""), "cut", 1))
+        return variants.drop("cut")
+
+    sought_texts = sought.select("start", "text").distinct()
+    listed_texts = listed.groupBy("start", "text_listed").agg(F.count("*").alias("names"))
+    return (
+        shortened(sought_texts, "text")
+        .join(shortened(listed_texts, "text_listed").hint("merge"), ["start", "rest"])
+        .drop("rest")
+        .distinct()
     )
-    for _ in range(edits):
-        # Cuts move rightwards only, and a cut past the end deletes nothing.
-        variants = variants.withColumn("cut", F.explode(F.sequence("cut", F.length("text") + 1)))
-        variants = variants.withColumn("text", F.overlay("text", F.lit(""), "cut", 1))
-    return variants.select(key, "segment", F.xxhash64("segment", "text").alias("signature"))
 
 
 def identity_groups(tickers: DataFrame) -> DataFrame:
@@ -88,11 +82,11 @@ def identity_groups(tickers: DataFrame) -> DataFrame:
     entries = tickers.where(F.col("asset").isNotNull())
     names = entries.groupBy("asset").agg(F.max("seq").alias("node"))
     links = lookup(entries.select("asset", strip_to_null("ticker").alias("ticker")).dropna(), names, "asset")
-    anchors = links.groupBy("ticker").agg(F.max("node").alias("node"))
+    anchors = checkpoint(links.groupBy("ticker").agg(F.max("node").alias("node")))
     edges = lookup(suffixed(links, "a", "ticker"), suffixed(anchors, "b", "ticker"), "ticker")
 
     anchored = anchors.groupBy("node").agg(F.count("*").alias("tickers"))
-    members = (
+    members = checkpoint(
         names.join(anchored, "node", "left")
         .join(connected_components(edges), "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
@@ -112,17 +106,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges into its neighbour of lowest random rank. The graph shrinks by a constant factor in each
     pass, so a chain of any length takes logarithmically many passes.
     """
-    edges = checkpoint(_without_loops(edges))
+    edges = written_out(_without_loops(edges))
     labels = edges.selectExpr("node_a AS node", "node_b AS component").limit(0)
     merges = []
     while not edges.isEmpty():
         merges.append(checkpoint(_merge_targets(edges, seed=len(merges))))
         for side in "ab":
             edges = lookup(edges, suffixed(merges[-1], side), f"node_{side}")
-        edges = checkpoint(_without_loops(edges.selectExpr("component_a AS node_a", "component_b AS node_b")))
+        edges = written_out(_without_loops(edges.selectExpr("component_a AS node_a", "component_b AS node_b")))
     for merge in reversed(merges):
         labels = _follow(merge, labels)
-    return checkpoint(labels)
+    return labels
 
 
 def _without_loops(edges: DataFrame) -> DataFrame:

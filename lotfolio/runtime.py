@@ -69,3 +69,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def written_out(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but through a Parquet table, whose true size the optimizer can see.
+
+    A checkpoint keeps the size estimate of its plan. In a loop of joins those estimates multiply
+    until merely calculating them stalls the job.
+    """
+    path = fresh_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

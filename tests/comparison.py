@@ -4,6 +4,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -27,6 +28,13 @@ def stated(name: str, data_dir: str | Path) -> pa.Table:
     return run_sql(statement(name), data_dir)
 
 
+def recent_returns(data_dir: str | Path) -> pd.DataFrame:
+    """Clipped returns with a row per ticker and a column for each of the last sixty quoted days."""
+    days = "SELECT DISTINCT quote_date FROM share_quotes WHERE quote_date <= '2024-01-30' ORDER BY 1 DESC LIMIT 60"
+    returns = stated("share_returns", data_dir).to_pandas().set_index(["ticker", "quote_date"]).daily_return
+    return returns.unstack().reindex(columns=run_sql(days, data_dir)["quote_date"].to_pylist())
+
+
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Both have the same columns, types and rows; doubles may differ by rounding."""
     actual, expected = (_plain(table) for table in (actual, expected))

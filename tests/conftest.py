@@ -59,3 +59,9 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=[("spark", "sample_dir"), ("strained", "odd_dir")], ids=["sample", "odd"])
+def case(request) -> tuple[SparkSession, str]:
+    """A session and a folder of tables: the sample as it is, and the odd rows under strain."""
+    return tuple(map(request.getfixturevalue, request.param))
