@@ -1,22 +1,36 @@
 """Read-only questions to the file system that Spark itself uses: local, HDFS or an object store."""
 
+import re
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def literal_pattern(path: str) -> str:
+    """The pattern that matches just this path. Spark writes to paths but reads from patterns."""
+    return re.sub(r"[][{}*?]", r"\\\g<0>", path)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a folder."""
     file_system, location = _locate(spark, path)
-    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
+    return file_system.getFileStatus(location).isDirectory()
 
 
 def subfolders_holding(spark: SparkSession, folder: str, file_name: str) -> list[str]:
     """The sorted names of the subfolders that hold a file of that name."""
-    file_system, pattern = _locate(spark, f"{folder}/*/{file_name}")
+    file_system, pattern = _locate(spark, f"{literal_pattern(folder)}/*/{file_name}")
     return sorted(found.getPath().getParent().getName() for found in file_system.globStatus(pattern) or [])
 
 

@@ -2,12 +2,6 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-
-import lotfolio
-
-# Task code travels with the job, so executors need NumPy and Arrow but not this package.
-cloudpickle.register_pickle_by_value(lotfolio)
 
 
 def flat_values(lists: pa.Array) -> np.ndarray:

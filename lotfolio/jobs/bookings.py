@@ -41,7 +41,7 @@ def quarantine_table(spark: SparkSession, output: str) -> FolderTable:
 
 
 def import_trades(uploads: DataFrame, output: str) -> DataFrame:
-    """Store accepted purchases and sales apart, quarantine the rest, and return every row as judged.
+    """Store accepted purchases and sales apart, quarantine the rest, and return every row as converted.
 
     The tables are keyed by ``import_id``, so a resent row or a repeated run books nothing twice.
     """

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotfolio.functions.dates import day_literal
-from lotfolio.operators.ordered import numbered
+from lotfolio.operators.ordered import numbered, ranked
 from lotfolio.operators.relational import lookup, top_per_key
 from lotfolio.operators.trades import PER_ACCOUNT, dated
 from lotfolio.runtime import checkpoint, parallelism
@@ -55,8 +55,7 @@ def _popularity_chart(owned: DataFrame) -> DataFrame:
     """Each asset's share of all first purchases as ``popularity``, and its ``rank`` by that."""
     buyers = checkpoint(owned.groupBy("asset").agg(F.count("*").alias("buyers")))
     popularity = F.col("buyers") / buyers.agg(F.sum("buyers")).scalar()
-    ranked = numbered(buyers.withColumn("obscurity", -F.col("buyers")), [], ["obscurity", "asset"], "rank")
-    return ranked.select("asset", "rank", popularity.alias("popularity"))
+    return ranked(buyers, "buyers", ["asset"], "rank").select("asset", "rank", popularity.alias("popularity"))
 
 
 def _links(owned: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotfolio.functions.dates import Period, day_literal, days_between, month_of
@@ -15,6 +15,8 @@ from lotfolio.operators.quotes import (
     in_date_order,
     positive_closes,
 )
+from lotfolio.operators.relational import broadcast_if_small
+from lotfolio.operators.rolling import with_trailing_moments
 
 _EURO_PAIR = r"^EUR(?!EUR)([A-Z]{3})=X\z"
 
@@ -79,8 +81,10 @@ def monthly_prices_by_currency(
     return (
         _closes_with_rates(metal_quotes, fx_rates, period)
         .join(_weighable(instruments), "ticker")
-        .join(foreign.union(euro), "quote_date")
-        .withColumn("price", euro_ounce_price() * F.col("per_euro"))
+        .select("metal", "quote_date", euro_ounce_price().alias("price"))
+        .repartition("metal")  # Before the currencies multiply the rows.
+        .join(broadcast_if_small(foreign.union(euro)), "quote_date")
+        .withColumn("price", F.col("price") * F.col("per_euro"))
         .groupBy("metal", "currency", month_of("quote_date").alias("price_month"))
         .agg(
             F.count("*").cast("int").alias("priced_days"),
@@ -123,14 +127,15 @@ def gold_ratios(instruments: DataFrame, metal_quotes: DataFrame, period: Period,
         .join(gold, "ticker")
         .select("quote_date", ounce_price.alias("gold_price"))
     )
-    past_year = Window.partitionBy("metal").orderBy(F.unix_date("quote_date")).rangeBetween(-364, 0)
-    z_score = F.try_divide(F.col("ratio") - F.avg("ratio").over(past_year), F.stddev("ratio").over(past_year))
-    return (
+    ratios = (
         positive_closes(quotes)
         .join(_weighable(instruments).where(F.col("metal") != "gold"), "ticker")
         .join(F.broadcast(gold_prices), "quote_date")  # At most one row per day of the period.
         .select("metal", "quote_date", F.try_divide(F.col("gold_price"), ounce_price).alias("ratio"))
-        .withColumn("z_score", F.when(F.count("*").over(past_year) >= min_days, z_score))
+    )
+    z_score = F.try_divide(F.col("ratio") - F.col("trailing.mean"), F.col("trailing.deviation"))
+    return with_trailing_moments(ratios, "metal", "ratio", days=365).select(
+        *ratios.columns, F.when(F.col("trailing.count") >= min_days, z_score).alias("z_score")
     )
 
 

@@ -16,9 +16,6 @@ PANEL_SUFFIX = "_eur_oz"
 HISTORY_YEARS = 3
 PRICE_KEYS = ("quote_date", "metal")
 
-# Metal, futures symbol and troy ounces per quoted unit; copper is quoted by the pound.
-STANDARD_INSTRUMENTS = (("gold", "GC=F", 1.0), ("silver", "SI=F", 1.0), ("copper", "HG=F", 14.5833))
-
 
 def refresh_period(as_of: date) -> Period:
     """The days that a refresh on ``as_of`` covers."""

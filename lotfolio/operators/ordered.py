@@ -18,9 +18,11 @@ from lotfolio.runtime import checkpoint, group_rows, parallelism
 
 _SLICE = "_slice"
 _PROBES_PER_SLICE = 32
-_SLICES_PER_TASK = 4
+_SLICES_PER_TASK = 8
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+_Direction = Callable[[str], Column]
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -51,17 +53,60 @@ def highest(value: Column | str) -> Fold:
     return Fold(value, F.max, F.greatest)
 
 
+@dataclass(frozen=True)
+class _Cuts:
+    """The sorted ``points`` at which large groups are cut, comparable with a row's ``place``."""
+
+    points: Column
+    count: int
+    place: Column
+    in_cut_group: Column
+
+    @classmethod
+    def choose(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> "_Cuts":
+        """Cut about every ``slice_rows`` rows.
+
+        That size grows with the data, so the probes and the points are bounded by a fixed multiple
+        of the number of shuffle partitions.
+        """
+        group, rate = F.xxhash64(*keys), _probe_rate(slice_rows)
+        place = F.struct(group.alias("_group"), *order)
+        probes = rows.sample(rate, seed=0).select(place.alias("place"))
+        rank = F.row_number().over(Window.partitionBy("place._group").orderBy("place"))
+        slice_ends = probes.select(F.when(rank % round(slice_rows * rate) == 0, F.col("place")).alias("place"))
+        points = slice_ends.agg(F.to_json(F.sort_array(F.collect_list("place")), _EXACT_TIMES)).first()[0]
+        groups, place_type = [point["_group"] for point in json.loads(points)], probes.dtypes[0][1]
+        return cls(
+            points=F.from_json(F.lit(points), f"array<{place_type}>", _EXACT_TIMES),
+            count=len(groups),
+            place=place.cast(place_type),
+            in_cut_group=group.isin(sorted(set(groups))),
+        )
+
+    def number_slices(self, rows: DataFrame) -> DataFrame:
+        """Add each row's slice, found by binary search among the points; null outside the cut groups.
+
+        Each step passes through a one-row ``explode``. That keeps the search in generated code, and
+        keeps the optimizer from substituting the steps into one another.
+        """
+        passed = F.col(_SLICE)
+        rows = rows.withColumns({_SLICE: F.when(self.in_cut_group, 0), "_place": self.place})
+        for stride in (1 << bit for bit in reversed(range(self.count.bit_length()))):
+            beyond = F.get(self.points, passed + (stride - 1)) < F.col("_place")
+            rows = rows.withColumn(_SLICE, F.explode(F.array(F.when(beyond, passed + stride).otherwise(passed))))
+        return rows.drop("_place")
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Groups of rows with equal, non-null ``keys``, each sorted by ``order`` with nulls first.
 
-    ``slice_of_row`` numbers the slices of the large groups and is null for rows of other groups.
-    It is ``None`` when no group is large, and every method is then a plain window.
+    Without ``cuts``, which ``fit`` finds, every method is a plain window.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice_of_row: Column | None = None
+    cuts: _Cuts | None = None
 
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
@@ -70,16 +115,12 @@ class OrderedGroups:
         Like ``repartitionByRange``, this runs a small sampling job; a second one follows only if
         there is something to cut.
         """
-        spark = rows.sparkSession
-        all_rows, largest_group = _estimate_sizes(rows, keys, group_rows(spark))
-        slice_rows = max(group_rows(spark), all_rows // (_SLICES_PER_TASK * parallelism(spark)))
-        if largest_group <= slice_rows:
-            return cls(keys, order)
-        return cls(keys, order, _slice_numbering(rows, keys, order, slice_rows))
+        slice_rows = _needed_slice_rows(rows, keys)
+        return cls(keys, order, _Cuts.choose(rows, keys, order, slice_rows) if slice_rows else None)
 
     def refit(self, rows: DataFrame, order: Sequence[str]) -> tuple["OrderedGroups", DataFrame]:
         """The same groups under another order, and the rows to use with them."""
-        if self.slice_of_row is None:
+        if self.cuts is None:
             return replace(self, order=order), rows
         rows = checkpoint(rows.drop(_SLICE))
         return self.fit(rows, self.keys, order), rows
@@ -96,87 +137,62 @@ class OrderedGroups:
         """Add a column per fold, over the group's later rows; null for its last row."""
         return self._scan(rows, folds, F.desc, -1)
 
-    def _scan(
-        self, rows: DataFrame, folds: Mapping[str, Fold], direction: Callable[[str], Column], reach: int
-    ) -> DataFrame:
+    def _scan(self, rows: DataFrame, folds: Mapping[str, Fold], direction: _Direction, reach: int) -> DataFrame:
         frame = Window.orderBy(*map(direction, self.order)).rowsBetween(Window.unboundedPreceding, reach)
-        if self.slice_of_row is None:
-            group = frame.partitionBy(*self.keys)
-            return rows.withColumns({name: f.aggregate(f.value).over(group) for name, f in folds.items()})
+
+        def within(*keys: str) -> dict[str, Column]:
+            return {name: fold.aggregate(fold.value).over(frame.partitionBy(*keys)) for name, fold in folds.items()}
+
+        if self.cuts is None:
+            return rows.withColumns(within(*self.keys))
 
         if _SLICE not in rows.columns:
-            rows = rows.withColumn(_SLICE, self.slice_of_row)
-        slice_keys = [*self.keys, _SLICE]
-        own_slice = frame.partitionBy(*slice_keys)
-        partial = rows.withColumns({name: f.aggregate(f.value).over(own_slice) for name, f in folds.items()})
+            rows = self.cuts.number_slices(rows)
+        partial = rows.withColumns(within(*self.keys, _SLICE))
         combined = {}
         for name, fold in folds.items():
             own, carried = F.col(name), F.col(f"_carried_{name}")
             combined[name] = F.coalesce(fold.combine(carried, own), carried, own)
         # One row per slice, and slices number a few per shuffle partition however large the data is.
-        carries = F.broadcast(self._carries(rows, folds, direction))
-        return partial.join(carries, slice_keys, "left").withColumns(combined).select(partial.columns)
+        carries = F.broadcast(self._carries(rows.where(self.cuts.in_cut_group), folds, direction))
+        return partial.join(carries, [*self.keys, _SLICE], "left").withColumns(combined).select(partial.columns)
 
-    def _carries(
-        self, rows: DataFrame, folds: Mapping[str, Fold], direction: Callable[[str], Column]
-    ) -> DataFrame:
+    def _carries(self, rows: DataFrame, folds: Mapping[str, Fold], direction: _Direction) -> DataFrame:
         """For each slice, the folds over all the slices that precede it in its group."""
-        preceding = (
-            Window.partitionBy(*self.keys).orderBy(direction(_SLICE)).rowsBetween(Window.unboundedPreceding, -1)
-        )
-        carried = [f.aggregate(name).over(preceding).alias(f"_carried_{name}") for name, f in folds.items()]
+        earlier = Window.partitionBy(*self.keys).orderBy(direction(_SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+        carried = [fold.aggregate(name).over(earlier).alias(f"_carried_{name}") for name, fold in folds.items()]
         return (
-            rows.where(F.col(_SLICE).isNotNull())
-            .groupBy(*self.keys, _SLICE)
-            .agg(*(f.aggregate(f.value).alias(name) for name, f in folds.items()))
+            rows.groupBy(*self.keys, _SLICE)
+            .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
             .select(*self.keys, _SLICE, *carried)
         )
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Add each row's number within its group, from 1. Without ``keys``, all rows form one group."""
-    grouped = rows.withColumn("_all", F.col(order[-1]).isNull()) if not keys else rows
-    groups = OrderedGroups.fit(grouped, keys or ["_all"], order)
-    return groups.through(grouped, **{name: total(F.lit(1))}).select(*rows.columns, name)
+    """Add each row's number within its group, from 1."""
+    return OrderedGroups.fit(rows, keys, order).through(rows, **{name: total(F.lit(1))}).select(*rows.columns, name)
 
 
-def _probe_rate(slice_rows: int) -> float:
-    return min(1.0, _PROBES_PER_SLICE / slice_rows)
+def ranked(rows: DataFrame, score: str, ties: Sequence[str], name: str) -> DataFrame:
+    """Add each row's rank among all rows, from 1 for the highest ``score``; ``ties`` break draws."""
+    one_group = rows.withColumns({"_all": F.lit(0), "_descending": -F.col(score)})
+    return numbered(one_group, ["_all"], ["_descending", *ties], name).drop("_all", "_descending")
 
 
-def _estimate_sizes(rows: DataFrame, keys: Sequence[str], slice_rows: int) -> tuple[int, int]:
-    """Roughly how many rows there are in all, and in the largest group."""
-    rate = _probe_rate(slice_rows)
-    sizes = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).count()
-    all_rows, largest_group = sizes.agg(F.sum("count"), F.max("count")).first()
-    return int((all_rows or 0) / rate), int((largest_group or 0) / rate)
+def has_large_groups(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some group would overload a task, judged from a sample."""
+    return _needed_slice_rows(rows, keys) is not None
 
 
-def _slice_numbering(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int
-) -> Column | None:
-    """An expression that finds a row's slice by binary search among the cuts.
+def _probe_rate(slice_rows: int) -> float:
+    return min(1.0, _PROBES_PER_SLICE / slice_rows)
 
-    ``slice_rows`` grows with the data, so the probes and the cuts are bounded by a fixed multiple
-    of the number of shuffle partitions.
-    """
-    group = F.xxhash64(*keys)
-    place = F.struct(group.alias("_group"), *order)
-    rate = _probe_rate(slice_rows)
-    probes = rows.sample(rate, seed=0).select(place.alias("place"))
-    rank = F.row_number().over(Window.partitionBy("place._group").orderBy("place"))
-    cuts_json = (
-        probes.withColumn("ends_slice", rank % round(slice_rows * rate) == 0)
-        .agg(F.to_json(F.sort_array(F.collect_list(F.when(F.col("ends_slice"), F.col("place")))), _EXACT_TIMES))
-        .first()[0]
-    )
-    cut_groups = [cut["_group"] for cut in json.loads(cuts_json)]
-    if not cut_groups:
-        return None
-    cuts = F.from_json(F.lit(cuts_json), f"array<{probes.dtypes[0][1]}>", _EXACT_TIMES)
-    strides = F.lit([1 << bit for bit in reversed(range(len(cut_groups).bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) < place, passed + stride).otherwise(passed)
-
-    return F.when(group.isin(sorted(set(cut_groups))), F.aggregate(strides, F.lit(0), advance))
+
+def _needed_slice_rows(rows: DataFrame, keys: Sequence[str]) -> int | None:
+    """The size to cut groups down to, a fraction of a task's fair share; ``None`` if none exceeds it."""
+    spark = rows.sparkSession
+    rate = _probe_rate(group_rows(spark))
+    sizes = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).agg((F.count("*") / rate).alias("size"))
+    all_rows, largest_group = (int(size or 0) for size in sizes.agg(F.sum("size"), F.max("size")).first())
+    slice_rows = max(group_rows(spark), all_rows // (_SLICES_PER_TASK * parallelism(spark)))
+    return slice_rows if largest_group > slice_rows else None

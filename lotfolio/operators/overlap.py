@@ -118,16 +118,16 @@ def _similar_sets(elements: DataFrame, threshold: Fraction) -> DataFrame:
     leave enough assets after it in both. Sets therefore meet only on their few rarest assets.
     """
     top, bottom = threshold.numerator, threshold.denominator
-    ranked = checkpoint(lookup(elements, elements.groupBy("asset").agg(F.count("*").alias("sets")), "asset"))
-    ranked = numbered(ranked, ["set_id"], ["sets", "asset"], "rank")
-    ranked = ranked.select("set_id", "size", "asset", (F.col("size") - F.col("rank") + 1).alias("rest"))
+    ordered = checkpoint(lookup(elements, elements.groupBy("asset").agg(F.count("*").alias("sets")), "asset"))
+    ordered = numbered(ordered, ["set_id"], ["sets", "asset"], "rank")
+    ordered = ordered.select("set_id", "size", "asset", (F.col("size") - F.col("rank") + 1).alias("rest"))
 
     def suffices(shared: Column, size_a: Column, size_b: Column) -> Column:
         return shared * (top + bottom) >= (size_a + size_b) * top
 
     size, rest, size_a, size_b = map(F.col, ("size", "rest", "size_a", "size_b"))
-    as_smaller = suffixed(ranked.where(suffices(rest, size, size)), "a", "asset")
-    as_larger = suffixed(ranked.where(suffices(rest, rest, size)), "b", "asset")
+    as_smaller = suffixed(ordered.where(suffices(rest, size, size)), "a", "asset")
+    as_larger = suffixed(ordered.where(suffices(rest, rest, size)), "b", "asset")
     candidates = (
         tiled_join(as_smaller, as_larger, ["asset"])
         .where("size_a < size_b OR (size_a = size_b AND set_id_a < set_id_b)")

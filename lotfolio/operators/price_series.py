@@ -12,9 +12,9 @@ from lotfolio.functions.dates import day_literal, month_of
 from lotfolio.functions.numbers import array_median, is_positive, or_zero
 from lotfolio.operators.quotes import SYMBOL_DAY, in_date_order, positive_closes, with_returns
 from lotfolio.operators.relational import latest_per_key
+from lotfolio.operators.rolling import with_smoothed_close
 
 TRADING_DAYS_PER_YEAR = 252
-_SMOOTHING_BLOCK = 256
 
 
 def returns_and_volatility(quotes: DataFrame, days: int = 20) -> DataFrame:
@@ -29,28 +29,6 @@ def returns_and_volatility(quotes: DataFrame, days: int = 20) -> DataFrame:
     )
 
 
-def add_smoothed(closes: DataFrame, span: int) -> DataFrame:
-    """Add ``smoothed``, the exponential moving average over the ticker's whole history.
-
-    Dividing every term by the decay since a fixed day turns the recurrence into a running sum.
-    That divisor would underflow in a long history, so the sum restarts in blocks, and each block
-    begins from the folded results of those before it.
-    """
-    decay = 1 - 2 / (span + 1)
-    step = F.col("index") % _SMOOTHING_BLOCK
-    faded = F.pow(decay, step)
-    weight = F.when(F.col("index") == 0, 1.0).otherwise(1 - decay)
-    own_block = Window.partitionBy("ticker", F.col("index") - step).orderBy("quote_date")
-    block_ends = F.collect_list(F.when(step == _SMOOTHING_BLOCK - 1, F.col("in_block")))
-    carried = F.aggregate("earlier_blocks", F.lit(0.0), lambda so_far, end: so_far * decay**_SMOOTHING_BLOCK + end)
-    return (
-        closes.withColumn("index", F.row_number().over(in_date_order()) - 1)
-        .withColumn("in_block", F.sum(weight * F.col("close_price") / faded).over(own_block) * faded)
-        .withColumn("earlier_blocks", block_ends.over(in_date_order().rowsBetween(Window.unboundedPreceding, -1)))
-        .select(*closes.columns, (F.col("in_block") + carried * faded * decay).alias("smoothed"))
-    )
-
-
 def moving_averages(quotes: DataFrame, short: int = 20, long: int = 50) -> DataFrame:
     """Per close, the short and long mean, the ``smoothed`` close, and any ``crossing`` of the two means."""
     seen = F.row_number().over(in_date_order())
@@ -63,7 +41,7 @@ def moving_averages(quotes: DataFrame, short: int = 20, long: int = 50) -> DataF
     turned = bullish != F.lag(bullish).over(in_date_order())
     crossing = F.when(turned & bullish, "up").when(turned, "down")
     return (
-        add_smoothed(positive_closes(quotes), short)
+        with_smoothed_close(positive_closes(quotes), short)
         .withColumns(means)
         .select(*SYMBOL_DAY, *means, "smoothed", crossing.alias("crossing"))
     )

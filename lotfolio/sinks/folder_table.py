@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lotfolio.files import size_in_bytes, subfolders_holding
+from lotfolio.files import literal_pattern, size_in_bytes, subfolders_holding
 from lotfolio.operators.relational import latest_per_key
 from lotfolio.schemas import Schema, conform, ddl, no_rows
 
@@ -97,6 +97,7 @@ class FolderTable:
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
+        _check_label(label)
         return any(write.label == label for write in self._finished_writes())
 
     def superseded(self) -> list[str]:
@@ -119,7 +120,7 @@ class FolderTable:
         return live
 
     def _scan(self, write: _Write, matching: DataFrame | None) -> DataFrame:
-        rows = self.spark.read.schema(ddl({**self.schema, _REMOVED: "boolean"})).parquet(write.path)
+        rows = self.spark.read.schema(ddl({**self.schema, _REMOVED: "boolean"})).parquet(literal_pattern(write.path))
         if matching is None:
             return rows
         return rows.join(matching, matching.columns, "left_semi").select(rows.columns)
@@ -150,8 +151,7 @@ class FolderTable:
             self._write(self._net_changes(changes), _MERGED_CHANGES, label)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> int:
-        if not _LABEL.fullmatch(label):
-            raise ValueError(f"A label may hold letters, digits, '_', '.' and '-' only: {label!r}")
+        _check_label(label)
         number = max((write.number for write in self._finished_writes()), default=0) + 1
         name = "-".join(filter(None, [f"{number:010d}", kind, uuid.uuid4().hex[:8], label]))
         written = Observation()
@@ -161,3 +161,8 @@ class FolderTable:
             .parquet(f"{self.path}/{name}")
         )
         return written.get["rows"]
+
+
+def _check_label(label: str) -> None:
+    if not _LABEL.fullmatch(label):
+        raise ValueError(f"A label may hold letters, digits, '_', '.' and '-' only: {label!r}")

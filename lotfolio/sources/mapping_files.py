@@ -50,18 +50,18 @@ def load_company_urls(files: DataFrame) -> Loaded:
         .when(~header.rlike(_TWO_FIELDS) | header.rlike(_THREE_FIELDS), "header is not two fields wide")
         .when(F.exists("lines", lambda line: line.rlike(_THREE_FIELDS)), "a line has more than two fields")
     )
-    judged = (
+    checked = (
         files.where(F.col("file_name").endswith(".csv"))
         .withColumn("lines", F.regexp_extract_all(text, F.lit(_LINE), 0))
         .withColumn("reason", reason)
     )
     entries = (
-        judged.select("file_id", F.posexplode(_if_accepted("lines")).alias("position", "line"))
+        checked.select("file_id", F.posexplode(_if_accepted("lines")).alias("position", "line"))
         .where(F.col("position") > 0)
         .select("file_id", "position", _field("line", 1).alias("company"), _field("line", 2).alias("url"))
         .dropna(subset="company")
     )
-    return Loaded(_last_entries(entries, "company", "url"), _refused(judged))
+    return Loaded(_last_entries(entries, "company", "url"), _refused(checked))
 
 
 def load_ticker_map(files: DataFrame) -> Loaded:
@@ -76,13 +76,13 @@ def load_ticker_map(files: DataFrame) -> Loaded:
         .when(~_is_one_json_value(F.col("file_text")), "not valid JSON")
         .when(F.col("pairs").isNull(), "not a JSON object")
     )
-    judged = (
+    checked = (
         files.where(F.col("file_name").endswith(".json")).withColumn("pairs", pairs).withColumn("reason", reason)
     )
-    entries = judged.select("file_id", F.posexplode(_if_accepted("pairs")).alias("position", "pair")).select(
+    entries = checked.select("file_id", F.posexplode(_if_accepted("pairs")).alias("position", "pair")).select(
         "file_id", "position", F.col("pair.key").alias("asset"), F.col("pair.value").alias("ticker")
     )
-    return Loaded(_last_entries(entries, "asset", "ticker"), _refused(judged))
+    return Loaded(_last_entries(entries, "asset", "ticker"), _refused(checked))
 
 
 def _field(line: str, number: int) -> Column:
@@ -101,8 +101,8 @@ def _if_accepted(content: str) -> Column:
     return F.when(F.col("reason").isNull(), F.col(content))
 
 
-def _refused(judged: DataFrame) -> DataFrame:
-    return judged.select("file_id", "file_name", "reason").dropna(subset="reason")
+def _refused(checked: DataFrame) -> DataFrame:
+    return checked.select("file_id", "file_name", "reason").dropna(subset="reason")
 
 
 def _last_entries(entries: DataFrame, key: str, value: str) -> DataFrame:

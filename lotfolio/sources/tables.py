@@ -1,11 +1,18 @@
 """The input tables, checked against their declared schemas as they are opened."""
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotfolio.files import is_folder
-from lotfolio.schemas import INPUTS, conform
+from lotfolio.files import exists, is_folder
+from lotfolio.schemas import INPUTS, conform, ddl
+
+log = logging.getLogger(__name__)
+
+# Metal, futures symbol and troy ounces per quoted unit; copper is quoted by the pound.
+STANDARD_INSTRUMENTS = [("gold", "GC=F", 1.0), ("silver", "SI=F", 1.0), ("copper", "HG=F", 14.5833)]
+_DEFAULT_ROWS = {"instruments": STANDARD_INSTRUMENTS, "excluded_assets": [], "metal_prices": []}
 
 
 class Tables(ABC):
@@ -34,14 +41,21 @@ class Tables(ABC):
 
 
 class ParquetTables(Tables):
-    """Tables stored as ``<folder>/<name>.parquet``, each a file or a folder of files."""
+    """Tables stored as ``<folder>/<name>.parquet``, each a file or a folder of files.
+
+    Three may be absent: there are then no exclusions, no earlier metal prices, and the standard instruments.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark)
         self.folder = str(folder).rstrip("/")
 
     def _open(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        path = f"{self.folder}/{name}.parquet"
+        if name in _DEFAULT_ROWS and not exists(self.spark, path):
+            log.warning("There is no %s; using %d default rows", path, len(_DEFAULT_ROWS[name]))
+            return self.spark.createDataFrame(_DEFAULT_ROWS[name], ddl(INPUTS[name]))
+        return self.spark.read.parquet(path)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that are in it now and that arrive later."""

@@ -22,7 +22,7 @@ REFUSED_UPLOAD: Schema = {**UPLOAD, "reason": "string"}
 
 
 def convert_uploads(uploads: DataFrame) -> DataFrame:
-    """Type each uploaded row and judge whether it can be booked. Works on streams too.
+    """Type each uploaded row and decide whether it can be booked. Works on streams too.
 
     A value that cannot be read becomes null, and a null fee 0. A row is ``accepted`` if it has an
     account, a side, an asset and a positive quantity; otherwise ``reason`` names the first lack.

@@ -1,14 +1,19 @@
 """Sessions and input tables shared by the tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from lotfolio.plans.catalog import QUERIES
 from lotfolio.runtime import GROUP_ROWS, build_session
+from lotfolio.sources.tables import ParquetTables
 from tests.odd_tables import odd_rows
 from tests.tables import write_tables
+from tests.worked_examples import METALS, PORTFOLIO
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +23,9 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",
+            # Tiny tables never repay the optimising compiler's work.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -61,7 +69,39 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=[("spark", "sample_dir"), ("strained", "odd_dir")], ids=["sample", "odd"])
-def case(request) -> tuple[SparkSession, str]:
-    """A session and a folder of tables: the sample as it is, and the odd rows under strain."""
-    return tuple(map(request.getfixturevalue, request.param))
+@pytest.fixture(params=["sample", "odd"])
+def case(request) -> str:
+    return request.param
+
+
+@pytest.fixture
+def data_dir(request, case) -> str:
+    return request.getfixturevalue(f"{case}_dir")
+
+
+@pytest.fixture(scope="session")
+def query_runs(request):
+    """The queries of all selected tests, run several at a time because none fills the machine."""
+
+    def run(name, session, folder):
+        return QUERIES[name](session, folder).toArrow()
+
+    runs = {}
+    with ThreadPoolExecutor(6) as pool:
+        for test in request.session.items:
+            if marker := test.get_closest_marker("query"):
+                case = test.callspec.params["case"]
+                session = request.getfixturevalue("strained" if case == "odd" else "spark")
+                runs[test] = pool.submit(run, *marker.args, session, request.getfixturevalue(f"{case}_dir"))
+    return runs
+
+
+@pytest.fixture
+def result(request, query_runs, case) -> pa.Table:
+    """The result of the query that the test's ``query`` mark names. Odd rows run in the strained session."""
+    return query_runs.pop(request.node).result()
+
+
+@pytest.fixture(scope="session")
+def example(spark, tmp_path_factory) -> ParquetTables:
+    return ParquetTables(spark, write_tables(tmp_path_factory.mktemp("example"), PORTFOLIO | METALS))

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from lotfolio.schemas import INPUTS, Schema
+from lotfolio.schemas import INPUTS, Schema, ddl
 
 _SERIES = pa.struct({"ticker": pa.string(), "field_name": pa.string(), "cells": pa.list_(pa.float64())})
 _ARROW_TYPES = {
@@ -39,7 +39,8 @@ def arrow_table(schema: Schema, rows: Rows) -> pa.Table:
 
 def frame(spark: SparkSession, schema: str | Schema, rows: Rows = ()) -> DataFrame:
     """A DataFrame with the given schema, or with that of the named input table."""
-    return spark.createDataFrame(arrow_table(INPUTS[schema] if isinstance(schema, str) else schema, rows))
+    schema = INPUTS[schema] if isinstance(schema, str) else schema
+    return spark.createDataFrame(arrow_table(schema, rows), ddl(schema))
 
 
 def add_file(folder: str | Path, name: str, rows: Rows) -> None:
@@ -56,7 +57,8 @@ def write_tables(folder: str | Path, tables: Mapping[str, Rows]) -> str:
     return str(folder)
 
 
-def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, sorted with nulls first."""
-    chosen = rows.select(*columns) if columns else rows
-    return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    chosen = zip(*(table[name].to_pylist() for name in columns or table.column_names))
+    return sorted(chosen, key=lambda row: [(value is not None, value) for value in row])

@@ -18,10 +18,10 @@ def table(name: str, data_dir: str) -> pd.DataFrame:
     return stated(name, data_dir).to_pandas(date_as_object=False)
 
 
-def test_active_account_estimates_are_close(case):
-    spark, data_dir = case
+@pytest.mark.query("approx_active_accounts")
+def test_active_account_estimates_are_close(result, data_dir):
     trades = table("dated_trades", data_dir).assign(month=lambda rows: rows.trade_date.dt.to_period("M"))
-    result = ledgers.approx_active_accounts(spark, data_dir).toPandas()
+    result = result.to_pandas()
     by_asset = dict(list(trades.groupby("asset")))
 
     assert len(result) == trades.groupby(["asset", "month"]).ngroups
@@ -32,10 +32,10 @@ def test_active_account_estimates_are_close(case):
             assert estimate == pytest.approx(rows.account_id[rows.month.between(first, month)].nunique(), rel=0.03)
 
 
-def test_purchase_size_quantiles_are_close(case):
-    spark, data_dir = case
+@pytest.mark.query("approx_trade_size_quantiles")
+def test_purchase_size_quantiles_are_close(result, data_dir):
     purchases = table("valid_trades", data_dir).query("side == 'buy' and amount > 0")
-    result = ledgers.approx_trade_size_quantiles(spark, data_dir).toPandas().set_index("asset")
+    result = result.to_pandas().set_index("asset")
 
     assert result.purchases.to_dict() == purchases.asset.value_counts().to_dict()
     for asset, amounts in purchases.groupby("asset").amount:
@@ -46,13 +46,13 @@ def test_purchase_size_quantiles_are_close(case):
             assert low <= result.at[asset, column] <= high
 
 
-def test_metal_forecasts_beat_repeating_the_last_close(case):
-    spark, data_dir = case
+@pytest.mark.query("metal_price_forecast")
+def test_metal_forecasts_beat_repeating_the_last_close(result, data_dir):
     closes = table("metal_closes", data_dir).sort_values(["metal", "quote_date"])
     closes["previous"] = closes.groupby("metal").close_price.shift()
     history = (closes.quote_date < NEW_YEAR).groupby(closes.metal).transform("sum")
     expected = closes[(history >= 60) & closes.quote_date.between(NEW_YEAR, LAST_DAY)]
-    result = metals.metal_price_forecast(spark, data_dir).toPandas().sort_values(["metal", "quote_date"])
+    result = result.to_pandas().sort_values(["metal", "quote_date"])
 
     assert list(zip(result.metal, result.actual)) == list(zip(expected.metal, expected.close_price))
     assert result.eval("0 < band_low <= forecast <= band_high < inf").all()
@@ -61,13 +61,13 @@ def test_metal_forecasts_beat_repeating_the_last_close(case):
     assert 0.8 < result.eval("band_low <= actual <= band_high").mean() < 0.97
 
 
-def test_volatility_forecasts_rank_the_shares(case):
-    spark, data_dir = case
+@pytest.mark.query("volatility_forecast")
+def test_volatility_forecasts_rank_the_shares(result, data_dir):
     returns = table("share_returns", data_dir).assign(move=lambda rows: rows.daily_return.abs())
     history = returns[returns.quote_date < NEW_YEAR].ticker.value_counts()
     month = returns[returns.quote_date.between(NEW_YEAR, LAST_DAY)].groupby("ticker").move
     actual = month.mean()[month.count() >= 10].reindex(sorted(history.index[history >= 20]))
-    result = shares.volatility_forecast(spark, data_dir).toPandas().set_index("ticker").sort_index()
+    result = result.to_pandas().set_index("ticker").sort_index()
 
     assert result.actual.to_dict() == pytest.approx(actual.to_dict(), nan_ok=True)
     assert result.forecast.between(0, 0.2).all()
@@ -76,13 +76,13 @@ def test_volatility_forecasts_rank_the_shares(case):
     assert len(moved) < 50 or moved.forecast.rank().corr(moved.actual.rank()) > 0.5
 
 
-def test_sale_propensity_separates_the_positions_that_were_sold(case):
-    spark, data_dir = case
+@pytest.mark.query("sale_propensity")
+def test_sale_propensity_separates_the_positions_that_were_sold(result, data_dir):
     trades = table("dated_trades", data_dir)
     balances = trades[trades.trade_date < NEW_YEAR].groupby(["account_id", "asset"]).signed_quantity.sum()
     sales = trades[(trades.side == "sell") & trades.trade_date.between(NEW_YEAR, LAST_DAY)]
     sold = set(zip(sales.account_id, sales.asset))
-    result = accounts.sale_propensity(spark, data_dir).toPandas().set_index(["account_id", "asset"])
+    result = result.to_pandas().set_index(["account_id", "asset"])
 
     assert result.was_sold.to_dict() == {position: position in sold for position in balances.index[balances > 0]}
     assert result.probability.between(0, 1).all()
@@ -92,13 +92,13 @@ def test_sale_propensity_separates_the_positions_that_were_sold(case):
     assert len(result) < 1000 or area_under_curve > 0.8
 
 
-def test_recommendations_beat_the_most_popular_assets(case):
-    spark, data_dir = case
+@pytest.mark.query("asset_recommendations")
+def test_recommendations_beat_the_most_popular_assets(result, data_dir):
     purchases = table("dated_trades", data_dir).query("side == 'buy'")
     past = purchases[purchases.trade_date < NEW_YEAR]
     popular = list(past.groupby("asset").account_id.nunique().sort_values(ascending=False, kind="stable").index)
     later = purchases[purchases.trade_date.between(NEW_YEAR, LAST_DAY)].groupby("account_id").asset.agg(set)
-    result = accounts.asset_recommendations(spark, data_dir).toPandas().sort_values("place")
+    result = result.to_pandas().sort_values("place")
 
     hits = []
     for account, owned in past.groupby("account_id").asset.agg(set).items():
@@ -111,12 +111,12 @@ def test_recommendations_beat_the_most_popular_assets(case):
     assert len(hits) < 300 or np.divide(*np.mean(hits, axis=0)) > 1.2
 
 
-def test_segments_are_compact_and_stable(case):
-    spark, data_dir = case
+@pytest.mark.query("account_segments")
+def test_segments_are_compact_and_stable(result, data_dir):
     trades = table("valid_trades", data_dir)
     trades = trades.assign(is_sale=trades.side == "sell", is_fraction=trades.quantity % 1 != 0)
     expected = trades.groupby("account_id").agg({"side": "size", "asset": "nunique", "is_sale": "mean", "is_fraction": "mean"})
-    result = accounts.account_segments(spark, data_dir).toPandas().set_index("account_id").sort_index()
+    result = result.to_pandas().set_index("account_id").sort_index()
 
     assert result.drop(columns="segment").values == pytest.approx(expected.values)
     assert set(result.segment) == set(range(5))

@@ -1,41 +1,23 @@
 """Every query against its SQL statement: on the sample tables, on odd rows and on no rows."""
 
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
 from lotfolio.plans.catalog import QUERIES
 from lotfolio.plans.sql import stated_queries
 from tests.comparison import assert_same_table, stated
 
-CASES = {"sample": ("spark", "sample_dir"), "odd": ("strained", "odd_dir"), "empty": ("spark", "empty_dir")}
-
-
-@pytest.fixture(scope="module")
-def results(request):
-    """The selected queries, run several at a time because none is large enough to fill the machine."""
-
-    def run(name, spark, data_dir):
-        return QUERIES[name](spark, data_dir).toArrow()
 
-    pending: dict[tuple[str, str], Future] = {}
-    with ThreadPoolExecutor(6) as pool:
-        for test in request.session.items:
-            if test.module is request.module:
-                name, case = test.callspec.params["name"], test.callspec.params["case"]
-                pending[name, case] = pool.submit(run, name, *map(request.getfixturevalue, CASES[case]))
-        yield pending
-        pool.shutdown(cancel_futures=True)
+def for_queries(names):
+    return pytest.mark.parametrize("name", [pytest.param(name, marks=pytest.mark.query(name)) for name in names])
 
 
-@pytest.mark.parametrize("case", CASES)
-@pytest.mark.parametrize("name", stated_queries())
-def test_query_matches_its_statement(request, results, name, case):
-    data_dir = request.getfixturevalue(CASES[case][1])
-    assert_same_table(results.pop((name, case)).result(), stated(name, data_dir))
+@pytest.mark.parametrize("case", ["sample", "odd", "empty"])
+@for_queries(stated_queries())
+def test_query_matches_its_statement(name, result, data_dir):
+    assert_same_table(result, stated(name, data_dir))
 
 
 @pytest.mark.parametrize("case", ["empty"])
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(stated_queries())))
-def test_query_without_a_statement_gives_no_rows_for_none(results, name, case):
-    assert results.pop((name, case)).result().num_rows == 0
+@for_queries(sorted(QUERIES.keys() - stated_queries()))
+def test_query_without_a_statement_gives_no_rows_for_none(name, result):
+    assert result.num_rows == 0, name

@@ -12,18 +12,20 @@ from lotfolio.functions.text import WHITE_SPACE
 from lotfolio.models.peers import correlated_peers
 from lotfolio.operators.identity import connected_components, suggest_tickers
 from lotfolio.operators.overlap import assets_held_together, similar_accounts
-from lotfolio.plans import accounts, names, shares
 from tests.comparison import recent_returns, run_sql, stated
 from tests.tables import frame, tuples
 
 
 def edit_distance(left: str, right: str) -> int:
+    """The edit distance, or 3 for anything above 2."""
     row = list(range(len(right) + 1))
     for i, letter in enumerate(left, start=1):
         previous, row = row, [i]
         for j, other in enumerate(right, start=1):
             row.append(min(previous[j] + 1, row[-1] + 1, previous[j - 1] + (letter != other)))
-    return row[-1]
+        if min(row) > 2:
+            break
+    return min(row[-1], 3)
 
 
 def nearest_names(unknown: set[str], listed: list[dict]) -> list[tuple]:
@@ -51,11 +53,11 @@ def similar_pairs(purchases: list[dict]) -> list[tuple]:
     ]
 
 
-def test_ticker_suggestions_are_the_nearest_names(case):
-    spark, data_dir = case
+@pytest.mark.query("ticker_suggestions")
+def test_ticker_suggestions_are_the_nearest_names(result, data_dir):
     unknown = run_sql("(SELECT asset FROM buys UNION SELECT asset FROM sells) EXCEPT SELECT asset FROM tickers", data_dir)
     expected = nearest_names(set(unknown["asset"].drop_null().to_pylist()), stated("symbols", data_dir).to_pylist())
-    assert tuples(names.ticker_suggestions(spark, data_dir)) == expected
+    assert tuples(result) == expected
 
 
 def test_no_suggestion_is_missed_wherever_the_edits_fall(spark):
@@ -74,11 +76,11 @@ def test_no_suggestion_is_missed_wherever_the_edits_fall(spark):
     assert tuples(suggest_tickers(trades, frame(spark, "tickers", entries))) == nearest_names(unknown, entries)
 
 
-def test_similar_portfolios_are_all_found(case):
-    spark, data_dir = case
+@pytest.mark.query("similar_portfolios")
+def test_similar_portfolios_are_all_found(result, data_dir):
     purchases = run_sql("SELECT account_id, asset FROM buys WHERE quantity > 0 AND asset IS NOT NULL", data_dir)
     expected = similar_pairs(purchases.to_pylist())
-    assert expected and tuples(accounts.similar_portfolios(spark, data_dir)) == expected
+    assert expected and tuples(result) == expected
 
 
 def test_followers_of_one_model_and_very_wide_accounts_are_paired(strained):
@@ -104,13 +106,13 @@ def test_a_long_chain_and_a_star_are_one_component_each(spark):
     assert tuples(sizes, "count") == [(1000,), (1501,)]
 
 
-def test_money_weighted_rate_is_a_root_where_the_sign_changes(case):
-    spark, data_dir = case
+@pytest.mark.query("money_weighted_return")
+def test_money_weighted_rate_is_a_root_where_the_sign_changes(result, data_dir):
     trades = stated("dated_trades", data_dir).to_pandas(date_as_object=False)
     trades["years"] = (pd.Timestamp("2024-01-30") - trades.trade_date).dt.days / 365
     trades["flow"] = trades.amount.astype(float) * np.where(trades.side == "buy", -1, 1) - trades.fee.astype(float).fillna(0)
     values = stated("account_pnl", data_dir).to_pandas().groupby("account_id").market_value.sum()
-    result = accounts.money_weighted_return(spark, data_dir).toPandas().set_index("account_id")
+    result = result.to_pandas().set_index("account_id")
 
     by_account = trades[trades.years >= 0].groupby("account_id")
     assert sorted(result.index) == sorted(by_account.groups) and result.annual_rate.notna().any()
@@ -122,13 +124,13 @@ def test_money_weighted_rate_is_a_root_where_the_sign_changes(case):
         assert below * above <= 0 if low * high < 0 else np.isnan(row.annual_rate)
 
 
-def test_risk_parity_weights_give_every_share_the_same_risk(case):
-    spark, data_dir = case
+@pytest.mark.query("risk_parity_weights")
+def test_risk_parity_weights_give_every_share_the_same_risk(result, data_dir):
     returns = recent_returns(data_dir).fillna(0)
     held = stated("account_valuation", data_dir).to_pandas()
     moving = set(returns.index[returns.any(axis=1)])
     expected = {pair for pair in zip(held.account_id, held.ticker.str.strip(WHITE_SPACE)) if pair[1] in moving}
-    result = accounts.risk_parity_weights(spark, data_dir).toPandas()
+    result = result.to_pandas()
 
     assert sorted(zip(result.account_id, result.ticker)) == sorted(expected)
     for _, shares_held in result.groupby("account_id"):
@@ -156,10 +158,10 @@ def well_quoted(returns: pd.DataFrame) -> pd.DataFrame:
     return returns[(returns.count(axis=1) >= 40) & (returns.nunique(axis=1) > 1)]
 
 
-def test_correlated_peers_are_mostly_the_true_ones(case):
-    spark, data_dir = case
+@pytest.mark.query("correlated_peers")
+def test_correlated_peers_are_mostly_the_true_ones(result, data_dir):
     returns = well_quoted(recent_returns(data_dir)).fillna(0)
-    assert_mostly_true_peers(shares.correlated_peers(spark, data_dir).toPandas(), returns)
+    assert_mostly_true_peers(result.to_pandas(), returns)
 
 
 @pytest.mark.parametrize("distinct, copies", [(2, 0), (1, 9), (600, 300)])
@@ -171,10 +173,10 @@ def test_peers_are_found_in_pure_noise_and_among_copies(strained, distinct, copi
     assert_mostly_true_peers(correlated_peers(shapes).toPandas(), returns)
 
 
-def test_return_factors_are_the_principal_components(case):
-    spark, data_dir = case
+@pytest.mark.query("return_factors")
+def test_return_factors_are_the_principal_components(result, data_dir):
     returns = well_quoted(recent_returns(data_dir))
-    result = shares.return_factors(spark, data_dir).toPandas().set_index("ticker").sort_index()
+    result = result.to_pandas().set_index("ticker").sort_index()
     strengths, directions = np.linalg.eigh(returns.fillna(0).T.corr().values)
     best = (directions * np.sqrt(np.abs(strengths)))[:, :-4:-1]
 
