@@ -40,7 +40,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", parents=[shared], help="run one query")
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="a name from 'lotfolio list'")
     query.add_argument("--output", help="folder of the stored tables and reports, for queries that keep any")
-    query.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder instead of showing it")
+    query.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder")
     query.set_defaults(command=_query)
 
     commands.add_parser("list", help="list the queries").set_defaults(command=_list)

@@ -1,6 +1,6 @@
 """Forecasts of prices and of their movement, learned before a test period and set beside what happened in it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotfolio.functions.dates import Period, day_literal, month_of
@@ -35,7 +35,7 @@ def forecast_closes(
 
     signal = clip(F.col("last_move") / F.col("scale"), _WIDEST_BAND)
     outcome = clip(F.log(F.col("actual") / F.col("level")) / F.col("scale"), _WIDEST_BAND)
-    momentum = training.agg(or_zero(clip(F.try_divide(F.sum(signal * outcome), F.sum(signal * signal)), 1.0))).first()[0]
+    momentum = training.agg(clip(_slope(signal, outcome), 1.0)).first()[0]
     forecast = F.col("level") * F.exp(momentum * F.col("last_move"))
 
     # Errors are counted in a bounded number of bins, which makes their exact percentile cheap.
@@ -90,10 +90,10 @@ def forecast_moves(quotes: DataFrame, test: Period, min_history: int = 20, min_m
         .groupBy("ticker", test.holds().alias("in_test"), month_of("quote_date").alias("month"))
         .agg(F.count("*").alias("moves"), F.sum(F.abs("daily_return")).alias("moved"))
         .withColumn("usual", F.sum("moved").over(past_year) / F.sum("moves").over(past_year))
-        .withColumns({"excess": mean_move - F.col("usual"), "next_excess": F.lead(mean_move).over(months) - F.col("usual")})
+        .withColumn("excess", mean_move - F.col("usual"))
+        .withColumn("next_excess", F.lead(mean_move).over(months) - F.col("usual"))
     )
-    slope = F.try_divide(F.sum(F.col("excess") * F.col("next_excess")), F.sum(F.pow("excess", 2)))
-    learned = monthly.where(~in_test & F.col("next_excess").isNotNull()).agg(or_zero(slope)).first()[0]
+    learned = monthly.where(~in_test).dropna().agg(_slope(F.col("excess"), F.col("next_excess"))).first()[0]
     forecast = F.col("usual") + min(max(learned, 0.0), 1.0) * or_zero("excess")
 
     test_moves = F.sum(F.when(in_test, F.col("moves")))
@@ -107,3 +107,8 @@ def forecast_moves(quotes: DataFrame, test: Period, min_history: int = 20, min_m
         .where(F.col("history") >= min_history)
         .drop("history")
     )
+
+
+def _slope(signal: Column, outcome: Column) -> Column:
+    """Aggregate: the least-squares slope through the origin, or 0 if there is nothing to learn from."""
+    return or_zero(F.try_divide(F.sum(signal * outcome), F.sum(signal * signal)))

@@ -53,7 +53,8 @@ def correlated_peers(shapes: DataFrame, peers: int = 5, recall: float = 0.95) ->
         chosen = np.arange(len(centres)) < np.maximum(reach, too_few + 1)[:, None]
         return to_lists(ranking[chosen].astype(np.int32), chosen.sum(axis=1))
 
-    seekers, members, keys = tile(checkpoint(shapes.withColumn("cell", F.explode(nearest_cells("shape")))), members, ["cell"])
+    seekers = checkpoint(shapes.withColumn("cell", nearest_cells("shape"))).withColumn("cell", F.explode("cell"))
+    seekers, members, keys = tile(seekers, members, ["cell"])
     tiles = seekers.groupBy(*keys).cogroup(members.groupBy(*keys))
     return _best(tiles.applyInArrow(lambda left, right: _search(left, right, peers), _MATCHES), peers).drop("cell")
 

@@ -45,7 +45,9 @@ def recommend_assets(buys: DataFrame, before: date, places: int = 10) -> DataFra
         .union(owned.select(*PER_ACCOUNT, F.lit(float("-inf"))))
     )
     candidates = evidence.groupBy(*PER_ACCOUNT).agg(F.sum("strength").alias("strength")).where("strength >= 0")
-    scored = lookup(candidates, chart, "asset").withColumn("score", F.round(F.col("strength") + F.col("popularity"), 12))
+    # Scores are cut to twelve places so that the order of summation cannot decide a tie.
+    score = F.rint((F.col("strength") + F.col("popularity")) * 1e12) / 1e12
+    scored = lookup(candidates, chart, "asset").withColumn("score", score)
     return top_per_key(scored, ["account_id"], [F.desc("score"), "asset"], places).select(
         "account_id", "place", "asset", "score"
     )

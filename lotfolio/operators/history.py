@@ -12,7 +12,7 @@ from lotfolio.functions.dates import Period, day_literal, day_of, days_between,
 from lotfolio.functions.numbers import is_positive, money_sum, or_zero
 from lotfolio.operators.ordered import OrderedGroups, highest, total
 from lotfolio.operators.quotes import MAX_PRICE_AGE, carry_forward, delivered_closes
-from lotfolio.operators.relational import latest_per_key, lookup
+from lotfolio.operators.relational import broadcast_if_small, latest_per_key, lookup
 from lotfolio.operators.tickers import listed_assets
 from lotfolio.operators.trades import PER_ACCOUNT, POOLED, all_trades, amount, dated, on_buys, on_sells, signed_quantity
 from lotfolio.operators.valuation import add_profit, total_columns
@@ -46,29 +46,19 @@ def monthly_statements(
     A held asset is valued at its latest close, however old, and counted as ``unpriced`` without one.
     """
     last_day = day_literal(last_month_end)
-    ticker_months = Window.partitionBy("ticker").orderBy("month")
-    usable = quotes.where(is_positive("close_price") & (F.col("quote_date") <= last_day))
-    closes = latest_per_key(usable.withColumn("month", month_of("quote_date")), ["ticker", "month"], ["quote_date", "seq"])
-    closes = _repeat_until_next(closes, ticker_months, last_day).select("ticker", "statement_month", "close_price")
-
-    position_months = Window.partitionBy(*PER_ACCOUNT).orderBy("month")
-    traded = (
-        dated(all_trades(buys, sells))
-        .where(F.col("trade_date") <= last_day)
-        .groupBy(*PER_ACCOUNT, month_of("trade_ts").alias("month"))
-        .agg(
-            F.sum(signed_quantity()).alias("change"),
-            money_sum(on_buys(amount())).alias("bought"),
-            money_sum(on_sells(amount())).alias("sold"),
-        )
-    )
-    positions = lookup(traded, listed_assets(tickers), "asset").withColumn(
-        "balance", F.sum("change").over(position_months).cast("double")
+    trades = dated(all_trades(buys, sells)).where(F.col("trade_date") <= last_day)
+    traded = trades.groupBy(*PER_ACCOUNT, month_of("trade_ts").alias("month")).agg(
+        F.sum(signed_quantity()).alias("change"),
+        money_sum(on_buys(amount())).alias("bought"),
+        money_sum(on_sells(amount())).alias("sold"),
     )
+    traded, account_part = OrderedGroups.fit(trades, ["account_id"], ["asset"]).gather(traded)
+    position_months = Window.partitionBy(*account_part, "asset").orderBy("month")
+    positions = traded.withColumn("balance", F.sum("change").over(position_months).cast("double"))
     this_month, is_held = F.col("month") == F.col("statement_month"), F.col("balance") > 0
     return (
         _repeat_until_next(positions, position_months, last_day)
-        .join(closes, ["ticker", "statement_month"], "left")
+        .join(broadcast_if_small(_month_end_closes(tickers, quotes, last_day)), ["asset", "statement_month"], "left")
         .groupBy("account_id", F.last_day("statement_month").alias("month_end"))
         .agg(
             money_sum(F.when(this_month, F.col("bought"))).alias("bought"),
@@ -79,6 +69,17 @@ def monthly_statements(
     )
 
 
+def _month_end_closes(tickers: DataFrame, quotes: DataFrame, last_day: Column) -> DataFrame:
+    usable = quotes.where(is_positive("close_price") & (F.col("quote_date") <= last_day))
+    months = usable.withColumn("month", month_of("quote_date"))
+    closes = latest_per_key(months, ["ticker", "month"], ["quote_date", "seq"])
+    return (
+        _repeat_until_next(closes, Window.partitionBy("ticker").orderBy("month"), last_day)
+        .join(listed_assets(tickers), "ticker")
+        .select("asset", "statement_month", "close_price")
+    )
+
+
 def _repeat_until_next(rows: DataFrame, months: WindowSpec, last_day: Column) -> DataFrame:
     """Repeat each monthly row for every ``statement_month`` until the next row takes over."""
     until = F.coalesce(F.add_months(F.lead("month").over(months), -1), F.trunc(last_day, "month"))

@@ -125,6 +125,15 @@ class OrderedGroups:
         rows = checkpoint(rows.drop(_SLICE))
         return self.fit(rows, self.keys, order), rows
 
+    def gather(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Shuffle each group, or each slice of a large one, into one partition; also returns the keys used.
+
+        Rows that are multiplied after this can be aggregated per group without being shuffled.
+        """
+        keys = [*self.keys, _SLICE] if self.cuts else list(self.keys)
+        rows = self.cuts.number_slices(rows) if self.cuts else rows
+        return rows.repartition(parallelism(rows.sparkSession), *keys), keys
+
     def through(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add a column per fold, over the group's rows up to and including each row."""
         return self._scan(rows, folds, F.asc, Window.currentRow)

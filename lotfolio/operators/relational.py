@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from lotfolio.runtime import checkpoint, group_rows, parallelism
 
-BROADCAST_BYTES = 32 << 20
+BROADCAST_BYTES = 64 << 20
 _PAIRS_PER_GROUP_ROW = 20
 
 
@@ -29,9 +29,9 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     Deciding before the join is planned spares a huge other side its shuffle. A larger table is
     returned unmarked and joins through a shuffle.
     """
-    table = checkpoint(table)
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(table) if (size or 0) <= BROADCAST_BYTES else table
+    size = Observation()
+    table = checkpoint(table.observe(size, F.sum(F.octet_length(F.to_json(F.struct(table.columns)))).alias("bytes")))
+    return F.broadcast(table) if (size.get["bytes"] or 0) <= BROADCAST_BYTES else table
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

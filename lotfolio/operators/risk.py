@@ -4,18 +4,20 @@ from datetime import date, timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotfolio.functions.dates import Period
 from lotfolio.functions.matrices import to_matrix
 from lotfolio.functions.numbers import is_positive
+from lotfolio.operators.ordered import OrderedGroups
 from lotfolio.operators.quotes import latest_prices, latest_quote_days, price_window
-from lotfolio.operators.relational import lookup
+from lotfolio.operators.relational import broadcast_if_small, lookup
 from lotfolio.operators.return_vectors import array_sum, return_vectors
 from lotfolio.operators.tickers import listed_assets
+from lotfolio.runtime import checkpoint
+
+_STRETCH_DAYS = 25
 
 
 def value_at_risk(
@@ -24,20 +26,29 @@ def value_at_risk(
     """Per account: its ``exposure``, and its one-day loss over the last ``scenarios`` trading days.
 
     Of the ``tail`` worst days, ``value_at_risk`` is the mildest loss and ``shortfall`` the mean one.
-    An account's outcomes are summed as one vector, not as a row per holding and day.
     """
-    prices = latest_prices(quotes.where(is_positive("close_price")), price_window(as_of))
     days = latest_quote_days(quotes, as_of, scenarios)
-    unmoved = F.array_repeat(F.lit(0.0), len(days))
-    moves = prices.join(return_vectors(quotes, days), "ticker", "left").select(
-        "ticker", "last_price", array_to_vector(F.coalesce("returns", unmoved)).alias("returns")
-    )
-    value = F.col("quantity") * F.col("last_price")
-    outcomes = vector_to_array(Summarizer.sum(F.col("returns"), value))
+    prices = latest_prices(quotes.where(is_positive("close_price")), price_window(as_of))
+    moves = prices.join(return_vectors(quotes, days), "ticker", "left")
+    assets = lookup(listed_assets(tickers), moves, "ticker", "inner").select("asset", "last_price", "returns")
+    holdings = checkpoint(holdings)
+    holdings, _ = OrderedGroups.fit(holdings, ["account_id"], ["asset"]).gather(holdings)
+
+    # Days are summed a stretch at a time, a column each: fewer rows than one per day, and few enough
+    # columns for generated code.
+    sums = (f"coalesce(sum(value * get(returns, start + {day})), 0)" for day in range(_STRETCH_DAYS))
+    outcomes = F.slice(F.array(*map(F.expr, sums)), 1, len(days) - F.col("start"))
     return (
-        lookup(holdings, lookup(listed_assets(tickers), moves, "ticker", "inner"), "asset", "inner")
+        lookup(holdings, broadcast_if_small(assets), "asset", "inner")
+        .withColumn("value", F.col("quantity") * F.col("last_price"))
+        .withColumn("start", F.explode(F.lit(list(range(0, max(len(days), 1), _STRETCH_DAYS)))))
+        .groupBy("account_id", "start")
+        .agg(F.sum("value").alias("exposure"), outcomes.alias("outcomes"))
         .groupBy("account_id")
-        .agg(F.sum(value).alias("exposure"), F.slice(F.sort_array(outcomes), 1, tail).alias("worst"))
+        .agg(
+            F.max("exposure").alias("exposure"),
+            F.slice(F.sort_array(F.flatten(F.collect_list("outcomes"))), 1, tail).alias("worst"),
+        )
         .select(
             "account_id",
             "exposure",

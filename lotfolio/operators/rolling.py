@@ -50,7 +50,9 @@ def with_trailing_moments(series: DataFrame, key: str, value: str, days: int) ->
     head, tail = F.col("head"), F.col("tail")
     count = head["count"] + tail["count"]
     # The mean of equal values carries rounding noise, which must not pass for a deviation.
-    head_mean, tail_mean = (F.when(part["variance"] == 0, part["least"]).otherwise(part["mean"]) for part in (head, tail))
+    head_mean, tail_mean = (
+        F.when(part["variance"] == 0, part["least"]).otherwise(part["mean"]) for part in (head, tail)
+    )
     gap = or_zero(tail_mean - head_mean)
     within = head["count"] * head["variance"] + tail["count"] * or_zero(tail["variance"])
     between = gap * gap * head["count"] * tail["count"] / count

@@ -12,7 +12,9 @@ from lotfolio.plans.defaults import AS_OF, output_folder
 from lotfolio.sources.tables import ParquetTables, Tables
 
 
-def portfolio_valuation(spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None) -> DataFrame:
+def portfolio_valuation(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None
+) -> DataFrame:
     """Value the portfolio, report its totals and unmapped assets, and replace the stored snapshot."""
     tables, output = ParquetTables(spark, data_dir), output_folder(spark, output)
     snapshot = portfolio.snapshot_table(spark, output)

@@ -1,6 +1,6 @@
 -- uses: dated_trades, symbols, closes
 WITH months AS (
-    SELECT last_day(unnest(generate_series(date_trunc('month', min(trade_ts)), TIMESTAMP '2023-12-01', INTERVAL 1 MONTH)))
+    SELECT last_day(unnest(range(date_trunc('month', min(trade_ts)), TIMESTAMP '2024-01-01', INTERVAL 1 MONTH)))
            AS month_end
     FROM dated_trades
 ),

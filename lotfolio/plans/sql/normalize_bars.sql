@@ -11,4 +11,6 @@ bars AS (
 SELECT download_id, ticker, bar_time::DATE AS quote_date, close_price
 FROM bars
 WHERE bar_time IS NOT NULL AND NOT isnan(close_price)
-QUALIFY row_number() OVER (PARTITION BY download_id, ticker, quote_date ORDER BY bar_time DESC, entry DESC, cell DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY download_id, ticker, quote_date ORDER BY bar_time DESC, entry DESC, cell DESC
+) = 1

@@ -1,6 +1,7 @@
 -- uses: account_monthly_statement
 WITH months AS (
-    SELECT *, lag(closing_value, 1, 0) OVER history + bought AS at_work, lag(unpriced, 1, 0) OVER history AS unpriced_before
+    SELECT *, lag(closing_value, 1, 0) OVER history + bought AS at_work,
+           lag(unpriced, 1, 0) OVER history AS unpriced_before
     FROM account_monthly_statement
     WINDOW history AS (PARTITION BY account_id ORDER BY month_end)
 )

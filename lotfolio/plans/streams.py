@@ -15,7 +15,9 @@ from lotfolio.sources.tables import ParquetTables
 from lotfolio.streaming import quotes, trades
 
 
-def stream_metal_upsert(spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None) -> DataFrame:
+def stream_metal_upsert(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None
+) -> DataFrame:
     """Keep the stored metal history current as futures closes and their revisions arrive."""
     tables = ParquetTables(spark, data_dir)
     history = metal_history_table(spark, output_folder(spark, output))

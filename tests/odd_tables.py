@@ -69,7 +69,8 @@ def _ledger(random: Random, size: int) -> list[dict]:
             "note": random.choice([None, None, None, "", " ", "two\nlines 'quoted' ", "ñ" * 40_000]),
         }
         if random.random() < 1 / 3:
-            row |= {"account_id": 1, "asset": "Acme", "trade_ts": random.choice([row["trade_ts"], datetime(2023, 9, 3)])}
+            row |= {"account_id": 1, "asset": "Acme"}
+            row["trade_ts"] = random.choice([row["trade_ts"], datetime(2023, 9, 3)])
         if rows and random.random() < 0.08:
             row = dict(random.choice(rows))
         rows.append(row | {"trade_id": trade_id})
@@ -138,7 +139,8 @@ def _quotes(random: Random, symbol_column: str, value_column: str, days_per_symb
             if day.weekday() < 5 and random.random() > 0.04 and not 150 < age < 162:
                 for _ in range(random.choice([1, 1, 1, 2])):
                     sent = value if random.random() > 0.06 else random.choice([*BAD_PRICES, 100 * value])
-                    rows.append({symbol_column: symbol, "quote_date": day, value_column: 50.0 if symbol == "FLAT" else sent})
+                    sent = value if symbol == "FLAT" else sent
+                    rows.append({symbol_column: symbol, "quote_date": day, value_column: sent})
     revised = {symbol_column: next(iter(days_per_symbol)), "quote_date": date(2024, 1, 29)}
     rows += [revised | {value_column: random.choice([None, 49.0, 51.0])} for _ in range(len(rows) // 2)]
     random.shuffle(rows)

@@ -115,7 +115,9 @@ def test_recommendations_beat_the_most_popular_assets(result, data_dir):
 def test_segments_are_compact_and_stable(result, data_dir):
     trades = table("valid_trades", data_dir)
     trades = trades.assign(is_sale=trades.side == "sell", is_fraction=trades.quantity % 1 != 0)
-    expected = trades.groupby("account_id").agg({"side": "size", "asset": "nunique", "is_sale": "mean", "is_fraction": "mean"})
+    expected = trades.groupby("account_id").agg(
+        {"side": "size", "asset": "nunique", "is_sale": "mean", "is_fraction": "mean"}
+    )
     result = result.to_pandas().set_index("account_id").sort_index()
 
     assert result.drop(columns="segment").values == pytest.approx(expected.values)
@@ -157,12 +159,15 @@ def test_planted_booking_errors_rank_first(spark, tmp_path):
     assert ranks == (1, 2, 3, 4, 5, 6) and list(scores) == sorted(scores, reverse=True)
 
 
-def test_unusual_trades_include_prices_in_the_wrong_unit(spark, sample_dir):
-    off_market = table("trade_price_check", sample_dir).merge(table("valid_trades", sample_dir)).query("price_ratio > 50")
-    result = ledgers.unusual_trades(spark, sample_dir).toPandas()
-    print("UNUSUAL", len(off_market), len(result), result.reason.value_counts(), off_market.merge(result, on=["side", "trade_id"]).review_rank.values)
+@pytest.mark.query("unusual_trades")
+@pytest.mark.parametrize("case", ["sample"])
+def test_unusual_trades_include_prices_in_the_wrong_unit(result, data_dir):
+    trades = table("valid_trades", data_dir)
+    off_market = table("trade_price_check", data_dir).merge(trades).query("price_ratio > 50")
+    result = result.to_pandas()
+    print("UNUSUAL", len(off_market), len(result), result.reason.value_counts(), off_market.merge(result, on=["side", "trade_id"]).review_rank.max())
     assert len(off_market.merge(result, on=["side", "trade_id"])) == len(off_market) > 0
-    assert len(result) < 0.03 * len(table("valid_trades", sample_dir))
+    assert len(result) < 0.03 * len(trades)
 
 
 @pytest.fixture(scope="module")
@@ -180,7 +185,8 @@ def other_future_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "query", [accounts.sale_propensity, accounts.asset_recommendations, shares.volatility_forecast, metals.metal_price_forecast]
+    "query",
+    [accounts.sale_propensity, accounts.asset_recommendations, shares.volatility_forecast, metals.metal_price_forecast],
 )
 def test_predictions_do_not_see_the_future(spark, odd_dir, other_future_dir, query):
     first, second = (query(spark, folder).drop("actual", "was_sold") for folder in (odd_dir, other_future_dir))

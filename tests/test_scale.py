@@ -40,8 +40,8 @@ def test_sliced_groups_give_the_same_running_values_as_a_plain_window(strained,
 
 def test_a_hot_key_is_cut_evenly_and_other_keys_are_left_whole(spark):
     rows = skewed(spark, 1_500_000)
-    slices = OrderedGroups.fit(rows, ["key"], ["moment", "id"]).cuts.number_slices(rows).groupBy("key", "_slice").count()
-    sizes = tuples(slices, "key", "count")
+    slices = OrderedGroups.fit(rows, ["key"], ["moment", "id"]).cuts.number_slices(rows)
+    sizes = tuples(slices.groupBy("key", "_slice").count(), "key", "count")
     assert len([key for key, _ in sizes if key >= 0]) == 100
     assert max(size for _, size in sizes) < 2 * runtime.DEFAULT_GROUP_ROWS
     assert OrderedGroups.fit(rows.where("key >= 0"), ["key"], ["id"]).cuts is None
@@ -81,11 +81,13 @@ def test_rolling_statistics_stay_exact_over_long_histories_with_outliers(spark):
     prices = np.concatenate([[1e15], np.random.default_rng(0).uniform(1, 1.001, 9000), [0.1] * 400])
     days = [date(1970, 1, 1) + timedelta(days=3 * step // 2 - 500) for step in range(len(prices))]
     rows = [{"ticker": "A", "quote_date": day, "close_price": price} for day, price in zip(days, prices)]
-    closes = with_trailing_moments(with_smoothed_close(frame(spark, "metal_quotes", rows), 20), "ticker", "close_price", 365)
+    closes = with_smoothed_close(frame(spark, "metal_quotes", rows), span=20)
+    closes = with_trailing_moments(closes, "ticker", "close_price", days=365)
     result = closes.select("smoothed", "trailing.*", "quote_date").toArrow().sort_by("quote_date")
 
     spans = [span.values for span in pd.Series(prices, pd.DatetimeIndex(days)).rolling("365D")]
-    assert result["smoothed"].to_numpy() == pytest.approx(pd.Series(prices).ewm(span=20, adjust=False).mean(), rel=1e-11)
+    smoothed = pd.Series(prices).ewm(span=20, adjust=False).mean()
+    assert result["smoothed"].to_pylist() == pytest.approx(list(smoothed), rel=1e-11)
     assert result["count"].to_pylist() == [len(span) for span in spans]
     assert result["mean"].to_pylist() == pytest.approx([span.mean() for span in spans], rel=1e-11)
     assert result["deviation"].to_pylist()[1:] == pytest.approx([span.std(ddof=1) for span in spans[1:]], rel=1e-9)

@@ -55,7 +55,7 @@ def similar_pairs(purchases: list[dict]) -> list[tuple]:
 
 @pytest.mark.query("ticker_suggestions")
 def test_ticker_suggestions_are_the_nearest_names(result, data_dir):
-    unknown = run_sql("(SELECT asset FROM buys UNION SELECT asset FROM sells) EXCEPT SELECT asset FROM tickers", data_dir)
+    unknown = run_sql("SELECT asset FROM (FROM buys UNION FROM sells) EXCEPT SELECT asset FROM tickers", data_dir)
     expected = nearest_names(set(unknown["asset"].drop_null().to_pylist()), stated("symbols", data_dir).to_pylist())
     assert tuples(result) == expected
 
@@ -99,7 +99,9 @@ def test_a_very_wide_account_counts_without_being_expanded_into_pairs(spark):
     assert tuples(pairs, "asset_a", "asset_b", "holders_both", "holders_a", "holders_b") == [("A0", "A1", 5, 5, 6)]
 
 
-def test_a_long_chain_and_a_star_are_one_component_each(spark):
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_a_long_chain_and_a_star_are_one_component_each(request, session):
+    spark = request.getfixturevalue(session)
     chain = spark.range(1500).selectExpr("id AS node_a", "id + 1 AS node_b")
     star = spark.range(2001, 3000).selectExpr("2000L AS node_a", "id AS node_b")
     sizes = connected_components(chain.union(star)).groupBy("component").count()
@@ -110,7 +112,8 @@ def test_a_long_chain_and_a_star_are_one_component_each(spark):
 def test_money_weighted_rate_is_a_root_where_the_sign_changes(result, data_dir):
     trades = stated("dated_trades", data_dir).to_pandas(date_as_object=False)
     trades["years"] = (pd.Timestamp("2024-01-30") - trades.trade_date).dt.days / 365
-    trades["flow"] = trades.amount.astype(float) * np.where(trades.side == "buy", -1, 1) - trades.fee.astype(float).fillna(0)
+    trades["flow"] = trades.amount.astype(float) * np.where(trades.side == "buy", -1, 1)
+    trades["flow"] -= trades.fee.astype(float).fillna(0)
     values = stated("account_pnl", data_dir).to_pandas().groupby("account_id").market_value.sum()
     result = result.to_pandas().set_index("account_id")
 

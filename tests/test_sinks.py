@@ -122,7 +122,7 @@ def test_reading_a_missing_table_is_an_error(database):
 
 def test_local_times_survive_the_clock_changes_of_the_jvm_time_zone(spark, database):
     schema = {"id": "bigint", "moment": "timestamp_ntz"}
-    moments = [datetime(2023, month, day, hour, 30, 0, 123456) for month, day in ((3, 26), (10, 29)) for hour in range(4)]
+    moments = [datetime(2023, *day, hour, 30, 0, 123456) for day in ((3, 26), (10, 29)) for hour in range(4)]
     expected = list(enumerate([None, *moments]))
     table, zones = DatabaseTable(database, "moments", schema, ["id"]), spark._jvm.java.util.TimeZone
     usual_zone = zones.getDefault()
