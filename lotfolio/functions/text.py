@@ -8,8 +8,8 @@ from lotfolio.schemas import TRADE_DECIMAL
 
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 _NUMBER = r"^[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
@@ -36,22 +36,20 @@ def comparable_name(name: Column | str) -> Column:
     return F.lower(compose_accents(strip(name)))
 
 
-def parse_decimal(text: Column | str) -> Column:
-    """A plain or scientific number to six places, halves away from zero; null for anything else.
+def parse_decimal(text: Column) -> Column:
+    """An unpadded plain or scientific number to six places, halves away from zero; null for anything else.
 
-    The size is judged as a double first, because a decimal cast of ``1e-999999999`` would try to
+    The size is checked as a double first, because a decimal cast of ``1e-999999999`` would try to
     write the number out, and one of ``0e50`` would refuse it as too large.
     """
-    stripped = strip(text)
-    size = F.abs(stripped.try_cast("double"))
-    number = F.when(size < 1e-7, F.lit("0")).when(size < 1e13, stripped)
-    return F.when(stripped.rlike(_NUMBER), number.try_cast(TRADE_DECIMAL))
+    size = F.abs(text.try_cast("double"))
+    number = F.when(size < 1e-7, F.lit("0")).when(size < 1e13, text)
+    return F.when(text.rlike(_NUMBER), number.try_cast(TRADE_DECIMAL))
 
 
-def parse_timestamp(text: Column | str) -> Column:
-    """A real ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss`` as a local time; null for anything else."""
-    stripped = strip(text)
-    return F.when(stripped.rlike(_DATE_OR_TIME), stripped.try_cast("timestamp_ntz"))
+def parse_timestamp(text: Column) -> Column:
+    """An unpadded, real ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss`` as a local time; null for anything else."""
+    return F.when(text.rlike(_DATE_OR_TIME), text.try_cast("timestamp_ntz"))
 
 
 def money_text(amount: Column | str) -> Column:

@@ -72,17 +72,20 @@ class LedgerView:
     @classmethod
     def of_lots(cls, spark: SparkSession, output: str) -> "LedgerView":
         """Every account's open lots."""
-        return cls._around(FolderTable(spark, f"{output}/open_lots", LOT, ["trade_id"]), open_lots)
+        lots = FolderTable(spark, f"{output}/open_lots", LOT, ["trade_id"], clustered_by="account_id")
+        return cls._around(lots, open_lots)
 
     @classmethod
     def of_positions(cls, spark: SparkSession, output: str) -> "LedgerView":
         """Every account's open positions."""
         schema = {"account_id": "bigint", "asset": "string", **POSITION}
-        return cls._around(FolderTable(spark, f"{output}/open_positions", schema, PER_ACCOUNT), open_positions)
+        positions = FolderTable(spark, f"{output}/open_positions", schema, PER_ACCOUNT, clustered_by="account_id")
+        return cls._around(positions, open_positions)
 
     @classmethod
     def _around(cls, table: FolderTable, derive: Callable) -> "LedgerView":
-        trades = FolderTable(table.spark, f"{table.path}_trades", {"side": "string", **LOT}, ["side", "trade_id"])
+        schema, keys = {"side": "string", **LOT}, ["side", "trade_id"]
+        trades = FolderTable(table.spark, f"{table.path}_trades", schema, keys, clustered_by="account_id")
         return cls(trades, table, derive)
 
     def book(self, batch: DataFrame, label: str = "") -> None:

@@ -1,5 +1,7 @@
 """Forecasts of prices and of their movement, learned before a test period and set beside what happened in it."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,7 +88,7 @@ def forecast_moves(quotes: DataFrame, test: Period, min_history: int = 20, min_m
     past_year = months.rowsBetween(-11, 0)
     mean_move = F.when(F.col("moves") >= min_moves, F.col("moved") / F.col("moves"))
     monthly = checkpoint(
-        clipped_returns(quotes, test.last)
+        clipped_returns(quotes, Period(date.min, test.last))
         .groupBy("ticker", test.holds().alias("in_test"), month_of("quote_date").alias("month"))
         .agg(F.count("*").alias("moves"), F.sum(F.abs("daily_return")).alias("moved"))
         .withColumn("usual", F.sum("moved").over(past_year) / F.sum("moves").over(past_year))

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from lotfolio.functions.dates import day_literal
 from lotfolio.operators.ordered import numbered, ranked
-from lotfolio.operators.relational import lookup, top_per_key
+from lotfolio.operators.relational import broadcast_if_small, lookup, top_per_key
 from lotfolio.operators.trades import PER_ACCOUNT, dated
-from lotfolio.runtime import checkpoint, parallelism
+from lotfolio.runtime import checkpoint
 
 _NEARBY_STEPS = 8
 _DOUBT = 20  # Counted as unseen neighbours of every asset, so that rare assets have weak links.
@@ -37,9 +37,8 @@ def recommend_assets(buys: DataFrame, before: date, places: int = 10) -> DataFra
 
     chart_ranks = F.sequence(F.when(F.col("step") == 1, 1).otherwise(F.col("step") + places), F.col("step") + places)
     popular = lookup(owned.select("account_id", F.explode(chart_ranks).alias("rank")), chart, "rank", "inner")
-    spread = owned.repartition(parallelism(buys.sparkSession), "account_id", F.floor(F.col("step") / 1000))
     evidence = (
-        spread.join(_links(owned), "asset")
+        lookup(owned, broadcast_if_small(_links(owned)), "asset", "inner")
         .select("account_id", F.col("neighbour").alias("asset"), "strength")
         .union(popular.select(*PER_ACCOUNT, F.lit(0.0)))
         .union(owned.select(*PER_ACCOUNT, F.lit(float("-inf"))))

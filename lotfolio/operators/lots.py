@@ -16,9 +16,10 @@ from lotfolio.operators.ordered import OrderedGroups, has_large_groups, total
 from lotfolio.operators.relational import broadcast_if_small, lookup
 from lotfolio.operators.trades import PER_ACCOUNT, POOLED, all_trades, amount, mark_undated, valid
 from lotfolio.runtime import checkpoint
-from lotfolio.schemas import TRADE_DECIMAL, require_columns
+from lotfolio.schemas import TOTAL_DECIMAL, TRADE_DECIMAL, require_columns
 
 _LOT_ORDER = ("undated", "trade_ts", "trade_id")
+_LOT_TERMS = ("trade_id", "trade_ts", "quantity", "unit_price")
 
 
 def sold_totals(sells: DataFrame, keys: Sequence[str] = POOLED) -> DataFrame:
@@ -122,7 +123,7 @@ def restated_positions(buys: DataFrame, sells: DataFrame, closing_day: date) ->
         all_trades(buys, sells)
         .where(day_of("trade_ts") <= day_literal(closing_day))
         .withColumn("late", F.coalesce(F.col("booked_on") > day_literal(closing_day), F.lit(False)))
-        .select(*PER_ACCOUNT, "side", "trade_id", "trade_ts", "quantity", "unit_price", "late")
+        .select(*PER_ACCOUNT, *_LOT_TERMS, "side", "late")
     )
     affected = lookup(trades, trades.where("late").select(*PER_ACCOUNT).distinct(), PER_ACCOUNT, "left_semi")
     views = ("reported", "restated")
@@ -141,3 +142,26 @@ def restated_positions(buys: DataFrame, sells: DataFrame, closing_day: date) ->
         .where("reported_quantity != restated_quantity OR reported_cost != restated_cost")
         .withColumns({f"{view}_cost": F.col(f"{view}_cost").cast("double") for view in views})
     )
+
+
+def harvestable_losses(buys: DataFrame, sells: DataFrame, asset_prices: DataFrame, as_of: date) -> DataFrame:
+    """Per account and asset: the ``shares_to_sell`` at its ``last_price`` that realise the largest ``loss``.
+
+    A sale must take the oldest lots first, so it can pay to sell through a lot at a gain to reach
+    dearer ones behind it. ``bought_recently`` warns of an open lot bought in the last thirty days.
+    """
+    lots = checkpoint(mark_undated(open_lots(buys.select(*PER_ACCOUNT, *_LOT_TERMS), sells, PER_ACCOUNT)))
+    gain = F.col("quantity") * (F.col("last_price").try_cast(TRADE_DECIMAL) - or_zero("unit_price"))
+    sales = OrderedGroups.fit(lots, PER_ACCOUNT, _LOT_ORDER).through(
+        lookup(lots, asset_prices, "asset", "inner"), gain=total(gain), shares=total("quantity")
+    )
+    best = F.min(F.struct("gain", "shares"))
+    return (
+        sales.groupBy(*PER_ACCOUNT)
+        .agg(
+            best["shares"].cast(TOTAL_DECIMAL).alias("shares_to_sell"),
+            (-best["gain"]).cast("double").alias("loss"),
+            (F.count_if(F.datediff(day_literal(as_of), day_of("trade_ts")) <= 30) > 0).alias("bought_recently"),
+        )
+        .where(F.col("loss") > 0)
+    )

@@ -150,15 +150,14 @@ def share_sensitivities(
     """Per share and metal, the ``beta`` and ``correlation`` of their daily returns."""
     chosen = named_instruments(instruments, metals)
     metal_returns = (
-        clipped_returns(metal_quotes.join(chosen, "ticker", "left_semi"), period.last)
-        .where(period.holds())
+        clipped_returns(metal_quotes.join(chosen, "ticker", "left_semi"), period)
         .join(chosen, "ticker")
         .select("metal", "quote_date", F.col("daily_return").alias("metal_return"))
     )
     covariance = F.when(varies("metal_return"), F.covar_pop("daily_return", "metal_return"))
     spreads = F.when(varies("daily_return"), F.stddev_pop("daily_return") * F.stddev_pop("metal_return"))
     return (
-        clipped_returns(share_quotes, period.last)
+        clipped_returns(share_quotes, period)
         .join(F.broadcast(metal_returns), "quote_date")  # One row per named metal and day of the period.
         .groupBy("ticker", "metal")
         .agg(

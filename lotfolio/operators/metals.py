@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotfolio.functions.dates import Period, day_literal
-from lotfolio.functions.numbers import is_finite, is_present
+from lotfolio.functions.numbers import is_finite, is_present, or_zero
 from lotfolio.operators.quotes import SYMBOL_DAY, delivered_closes
 
 EUR_USD = "EURUSD=X"
@@ -127,3 +127,15 @@ def preview_upsert(fresh: DataFrame, stored: DataFrame) -> DataFrame:
             F.max(change).alias("largest_change"),
         )
     )
+
+
+def conversion_losses(prices: DataFrame) -> DataFrame:
+    """Per metal of ``euro_prices``: its quoted days, how many gave a price, and why the others did not."""
+    has_close, has_rate = F.col("close_price").isNotNull(), or_zero("rate") != 0
+    return prices.groupBy("metal").agg(
+        F.count("*").alias("quoted_days"),
+        F.count("price").alias("priced_days"),
+        F.count_if(~has_close).alias("days_without_close"),
+        F.count_if(has_close & ~has_rate).alias("days_without_rate"),
+        F.max(F.when(F.col("price").isNotNull(), F.col("quote_date"))).alias("last_priced_on"),
+    )

@@ -90,9 +90,13 @@ def with_returns(closes: DataFrame) -> DataFrame:
     return closes.withColumn("daily_return", F.col("close_price") / previous - 1)
 
 
-def clipped_returns(quotes: DataFrame, through: date) -> DataFrame:
-    """Every ticker's ``daily_return`` per day up to ``through``, held within ``RETURN_LIMIT``."""
-    closes = positive_closes(quotes.where(F.col("quote_date") <= day_literal(through)))
+def clipped_returns(quotes: DataFrame, period: Period) -> DataFrame:
+    """Every ticker's ``daily_return`` per day of ``period``, held within ``RETURN_LIMIT``.
+
+    Of the history before the period only each ticker's last close is needed, and only that is shuffled.
+    """
+    earlier = quotes.where(is_positive("close_price") & (F.col("quote_date") < day_literal(period.first)))
+    closes = positive_closes(quotes.where(period.holds())).union(newest_quotes(earlier, ["quote_date", "close_price"]))
     clipped = clip("daily_return", RETURN_LIMIT).alias("daily_return")
     return with_returns(closes).dropna(subset="daily_return").select(*SYMBOL_DAY, clipped)
 

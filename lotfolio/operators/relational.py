@@ -12,7 +12,7 @@ _PAIRS_PER_GROUP_ROW = 20
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``table`` that has one row per key, whichever keys are frequent in ``rows``.
+    """Join ``rows`` to a ``table`` with one or a few rows per key, whichever keys are frequent in ``rows``.
 
     Spark broadcasts the table if it turns out small, and otherwise splits the oversized partitions
     of ``rows``. It can only split when both sides come straight from a shuffle, which a table that

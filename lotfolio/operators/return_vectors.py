@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotfolio.functions.dates import Period
 from lotfolio.operators.quotes import clipped_returns
 
 
@@ -22,7 +23,7 @@ def return_vectors(quotes: DataFrame, days: Sequence[date], missing: float | Non
 
     tail = F.array_repeat(filler, len(days) - F.element_at("entries", -1)["slot"])
     return (
-        clipped_returns(quotes, max(days, default=date.min))
+        clipped_returns(quotes, Period(min(days, default=date.min), max(days, default=date.min)))
         .withColumn("slot", F.array_position(calendar, F.col("quote_date")).cast("int"))
         .where(F.col("slot") > 0)
         .groupBy("ticker")

@@ -63,11 +63,17 @@ def amount() -> Column:
     return F.col("quantity") * F.col("unit_price")
 
 
-def holdings(buys: DataFrame, sells: DataFrame, keys: Sequence[str] = PER_ACCOUNT) -> DataFrame:
-    """The ``quantity`` held of each open position.
+def held_quantity(counted: Column | bool = True) -> Column:
+    """Aggregate: the shares that a position's ``counted`` trades leave it with.
 
-    This equals what the open lots add up to, but needs no order and so only one aggregation.
+    This equals what its open lots add up to, but needs no order and so no sort.
     """
-    trades = all_trades(buys.where(F.col("quantity") > 0), sells).where(F.col("asset").isNotNull())
-    held = F.sum(on_buys("quantity")) - F.greatest(F.sum(on_sells("quantity")), F.lit(0))
-    return trades.groupBy(*keys).agg(held.cast(TOTAL_DECIMAL).alias("quantity")).where(F.col("quantity") > 0)
+    quantity = F.when(F.lit(counted), F.col("quantity"))
+    bought, sold = F.sum(on_buys(F.when(quantity > 0, quantity))), F.sum(on_sells(quantity))
+    return F.greatest(bought - F.greatest(sold, F.lit(0)), F.lit(0)).cast(TOTAL_DECIMAL)
+
+
+def holdings(buys: DataFrame, sells: DataFrame, keys: Sequence[str] = PER_ACCOUNT) -> DataFrame:
+    """The ``quantity`` held of each open position."""
+    named = all_trades(buys, sells).where(F.col("asset").isNotNull())
+    return named.groupBy(*keys).agg(held_quantity().alias("quantity")).where(F.col("quantity") > 0)

@@ -6,8 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lotfolio.functions.dates import previous_month_end
+from lotfolio.functions.numbers import is_positive
 from lotfolio.jobs.bookings import LedgerView
 from lotfolio.operators import gains, history, lots
+from lotfolio.operators.quotes import latest_prices, price_window
+from lotfolio.operators.relational import lookup
+from lotfolio.operators.tickers import listed_assets
 from lotfolio.operators.trades import PER_ACCOUNT, all_trades
 from lotfolio.plans.defaults import AS_OF, output_folder
 from lotfolio.sources.tables import ParquetTables
@@ -38,6 +42,14 @@ def open_lot_aging(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> D
     return lots.age_bands(lots.open_lots(*ParquetTables(spark, data_dir).ledgers, PER_ACCOUNT), as_of)
 
 
+def harvestable_losses(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How many shares of each position an account should sell to realise the largest tax loss."""
+    tables = ParquetTables(spark, data_dir)
+    closes = latest_prices(tables["share_quotes"].where(is_positive("close_price")), price_window(as_of))
+    prices = lookup(listed_assets(tables["tickers"]), closes, "ticker", "inner")
+    return lots.harvestable_losses(*tables.ledgers, prices, as_of)
+
+
 def holding_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken periods in which an account held an asset."""
     return history.holding_periods(*ParquetTables(spark, data_dir).ledgers)

@@ -53,6 +53,11 @@ def metal_conversions(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
     return metals.euro_prices(*_market(ParquetTables(spark, data_dir)), refresh_period(as_of))
 
 
+def metal_conversion_losses(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How many of each metal's quoted days a refresh passes over, for want of a close or of a rate."""
+    return metals.conversion_losses(metal_conversions(spark, data_dir, as_of))
+
+
 def missing_series(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The metals that have no quotes in the refresh period."""
     tables = ParquetTables(spark, data_dir)

@@ -1,16 +1,19 @@
 """The portfolio valuation and each of its steps. All accounts are pooled unless a query says otherwise."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotfolio.jobs import portfolio
 from lotfolio.jobs.nightly import NightlySettings, run_nightly, run_time
-from lotfolio.operators import lots, quotes, tickers, valuation
+from lotfolio.operators import explanations, lots, quotes, tickers, valuation
 from lotfolio.operators.trades import POOLED, holdings
 from lotfolio.plans.defaults import AS_OF, output_folder
+from lotfolio.runtime import checkpoint
 from lotfolio.sources.tables import ParquetTables, Tables
 
+_WEEK = timedelta(days=7)
+
 
 def portfolio_valuation(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None
@@ -21,6 +24,21 @@ def portfolio_valuation(
     return portfolio.run_valuation(tables, snapshot, output, run_time(as_of), tables["excluded_assets"]).valuation
 
 
+def snapshot_replace(spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None) -> DataFrame:
+    """Replace the stored snapshot with the valuation of ``as_of``, all at once, and read it back.
+
+    A new table is opened with the whole portfolio at the prices of a week before.
+    """
+    tables = ParquetTables(spark, data_dir)
+    snapshot = portfolio.snapshot_table(spark, output_folder(spark, output))
+    positions = checkpoint(_positions(tables))
+    opening = [] if snapshot.exists() else [(as_of - _WEEK, ())]
+    for day, excluded in [*opening, (as_of, tables["excluded_assets"])]:
+        valued = valuation.add_profit(_priced(positions, tables, day))
+        snapshot.replace(valuation.to_snapshot(valuation.exclude_assets(valued, excluded), run_time(day)))
+    return snapshot.read()
+
+
 def account_valuation(spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None) -> DataFrame:
     """Value every account as a portfolio of its own, store all open positions and read them back."""
     tables = ParquetTables(spark, data_dir)
@@ -83,7 +101,7 @@ def latest_close(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Dat
 def positions_with_prices(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The open positions, each with its ticker and last price."""
     tables = ParquetTables(spark, data_dir)
-    return valuation.price_positions(_positions(tables), tables["tickers"], tables["share_quotes"], as_of)
+    return _priced(_positions(tables), tables, as_of)
 
 
 def position_pnl(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -109,6 +127,23 @@ def position_snapshot(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
     return valuation.to_snapshot(valued, run_time(as_of))
 
 
+def unpriced_positions(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The held assets that the valuation cannot price, each with the reason and its last known close."""
+    tables = ParquetTables(spark, data_dir)
+    held = holdings(*tables.ledgers, POOLED)
+    return explanations.unpriced_holdings(held, tables["tickers"], tables["share_quotes"], as_of)
+
+
+def weekly_value_changes(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Each position's change in value over the past week, split into the effects of price and of trading."""
+    tables = ParquetTables(spark, data_dir)
+    return explanations.value_changes(*tables.ledgers, tables["tickers"], tables["share_quotes"], as_of - _WEEK, as_of)
+
+
+def _priced(positions: DataFrame, tables: Tables, as_of: date) -> DataFrame:
+    return valuation.price_positions(positions, tables["tickers"], tables["share_quotes"], as_of)
+
+
 def _positions(tables: Tables) -> DataFrame:
     return lots.open_positions(*tables.ledgers)
 

@@ -8,7 +8,7 @@ over the last full write. Nothing is ever renamed or deleted. A table has one wr
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotfolio.files import literal_pattern, size_in_bytes, subfolders_holding
-from lotfolio.operators.relational import latest_per_key
+from lotfolio.operators.relational import latest_per_key, lookup
 from lotfolio.schemas import Schema, conform, ddl, no_rows
 
 _FULL, _CHANGES, _MERGED_CHANGES = "full", "changes", "merged"
 _REMOVED = "is_removed"
+_MAX_PUSHED_VALUES = 20_000
 _LABEL = re.compile(r"[\w.-]*")
 _WRITE_NAME = re.compile(rf"(\d+)-({_FULL}|{_CHANGES}|{_MERGED_CHANGES})-[0-9a-f]+-?({_LABEL.pattern})")
 
@@ -39,13 +40,18 @@ class FolderTable:
 
     A write may carry a ``label``, such as a batch number, by which a restarted job recognises it.
     Once ``max_changes`` upserts have piled up they are merged, so reads stay cheap.
+
+    A table that is read in parts names the column they are chosen by in ``clustered_by``. Beyond
+    ``large_bytes`` it is stored in ranges of that column, and reading a part skips the other ranges.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
     keys: Sequence[str]
+    clustered_by: str | None = None
     max_changes: int = 16
+    large_bytes: int = 256 << 20
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The rows as of the last finished write; none if there is no such write.
@@ -54,19 +60,20 @@ class FolderTable:
         for a key. They are picked out first, so the rest of the table is not shuffled.
         """
         writes = self._live_writes()
+        narrow = self._narrowing(writes, matching)
         if writes and writes[0].kind == _FULL:
-            rows = self._scan(writes.pop(0), matching).drop(_REMOVED)
+            rows = narrow(self._scan(writes.pop(0))).drop(_REMOVED)
         else:
             rows = no_rows(self.spark, self.schema)
         if not writes:
             return rows
-        changes = self._net_changes(writes, matching)
+        changes = self._net_changes([narrow(self._scan(write)) for write in writes])
         kept = rows.join(changes, list(self.keys), "left_anti").select(*self.schema)
         return kept.union(changes.where(~F.col(_REMOVED)).select(*self.schema))
 
     def replace(self, rows: DataFrame, label: str = "") -> int:
         """Make ``rows`` the whole table, and return their number."""
-        return self._write(conform(rows, self.schema, self.path), _FULL, label)
+        return self._write_clustered(conform(rows, self.schema, self.path), _FULL, label)
 
     def upsert(self, rows: DataFrame, label: str = "") -> int:
         """Add ``rows``, one per key, in place of stored rows with the same key, and return their number."""
@@ -119,17 +126,28 @@ class FolderTable:
             live.append(write)
         return live
 
-    def _scan(self, write: _Write, matching: DataFrame | None) -> DataFrame:
-        rows = self.spark.read.schema(ddl({**self.schema, _REMOVED: "boolean"})).parquet(literal_pattern(write.path))
-        if matching is None:
-            return rows
-        return rows.join(matching, matching.columns, "left_semi").select(rows.columns)
+    def _scan(self, write: _Write) -> DataFrame:
+        return self.spark.read.schema(ddl({**self.schema, _REMOVED: "boolean"})).parquet(literal_pattern(write.path))
 
-    def _net_changes(self, writes: Sequence[_Write], matching: DataFrame | None = None) -> DataFrame:
+    def _is_large(self, write: _Write) -> bool:
+        return size_in_bytes(self.spark, write.path) > self.large_bytes
+
+    def _narrowing(self, writes: Sequence[_Write], matching: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+        """A function that keeps the rows that agree with ``matching``, by a filter on the scan where that pays."""
+        if matching is None:
+            return lambda rows: rows
+        wanted = F.lit(True)
+        if self.clustered_by in matching.columns and any(map(self._is_large, writes)):
+            values = matching.select(self.clustered_by).distinct().take(_MAX_PUSHED_VALUES + 1)
+            if len(values) <= _MAX_PUSHED_VALUES:
+                wanted = F.col(self.clustered_by).isin([value for (value,) in values])
+        return lambda rows: lookup(rows.where(wanted), matching, matching.columns, "left_semi").select(rows.columns)
+
+    def _net_changes(self, changes: Sequence[DataFrame]) -> DataFrame:
         """The last change to each key."""
-        if len(writes) == 1:
-            return self._scan(writes[0], matching)
-        numbered = (self._scan(write, matching).withColumn("_write", F.lit(write.number)) for write in writes)
+        if len(changes) == 1:
+            return changes[0]
+        numbered = (rows.withColumn("_write", F.lit(number)) for number, rows in enumerate(changes))
         return latest_per_key(reduce(DataFrame.union, numbered), self.keys, ["_write"]).drop("_write")
 
     def _change(self, changes: DataFrame, label: str) -> int:
@@ -148,7 +166,15 @@ class FolderTable:
         if 2 * changed_bytes >= sum(sizes.values()) - changed_bytes:
             self.replace(self.read(), label)
         else:
-            self._write(self._net_changes(changes), _MERGED_CHANGES, label)
+            self._write_clustered(self._net_changes(list(map(self._scan, changes))), _MERGED_CHANGES, label)
+
+    def _write_clustered(self, rows: DataFrame, kind: str, label: str) -> int:
+        """Write ``rows``, and if they prove large, supersede them with a copy in ranges of ``clustered_by``."""
+        count = self._write(rows, kind, label)
+        if self.clustered_by and self._is_large(written := self._finished_writes()[-1]):
+            order = [self.clustered_by, *self.keys]
+            self._write(self._scan(written).repartitionByRange(*order).sortWithinPartitions(*order), kind, label)
+        return count
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> int:
         _check_label(label)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lotfolio.functions.text import strip_to_null
 from lotfolio.operators.relational import latest_per_key
 
+_BYTE_ORDER_MARK_OR_CLOSING_CR = r"^\x{FEFF}|\r(?![^\n])"
 # A field is quoted from its first character to its last, or else runs to the next separator.
 _FIELD = r'(?>"(?:[^"]++|"")*+"(?![^;\n])|[^;\n]*+)'
 _LINE = rf"(?=[^\n]){_FIELD}(?:;{_FIELD})*+"
@@ -43,7 +44,7 @@ def load_company_urls(files: DataFrame) -> Loaded:
     The first line is a header with any names. A file is refused if it is empty, its header is not
     two fields wide or any line is wider. Lines without a company are skipped.
     """
-    text = F.replace(F.regexp_replace("file_text", "^﻿", ""), F.lit("\r\n"), F.lit("\n"))
+    text = F.regexp_replace("file_text", _BYTE_ORDER_MARK_OR_CLOSING_CR, "")
     header = F.get("lines", 0)
     reason = (
         F.when(header.isNull(), "empty file")

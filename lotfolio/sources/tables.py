@@ -5,8 +5,8 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotfolio.files import exists, is_folder
-from lotfolio.schemas import INPUTS, conform, ddl
+from lotfolio.files import exists, is_folder, size_in_bytes
+from lotfolio.schemas import INPUTS, conform, ddl, require_columns
 
 log = logging.getLogger(__name__)
 
@@ -59,11 +59,11 @@ class ParquetTables(Tables):
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that are in it now and that arrive later."""
-        reader = self.spark.readStream.schema(self._open(name).schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         path = f"{self.folder}/{name}.parquet"
+        if size_in_bytes(self.spark, path):
+            require_columns(self._open(name), INPUTS[name], name)
         if not is_folder(self.spark, path):
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
             path = f"{self.folder}/{{{name}}}.parquet"
-        return conform(reader.parquet(path), INPUTS[name], name)
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        return self.spark.readStream.schema(ddl(INPUTS[name])).options(**limit).parquet(path)

@@ -29,17 +29,20 @@ def convert_uploads(uploads: DataFrame) -> DataFrame:
     ``original`` keeps the row as it came.
     """
     require_columns(uploads, UPLOAD, "trade_imports")
-    side = F.lower(strip("side"))
-    typed = uploads.select(
+    stripped = uploads.withColumn("original", F.struct(*UPLOAD)).withColumns(
+        {name: strip(name) for name in ("side", "trade_time", "quantity", "unit_price", "fee")}
+    )
+    side = F.lower("side")
+    typed = stripped.select(
         "import_id",
         "account_id",
         F.when(side.isin("buy", "sell"), side).alias("side"),
         "asset",
-        parse_timestamp("trade_time").alias("trade_ts"),
-        parse_decimal("quantity").alias("quantity"),
-        parse_decimal("unit_price").alias("unit_price"),
-        or_zero(parse_decimal("fee")).alias("fee"),
-        F.struct(*UPLOAD).alias("original"),
+        parse_timestamp(F.col("trade_time")).alias("trade_ts"),
+        parse_decimal(F.col("quantity")).alias("quantity"),
+        parse_decimal(F.col("unit_price")).alias("unit_price"),
+        or_zero(parse_decimal(F.col("fee"))).alias("fee"),
+        "original",
     )
     reason = (
         F.when(F.col("account_id").isNull(), "no account")

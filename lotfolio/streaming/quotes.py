@@ -56,8 +56,8 @@ def live_latest_closes(quotes: DataFrame, output: str) -> LiveTable:
 def live_price_alerts(quotes: DataFrame, output: str) -> LiveTable:
     """The closes that moved a tenth or more. A correction that undoes a move withdraws its alert."""
     spark = quotes.sparkSession
-    alerts = FolderTable(spark, f"{output}/price_alerts", ALERT, SYMBOL_DAY)
-    closes = FolderTable(spark, f"{alerts.path}_closes", _CLOSE, SYMBOL_DAY)
+    alerts = FolderTable(spark, f"{output}/price_alerts", ALERT, SYMBOL_DAY, clustered_by="ticker")
+    closes = FolderTable(spark, f"{alerts.path}_closes", _CLOSE, SYMBOL_DAY, clustered_by="ticker")
 
     def review(changed_closes: DataFrame) -> None:
         closes.upsert(changed_closes)
@@ -75,14 +75,15 @@ def live_account_values(quotes: DataFrame, holdings: DataFrame, tickers: DataFra
     """
     spark = quotes.sparkSession
     values = FolderTable(spark, f"{output}/account_values", ACCOUNT_VALUE, ["account_id"])
-    held = FolderTable(spark, f"{values.path}_holdings", _HOLDING, PER_ACCOUNT)
+    held = FolderTable(spark, f"{values.path}_holdings", _HOLDING, PER_ACCOUNT, clustered_by="ticker")
     prices = FolderTable(spark, f"{values.path}_prices", {"ticker": "string", "last_price": "double"}, ["ticker"])
     held.replace(lookup(holdings, listed_assets(tickers), "asset"))
     values.replace(mark_to_market(held.read(), prices.read()))
 
     def revalue(changed_prices: DataFrame) -> None:
         prices.upsert(changed_prices)
-        holders = broadcast_if_small(held.read(changed_prices.select("ticker")).select("account_id").distinct())
+        quoted = broadcast_if_small(changed_prices.select("ticker"))
+        holders = broadcast_if_small(held.read(quoted).select("account_id").distinct())
         values.upsert(mark_to_market(held.read(holders), prices.read()))
 
     return LiveTable(latest_prices(quotes), revalue, values)

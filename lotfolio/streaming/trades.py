@@ -54,8 +54,8 @@ def live_slippage(buys: DataFrame, quotes: DataFrame, tickers: DataFrame, output
     """
     spark = buys.sparkSession
     matches = FolderTable(spark, f"{output}/slippage", SLIPPAGE, ["trade_id"])
-    purchases = FolderTable(spark, f"{matches.path}_purchases", _PURCHASE, ["trade_id"])
-    closes = FolderTable(spark, f"{matches.path}_closes", _CLOSE, SYMBOL_DAY)
+    purchases = FolderTable(spark, f"{matches.path}_purchases", _PURCHASE, ["trade_id"], clustered_by="quote_date")
+    closes = FolderTable(spark, f"{matches.path}_closes", _CLOSE, SYMBOL_DAY, clustered_by="quote_date")
 
     def match(batch: DataFrame) -> None:
         new_closes = batch.where(F.col("seq").isNotNull()).select(*_CLOSE)

@@ -115,11 +115,11 @@ def _mapping_files(random: Random) -> list[dict]:
     files = []
     for _ in range(12):
         lines = [random.choice(companies) + random.choice(urls) for _ in range(6)]
-        header = random.choice(["a;b", '﻿"a;x";b', "\n;"])
+        header = random.choice(["a;b", '\ufeff"a;x";b', "\n;"])
         files.append((".csv", random.choice(["\n", "\r\n"]).join([header, *lines])))
         pairs = [(random.choice(ASSETS), random.choice([None, " ", *SYMBOLS])) for _ in range(6)]
         files.append((".json", "{" + ",\n".join(": ".join(map(json.dumps, pair)) for pair in pairs) + "}"))
-    files += [(".csv", text) for text in (None, "", "﻿\r\n", "a\nAcme", "a;b;c\nAcme;x", "a;b\nAcme;x\nBolt;y;")]
+    files += [(".csv", text) for text in (None, "", "\ufeff\r\n", "a\nAcme", "a;b;c\nAcme;x", "a;b\nAcme;x\nBolt;y;")]
     files += [(".json", text) for text in (None, "", "{}", "null", '[{"Acme": "X"}]', '{"Acme": "X"', "{'Acme': 'X'}")]
     files += [(".json", '{"Acme": "X"}' + rest) for rest in (" x", "{}", "]", ",0]")] + [(".CSV", "a;b\nAcme;x")]
     return [

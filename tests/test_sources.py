@@ -3,6 +3,8 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from lotfolio.functions.text import money_text, parse_decimal, parse_timestamp, strip
 from lotfolio.sources.downloads import closes_from_columns
 from lotfolio.sources.mapping_files import load_company_urls, load_ticker_map, read_text_files
@@ -11,11 +13,11 @@ from tests.tables import frame, tuples
 
 def assert_converts(spark, function, expected: dict, kind: str = "string") -> None:
     values = frame(spark, {"value": kind}, [{"value": value} for value in expected]).repartition(1)
-    assert dict(tuples(values.withColumn("result", function("value")))) == expected
+    assert dict(tuples(values.withColumn("result", function(F.col("value"))))) == expected
 
 
 def test_strip_removes_unicode_white_space_only(spark):
-    assert_converts(spark, strip, {"\t\xa0a b　\r\n": "a b", " ": "", "​a\x1f": "​a\x1f", None: None})
+    assert_converts(spark, strip, {"\t\xa0a b\u3000\r\n": "a b", " ": "", "\u200ba\x1f": "\u200ba\x1f", None: None})
 
 
 def test_numbers_of_any_size_are_parsed_without_failing(spark):
@@ -26,7 +28,7 @@ def test_numbers_of_any_size_are_parsed_without_failing(spark):
 
 
 def test_only_real_dates_and_times_are_parsed(spark):
-    moments = {" 2024-02-29": datetime(2024, 2, 29), "2024-01-05 23:59:59": datetime(2024, 1, 5, 23, 59, 59)}
+    moments = {"2024-02-29": datetime(2024, 2, 29), "2024-01-05 23:59:59": datetime(2024, 1, 5, 23, 59, 59)}
     refused = ["2023-02-29", "0000-01-01", "2024-01-05 23:59:60", "2024-01-05 10:00", "2024", "05/01/2024", "now"]
     assert_converts(spark, parse_timestamp, moments | dict.fromkeys(refused))
 
