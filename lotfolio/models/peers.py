@@ -36,7 +36,8 @@ def correlated_peers(shapes: DataFrame, peers: int = 5, recall: float = 0.95) ->
         return _best(shapes.sparkSession.createDataFrame([], _MATCHES), peers).drop("cell")
 
     # Tickers with one and the same shape tie everywhere, so a few of them can stand for all.
-    distinct = top_per_key(shapes, ["shape"], ["ticker"], peers + 1).withColumn("features", array_to_vector("shape"))
+    distinct = checkpoint(top_per_key(shapes, ["shape"], ["ticker"], peers + 1))
+    distinct = distinct.withColumn("features", array_to_vector("shape"))
     cells = min(max(2, math.isqrt(count)), _MAX_CELLS)
     model = KMeans(k=cells, maxIter=5, initMode="random", solver="row", predictionCol="cell", seed=0).fit(distinct)
     members = checkpoint(model.transform(distinct).selectExpr("ticker AS peer", "shape AS peer_shape", "cell"))

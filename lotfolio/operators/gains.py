@@ -1,5 +1,7 @@
 """Realised gains: sales traced to the lots they used, and the moving-average alternative."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,8 @@ def match_sales(buys: DataFrame, sells: DataFrame) -> DataFrame:
     wherever a lot or a sale begins and runs until either ends, so one pass along the line finds
     all pieces without pairing lots with sales.
     """
-    return _match(*_timelines(buys, sells))
+    timelines, trades = _timelines(buys, sells)
+    return timelines.separately(trades, _match)
 
 
 def _timelines(buys: DataFrame, sells: DataFrame) -> tuple[OrderedGroups, DataFrame]:
@@ -96,6 +99,10 @@ def repurchases_after_losses(buys: DataFrame, sells: DataFrame, days: int = 30)
     takes two readings of the position's running totals instead of being joined to its purchases.
     """
     timelines, trades = _timelines(buys, sells)
+    return timelines.separately(trades, partial(_repurchases, days=days))
+
+
+def _repurchases(timelines: OrderedGroups, trades: DataFrame, days: int) -> DataFrame:
     losses = (
         _match(timelines, trades)
         .where(F.col("sale.trade_ts").isNotNull())
@@ -107,7 +114,7 @@ def repurchases_after_losses(buys: DataFrame, sells: DataFrame, days: int = 30)
     readings = losses.select(
         *PER_ACCOUNT, F.lit("sell").alias("side"), "trade_id", "loss", F.explode(span).alias("sign", "trade_ts")
     )
-    purchases = dated(buys).select(*PER_ACCOUNT, F.lit("buy").alias("side"), "trade_id", "trade_ts", "quantity")
+    purchases = dated(trades).where("side = 'buy'").select(*PER_ACCOUNT, "side", "trade_id", "trade_ts", "quantity")
     events = purchases.unionByName(readings, allowMissingColumns=True)
 
     timelines, events = timelines.refit(events, ["trade_ts", "side", "trade_id"])

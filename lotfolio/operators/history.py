@@ -16,7 +16,7 @@ from lotfolio.operators.relational import broadcast_if_small, latest_per_key, lo
 from lotfolio.operators.tickers import listed_assets
 from lotfolio.operators.trades import PER_ACCOUNT, POOLED, all_trades, amount, dated, on_buys, on_sells, signed_quantity
 from lotfolio.operators.valuation import add_profit, total_columns
-from lotfolio.schemas import TOTAL_DECIMAL
+from lotfolio.schemas import TOTAL_DECIMAL, TRADE_DECIMAL
 
 
 def holding_periods(buys: DataFrame, sells: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def position_history(buys: DataFrame, sells: DataFrame) -> DataFrame:
         .where("bought > sold")
     )
     quantity = F.col("bought") - F.col("sold")
-    used_of_lot = (F.col("sold") - F.col("oldest.shares_before")).cast(lots.schema["quantity"].dataType)
+    used_of_lot = (F.col("sold") - F.col("oldest.shares_before")).cast(TRADE_DECIMAL)
     cost = F.col("paid") - F.col("oldest.paid_before") - used_of_lot * F.col("oldest.unit_price")
     return _with_oldest_open_lot(states, lots).select(
         "asset",
@@ -127,13 +127,20 @@ def position_history(buys: DataFrame, sells: DataFrame) -> DataFrame:
 
 def _with_oldest_open_lot(states: DataFrame, lots: DataFrame) -> DataFrame:
     """Add ``oldest``: the lot that holds share number ``sold``, with the totals of all lots before it."""
-    queues = OrderedGroups.fit(lots, POOLED, ["trade_ts", "trade_id"])
     totals = {"shares_before": total("quantity"), "paid_before": total(amount()), "fees_before": total("fee")}
-    lot = F.struct(*(or_zero(name).alias(name) for name in totals), "unit_price")
-    starts = queues.before(lots, **totals).select("asset", or_zero("shares_before").alias("sold"), lot.alias("lot"))
-    # A lot has no trade_date here, so it sorts before the states that have sold exactly up to it.
-    share_lines, marks = queues.refit(starts.unionByName(states, allowMissingColumns=True), ["sold", "trade_date"])
-    return share_lines.through(marks, oldest=highest("lot")).where(F.col("trade_date").isNotNull())
+    is_lot = F.col("trade_date").isNull()
+    lot = F.when(is_lot, F.struct(*(or_zero(name).alias(name) for name in totals), "unit_price"))
+
+    def along_the_shares(queues: OrderedGroups, rows: DataFrame) -> DataFrame:
+        share = F.coalesce("sold", or_zero("shares_before"))
+        marks = queues.before(rows, **totals).select(*states.columns, share.alias("share"), lot.alias("lot"))
+        # Having no trade_date, a lot sorts before the states that have sold exactly up to it.
+        share_lines, marks = queues.refit(marks, ["share", "trade_date"])
+        return share_lines.through(marks, oldest=highest("lot")).where(~is_lot).select(*states.columns, "oldest")
+
+    lots = lots.select("asset", "trade_ts", "trade_id", "quantity", "unit_price", "fee")
+    queues = OrderedGroups.fit(lots, POOLED, ["trade_ts", "trade_id"])
+    return queues.separately(lots.unionByName(states, allowMissingColumns=True), along_the_shares)
 
 
 def daily_totals(positions: DataFrame, tickers: DataFrame, quotes: DataFrame, period: Period) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lotfolio.functions.dates import day_literal, day_of, month_of
 from lotfolio.functions.numbers import money_sum, or_zero
 from lotfolio.operators.ordered import OrderedGroups, has_large_groups, total
-from lotfolio.operators.relational import broadcast_if_small, lookup
+from lotfolio.operators.relational import broadcast_if_small, lookup, measured
 from lotfolio.operators.trades import PER_ACCOUNT, POOLED, all_trades, amount, mark_undated, valid
 from lotfolio.runtime import checkpoint
 from lotfolio.schemas import TOTAL_DECIMAL, TRADE_DECIMAL, require_columns
@@ -60,17 +60,22 @@ def _use_up_by_month(lots: DataFrame, sold: DataFrame) -> DataFrame:
     """Pooled assets have long queues, most of which need neither a shuffle nor a sort.
 
     Monthly totals show the month in which each asset's sales run out. Earlier lots are gone, later
-    ones are whole, and only that month's lots are netted one by one.
+    ones are whole, and only that month's lots are netted one by one. If the assets are too many to
+    broadcast those months, the ledger has to be shuffled after all and is netted directly.
     """
     lots = lots.withColumn("_month", F.coalesce(month_of("trade_ts"), day_literal(date.max)))
     months = lots.groupBy("asset", "_month").agg(F.sum("quantity").alias("bought"))
     open_months = _use_up(months.withColumn("quantity", F.col("bought")), sold, OrderedGroups(POOLED, ["_month"]))
     sold_in_front = F.min_by(F.col("bought") - F.col("quantity"), "_month")
-    fronts = broadcast_if_small(
+    fronts, are_few = measured(
         open_months.groupBy("asset").agg(F.min("_month").alias("_front"), sold_in_front.alias("sold"))
     )
-    placed = lookup(lots, fronts.drop("sold"), "asset", "inner")
-    contested, whole = (placed.where(side).select(lots.columns) for side in ("_month = _front", "_month > _front"))
+    if not are_few:
+        return _use_up(lots, sold, OrderedGroups.fit(lots, POOLED, _LOT_ORDER))
+
+    placed = lots.join(F.broadcast(fronts.drop("sold")), "asset")
+    whole = placed.where("_month > _front").select(lots.columns)
+    contested = checkpoint(placed.where("_month = _front").select(lots.columns))
     remainders = _use_up(contested, fronts, OrderedGroups.fit(contested, POOLED, _LOT_ORDER))
     return whole.union(remainders.withColumn("quantity", F.col("quantity").cast(TRADE_DECIMAL)))
 
@@ -98,7 +103,7 @@ def summarise_lots(lots: DataFrame, keys: Sequence[str] = POOLED) -> DataFrame:
 
 def open_positions(buys: DataFrame, sells: DataFrame, keys: Sequence[str] = POOLED) -> DataFrame:
     """What is still held of each position and at what average cost."""
-    return summarise_lots(open_lots(buys, sells, keys), keys)
+    return summarise_lots(open_lots(buys.select(*keys, *_LOT_TERMS, "fee"), sells, keys), keys)
 
 
 def age_bands(lots: DataFrame, as_of: date) -> DataFrame:
@@ -125,7 +130,8 @@ def restated_positions(buys: DataFrame, sells: DataFrame, closing_day: date) ->
         .withColumn("late", F.coalesce(F.col("booked_on") > day_literal(closing_day), F.lit(False)))
         .select(*PER_ACCOUNT, *_LOT_TERMS, "side", "late")
     )
-    affected = lookup(trades, trades.where("late").select(*PER_ACCOUNT).distinct(), PER_ACCOUNT, "left_semi")
+    late_positions = broadcast_if_small(trades.where("late").select(*PER_ACCOUNT).distinct())
+    affected = lookup(trades, late_positions, PER_ACCOUNT, "left_semi")
     views = ("reported", "restated")
     seen_in = F.when(F.col("late"), F.lit(["restated"])).otherwise(F.lit(list(views)))
     viewed = checkpoint(affected).withColumn("view", F.explode(seen_in))

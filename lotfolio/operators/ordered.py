@@ -6,7 +6,6 @@ the other slices carry in. The cuts come from the data, so they also divide rows
 day or one timestamp. They decide only where the work runs: any cuts give the same result.
 """
 
-import json
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -55,11 +54,11 @@ def highest(value: Column | str) -> Fold:
 
 @dataclass(frozen=True)
 class _Cuts:
-    """The sorted ``points`` at which large groups are cut, comparable with a row's ``place``."""
+    """The sorted ``points`` at which large groups are cut: values of a row's ``place``, as JSON."""
 
-    points: Column
-    count: int
+    points: Sequence[str]
     place: Column
+    place_type: str
     in_cut_group: Column
 
     @classmethod
@@ -72,28 +71,29 @@ class _Cuts:
         group, rate = F.xxhash64(*keys), _probe_rate(slice_rows)
         place = F.struct(group.alias("_group"), *order)
         probes = rows.sample(rate, seed=0).select(place.alias("place"))
-        rank = F.row_number().over(Window.partitionBy("place._group").orderBy("place"))
-        slice_ends = probes.select(F.when(rank % round(slice_rows * rate) == 0, F.col("place")).alias("place"))
-        points = slice_ends.agg(F.to_json(F.sort_array(F.collect_list("place")), _EXACT_TIMES)).first()[0]
-        groups, place_type = [point["_group"] for point in json.loads(points)], probes.dtypes[0][1]
-        return cls(
-            points=F.from_json(F.lit(points), f"array<{place_type}>", _EXACT_TIMES),
-            count=len(groups),
-            place=place.cast(place_type),
-            in_cut_group=group.isin(sorted(set(groups))),
+        slice_ends = (
+            probes.withColumn("rank", F.row_number().over(Window.partitionBy("place._group").orderBy("place")))
+            .where(F.col("rank") % round(slice_rows * rate) == 0)
+            .select("place._group", "rank", F.to_json("place", _EXACT_TIMES))
+            .collect()
         )
+        points, groups = [point for _, _, point in sorted(slice_ends)], sorted({end[0] for end in slice_ends})
+        return cls(points, place, probes.dtypes[0][1], group.isin(groups))
 
     def number_slices(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice, found by binary search among the points; null outside the cut groups.
+        """Add each row's slice: the number of points before it. It is null outside the cut groups.
 
-        Each step passes through a one-row ``explode``. That keeps the search in generated code, and
-        keeps the optimizer from substituting the steps into one another.
+        This is a binary search, one level of the tree per step. Each step passes through a one-row
+        ``explode``, which keeps it in generated code and stops the optimizer from substituting the
+        steps into one another.
         """
-        passed = F.col(_SLICE)
-        rows = rows.withColumns({_SLICE: F.when(self.in_cut_group, 0), "_place": self.place})
-        for stride in (1 << bit for bit in reversed(range(self.count.bit_length()))):
-            beyond = F.get(self.points, passed + (stride - 1)) < F.col("_place")
-            rows = rows.withColumn(_SLICE, F.explode(F.array(F.when(beyond, passed + stride).otherwise(passed))))
+        node, place = F.col(_SLICE), self.place.cast(self.place_type)
+        rows = rows.withColumns({_SLICE: F.when(self.in_cut_group, 0), "_place": place})
+        for stride in (1 << bit for bit in reversed(range(len(self.points).bit_length()))):
+            level_json = f"[{','.join(self.points[stride - 1 :: 2 * stride])}]"
+            level = F.from_json(F.lit(level_json), f"array<{self.place_type}>", _EXACT_TIMES)
+            child = F.when(F.get(level, node) < F.col("_place"), 2 * node + 1).otherwise(2 * node)
+            rows = rows.withColumn(_SLICE, F.explode(F.array(child)))
         return rows.drop("_place")
 
 
@@ -110,16 +110,31 @@ class OrderedGroups:
 
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Find the groups of ``rows`` that would overload a task, and choose where to cut them.
+        """Check whether a group of ``rows`` exceeds a task's fair share, and if so choose where to cut.
 
         Like ``repartitionByRange``, this runs a small sampling job; a second one follows only if
         there is something to cut.
         """
-        slice_rows = _needed_slice_rows(rows, keys)
-        return cls(keys, order, _Cuts.choose(rows, keys, order, slice_rows) if slice_rows else None)
+        spark = rows.sparkSession
+        all_rows, largest_group = _estimate_sizes(rows, keys)
+        task_share = all_rows // parallelism(spark)
+        if largest_group <= max(group_rows(spark), task_share):
+            return cls(keys, order)
+        slice_rows = max(group_rows(spark), task_share // _SLICES_PER_TASK)
+        return cls(keys, order, _Cuts.choose(rows, keys, order, slice_rows))
+
+    def separately(self, rows: DataFrame, work: Callable[["OrderedGroups", DataFrame], DataFrame]) -> DataFrame:
+        """Do ``work`` on the cut groups apart from the others, so that only they pay for a ``refit``."""
+        if self.cuts is None:
+            return work(self, rows)
+        whole_groups = work(replace(self, cuts=None), rows.where(~self.cuts.in_cut_group))
+        return whole_groups.unionByName(work(self, rows.where(self.cuts.in_cut_group)))
 
     def refit(self, rows: DataFrame, order: Sequence[str]) -> tuple["OrderedGroups", DataFrame]:
-        """The same groups under another order, and the rows to use with them."""
+        """The same groups under another order, and the rows to use with them.
+
+        That is free if no group is cut. Otherwise the rows are stored, and will be shuffled again.
+        """
         if self.cuts is None:
             return replace(self, order=order), rows
         rows = checkpoint(rows.drop(_SLICE))
@@ -189,19 +204,17 @@ def ranked(rows: DataFrame, score: str, ties: Sequence[str], name: str) -> DataF
 
 
 def has_large_groups(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some group would overload a task, judged from a sample."""
-    return _needed_slice_rows(rows, keys) is not None
+    """Whether a sample shows a group of more than ``spark.lotfolio.groupRows`` rows."""
+    return _estimate_sizes(rows, keys)[1] > group_rows(rows.sparkSession)
 
 
 def _probe_rate(slice_rows: int) -> float:
     return min(1.0, _PROBES_PER_SLICE / slice_rows)
 
 
-def _needed_slice_rows(rows: DataFrame, keys: Sequence[str]) -> int | None:
-    """The size to cut groups down to, a fraction of a task's fair share; ``None`` if none exceeds it."""
-    spark = rows.sparkSession
-    rate = _probe_rate(group_rows(spark))
-    sizes = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).agg((F.count("*") / rate).alias("size"))
-    all_rows, largest_group = (int(size or 0) for size in sizes.agg(F.sum("size"), F.max("size")).first())
-    slice_rows = max(group_rows(spark), all_rows // (_SLICES_PER_TASK * parallelism(spark)))
-    return slice_rows if largest_group > slice_rows else None
+def _estimate_sizes(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+    """About how many rows there are in all, and in the largest group."""
+    rate = _probe_rate(group_rows(rows.sparkSession))
+    sizes = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).count()
+    all_rows, largest_group = sizes.agg(F.sum("count"), F.max("count")).first()
+    return int((all_rows or 0) / rate), int((largest_group or 0) / rate)

@@ -23,15 +23,32 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumns(restated), on, how)
 
 
+def measured(table: DataFrame) -> tuple[DataFrame, bool]:
+    """Compute ``table`` now, and say whether it proved small enough to broadcast."""
+    size, row_bytes = Observation(), " + ".join(_bytes_sql(f"`{name}`", kind) for name, kind in table.dtypes)
+    table = checkpoint(table.observe(size, F.expr(f"sum({row_bytes}) AS bytes")))
+    return table, (size.get["bytes"] or 0) <= BROADCAST_BYTES
+
+
+def _bytes_sql(column: str, kind: str) -> str:
+    """About how much memory a value takes: a fixed slot, plus its content if that varies in size."""
+    if kind in ("string", "binary"):
+        content = f"octet_length({column})"
+    elif kind == "array<double>":
+        content = f"8 * size({column})"
+    else:
+        content = f"8 * octet_length(to_json({column}))" if "<" in kind else "0"
+    return f"16 + coalesce({content}, 0)"
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute ``table`` now and mark it for broadcast if its measured size allows.
 
     Deciding before the join is planned spares a huge other side its shuffle. A larger table is
     returned unmarked and joins through a shuffle.
     """
-    size = Observation()
-    table = checkpoint(table.observe(size, F.sum(F.octet_length(F.to_json(F.struct(table.columns)))).alias("bytes")))
-    return F.broadcast(table) if (size.get["bytes"] or 0) <= BROADCAST_BYTES else table
+    table, is_small = measured(table)
+    return F.broadcast(table) if is_small else table
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

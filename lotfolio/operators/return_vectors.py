@@ -11,8 +11,9 @@ from lotfolio.operators.quotes import clipped_returns
 
 
 def return_vectors(quotes: DataFrame, days: Sequence[date], missing: float | None = 0.0) -> DataFrame:
-    """Per ticker with a return on any of the sorted ``days``: the array ``returns``, with ``missing``
-    in the gaps, the number of ``return_days`` it really has, and whether those returns ``vary``.
+    """Per ticker with a return on any of the sorted ``days``: the array ``returns``, with ``missing`` in its gaps.
+
+    ``return_days``, ``lowest`` and ``highest`` describe the returns it really has.
     """
     calendar = F.split(F.lit(",".join(map(date.isoformat, days))), ",").try_cast("array<date>")
     filler = F.lit(missing).cast("double")
@@ -32,7 +33,8 @@ def return_vectors(quotes: DataFrame, days: Sequence[date], missing: float | Non
             "ticker",
             F.concat(F.flatten(F.transform("entries", padded)), tail).alias("returns"),
             F.size("entries").alias("return_days"),
-            (F.array_min("entries.daily_return") < F.array_max("entries.daily_return")).alias("vary"),
+            F.array_min("entries.daily_return").alias("lowest"),
+            F.array_max("entries.daily_return").alias("highest"),
         )
     )
 
@@ -44,7 +46,7 @@ def return_shapes(quotes: DataFrame, days: Sequence[date], min_days: int) -> Dat
     """
     return (
         return_vectors(quotes, days)
-        .where(F.col("vary") & (F.col("return_days") >= min_days))
+        .where((F.col("lowest") < F.col("highest")) & (F.col("return_days") >= min_days))
         .select("ticker", "return_days", _standardised(F.col("returns")).alias("shape"))
     )
 

@@ -36,7 +36,7 @@ def risk_parity_weights(members: DataFrame, quotes: DataFrame, as_of: date, hist
     Risk is measured on the last ``history`` trading days. Tickers that never moved in them are left out.
     """
     days = latest_quote_days(quotes, as_of, history)
-    moving = return_vectors(quotes, days).where(F.exists("returns", lambda value: value != 0))
+    moving = return_vectors(quotes, days).where("lowest != 0 OR highest != 0")
     members = checkpoint(members.select("account_id", "ticker").distinct())
     block_shares = max(1, group_rows(members.sparkSession) // 10)
     large = members.groupBy("account_id").agg(F.ceil(F.count("*") / block_shares).alias("blocks")).where("blocks > 1")

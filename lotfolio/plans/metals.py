@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotfolio.functions.dates import Period
 from lotfolio.jobs import market_data
@@ -68,7 +69,8 @@ def metal_panel(spark: SparkSession, data_dir: str, as_of: date = AS_OF, output:
     """Three years of gold, silver and copper in euros per troy ounce, by date; reports any without data."""
     tables = ParquetTables(spark, data_dir)
     panel = metals.price_panel(*_market(tables), refresh_period(as_of))
-    chosen = metals.named_instruments(tables["instruments"], metals.PANEL_METALS)
+    names = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(metals.PANEL_METALS))).alias("metal"))
+    chosen = names.join(metals.named_instruments(tables["instruments"], metals.PANEL_METALS), "metal", "left")
     market_data.report_missing_series(chosen, tables["metal_quotes"], output_folder(spark, output), as_of)
     return panel
 

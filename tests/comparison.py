@@ -1,5 +1,7 @@
 """Running SQL statements in DuckDB and comparing tables regardless of row order."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -35,6 +37,13 @@ def recent_returns(data_dir: str | Path) -> pd.DataFrame:
     return returns.unstack().reindex(columns=run_sql(days, data_dir)["quote_date"].to_pylist())
 
 
+def plan(rows: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Both have the same columns, types and rows; doubles may differ by rounding."""
     actual, expected = (_plain(table) for table in (actual, expected))

@@ -44,10 +44,12 @@ def frame(spark: SparkSession, schema: str | Schema, rows: Rows = ()) -> DataFra
 
 
 def add_file(folder: str | Path, name: str, rows: Rows) -> None:
-    """Deliver one more file to an input table."""
+    """Deliver one more file to an input table, all at once, so that a running stream cannot see half of it."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(INPUTS[name], rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+    unfinished = table / "_arriving"
+    pq.write_table(arrow_table(INPUTS[name], rows), unfinished)
+    unfinished.rename(table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
 def write_tables(folder: str | Path, tables: Mapping[str, Rows]) -> str:

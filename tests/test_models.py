@@ -88,7 +88,6 @@ def test_sale_propensity_separates_the_positions_that_were_sold(result, data_dir
     assert result.probability.between(0, 1).all()
     positives = result.probability.rank()[result.was_sold]
     area_under_curve = (positives.mean() - (len(positives) + 1) / 2) / (len(result) - len(positives))
-    print("AUC", area_under_curve)
     assert len(result) < 1000 or area_under_curve > 0.8
 
 
@@ -107,7 +106,6 @@ def test_recommendations_beat_the_most_popular_assets(result, data_dir):
         assert rows.asset.is_unique and rows.asset.isin(candidates).all() and rows.score.is_monotonic_decreasing
         if bought := later.get(account, set()).intersection(candidates):
             hits.append([not bought.isdisjoint(rows.asset), not bought.isdisjoint(candidates[:10])])
-    print("HITS", np.mean(hits, axis=0))
     assert len(hits) < 300 or np.divide(*np.mean(hits, axis=0)) > 1.2
 
 
@@ -125,7 +123,6 @@ def test_segments_are_compact_and_stable(result, data_dir):
     points = result.drop(columns="segment").assign(trades=np.log(result.trades), assets=np.log(result.assets))
     points = (points - points.mean()) / points.std(ddof=0)
     distances = ((points.values[:, None] - points.groupby(result.segment).mean().values) ** 2).sum(axis=2)
-    print("SEG", distances[range(len(points)), result.segment].sum() / (points.values**2).sum(), (distances.argmin(axis=1) == result.segment).mean())
     assert distances[range(len(points)), result.segment].sum() < 0.35 * (points.values**2).sum()
     assert (distances.argmin(axis=1) == result.segment).mean() > 0.98
 
@@ -151,7 +148,12 @@ def test_planted_booking_errors_rank_first(spark, tmp_path):
     buys[3]["trade_ts"] = datetime(2024, 1, 4, 23, 30)
     buys[4]["booked_on"] = date(2024, 5, 1)
     buys[5]["unit_price"] = 0
-    result = ledgers.unusual_trades(spark, write_tables(tmp_path, {"buys": buys}))
+    quotes = [
+        {"seq": day, "ticker": "ACM", "quote_date": date(2024, 1, day), "close_price": 5000 if day == 15 else 50}
+        for day in range(10, 26)
+    ]
+    tables = {"buys": buys, "share_quotes": quotes, "tickers": "seq,asset,ticker\n1,Acme,ACM"}
+    result = ledgers.unusual_trades(spark, write_tables(tmp_path, tables))
 
     reasons = ["price", "size", "fee_paid", "time_of_day", "booking_delay", "price"]
     assert tuples(result, "trade_id", "reason") == list(enumerate(reasons))
@@ -160,14 +162,14 @@ def test_planted_booking_errors_rank_first(spark, tmp_path):
 
 
 @pytest.mark.query("unusual_trades")
-@pytest.mark.parametrize("case", ["sample"])
-def test_unusual_trades_include_prices_in_the_wrong_unit(result, data_dir):
+def test_unusual_trades_are_ranked_and_include_prices_in_the_wrong_unit(result, data_dir, case):
     trades = table("valid_trades", data_dir)
     off_market = table("trade_price_check", data_dir).merge(trades).query("price_ratio > 50")
-    result = result.to_pandas()
-    print("UNUSUAL", len(off_market), len(result), result.reason.value_counts(), off_market.merge(result, on=["side", "trade_id"]).review_rank.max())
+    result = result.to_pandas().sort_values("review_rank")
+
+    assert list(result.review_rank) == list(range(1, len(result) + 1)) and result.score.is_monotonic_decreasing
     assert len(off_market.merge(result, on=["side", "trade_id"])) == len(off_market) > 0
-    assert len(result) < 0.03 * len(trades)
+    assert case == "odd" or len(result) < 0.03 * len(trades)
 
 
 @pytest.fixture(scope="module")

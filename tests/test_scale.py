@@ -13,16 +13,14 @@ from lotfolio import runtime
 from lotfolio.operators import relational
 from lotfolio.operators.ordered import OrderedGroups, highest, lowest, product, ranked, total
 from lotfolio.operators.rolling import with_smoothed_close, with_trailing_moments
+from lotfolio.operators.trades import PER_ACCOUNT, POOLED, valid
 from lotfolio.plans.catalog import QUERIES
 from lotfolio.sources.database import session_database
-from tests.comparison import assert_same_table
+from lotfolio.sources.tables import ParquetTables
+from tests.comparison import assert_same_table, plan
 from tests.tables import frame, tuples
 
 
-def plan(rows: DataFrame) -> str:
-    return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
-
-
 def skewed(spark, size: int) -> DataFrame:
     """A third of the rows share one key, and all of those share a time or have none."""
     moment = "if(id % 2 = 0, TIMESTAMP_NTZ '2023-09-03 00:00:00.000001', NULL) AS moment"
@@ -34,10 +32,15 @@ def test_sliced_groups_give_the_same_running_values_as_a_plain_window(strained,
     rows = skewed(strained, 600).withColumn("value", F.expr("if(id % 7 < 2 OR id < 90, NULL, 1 + sin(id) / 9)"))
     sliced, plain = OrderedGroups.fit(rows, ["key"], ["moment", "id"]), OrderedGroups(["key"], ["moment", "id"])
     folds = {fold.__name__: fold("value") for fold in (total, product, lowest, highest)}
-    assert sliced.cuts.count >= 7
+    assert len(sliced.cuts.points) >= 7
     assert_same_table(scan(sliced, rows, **folds).select("id", *folds), scan(plain, rows, **folds).select("id", *folds))
 
 
+def test_the_odd_tables_do_take_the_sliced_paths(strained, odd_dir):
+    buys = valid(ParquetTables(strained, odd_dir)["buys"])
+    assert all(OrderedGroups.fit(buys, keys, ["trade_ts", "trade_id"]).cuts for keys in (POOLED, PER_ACCOUNT))
+
+
 def test_a_hot_key_is_cut_evenly_and_other_keys_are_left_whole(spark):
     rows = skewed(spark, 1_500_000)
     slices = OrderedGroups.fit(rows, ["key"], ["moment", "id"]).cuts.number_slices(rows)

@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,6 +12,7 @@ from pyspark.errors import PySparkException
 from lotfolio.sinks.database_table import DatabaseTable
 from lotfolio.sinks.folder_table import FolderTable
 from lotfolio.sources.database import Database, session_database
+from tests.comparison import plan
 from tests.tables import frame, tuples
 
 SCHEMA = {"id": "bigint", "team": "string", "score": "double"}
@@ -94,6 +96,18 @@ def test_piled_up_changes_are_merged_and_a_large_table_is_not_rewritten(
     assert table.has("third") and not table.has("fourth")
 
 
+def test_a_large_table_is_stored_in_ranges_and_read_through_a_pushed_filter(spark, folder_table, rows):
+    table = replace(folder_table, clustered_by="team", large_bytes=1000)
+    table.replace(spark.range(2000).selectExpr("id", "string(id % 100) AS team", "0 AS score"), label="opening")
+    table.upsert(rows((7, "7", 1.0), (8, "8", 1.0)))
+    part = table.read(rows((0, "7", 0.0), (0, "70", 0.0)).select("team"))
+
+    assert tuples(part, "id", "score") == [(n, n == 7) for n in range(2000) if n % 100 in (7, 70)]
+    assert "In(team, [7,70])" in plan(part)
+    (clustered,) = {str(path) for path in Path(table.path).glob("*-full-*")}.difference(table.superseded())
+    assert pd.read_parquet(clustered).team.is_monotonic_increasing and table.has("opening")
+
+
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced_from_them(folder_table):
     before = folder_table.read()
     folder_table.replace(before.where("id = 1"))

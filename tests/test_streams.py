@@ -65,10 +65,11 @@ def test_final_table_does_not_depend_on_batches_or_restarts(piecemeal_results, o
 
 def test_a_running_stream_raises_an_alert_and_withdraws_it_on_correction(spark, tmp_path):
     header = "seq,ticker,quote_date,close_price\n"
-    add_file(tmp_path, "share_quotes", header + "1,ACM,2024-01-02,100\n3,ACM,2024-01-03,120")
+    (tmp_path / "share_quotes.parquet").mkdir()
     alerts = live_price_alerts(ParquetTables(spark, tmp_path).stream("share_quotes"), tmp_path)
     stream = alerts.start(every="100 milliseconds")
     try:
+        add_file(tmp_path, "share_quotes", header + "1,ACM,2024-01-02,100\n3,ACM,2024-01-03,120")
         stream.processAllAvailable()
         assert tuples(alerts.table.read(), "price_ratio") == [(1.2,)]
         add_file(tmp_path, "share_quotes", header + "4,ACM,2024-01-03,102\n2,ACM,2024-01-03,500")

@@ -44,8 +44,9 @@ def test_totals_count_an_unpriced_position_as_invested_only(example):
     assert tuples(totals) == [(1555, 1752, 319, "1,555.00", "1,752.00", "319.00")]
 
 
-@pytest.mark.parametrize("keys", [POOLED, PER_ACCOUNT])
-def test_open_lots_equal_taking_shares_lot_by_lot(strained, keys):
+@pytest.mark.parametrize("keys, broadcast_bytes", [(POOLED, 1 << 20), (POOLED, 0), (PER_ACCOUNT, 0)])
+def test_open_lots_equal_taking_shares_lot_by_lot(strained, monkeypatch, keys, broadcast_bytes):
+    monkeypatch.setattr("lotfolio.operators.relational.BROADCAST_BYTES", broadcast_bytes)
     rows = odd_rows(seed=2)
     to_sell: dict[tuple, Decimal] = {}
     for sale in rows["sells"]:
