@@ -19,7 +19,7 @@ from tests.worked_examples import METALS, PORTFOLIO
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[*]",
+        "local[*,2]",  # A failed task gets a second attempt, as on a cluster.
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",

@@ -7,6 +7,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from lotfolio.sinks.database_table import DatabaseTable
@@ -72,6 +73,18 @@ def test_a_write_that_fails_midway_changes_nothing_and_can_be_repeated(spark, ta
     assert tuples(table.read()) == [(number, "z", 0) for number in range(400)]
 
 
+def test_tasks_that_die_halfway_and_run_again_write_each_row_once(spark, table):
+    def dying_at_first(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise InterruptedError
+
+    many = spark.range(0, 8000, numPartitions=4).selectExpr("id", "'z' AS team", "0D AS score")
+    assert table.upsert(many.mapInArrow(dying_at_first, many.schema)) == 8000
+    assert tuples(table.read()) == [(number, "z", 0) for number in range(8000)]
+
+
 def test_replacing_a_part_writes_only_its_differences(folder_table, rows):
     team_a = rows(*FIRST_ROWS[:1]).select("team")
     assert folder_table.replace_matching(rows((1, "a", 1.0), (5, "a", 5.0)), team_a) == 2
