@@ -99,18 +99,18 @@ class LedgerView:
             self.table.replace(self._derived(self.trades.read()), label)
 
     def catch_up(self, trades: DataFrame, cutoffs: Sequence[date]) -> None:
-        """Book one batch per cut-off: the trades entered up to that day and after the one before.
+        """Book a batch for each cut-off, of the trades entered up to that day, and then the rest.
 
-        Trades without a booking day go into the first batch. Finished batches are skipped.
+        Trades without a booking day go into the first batch. Batches that an earlier run finished
+        are skipped; the rest is always booked, since it may have grown.
         """
-        booked_on, previous = F.col("booked_on"), None
         for cutoff in sorted(cutoffs):
-            due = booked_on <= day_literal(cutoff)
-            due = due & (booked_on > day_literal(previous)) if previous else due | booked_on.isNull()
+            is_later = F.col("booked_on") > day_literal(cutoff)
             if not self.table.has(cutoff.isoformat()):
-                self.book(trades.where(due), cutoff.isoformat())
+                self.book(trades.where(~is_later | F.col("booked_on").isNull()), cutoff.isoformat())
                 log.info("Merged the trades booked through %s", cutoff)
-            previous = cutoff
+            trades = trades.where(is_later)
+        self.book(trades)
 
     def _derived(self, trades: DataFrame) -> DataFrame:
         return self.derive(trades.where("side = 'buy'"), trades.where("side = 'sell'"), PER_ACCOUNT)

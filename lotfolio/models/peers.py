@@ -22,6 +22,7 @@ from lotfolio.runtime import checkpoint
 
 _MAX_CELLS = 4096
 _PILOTS = 256
+_CHUNK = 512  # Shapes ranked against all cells at a time, which bounds a task's memory.
 _MATCHES = "ticker string, peer string, cell int, correlation double"
 
 
@@ -35,31 +36,36 @@ def correlated_peers(shapes: DataFrame, peers: int = 5, recall: float = 0.95) ->
     if count < 2:
         return _best(shapes.sparkSession.createDataFrame([], _MATCHES), peers).drop("cell")
 
-    # Tickers with one and the same shape tie everywhere, so a few of them can stand for all.
-    distinct = checkpoint(top_per_key(shapes, ["shape"], ["ticker"], peers + 1))
-    distinct = distinct.withColumn("features", array_to_vector("shape"))
-    cells = min(max(2, math.isqrt(count)), _MAX_CELLS)
-    model = KMeans(k=cells, maxIter=5, initMode="random", solver="row", predictionCol="cell", seed=0).fit(distinct)
-    members = checkpoint(model.transform(distinct).selectExpr("ticker AS peer", "shape AS peer_shape", "cell"))
-    centres = np.array(model.clusterCenters())
-    sizes = np.zeros(len(centres), dtype=np.int64)
-    for cell, size in members.groupBy("cell").count().collect():
-        sizes[cell] = size
+    members, centres, sizes = _cluster(shapes, min(max(2, math.isqrt(count)), _MAX_CELLS), peers)
     reach = _cells_to_search(shapes, members, centres, peers, recall)
 
-    @F.arrow_udf("array<int>")
-    def nearest_cells(batch: pa.Array) -> pa.Array:
-        ranking = _rank_cells(batch, centres)
+    def nearest(some_shapes: pa.Array) -> pa.Array:
+        ranking = _rank_cells(some_shapes, centres)
         too_few = (np.cumsum(sizes[ranking], axis=1) <= peers).sum(axis=1)
         chosen = np.arange(len(centres)) < np.maximum(reach, too_few + 1)[:, None]
         return to_lists(ranking[chosen].astype(np.int32), chosen.sum(axis=1))
 
+    @F.arrow_udf("array<int>")
+    def nearest_cells(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([nearest(batch.slice(start, _CHUNK)) for start in range(0, len(batch), _CHUNK)])
+
     seekers = checkpoint(shapes.withColumn("cell", nearest_cells("shape"))).withColumn("cell", F.explode("cell"))
     seekers, members, keys = tile(seekers, members, ["cell"])
     tiles = seekers.groupBy(*keys).cogroup(members.groupBy(*keys))
     return _best(tiles.applyInArrow(lambda left, right: _search(left, right, peers), _MATCHES), peers).drop("cell")
 
 
+def _cluster(shapes: DataFrame, cells: int, peers: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """The possible peers with their ``cell``, and the centre and size of each cell."""
+    # Tickers with one and the same shape tie everywhere, so a few of them can stand for all.
+    distinct = checkpoint(top_per_key(shapes, ["shape"], ["ticker"], peers + 1))
+    points = distinct.withColumn("features", array_to_vector("shape"))
+    model = KMeans(k=cells, maxIter=5, initMode="random", solver="row", predictionCol="cell", seed=0).fit(points)
+    members = checkpoint(model.transform(points).selectExpr("ticker AS peer", "shape AS peer_shape", "cell"))
+    centres, sizes = np.array(model.clusterCenters()), dict(members.groupBy("cell").count().collect())
+    return members, centres, np.array([sizes.get(cell, 0) for cell in range(len(centres))])
+
+
 def _best(matches: DataFrame, peers: int) -> DataFrame:
     ranked = top_per_key(matches, ["ticker"], [F.desc("correlation"), "peer"], peers)
     return ranked.select("ticker", "place", "peer", "cell", "correlation")

@@ -70,7 +70,7 @@ def _links(owned: DataFrame) -> DataFrame:
         owned.withColumn("offset", F.explode(offsets))
         .withColumn("step", F.col("step") + F.col("offset"))
         .where(F.col("step") > 0)
-        .join(owned.withColumnRenamed("asset", "neighbour"), ["account_id", "step"])
+        .join(owned.withColumnRenamed("asset", "neighbour").hint("merge"), ["account_id", "step"])
         .groupBy("asset", "neighbour")
         .count()
     )

@@ -10,7 +10,7 @@ from lotfolio.functions.numbers import or_zero
 from lotfolio.functions.text import comparable_name, strip_to_null
 from lotfolio.operators.relational import latest_per_key, lookup, suffixed, tiled_join
 from lotfolio.operators.tickers import entries_in_force
-from lotfolio.runtime import checkpoint, group_rows, parallelism, written_out
+from lotfolio.runtime import checkpoint, group_rows, written_out
 
 _SEGMENT_LENGTH = 10
 
@@ -60,8 +60,7 @@ def _alike_segments(sought: DataFrame, listed: DataFrame, deletions: int) -> Dat
     """The distinct sought and listed segments that deletions make equal, and how many ``names`` have the latter."""
 
     def shortened(segments: DataFrame, text: str) -> DataFrame:
-        spread = segments.repartition(parallelism(segments.sparkSession), text)
-        variants = spread.withColumns({"rest": F.col(text), "cut": F.lit(1)})
+        variants = segments.withColumns({"rest": F.col(text), "cut": F.lit(1)})
         for deleted in range(deletions):
             variants = variants.withColumn("cut", F.explode(F.sequence("cut", F.lit(_SEGMENT_LENGTH - deleted))))
             variants = variants.withColumn("rest", F.overlay("rest", F.lit(""), "cut", 1))
@@ -128,7 +127,8 @@ def _label_few_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
     def root(node: int) -> int:
         while parents.setdefault(node, node) != node:
-            parents[node] = node = parents[parents[node]]
+            parents[node] = parents[parents[node]]
+            node = parents[node]
         return node
 
     for batch in batches:

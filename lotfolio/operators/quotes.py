@@ -76,11 +76,14 @@ def attach_prices(rows: DataFrame, prices: DataFrame) -> DataFrame:
 def carry_forward(closes: DataFrame, symbol: str = "ticker", max_age: int = MAX_PRICE_AGE) -> DataFrame:
     """Repeat each close for every ``day`` on which it is the symbol's latest and not too old.
 
-    This turns "the latest close at the time" into a join on equal symbol and day.
+    This turns "the latest close at the time" into a join on equal symbol and day. The result is
+    marked for a merge join, because Spark does not see that it has grown and might broadcast it.
     """
     day_before_next = F.date_sub(F.lead("quote_date").over(in_date_order(symbol)), 1)
-    return closes.withColumn("until", F.least(day_before_next, F.date_add("quote_date", max_age))).select(
-        *closes.columns, F.explode(days_between(F.col("quote_date"), F.col("until"))).alias("day")
+    return (
+        closes.withColumn("until", F.least(day_before_next, F.date_add("quote_date", max_age)))
+        .select(*closes.columns, F.explode(days_between(F.col("quote_date"), F.col("until"))).alias("day"))
+        .hint("merge")
     )
 
 

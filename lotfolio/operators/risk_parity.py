@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lotfolio.functions.matrices import flat_values, from_matrix, list_lengths, to_lists, to_matrix
 from lotfolio.operators.quotes import latest_quote_days
-from lotfolio.operators.relational import lookup
+from lotfolio.operators.relational import broadcast_if_small, lookup
 from lotfolio.operators.return_vectors import dot, return_vectors
 from lotfolio.runtime import checkpoint, group_rows
 
@@ -82,9 +82,9 @@ def _solve_in_blocks(shares: DataFrame, width: int) -> DataFrame:
     block = F.pmod(F.xxhash64("ticker"), "blocks")
     blocks = checkpoint(shares.groupBy("account_id", block).agg(F.collect_list("returns").alias("returns")))
     start = F.lit(_new_searches(1, width)[0].tolist())
-    searches = shares.select("account_id").distinct().withColumn("search", start)
+    searches = broadcast_if_small(shares.select("account_id").distinct().withColumn("search", start))
     for _ in range(_MAX_STEPS):
-        searches = checkpoint(
+        searches = broadcast_if_small(
             lookup(blocks, searches, "account_id", "inner")
             .withColumn("sums", array_to_vector(block_sums("returns", "search")))
             .groupBy("account_id")
@@ -102,7 +102,7 @@ def _solve_in_blocks(shares: DataFrame, width: int) -> DataFrame:
         .withColumn("volatility", F.sqrt(dot("returns", "returns")))
         .select("account_id", "ticker", (F.exp(-F.asinh(overlap / 2)) / F.col("volatility")).alias("weight"))
     )
-    totals = unscaled.groupBy("account_id").agg(F.sum("weight").alias("total"))
+    totals = broadcast_if_small(unscaled.groupBy("account_id").agg(F.sum("weight").alias("total")))
     return lookup(unscaled, totals, "account_id").selectExpr("account_id", "ticker", "weight / total AS weight")
 
 

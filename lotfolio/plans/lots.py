@@ -63,12 +63,12 @@ def late_booking_restatement(spark: SparkSession, data_dir: str, as_of: date = A
 def incremental_open_lots(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None, cutoffs: Sequence[date] = ()
 ) -> DataFrame:
-    """Merge bookings into a stored table of open lots, one batch per cut-off day, and read it back.
+    """Merge bookings into a stored table of open lots, in batches that end on ``cutoffs``, and read it back.
 
     By default there are three batches: everything booked before the month of ``as_of``, the first
     half of that month, and the rest.
     """
     view = LedgerView.of_lots(spark, output_folder(spark, output))
     trades = all_trades(*ParquetTables(spark, data_dir).ledgers)
-    view.catch_up(trades, cutoffs or [previous_month_end(as_of), as_of.replace(day=15), date.max])
+    view.catch_up(trades, cutoffs or [previous_month_end(as_of), as_of.replace(day=15)])
     return view.table.read()

@@ -38,11 +38,6 @@ def metal_refresh_preview(spark: SparkSession, data_dir: str, as_of: date = AS_O
     return metals.preview_upsert(market_data.fresh_metal_prices(tables, as_of), tables["metal_prices"])
 
 
-def fx_history(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Three years of daily rates in dollars per euro."""
-    return metals.dollar_rates(ParquetTables(spark, data_dir)["fx_rates"], refresh_period(as_of))
-
-
 def metal_history(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Three years of every metal's daily closes, in dollars per quoted unit."""
     tables = ParquetTables(spark, data_dir)

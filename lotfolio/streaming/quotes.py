@@ -54,15 +54,21 @@ def live_latest_closes(quotes: DataFrame, output: str) -> LiveTable:
 
 
 def live_price_alerts(quotes: DataFrame, output: str) -> LiveTable:
-    """The closes that moved a tenth or more. A correction that undoes a move withdraws its alert."""
+    """The closes that moved a tenth or more. A correction that undoes a move withdraws its alert.
+
+    Each batch reviews a ticker's days from its earliest changed close on.
+    """
     spark = quotes.sparkSession
     alerts = FolderTable(spark, f"{output}/price_alerts", ALERT, SYMBOL_DAY, clustered_by="ticker")
     closes = FolderTable(spark, f"{alerts.path}_closes", _CLOSE, SYMBOL_DAY, clustered_by="ticker")
 
     def review(changed_closes: DataFrame) -> None:
         closes.upsert(changed_closes)
-        touched = broadcast_if_small(changed_closes.select("ticker").distinct())
-        alerts.replace_matching(large_moves(closes.read(touched)), touched)
+        earliest = broadcast_if_small(changed_closes.groupBy("ticker").agg(F.min("quote_date").alias("since")))
+        history = closes.read(earliest.select("ticker")).join(earliest, "ticker")
+        affected = history.where("quote_date >= since")
+        last_before = latest_per_key(history.where("quote_date < since"), ["ticker"], ["quote_date"])
+        alerts.replace_matching(large_moves(affected.unionByName(last_before)), affected.select(*SYMBOL_DAY))
 
     return LiveTable(positive_closes(quotes), review, alerts)
 

@@ -135,8 +135,8 @@ def test_downloads_may_be_merged_in_any_order_and_again(spark, odd_dir, tmp_path
 def test_command_line_lists_and_saves_queries(spark, example, tmp_path, capsys):
     main(["list"])
     assert "fifo_open_lots" in capsys.readouterr().out
-    main(["query", "fx_history", "--input", example.folder, "--as-of", "2020-06-01", "--save", f"{tmp_path}/rates"])
-    assert tuples(spark.read.parquet(f"{tmp_path}/rates")) == [(date(2020, 1, 2), 1.2)]
+    main(["query", "metal_history", "--input", example.folder, "--as-of", "2020-06-01", "--save", f"{tmp_path}/saved"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/saved")) == [("gold", "GC=F", 1, date(2020, 1, 2), 1500)]
 
 
 def test_nightly_run_reads_and_writes_existing_database_tables_under_their_own_names(spark, example, tmp_path):

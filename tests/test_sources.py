@@ -85,11 +85,11 @@ def test_the_last_entry_of_a_json_object_wins(spark, tmp_path):
 
 def test_a_column_per_ticker_is_flattened_to_each_days_last_close(spark):
     bars = """
-        Date,SAN.MC,GC=F
+        Date,ACM.XA,GC=F
         2024-01-29,3.5,NaN
         2024-01-30,3.6,2030
         2024-01-30 15:00:00,3.7,
     """
-    closes = closes_from_columns(frame(spark, {"Date": "timestamp_ntz", "SAN.MC": "double", "GC=F": "string"}, bars))
+    closes = closes_from_columns(frame(spark, {"Date": "timestamp_ntz", "ACM.XA": "double", "GC=F": "string"}, bars))
     monday, tuesday = date(2024, 1, 29), date(2024, 1, 30)
-    assert tuples(closes) == [("GC=F", tuesday, 2030), ("SAN.MC", monday, 3.5), ("SAN.MC", tuesday, 3.7)]
+    assert tuples(closes) == [("ACM.XA", monday, 3.5), ("ACM.XA", tuesday, 3.7), ("GC=F", tuesday, 2030)]
