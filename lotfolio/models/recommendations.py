@@ -33,7 +33,7 @@ def recommend_assets(buys: DataFrame, before: date, places: int = 10) -> DataFra
         .agg(F.min("trade_ts").alias("trade_ts"))
     )
     owned = checkpoint(numbered(first_purchases, ["account_id"], ["trade_ts", "asset"], "step").drop("trade_ts"))
-    chart = _popularity_chart(first_purchases)
+    chart = broadcast_if_small(_popularity_chart(first_purchases))
 
     chart_ranks = F.sequence(F.when(F.col("step") == 1, 1).otherwise(F.col("step") + places), F.col("step") + places)
     popular = lookup(owned.select("account_id", F.explode(chart_ranks).alias("rank")), chart, "rank", "inner")

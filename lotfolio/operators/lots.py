@@ -159,7 +159,7 @@ def harvestable_losses(buys: DataFrame, sells: DataFrame, asset_prices: DataFram
     lots = checkpoint(mark_undated(open_lots(buys.select(*PER_ACCOUNT, *_LOT_TERMS), sells, PER_ACCOUNT)))
     gain = F.col("quantity") * (F.col("last_price").try_cast(TRADE_DECIMAL) - or_zero("unit_price"))
     sales = OrderedGroups.fit(lots, PER_ACCOUNT, _LOT_ORDER).through(
-        lookup(lots, asset_prices, "asset", "inner"), gain=total(gain), shares=total("quantity")
+        lookup(lots, broadcast_if_small(asset_prices), "asset", "inner"), gain=total(gain), shares=total("quantity")
     )
     best = F.min(F.struct("gain", "shares"))
     return (

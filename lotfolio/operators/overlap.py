@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotfolio.functions.numbers import or_zero
 from lotfolio.operators.ordered import numbered
-from lotfolio.operators.relational import lookup, suffixed, tiled_join, top_per_key
+from lotfolio.operators.relational import broadcast_if_small, lookup, suffixed, tiled_join, top_per_key
 from lotfolio.operators.trades import PER_ACCOUNT, valid
 from lotfolio.runtime import checkpoint, group_rows
 
@@ -26,7 +26,9 @@ def assets_held_together(holdings: DataFrame, min_holders: int = 5) -> DataFrame
     widths = held.groupBy("account_id").agg(F.count("*").alias("width"))
     is_wide = F.col("width") > (2 * group_rows(held.sparkSession)) ** 0.5
     accounts, wide_accounts = widths.agg(F.count("*"), F.count_if(is_wide)).first()
-    holders = held.groupBy("asset").agg(F.count("*").alias("holders")).where(F.col("holders") >= min_holders)
+    holders = broadcast_if_small(
+        held.groupBy("asset").agg(F.count("*").alias("holders")).where(F.col("holders") >= min_holders)
+    )
     held = lookup(held, holders, "asset", "left_semi")
 
     if wide_accounts:
@@ -76,7 +78,7 @@ def similar_accounts(buys: DataFrame, threshold: Fraction = Fraction(3, 4), min_
     bought = checkpoint(valid(buys).select(*PER_ACCOUNT).distinct())
     accounts = checkpoint(_number_equal_sets(bought, min_assets))
     representatives = accounts.where("account_id = set_id")
-    elements = lookup(bought, representatives, "account_id", "inner").select("set_id", "size", "asset")
+    elements = checkpoint(lookup(bought, representatives, "account_id", "inner").select("set_id", "size", "asset"))
 
     equal = representatives.where("accounts > 1").selectExpr(
         "set_id AS set_id_a", "set_id AS set_id_b", "size AS shared_assets", "1D AS similarity"
@@ -118,8 +120,8 @@ def _similar_sets(elements: DataFrame, threshold: Fraction) -> DataFrame:
     leave enough assets after it in both. Sets therefore meet only on their few rarest assets.
     """
     top, bottom = threshold.numerator, threshold.denominator
-    ordered = checkpoint(lookup(elements, elements.groupBy("asset").agg(F.count("*").alias("sets")), "asset"))
-    ordered = numbered(ordered, ["set_id"], ["sets", "asset"], "rank")
+    frequencies = broadcast_if_small(elements.groupBy("asset").agg(F.count("*").alias("sets")))
+    ordered = numbered(lookup(elements, frequencies, "asset"), ["set_id"], ["sets", "asset"], "rank")
     ordered = ordered.select("set_id", "size", "asset", (F.col("size") - F.col("rank") + 1).alias("rest"))
 
     def suffices(shared: Column, size_a: Column, size_b: Column) -> Column:

@@ -80,7 +80,7 @@ def tile(left: DataFrame, right: DataFrame, on: Sequence[str]) -> tuple[DataFram
     spark = left.sparkSession
     block_rows = int((group_rows(spark) * _PAIRS_PER_GROUP_ROW) ** 0.5)
     sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
-    frequent = (
+    frequent = broadcast_if_small(
         sides.groupBy(*on)
         .agg(
             F.ceil(F.count_if("is_left") / block_rows).alias("_left_blocks"),

@@ -14,7 +14,7 @@ from lotfolio.operators.ordered import OrderedGroups
 from lotfolio.operators.quotes import latest_prices, latest_quote_days, price_window
 from lotfolio.operators.relational import broadcast_if_small, lookup
 from lotfolio.operators.return_vectors import array_sum, return_vectors
-from lotfolio.operators.tickers import listed_assets
+from lotfolio.operators.tickers import by_asset
 from lotfolio.runtime import checkpoint
 
 _STRETCH_DAYS = 25
@@ -30,7 +30,7 @@ def value_at_risk(
     days = latest_quote_days(quotes, as_of, scenarios)
     prices = latest_prices(quotes.where(is_positive("close_price")), price_window(as_of))
     moves = prices.join(return_vectors(quotes, days), "ticker", "left")
-    assets = lookup(listed_assets(tickers), moves, "ticker", "inner").select("asset", "last_price", "returns")
+    assets = by_asset(moves, tickers).select("asset", "last_price", "returns")
     holdings = checkpoint(holdings)
     holdings, _ = OrderedGroups.fit(holdings, ["account_id"], ["asset"]).gather(holdings)
 
@@ -65,7 +65,7 @@ def pair_correlations(
     and the ``correlation`` on those days, null if they are too few or one side never varies.
     """
     days = [period.first + timedelta(days=offset) for offset in range(period.days)]
-    series = lookup(listed_assets(tickers), return_vectors(quotes, days, missing=None), "ticker", "inner")
+    series = broadcast_if_small(by_asset(return_vectors(quotes, days, missing=None), tickers))
     for side in ("a", "b"):
         named = series.select(F.col("asset").alias(f"asset_{side}"), F.col("returns").alias(f"returns_{side}"))
         pairs = lookup(pairs, named, f"asset_{side}")

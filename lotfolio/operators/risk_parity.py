@@ -41,7 +41,7 @@ def risk_parity_weights(members: DataFrame, quotes: DataFrame, as_of: date, hist
     block_shares = max(1, group_rows(members.sparkSession) // 10)
     large = members.groupBy("account_id").agg(F.ceil(F.count("*") / block_shares).alias("blocks")).where("blocks > 1")
 
-    shares = lookup(members, moving.select("ticker", "returns"), "ticker", "inner")
+    shares = lookup(members, broadcast_if_small(moving.select("ticker", "returns")), "ticker", "inner")
     if large.isEmpty():
         return _solve_whole(shares, len(days))
     shares = checkpoint(lookup(shares, large, "account_id"))

@@ -19,6 +19,11 @@ def listed_assets(tickers: DataFrame) -> DataFrame:
     return entries_in_force(tickers).select("asset", strip_to_null("ticker").alias("ticker")).dropna()
 
 
+def by_asset(per_ticker: DataFrame, tickers: DataFrame) -> DataFrame:
+    """A table with one row per ticker, restated with one row per ``asset`` that is listed under it."""
+    return lookup(listed_assets(tickers), per_ticker, "ticker", "inner").drop("ticker")
+
+
 def attach_tickers(rows: DataFrame, tickers: DataFrame) -> DataFrame:
     """Add the ``ticker`` stored for each row's asset, null if there is none."""
     require_columns(rows, ["asset"], "positions")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lotfolio.functions.numbers import money_sum, or_zero, to_number
 from lotfolio.functions.text import WHITE_SPACE, money_text, strip
 from lotfolio.operators.quotes import attach_prices, latest_prices, price_window
-from lotfolio.operators.relational import lookup
+from lotfolio.operators.relational import broadcast_if_small, lookup
 from lotfolio.operators.tickers import entries_in_force
 from lotfolio.schemas import TOTAL_DECIMAL, Schema, require_columns
 
@@ -43,11 +43,13 @@ _TOTALS = {"invested": "cost_basis", "current_value": "market_value", "profit":
 def price_positions(positions: DataFrame, tickers: DataFrame, quotes: DataFrame, as_of: date) -> DataFrame:
     """Add each position's stored ``ticker`` and the ``last_price`` of the week to ``as_of``.
 
-    Names are priced first, so the positions, which are far more numerous, are joined only once.
+    Names are priced first, so the far more numerous positions of many accounts need just one join.
     """
     names = entries_in_force(tickers).select("asset", "ticker")
     priced_names = attach_prices(names, latest_prices(quotes, price_window(as_of)))
     keys = [name for name in positions.columns if name not in POSITION]
+    if keys != ["asset"]:
+        priced_names = broadcast_if_small(priced_names)
     return lookup(positions, priced_names, "asset").select(*keys, "ticker", *POSITION, "last_price")
 
 

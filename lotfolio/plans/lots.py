@@ -10,8 +10,7 @@ from lotfolio.functions.numbers import is_positive
 from lotfolio.jobs.bookings import LedgerView
 from lotfolio.operators import gains, history, lots
 from lotfolio.operators.quotes import latest_prices, price_window
-from lotfolio.operators.relational import lookup
-from lotfolio.operators.tickers import listed_assets
+from lotfolio.operators.tickers import by_asset
 from lotfolio.operators.trades import PER_ACCOUNT, all_trades
 from lotfolio.plans.defaults import AS_OF, output_folder
 from lotfolio.sources.tables import ParquetTables
@@ -46,8 +45,7 @@ def harvestable_losses(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     """How many shares of each position an account should sell to realise the largest tax loss."""
     tables = ParquetTables(spark, data_dir)
     closes = latest_prices(tables["share_quotes"].where(is_positive("close_price")), price_window(as_of))
-    prices = lookup(listed_assets(tables["tickers"]), closes, "ticker", "inner")
-    return lots.harvestable_losses(*tables.ledgers, prices, as_of)
+    return lots.harvestable_losses(*tables.ledgers, by_asset(closes, tables["tickers"]), as_of)
 
 
 def holding_periods(spark: SparkSession, data_dir: str) -> DataFrame:
