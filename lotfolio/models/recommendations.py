@@ -65,16 +65,15 @@ def _links(owned: DataFrame) -> DataFrame:
     The work grows with an account's assets, not with their square. Links too weak to tell from
     chance are not part of the model.
     """
-    offsets = F.lit([steps for steps in range(-_NEARBY_STEPS, _NEARBY_STEPS + 1) if steps])
-    counts = (
-        owned.withColumn("offset", F.explode(offsets))
-        .withColumn("step", F.col("step") + F.col("offset"))
-        .where(F.col("step") > 0)
-        .join(owned.withColumnRenamed("asset", "neighbour").hint("merge"), ["account_id", "step"])
-        .groupBy("asset", "neighbour")
+    later = owned.withColumnRenamed("asset", "neighbour").hint("merge")
+    one_way = checkpoint(
+        owned.withColumn("step", F.explode(F.sequence(F.col("step") + 1, F.col("step") + _NEARBY_STEPS)))
+        .join(later, ["account_id", "step"])
+        .groupBy(F.least("asset", "neighbour").alias("asset"), F.greatest("asset", "neighbour").alias("neighbour"))
         .count()
     )
-    totals = counts.groupBy("asset").agg((F.sum("count") + _DOUBT).alias("total"))
+    counts = one_way.union(one_way.select("neighbour", "asset", "count"))
+    totals = broadcast_if_small(counts.groupBy("asset").agg((F.sum("count") + _DOUBT).alias("total")))
     return (
         lookup(counts, totals, "asset")
         .select("asset", "neighbour", (F.col("count") / F.col("total")).alias("strength"))

@@ -79,7 +79,8 @@ def _alike_segments(sought: DataFrame, listed: DataFrame, deletions: int) -> Dat
 def identity_groups(tickers: DataFrame) -> DataFrame:
     """For each name, the group of names linked to it through tickers that they have ever shared.
 
-    ``current_name`` is the group's most recently entered name.
+    ``current_name`` is the group's most recently entered name. In the graph a name is its highest
+    ``seq``, and a ticker ties all its names to the newest of them, so a much-shared ticker adds no pairs.
     """
     entries = tickers.where(F.col("asset").isNotNull())
     names = entries.groupBy("asset").agg(F.max("seq").alias("node"))
@@ -144,6 +145,8 @@ def _without_loops(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node's lowest-ranked neighbour or itself, followed one step further to shrink chains faster."""
+
     def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 

@@ -24,7 +24,7 @@ def assets_held_together(holdings: DataFrame, min_holders: int = 5) -> DataFrame
     """
     held = checkpoint(holdings.select(*PER_ACCOUNT))
     widths = held.groupBy("account_id").agg(F.count("*").alias("width"))
-    is_wide = F.col("width") > (2 * group_rows(held.sparkSession)) ** 0.5
+    is_wide = F.pow("width", 2) / 2 > group_rows(held.sparkSession)  # Its pairs alone would be a large group.
     accounts, wide_accounts = widths.agg(F.count("*"), F.count_if(is_wide)).first()
     holders = broadcast_if_small(
         held.groupBy("asset").agg(F.count("*").alias("holders")).where(F.col("holders") >= min_holders)
@@ -56,6 +56,7 @@ def _count_common_holders(held: DataFrame) -> DataFrame:
 
 
 def _add_holders_set_aside(pairs: DataFrame, aside: DataFrame, held: DataFrame, min_holders: int) -> DataFrame:
+    """Complete the counts of the pairs that could still qualify, by looking up each account set aside."""
     few_per_asset = aside.groupBy("asset").agg(F.collect_list("account_id").alias("aside"))
     questions = pairs
     for side in "ab":
@@ -125,9 +126,11 @@ def _similar_sets(elements: DataFrame, threshold: Fraction) -> DataFrame:
     ordered = ordered.select("set_id", "size", "asset", (F.col("size") - F.col("rank") + 1).alias("rest"))
 
     def suffices(shared: Column, size_a: Column, size_b: Column) -> Column:
+        """Whether sets of these sizes reach the threshold with so many assets in common; exact in integers."""
         return shared * (top + bottom) >= (size_a + size_b) * top
 
     size, rest, size_a, size_b = map(F.col, ("size", "rest", "size_a", "size_b"))
+    # At best, a set's larger partner has its own size, and its smaller partner is just the rest of it.
     as_smaller = suffixed(ordered.where(suffices(rest, size, size)), "a", "asset")
     as_larger = suffixed(ordered.where(suffices(rest, rest, size)), "b", "asset")
     candidates = (

@@ -158,16 +158,15 @@ class FolderTable:
         return written
 
     def _compact(self, label: str) -> None:
-        """Merge piled-up changes, rewriting the whole table only once they amount to half its size."""
+        """Rewrite the table once several changes together outweigh it; until then merge them when they pile up."""
         live = self._live_writes()
         changes = [write for write in live if write.kind != _FULL]
-        if len(changes) < self.max_changes:
+        if len(changes) < 2:
             return
         sizes = {write: size_in_bytes(self.spark, write.path) for write in live}
-        changed_bytes = sum(sizes[write] for write in changes)
-        if 2 * changed_bytes >= sum(sizes.values()) - changed_bytes:
+        if 2 * sum(sizes[write] for write in changes) > sum(sizes.values()):
             self.replace(self.read(), label)
-        else:
+        elif len(changes) >= self.max_changes:
             self._write_clustered(self._net_changes(list(map(self._scan, changes))), _MERGED_CHANGES, label)
 
     def _write_clustered(self, rows: DataFrame, kind: str, label: str) -> int:

@@ -44,6 +44,8 @@ class LiveTable:
         # A union takes the session of its left side, which brings the batch back to ours.
         batch = no_rows(self.table.spark, dict(batch.dtypes)).union(batch).persist()
         try:
-            self.apply(batch)
+            # Counting runs every partition, which commits the stream's state even if ``apply`` reads only some.
+            if batch.count():
+                self.apply(batch)
         finally:
             batch.unpersist()

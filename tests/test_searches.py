@@ -12,6 +12,9 @@ from lotfolio.functions.text import WHITE_SPACE
 from lotfolio.models.peers import correlated_peers
 from lotfolio.operators.identity import connected_components, suggest_tickers
 from lotfolio.operators.overlap import assets_held_together, similar_accounts
+from lotfolio.operators.risk_parity import risk_parity_weights
+from lotfolio.plans.defaults import AS_OF
+from lotfolio.runtime import GROUP_ROWS
 from tests.comparison import recent_returns, run_sql, stated
 from tests.tables import frame, tuples
 
@@ -144,6 +147,22 @@ def test_risk_parity_weights_give_every_share_the_same_risk(result, data_dir):
         assert risks / risks.mean() == pytest.approx(1, rel=1e-8)
 
 
+@pytest.mark.parametrize("group_rows", [50_000, 1000])
+def test_risk_parity_copes_with_hundreds_of_identical_and_opposite_shares(spark, group_rows):
+    session = spark.newSession()
+    session.conf.set(GROUP_ROWS, group_rows)
+    closes = "if(id % 2 = 0, 100D, if(id < 800, 101D, 98D)) AS close_price"
+    quotes = session.range(802).selectExpr(
+        "id AS seq", "string(id DIV 2) AS ticker", "DATE '2024-01-29' + int(id % 2) AS quote_date", closes
+    )
+    members = quotes.selectExpr("1 AS account_id", "ticker")
+    weights = dict(tuples(risk_parity_weights(members, quotes, AS_OF), "ticker", "weight"))
+
+    shares, moves = np.array([weights[str(number)] for number in range(401)]), np.array([0.01] * 400 + [-0.02])
+    risks = shares * moves * (moves @ shares + moves * shares)
+    assert shares.sum() == pytest.approx(1) and risks / risks.mean() == pytest.approx(1, rel=1e-7)
+
+
 def assert_mostly_true_peers(result: pd.DataFrame, returns: pd.DataFrame) -> None:
     correlations, places = returns.T.corr(), min(5, len(returns) - 1)
     assert sorted(result.ticker.unique()) == sorted(returns.index)

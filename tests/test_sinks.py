@@ -92,19 +92,24 @@ def test_replacing_a_part_writes_only_its_differences(folder_table, rows):
     assert tuples(folder_table.read(team_a), "id") == [(1,), (5,)]
 
 
-@pytest.mark.parametrize("other_rows, full_writes", [(0, 3), (20_000, 2)])
-def test_piled_up_changes_are_merged_and_a_large_table_is_not_rewritten(
-    spark, folder_table, rows, other_rows, full_writes
-):
+def test_changes_that_outweigh_the_table_are_folded_into_it(spark, folder_table):
+    for score in (1, 2):
+        folder_table.upsert(spark.range(3, 5000).selectExpr("id", "'c' AS team", f"{score} AS score"))
+    (live,) = set(map(str, Path(folder_table.path).iterdir())).difference(folder_table.superseded())
+    assert "-full-" in live
+    assert tuples(folder_table.read()) == FIRST_ROWS[:2] + [(number, "c", 2) for number in range(3, 5000)]
+
+
+def test_piled_up_changes_are_merged_and_a_large_table_is_not_rewritten(spark, folder_table, rows):
     table = replace(folder_table, max_changes=3)
-    table.replace(rows(*FIRST_ROWS).union(spark.range(10, 10 + other_rows).selectExpr("id", "'c'", "rand()")))
+    table.replace(rows(*FIRST_ROWS).union(spark.range(10, 20_000).selectExpr("id", "'c'", "rand()")))
     table.upsert(rows((1, "a", 10.0)))
     table.replace_matching(rows(), rows(FIRST_ROWS[2]).select("team"))
     table.upsert(rows((1, "a", 11.0)), label="third")
 
     assert tuples(table.read().where("id < 10")) == [(1, "a", 11), (2, "a", 2)]
     writes = {str(path) for path in Path(table.path).iterdir()}
-    assert sum("-full-" in path for path in writes) == full_writes
+    assert sum("-full-" in path for path in writes) == 2
     assert not any("-changes-" in path for path in writes.difference(table.superseded()))
     assert table.has("third") and not table.has("fourth")
 

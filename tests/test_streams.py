@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from lotfolio.jobs.bookings import quarantine_table
 from lotfolio.plans.catalog import QUERIES
+from lotfolio.plans.streams import stream_metal_upsert
 from lotfolio.sinks.folder_table import FolderTable
 from lotfolio.sources.tables import ParquetTables
 from lotfolio.streaming.quotes import live_price_alerts
@@ -15,6 +16,7 @@ from lotfolio.streaming.trades import live_imports
 from tests.comparison import assert_same_table, stated
 from tests.odd_tables import odd_rows
 from tests.tables import add_file, tuples, write_tables
+from tests.worked_examples import METALS
 
 ARRIVING = {
     "stream_metal_upsert": ["metal_quotes"],
@@ -79,6 +81,15 @@ def test_a_running_stream_raises_an_alert_and_withdraws_it_on_correction(spark,
         stream.stop()
 
 
+def test_a_batch_that_stores_nothing_still_advances_the_stream(spark, tmp_path):
+    write_tables(tmp_path, METALS | {"instruments": (), "metal_prices": ()})
+    assert tuples(stream_metal_upsert(spark, tmp_path, output=tmp_path / "output")) == []
+
+    add_file(tmp_path, "instruments", METALS["instruments"])
+    add_file(tmp_path, "metal_quotes", "seq,ticker,quote_date,close_price\n0,GC=F,2024-01-02,1")
+    assert tuples(stream_metal_upsert(spark, tmp_path, output=tmp_path / "output"), "price") == [(1600,)]
+
+
 def test_a_refused_upload_is_quarantined_once_however_often_it_comes(spark, tmp_path):
     for _ in range(2):
         add_file(tmp_path, "trade_imports", "import_id,account_id,side,asset,quantity\n1,7,gift,Acme, 5")
