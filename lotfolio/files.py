@@ -31,7 +31,10 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 def subfolders_holding(spark: SparkSession, folder: str, file_name: str) -> list[str]:
     """The sorted names of the subfolders that hold a file of that name."""
     file_system, pattern = _locate(spark, f"{literal_pattern(folder)}/*/{file_name}")
-    return sorted(found.getPath().getParent().getName() for found in file_system.globStatus(pattern) or [])
+    java = spark._jvm.org.apache
+    found = java.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(pattern))
+    listing = java.commons.lang3.StringUtils.join(found, "\n") if found else ""  # One call, however many there are.
+    return sorted(path.split("/")[-2] for path in listing.splitlines())
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
