@@ -1,16 +1,14 @@
 """Which names mean the same company: near misses in spelling, and chains of renames."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotfolio.functions.numbers import or_zero
 from lotfolio.functions.text import comparable_name, strip_to_null
+from lotfolio.operators.components import connected_components
 from lotfolio.operators.relational import latest_per_key, lookup, suffixed, tiled_join
 from lotfolio.operators.tickers import entries_in_force
-from lotfolio.runtime import checkpoint, group_rows, written_out
+from lotfolio.runtime import checkpoint
 
 _SEGMENT_LENGTH = 10
 
@@ -100,67 +98,3 @@ def identity_groups(tickers: DataFrame) -> DataFrame:
         or_zero(F.sum("tickers")).alias("ticker_count"),
     )
     return lookup(members, groups, "component").select("asset", "current_name", "name_count", "ticker_count")
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` with an edge to another, one node of its ``component``; edges are ``node_a``, ``node_b``.
-
-    Randomised contraction (Bögeholz et al., "In-database connected component analysis"): every node
-    merges into its neighbour of lowest random rank. The graph shrinks by a constant factor in each
-    pass, so a chain of any length takes logarithmically many passes. They stop once the edges that
-    remain are few enough for one task to finish.
-    """
-    edges, merges = written_out(_without_loops(edges)), []
-    while edges.count() > group_rows(edges.sparkSession):
-        merges.append(checkpoint(_merge_targets(edges, seed=len(merges))))
-        for side in "ab":
-            edges = lookup(edges, suffixed(merges[-1], side), f"node_{side}")
-        edges = written_out(_without_loops(edges.selectExpr("component_a AS node_a", "component_b AS node_b")))
-    labels = edges.coalesce(1).mapInArrow(_label_few_edges, "node bigint, component bigint")
-    for merge in reversed(merges):
-        labels = _follow(merge, labels)
-    return labels
-
-
-def _label_few_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find with path halving."""
-    parents: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        for one, other in zip(*batch.to_pydict().values()):
-            parents[root(one)] = root(other)
-    nodes = list(parents)
-    yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "component": pa.array(map(root, nodes), pa.int64())})
-
-
-def _without_loops(edges: DataFrame) -> DataFrame:
-    ends = F.least("node_a", "node_b").alias("node_a"), F.greatest("node_a", "node_b").alias("node_b")
-    return edges.where("node_a != node_b").select(*ends).distinct()
-
-
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's lowest-ranked neighbour or itself, followed one step further to shrink chains faster."""
-
-    def rank(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
-
-    lower_end = F.when(rank("node_a") < rank("node_b"), F.col("node_a")).otherwise(F.col("node_b"))
-    targets = (
-        edges.select(F.explode(F.array("node_a", "node_b")).alias("node"), lower_end.alias("component"))
-        .groupBy("node")
-        .agg(F.min_by("component", rank("component")).alias("component"))
-    )
-    return _follow(targets, targets)
-
-
-def _follow(labels: DataFrame, onward: DataFrame) -> DataFrame:
-    """Relabel each node with the ``onward`` label of its label, where there is one."""
-    return lookup(labels, onward.toDF("component", "onward"), "component").select(
-        "node", F.coalesce("onward", "component").alias("component")
-    )
