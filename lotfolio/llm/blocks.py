@@ -13,12 +13,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from lotfolio.llm.arrays import offsets_of, run_offsets
-from lotfolio.llm.frames import BATCH_BYTES, text_slices
+from lotfolio.llm.frames import BATCH_BYTES, named, text_slices
 from lotfolio.runtime import checkpoint
 
 PARCELS = "block long, key_range long, keys binary, counts binary"
@@ -69,7 +69,7 @@ class Blocks:
                         writer.write_batch(batch[part])
                     yield pa.record_batch({"size": [batch["text"][part].nbytes], "docs": [bytes(sink.getvalue())]})
 
-        rest = F.struct(*(_column(name) for name in docs.drop("text").columns)).alias("rest")
+        rest = F.struct(*map(named, docs.drop("text").columns)).alias("rest")
         stored = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), rest)
         total = Observation()
         blocks = stored.mapInArrow(to_blocks, "size long, docs binary").observe(total, F.sum("size").alias("bytes"))
@@ -114,10 +114,6 @@ class Blocks:
         return result.select(*own, *names)
 
 
-def _column(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def _open(stored: pa.Table) -> tuple[int, pa.Table]:
     reader = pa.ipc.open_stream(stored["docs"][0].as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False))
     return stored["block"][0].as_py(), reader.read_all()

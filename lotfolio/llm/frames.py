@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,17 @@ def is_held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(0)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, values: Sequence[int], max_docs: int) -> DataFrame:
+    """The ``text`` and ``label`` of at most ``max_docs`` ids for each of the ``values``, picked by a hash of the id.
+
+    Null labels are ignored, and an id that is labelled several times takes its highest label.
+    """
+    known = labels.dropna(subset="doc_id").groupBy("doc_id").agg(F.max(F.col(label).cast("int")).alias("label"))
+    picks = (known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id")).limit(max_docs) for value in values)
+    picked = F.broadcast(reduce(DataFrame.union, picks))
+    return docs.select("doc_id", "text").join(picked, "doc_id").select("text", "label")
+
+
 def text_slices(column: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
     """Cut a column into slices of at most ``limit`` bytes plus one text."""
     return even_slices(pc.binary_length(column).fill_null(0).to_numpy(), limit)
@@ -54,6 +66,11 @@ def with_measures(rows: DataFrame, prepare: Callable[[], TextMeasure], schema: s
     return rows.withColumn(holder, measures).withColumns(fields).drop(holder)
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, whatever characters it holds."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

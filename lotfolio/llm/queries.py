@@ -3,8 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotfolio.llm import byte_bpe
+from lotfolio.llm.embedding_dedup import near_duplicate_vectors
+from lotfolio.llm.frames import is_held_out, labelled_texts, tokenizer_file
+from lotfolio.llm.importance import importance_resample
 from lotfolio.llm.jaccard_join import near_duplicate_groups
+from lotfolio.llm.line_rules import apply_line_rules
+from lotfolio.llm.packing import pack_documents
 from lotfolio.llm.passage_dedup import remove_repeated_passages
+from lotfolio.llm.suffix_tree_lm import score_with_suffix_tree
+from lotfolio.llm.toxicity import fit_toxicity, score_toxicity
+from lotfolio.llm.wordpiece import count_word_pieces, read_pieces
+
+LABEL_FOLDS = 5
+LANGUAGE_MODEL_FOLDS = 10
+PACKING_TOKENIZER = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -12,15 +25,56 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The four fifths of the labels that classifiers may learn from."""
+    return read_table(spark, folder, "labels").where(~is_held_out(LABEL_FOLDS))
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings that are linked by a cosine of 0.95 or more."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def line_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text statistics, and whether it survives the removal of its host's boilerplate."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
+    return apply_line_rules(docs).drop("text", "source")
+
+
 def shingle_jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles have a Jaccard similarity of 90% or more."""
-    return near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=3, min_percent=90)
+    return near_duplicate_groups(_texts(spark, folder), shingle_words=3, min_percent=90)
+
+
+def packed_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
+    pieces = pack_documents(_texts(spark, folder), tokenizer_file(PACKING_TOKENIZER, tokenizers))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def quality_resample(spark: SparkSession, folder: str, max_target_docs: int = 200_000) -> DataFrame:
+    """Draw the documents that resemble those labelled good, as large a share as the labels call good.
+
+    The target model is fitted on at most ``max_target_docs`` of them. Without labels everything is kept.
+    """
+    docs, labels = _texts(spark, folder), training_labels(spark, folder)
+    (share,) = labels.agg(F.coalesce(F.avg((F.col("quality") == 1).cast("int")), F.lit(1.0))).first()
+    drawn = importance_resample(docs, labelled_texts(docs, labels, "quality", [1], max_target_docs), share)
+    return drawn.withColumn("held_out", is_held_out(LABEL_FOLDS))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, from models that never saw the labels of the held-out fifth."""
+    docs = _texts(spark, folder)
+    scored = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, folder)))
+    held_out = is_held_out(LABEL_FOLDS).alias("held_out")
+    return scored.select("doc_id", held_out, "score", "predicted", "toxic_log_likelihood", "ordinary_log_likelihood")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats 50 bytes of an earlier one, and a digest of what remains."""
-    cut = remove_repeated_passages(_texts(spark, folder))
-    return cut.select(
+    return remove_repeated_passages(_texts(spark, folder)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
@@ -29,5 +83,23 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def word_piece_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document's length in greedy word pieces of a vocabulary of 32,000."""
+    pieces = read_pieces(tokenizer_file("piece_bpe_32k.model", tokenizers))
+    return count_word_pieces(_texts(spark, folder), pieces).drop("text")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a suffix tree learnt from nine tenths of the documents."""
+    return score_with_suffix_tree(_texts(spark, folder), is_held_out(LANGUAGE_MODEL_FOLDS))
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document's number of byte-level BPE tokens, and digests of the ids and of their decoding."""
+    ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizers))
+    decoded = byte_bpe.decode(byte_bpe.encode(_texts(spark, folder), ranks).drop("text"), ranks)
+    return decoded.selectExpr("doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256")
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")

@@ -1,5 +1,6 @@
 """A batch of texts as one array of UTF-8 bytes, and its words as spans of that array."""
 
+import string
 from typing import NamedTuple
 
 import numpy as np
@@ -7,7 +8,9 @@ import pyarrow as pa
 
 from lotfolio.llm.arrays import GOLDEN, binary_array, binary_values, eights, mix, offsets_of, ranges
 
+END = GOLDEN
 _PADDING = 16
+_IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -33,6 +36,10 @@ class Spans(NamedTuple):
         """A 64-bit hash of each span."""
         return span_hashes(self.data, self.starts, self.lengths)
 
+    def tokens(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of each text's spans followed by ``END``, and the offsets of the texts among them."""
+        return np.insert(self.hashes(), self.offsets[1:], END), self.offsets + np.arange(len(self.offsets))
+
     def distinct(self) -> tuple[pa.Array, np.ndarray]:
         """The distinct contents of spans that do not overlap, and which of them each span holds."""
         cuts = np.append(np.column_stack([self.starts, self.starts + self.lengths]), len(self.data))
@@ -58,14 +65,15 @@ class Texts(NamedTuple):
         capital = self.data - np.uint8(ord("A")) < 26
         return self._replace(data=self.data + capital.view(np.uint8) * np.uint8(ord("a") - ord("A")))
 
-    def words(self, alone: np.ndarray | None = None) -> Spans:
-        """The words of all texts. Each byte at a position in ``alone`` is a word of its own."""
+    def words(self, split_punctuation: bool = False) -> Spans:
+        """The words of all texts, if asked with each ASCII punctuation mark as a word of its own."""
         inside = ~is_space(self.data[: self.offsets[-1]])
         border = np.empty(len(inside) + 1, bool)
         border[1:-1] = inside[1:] != inside[:-1]
         border[self.offsets] = True
-        if alone is not None:
-            border[alone] = border[alone + 1] = True
+        if split_punctuation:
+            marks = np.flatnonzero(_IS_PUNCTUATION[self.data])
+            border[marks] = border[marks + 1] = True
         starts, lasts = np.flatnonzero(border[:-1] & inside), np.flatnonzero(border[1:] & inside)
         return Spans(self.data, starts, lasts + 1 - starts, np.searchsorted(starts, self.offsets))
 
