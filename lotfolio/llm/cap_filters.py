@@ -13,8 +13,9 @@ import numpy as np
 
 from lotfolio.llm.arrays import GOLDEN, mix, ranges
 
-_CODES = 12
-_LARGEST_CODEBOOK = 1024
+_SHARED_PER_CODE = 0.25
+_TRIAL_PAIRS = 6000
+_LARGEST_CODEBOOK = 2048
 _FEWEST_DIMENSIONS = 32
 _CANDIDATE_COST = 20
 
@@ -22,43 +23,48 @@ _CANDIDATE_COST = 20
 class CapFilters(NamedTuple):
     """Independent product codes for vectors of one length.
 
-    ``words[code, book, word]`` is a codebook entry, turned by its code's random rotation.
+    ``axes[code, book]`` spans the random subspace of a codebook, and ``words[code, book]`` holds its
+    entries in those axes, one per column.
     """
 
+    axes: np.ndarray
     words: np.ndarray
     level: float
 
     @classmethod
-    def design(cls, length: int, n_vectors: int, min_cosine: float, shared_filters: float, seed: int) -> "CapFilters":
-        """The cheapest filters of which two vectors at ``min_cosine`` share ``shared_filters`` on average."""
-        dimensions = max(length, _FEWEST_DIMENSIONS)
-        level, n_filters = _cheapest_level(dimensions, n_vectors, min_cosine, shared_filters)
-        books = max(2, math.ceil(math.log(n_filters / _CODES, _LARGEST_CODEBOOK)))
-        size = math.ceil((n_filters / _CODES) ** (1 / books))
-        random = np.random.default_rng([seed, length])
-        words = np.empty((_CODES, books, size, length), np.float32)
-        for code in range(_CODES):
-            rotation, _ = np.linalg.qr(random.standard_normal((dimensions, dimensions)))
-            for book, axes in enumerate(np.array_split(rotation[:, :length], books)):
-                entries = random.standard_normal((size, len(axes)))
-                words[code, book] = entries / np.linalg.norm(entries, axis=1, keepdims=True) @ axes / math.sqrt(books)
-        return cls(words, level)
+    def design(cls, length: int, n_vectors: int, min_cosine: float, recall: float, seed: int) -> "CapFilters":
+        """Cheap filters of which two vectors at ``min_cosine`` share one with a probability of ``recall``.
+
+        The directions of one code hit or miss together, so a trial with random pairs finds out how often
+        one code succeeds, and with that how many are needed. The rotations make this hold for any data.
+        """
+        dimensions, random = max(length, _FEWEST_DIMENSIONS), np.random.default_rng([seed, length])
+        level, n_filters = _cheapest_level(dimensions, n_vectors, min_cosine)
+        trial = cls(*_random_codes(random, 1, dimensions, n_filters), level)
+        one, other = (trial._decode(0, units)[:2] for units in _random_pairs(random, dimensions, min_cosine))
+        hits = len({row for row, _ in set(zip(*one)) & set(zip(*other))})
+        n_codes = math.ceil(math.log(1 - recall) / math.log(1 - max(hits - 2 * math.sqrt(hits), 1) / _TRIAL_PAIRS))
+        # Short vectors crowd on a small sphere, where one blind spot would hit many of them.
+        axes, words = _random_codes(random, n_codes * (1 if length == dimensions else 2), dimensions, n_filters)
+        return cls(axes[:, :, :length], words, level)
 
     def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all filters that each unit vector passes, the closest first, and the vectors' offsets."""
-        rows, filters, margins = map(np.concatenate, zip(*(self._decode(code, units) for code in range(_CODES))))
+        by_code = (self._decode(code, units) for code in range(len(self.words)))
+        rows, filters, margins = map(np.concatenate, zip(*by_code))
         order = np.lexsort((-margins, rows))
         return filters[order].view(np.int64), np.searchsorted(rows[order], np.arange(len(units) + 1))
 
     def _decode(self, code: int, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Extend partial directions book by book, while the best words of the other books could still complete them."""
-        scores = units.astype(np.float32) @ self.words[code].transpose(0, 2, 1)
+        scores = units.astype(np.float32) @ self.axes[code] @ self.words[code]
         best = scores.max(axis=2)
         slack = best.sum(axis=0) - np.float32(self.level)
-        rows = np.flatnonzero(slack >= 0)
+        rows = hopeful = np.flatnonzero(slack >= 0)
         filters, margins = np.full(len(rows), code << 32 | units.shape[1], np.uint64), slack[rows].astype(float)
         for book_scores, book_best in zip(scores, best):
-            owners, words = np.nonzero(book_scores >= (book_best - slack)[:, None])
+            owners, words = np.nonzero(book_scores[hopeful] >= (book_best - slack)[hopeful, None])
+            owners = hopeful[owners]
             losses = (book_best[owners] - book_scores[owners, words]).astype(float)
             # Losses lie below 4, so one sorted array holds every vector's words from best to worst.
             ranked = np.argsort(places := 4 * owners + losses)
@@ -70,8 +76,34 @@ class CapFilters(NamedTuple):
         return rows, filters, margins
 
 
-def _cheapest_level(dimensions: int, n_vectors: int, cosine: float, shared_filters: float) -> tuple[float, float]:
-    """The level, and the number of filters, that balance filters per vector against chance candidates."""
+def _normalised(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
+
+
+def _random_codes(
+    random: np.random.Generator, n_codes: int, dimensions: int, n_filters: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Orthogonal subspaces and their codebooks, scaled so that one word from each adds up to a unit vector."""
+    books = max(2, math.ceil(math.log(n_filters, _LARGEST_CODEBOOK)))
+    size, width = math.ceil(n_filters ** (1 / books)), math.ceil(dimensions / books)
+    axes, words = (np.zeros((n_codes, books, *shape), np.float32) for shape in ((dimensions, width), (width, size)))
+    for code in range(n_codes):
+        rotation, _ = np.linalg.qr(random.standard_normal((dimensions, dimensions)))
+        for book, subspace in enumerate(np.array_split(rotation, books)):
+            axes[code, book, :, : len(subspace)] = subspace.T
+            words[code, book, : len(subspace)] = _normalised(random.standard_normal((size, len(subspace)))).T
+    words /= math.sqrt(books)
+    return axes, words
+
+
+def _random_pairs(random: np.random.Generator, dimensions: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    units, others = _normalised(random.standard_normal((2, _TRIAL_PAIRS, dimensions)))
+    sideways = _normalised(others - units * (units * others).sum(axis=1, keepdims=True))
+    return units, cosine * units + math.sqrt(1 - cosine**2) * sideways
+
+
+def _cheapest_level(dimensions: int, n_vectors: int, cosine: float) -> tuple[float, float]:
+    """The level, and the number of filters in a code, that balance filters per vector against chance candidates."""
     heights = np.linspace(-1, 1, 4001)[1:-1]
 
     def mass(sphere_dimensions: int) -> np.ndarray:
@@ -86,6 +118,6 @@ def _cheapest_level(dimensions: int, n_vectors: int, cosine: float, shared_filte
         cap = own[inside].sum()
         wedge = own[inside] @ np.interp((level - cosine * heights[inside]) / reach[inside], heights, sideways_tail)
         if wedge > 1e-30:
-            n_filters = shared_filters / wedge
+            n_filters = _SHARED_PER_CODE / wedge
             options.append((n_filters * cap * (1 + _CANDIDATE_COST * max(n_vectors, 1000) * cap), level, n_filters))
     return min(options)[1:]

@@ -22,28 +22,28 @@ _ITEMS = "id long, size long, fingerprint binary, family long, signatures array<
 def near_duplicate_vectors(
     vectors: DataFrame,
     min_cosine: float = 0.95,
-    shared_filters: float = 20,
+    recall: float = 0.9997,
     seed: int = 0,
     cell_members: int = CELL_MEMBERS,
 ) -> DataFrame:
     """Per row of ``vec_id`` and ``embedding``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     Two rows link if they pass a common filter and their cosine, in double precision, is at least
-    ``min_cosine``. A pair right at that limit shares ``shared_filters`` filters on average; by default
-    fewer than one in a thousand such pairs shares none, and closer pairs are missed far more rarely.
+    ``min_cosine``. A pair right at that limit is found with a probability of ``recall``, whatever the
+    data, and closer pairs are missed far more rarely. Exact copies always link.
     ``n_links`` counts the other rows linked directly, ``component_id`` is the smallest id reachable,
     and ``kept`` says whether that is the row's own id. Repeated rows link with each other.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing, and
     so does a row without an id. Vectors of different lengths do not link.
     """
-    if not 0 < min_cosine < 1:
-        raise ValueError("min_cosine must lie between 0 and 1")
+    if not (0 < min_cosine < 1 and 0 < recall < 1):
+        raise ValueError("min_cosine and recall must lie between 0 and 1")
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     n_vectors = rows.count()
 
     def describe(batches):
-        filters_for = lru_cache(8)(lambda length: CapFilters.design(length, n_vectors, min_cosine, shared_filters, seed))
+        filters_for = lru_cache(8)(lambda length: CapFilters.design(length, n_vectors, min_cosine, recall, seed))
         for batch in batches:
             lengths = pc.list_value_length(batch["embedding"]).fill_null(0).to_numpy()
             for length in np.unique(lengths).tolist():

@@ -1,10 +1,13 @@
-"""A pair of interpolated Kneser-Ney bigram models, one per class, that back off to shared counts.
+"""Interpolated Kneser-Ney bigram models of ordinary and of toxic text, with shared backoff counts.
 
-Each class predicts a word from the word before it, then from its continuation count (the number of
-distinct words that it follows), then from its stem, and last from counts that both classes share.
-At every level an expression keeps only the part of its count that the other class cannot explain,
-and the discounted rest is what the levels below are estimated from. Rare expressions and those that
-both classes use therefore get the same probability from both, and add no noise to a comparison.
+The ordinary model backs off from its bigrams to continuation counts (the number of distinct words
+that a word follows), which both classes share. The toxic model goes from its bigrams to its own
+continuation counts, then to those of word stems, and last to the ordinary model, since toxic text
+is mostly ordinary text.
+
+At each of its levels the toxic model discounts as much of a count as ordinary use could explain, and
+the discounted part passes to the level below and to the shared counts. Rare expressions and those that
+both classes use therefore weigh alike in both models, and add no noise to a comparison.
 """
 
 from typing import NamedTuple
@@ -17,11 +20,11 @@ from pyspark.sql import functions as F
 
 from lotfolio.llm.arrays import GOLDEN, segment_sums
 from lotfolio.llm.frames import text_slices
-from lotfolio.llm.texts import Texts
+from lotfolio.llm.texts import END, Texts
 
 CLASSES = ["ordinary", "toxic"]
 _STEM_BYTES = 4
-_DISCOUNT = 0.75
+_DISCOUNT = 1.0
 _TOLERATED_RATIO = 4.0
 _UNSEEN = 0.5
 
@@ -29,38 +32,58 @@ _UNSEEN = 0.5
 class ModelPair(NamedTuple):
     """Tables by hash, with one column per class. The last row of each serves whatever is not listed.
 
-    ``P(word | context) = pairs[context, word] + contexts[context] * words[word]``, where a word that
-    was never seen takes its probability from ``stems``.
+    ``pairs`` holds what a bigram keeps of its context's probability and ``contexts`` the weight that
+    backs off. ``words`` holds the lower levels, and ``stems`` the same for a word that was never seen.
+    ``ordinary_share`` is what the toxic model's lower levels leave to the ordinary model.
     """
 
     pairs: pd.DataFrame
     contexts: pd.DataFrame
     words: pd.DataFrame
     stems: pd.DataFrame
+    ordinary_share: float
+
+    def chances(self, contexts: np.ndarray, words: np.ndarray, stems: np.ndarray) -> np.ndarray:
+        """For each word and class, its probability after its context."""
+        rows = self.words.index.get_indexer(words)
+        lower = self.words.to_numpy()[rows]
+        lower[rows < 0] = _rows(self.stems, stems[rows < 0])
+        backoff = _rows(self.contexts, contexts)
+        chances = _rows(self.pairs, _pair_keys(contexts, words)) + backoff * lower
+        chances[:, 1] += backoff[:, 1] * self.ordinary_share * chances[:, 0]
+        return chances
 
     def log_likelihoods(self, texts: Texts) -> np.ndarray:
         """For each text and class, the mean natural log probability of its tokens."""
-        contexts, words, stems, offsets = _bigrams(texts)
-        rows = self.words.index.get_indexer(words)
-        chances = self.words.to_numpy()[rows]
-        chances[rows < 0] = _rows(self.stems, stems[rows < 0])
-        chances *= _rows(self.contexts, contexts)
-        chances += _rows(self.pairs, _pair_keys(contexts, words))
-        return segment_sums(np.log(chances), offsets) / np.diff(offsets)[:, None]
+        *tokens, offsets = bigrams_of(texts)
+        return segment_sums(np.log(self.chances(*tokens)), offsets) / np.diff(offsets)[:, None]
+
+
+def bigrams_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Per token the hashes of the one before, itself and its stem; and the texts' offsets.
+
+    Tokens are the words, with A to Z in lower case, and each text's end. Punctuation only separates
+    them, so a text cannot be diluted with symbols.
+    """
+    spans = texts.lowered().without_punctuation().words()
+    words, offsets = spans.tokens()
+    stems, _ = spans._replace(lengths=np.minimum(spans.lengths, _STEM_BYTES)).tokens()
+    return np.roll(words, 1).view(np.int64), words.view(np.int64), stems.view(np.int64), offsets
 
 
-def bigram_rows(examples: DataFrame) -> DataFrame:
-    """One row of ``context``, ``word`` and ``stem`` per token of each ``text``, with its ``label`` and ``fold``."""
+def trigram_rows(examples: DataFrame) -> DataFrame:
+    """Per token of each ``text``: ``before``, ``context``, ``word`` and ``stem``, with the ``label`` and ``fold``."""
 
     def split(batches):
         for batch in batches:
             for part in text_slices(batch["text"]):
-                contexts, words, stems, offsets = _bigrams(Texts.of(batch["text"][part]))
+                contexts, words, stems, offsets = bigrams_of(Texts.of(batch["text"][part]))
+                before = np.where(contexts == END.view(np.int64), 0, np.roll(contexts, 1)).astype(np.int32)
                 marks = {name: np.repeat(batch[name][part].to_numpy(), np.diff(offsets)) for name in ("label", "fold")}
-                yield pa.record_batch({"context": contexts, "word": words, "stem": stems, **marks})
+                yield pa.record_batch({"before": before, "context": contexts, "word": words, "stem": stems, **marks})
 
     rows = examples.select(F.col("text").cast("binary"), F.col("label").cast("int"), F.col("fold").cast("int"))
-    return rows.mapInArrow(split, "context long, word long, stem long, label int, fold int")
+    return rows.mapInArrow(split, "before int, context long, word long, stem long, label int, fold int")
 
 
 def fit_pair(bigrams: DataFrame) -> ModelPair:
@@ -68,57 +91,48 @@ def fit_pair(bigrams: DataFrame) -> ModelPair:
     by_word = bigrams.where("ordinary + toxic > 0").groupBy("word", "stem")
     continuations = (F.count_if(F.col(name) > 0).alias(name) for name in CLASSES)
     vocabulary = _local(by_word.agg(*continuations, *(F.sum(name).alias(f"{name}_tokens") for name in CLASSES)), "word")
-    sizes = [float(vocabulary[f"{name}_tokens"].sum()) for name in CLASSES]
-    return ModelPair(*_bigram_level(bigrams, sizes), *_lower_levels(vocabulary[CLASSES], vocabulary.stem))
-
+    class_ratio = (vocabulary.toxic_tokens.sum() + 1) / (vocabulary.ordinary_tokens.sum() + 1)
+    return ModelPair(*_bigram_level(bigrams, float(class_ratio)), *_lower_levels(vocabulary))
 
-def _explained(other_count, own_size: float, other_size: float):
-    """The discount: as much of a count as the other class's count could account for."""
-    return _DISCOUNT + _TOLERATED_RATIO * (other_count + 1) * (own_size + 1) / (other_size + 1)
 
+def _explained(ordinary_count: Column | pd.Series, class_ratio: float) -> Column | pd.Series:
+    """The toxic model's discount, where the toxic sample is ``class_ratio`` times as large as the ordinary one."""
+    return _DISCOUNT + _TOLERATED_RATIO * class_ratio * (ordinary_count + 1)
 
-def _bigram_level(bigrams: DataFrame, sizes: list[float]) -> tuple[pd.DataFrame, pd.DataFrame]:
-    def own(side: int) -> Column:
-        discount = _explained(F.col(CLASSES[1 - side]), sizes[side], sizes[1 - side])
-        return F.greatest(F.col(CLASSES[side]) - discount, F.lit(0.0)).alias(CLASSES[side])
 
-    kept = _local(bigrams.select("context", "word", own(0), own(1)).where("ordinary + toxic > 0"), "context")
-    totals = bigrams.groupBy("context").agg(*(F.sum(name).alias(name) for name in CLASSES), F.sum(own(0) + own(1)).alias("own"))
+def _bigram_level(bigrams: DataFrame, class_ratio: float) -> tuple[pd.DataFrame, pd.DataFrame]:
+    discounts = _DISCOUNT, _explained(F.col("ordinary"), class_ratio)
+    own = [F.greatest(F.col(name) - discount, F.lit(0.0)).alias(name) for name, discount in zip(CLASSES, discounts)]
+    kept = _local(bigrams.select("context", "word", *own).where("ordinary + toxic > 0"), "context")
+    totals = bigrams.groupBy("context").agg(*(F.sum(name).alias(name) for name in CLASSES), F.sum(sum(own)).alias("own"))
     totals = _local(totals.where("own > 0").drop("own"), "context").clip(lower=1)
     pairs = kept[CLASSES] / totals.loc[kept.index].to_numpy()
-    contexts = 1 - pairs.groupby("context").sum()
-    return _with_default(pairs.set_axis(_pair_keys(kept.index.to_numpy(), kept.word.to_numpy())), 0), _with_default(contexts, 1)
-
-
-def _lower_levels(continuations: pd.DataFrame, stem_of: pd.Series) -> tuple[pd.DataFrame, pd.DataFrame]:
-    own_words, word_backoff, shared_words = _discounted(continuations)
-    stem_counts = shared_words.groupby(stem_of).sum()
-    own_stems, stem_backoff, shared_stems = _discounted(stem_counts)
-
-    pooled_stems = shared_stems.sum(axis=1) + _UNSEEN
-    stem_unit = stem_backoff / (pooled_stems.sum() + _UNSEEN)
-    stems = (own_stems + np.outer(pooled_stems, stem_unit)) * word_backoff
-
-    pooled_words = shared_words.sum(axis=1) + _UNSEEN
-    word_unit = stems.div(pooled_words.groupby(stem_of).sum() + _UNSEEN, axis=0)
-    words = own_words + word_unit.loc[stem_of].to_numpy() * pooled_words.to_numpy()[:, None]
-    return _with_default(words, 0), _with_default(word_unit * _UNSEEN, stem_unit * word_backoff * _UNSEEN)
-
-
-def _discounted(counts: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, pd.DataFrame]:
-    """The probability that each class keeps for each row, the weight that it backs off, and the discounted counts."""
-    sizes = counts.sum().to_numpy()
-    shared = np.minimum(counts, _explained(counts.to_numpy()[:, ::-1], sizes, sizes[::-1]))
-    own = (counts - shared) / np.maximum(sizes, 1)
-    return own, 1 - own.sum().to_numpy(), shared
-
-
-def _bigrams(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per token the hashes of the one before, itself and its stem; and the texts' offsets. Ends are tokens too."""
-    spans = texts.lowered().words(split_punctuation=True)
-    words, offsets = spans.tokens()
-    stems, _ = spans._replace(lengths=np.minimum(spans.lengths, _STEM_BYTES)).tokens()
-    return np.roll(words, 1).view(np.int64), words.view(np.int64), stems.view(np.int64), offsets
+    keys = _pair_keys(kept.index.to_numpy(), kept.word.to_numpy())
+    return _with_default(pairs.set_axis(keys), 0), _with_default(1 - pairs.groupby("context").sum(), 1)
+
+
+def _lower_levels(vocabulary: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame, float]:
+    """Continuation probabilities, each the probability of a stem times the word's share of the stem."""
+    stem_of = vocabulary.stem
+    own_words, passed_words = _discounted(vocabulary[CLASSES])
+    own_stems, passed_stems = _discounted(passed_words.groupby(stem_of).sum())
+    word_backoff = 1 - own_words.sum()
+
+    shared_words, shared_stems = (counts.sum(axis=1) + _UNSEEN for counts in (passed_words, passed_stems))
+    all_stems = shared_stems.sum() + _UNSEEN
+    stems = pd.DataFrame({"ordinary": shared_stems / all_stems, "toxic": own_stems * word_backoff})
+    per_count = stems.div(shared_words.groupby(stem_of).sum() + _UNSEEN, axis=0)
+    words = per_count.loc[stem_of].set_axis(vocabulary.index).mul(shared_words, axis=0)
+    words["toxic"] += own_words
+    unseen = _with_default(per_count * _UNSEEN, np.array([_UNSEEN / all_stems, 0]))
+    return _with_default(words, 0), unseen, float(word_backoff * (1 - own_stems.sum()))
+
+
+def _discounted(counts: pd.DataFrame) -> tuple[pd.Series, pd.DataFrame]:
+    """The probability that the toxic model keeps for each row, and the counts that are left to share."""
+    ordinary_size, toxic_size = counts.sum()
+    passed = np.minimum(counts.toxic, _explained(counts.ordinary, (toxic_size + 1) / (ordinary_size + 1)))
+    return (counts.toxic - passed) / max(toxic_size, 1), counts.assign(toxic=passed)
 
 
 def _pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:

@@ -65,6 +65,10 @@ class Texts(NamedTuple):
         capital = self.data - np.uint8(ord("A")) < 26
         return self._replace(data=self.data + capital.view(np.uint8) * np.uint8(ord("a") - ord("A")))
 
+    def without_punctuation(self) -> "Texts":
+        """The texts with a space in place of each ASCII punctuation mark."""
+        return self._replace(data=np.where(_IS_PUNCTUATION[self.data], np.uint8(0x20), self.data))
+
     def words(self, split_punctuation: bool = False) -> Spans:
         """The words of all texts, if asked with each ASCII punctuation mark as a word of its own."""
         inside = ~is_space(self.data[: self.offsets[-1]])

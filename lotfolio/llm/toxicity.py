@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotfolio.llm.frames import TextMeasure, labelled_texts, staged, with_measures
-from lotfolio.llm.kneser_ney import CLASSES, ModelPair, bigram_rows, fit_pair
+from lotfolio.llm.kneser_ney import CLASSES, ModelPair, fit_pair, trigram_rows
 from lotfolio.runtime import parallelism
 
 _FOLDS = 3
@@ -34,20 +34,16 @@ def fit_toxicity(
     score is 0.
     """
     examples = staged(_examples(docs, labels, sample_docs, sample_bytes))
-    cells = [(label, fold) for label in range(len(CLASSES)) for fold in range(_FOLDS)]
-    counts = (F.expr(f"count_if(label = {label} AND fold = {fold}) AS count_{label}_{fold}") for label, fold in cells)
-    bigrams = staged(bigram_rows(examples).groupBy("context", "word", "stem").agg(*counts))
+    bigrams = staged(_bigram_counts(examples))
 
-    def fit_without(left_out: int | None) -> ModelPair:
-        folds = [fold for fold in range(_FOLDS) if fold != left_out]
-        totals = {name: sum(F.col(f"count_{label}_{fold}") for fold in folds) for label, name in enumerate(CLASSES)}
-        return fit_pair(bigrams.withColumns(totals))
+    def fit_without(fold: int) -> ModelPair:
+        return fit_pair(bigrams.withColumnsRenamed({f"{name}_without_{fold}": name for name in CLASSES}))
 
     unseen = []
     for fold in range(_FOLDS):
         scored = _with_likelihoods(examples.where(F.col("fold") == fold), fit_without(fold))
         unseen += scored.select(_gap(), "label").collect()
-    return ToxicityModel(fit_without(None), *_logistic_curve(*np.array(sorted(unseen), float).reshape(-1, 2).T))
+    return ToxicityModel(fit_without(_FOLDS), *_logistic_curve(*np.array(sorted(unseen), float).reshape(-1, 2).T))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -69,6 +65,21 @@ def _examples(docs: DataFrame, labels: DataFrame, sample_docs: int, sample_bytes
     return chosen.repartition(min(parallelism(docs.sparkSession), sample_bytes // (2 << 20) + 1))
 
 
+def _bigram_counts(examples: DataFrame) -> DataFrame:
+    """Each bigram's continuation count per class, without each fold in turn and without one that is empty.
+
+    Counting the distinct words before a bigram keeps a much-copied passage from deciding its class.
+    """
+    bigram = "context", "word", "stem"
+    trigrams = trigram_rows(examples).groupBy(*bigram, "before", "label").agg(F.expr("bit_or(shiftleft(1, fold)) AS folds"))
+    counts = (
+        F.count_if((F.col("label") == label) & (F.col("folds") != 1 << fold)).alias(f"{name}_without_{fold}")
+        for label, name in enumerate(CLASSES)
+        for fold in range(_FOLDS + 1)
+    )
+    return trigrams.groupBy(*bigram).agg(*counts)
+
+
 def _with_likelihoods(docs: DataFrame, pair: ModelPair) -> DataFrame:
     shipped = docs.sparkSession.sparkContext.broadcast(tuple(pair))
     names = [f"{name}_log_likelihood" for name in CLASSES]

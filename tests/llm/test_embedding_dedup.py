@@ -41,12 +41,10 @@ def all_pairs(rows):
 
 
 def test_list_decoding_finds_every_filter_above_the_level():
-    filters = CapFilters.design(24, 1000, 0.9, 20, seed=1)
+    filters = CapFilters.design(24, 1000, 0.9, 0.999, seed=1)
     units = normalised(np.random.default_rng(0).standard_normal((20, 24)))
-    passed = [
-        sum((reduce(np.add.outer, code @ unit.astype(np.float32)) >= filters.level).sum() for code in filters.words)
-        for unit in units
-    ]
+    scores = [unit.astype(np.float32) @ (filters.axes @ filters.words) for unit in units]
+    passed = [sum((reduce(np.add.outer, books) >= filters.level).sum() for books in codes) for codes in scores]
     found, offsets = filters.decode(units)
     assert list(np.diff(offsets)) == passed and sum(passed) > 200
     assert all(len(set(found[start:end])) == end - start for start, end in pairwise(offsets))
@@ -54,14 +52,14 @@ def test_list_decoding_finds_every_filter_above_the_level():
 
 @pytest.mark.parametrize("length, n_vectors", [(3, 100), (64, 10**4), (64, 10**10), (384, 10**7)])
 def test_pairs_at_the_limit_share_a_filter_and_strangers_do_not(length, n_vectors):
-    random, filters = np.random.default_rng(1), CapFilters.design(length, n_vectors, 0.95, 20, seed=0)
+    random, filters = np.random.default_rng(1), CapFilters.design(length, n_vectors, 0.95, 0.9997, seed=0)
     units = normalised(random.standard_normal((3000, length)))
     one, other = (
         [set(found[start:end]) for start, end in pairwise(offsets)]
         for found, offsets in map(filters.decode, (units, turned(random, units, 0.95)))
     )
     assert np.mean([bool(left & right) for left, right in zip(one, other)]) >= 0.999
-    assert np.mean([len(left) for left in one]) < 120
+    assert np.mean([len(left) for left in one]) < max(120, 40 * n_vectors**0.1)
     if length > 3:
         assert np.mean([bool(left & right) for left, right in zip(one, other[1:])]) < 0.002
 
