@@ -1,4 +1,4 @@
-"""Read-only questions to the file system that Spark itself uses: local, HDFS or an object store."""
+"""The file system that Spark itself uses: local, HDFS or an object store."""
 
 import re
 
@@ -28,10 +28,27 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
-def subfolders_holding(spark: SparkSession, folder: str, file_name: str) -> list[str]:
-    """The sorted names of the subfolders that hold a file of that name."""
-    file_system, pattern = _locate(spark, f"{literal_pattern(folder)}/*/{file_name}")
-    return sorted(found.getPath().getParent().getName() for found in file_system.globStatus(pattern) or [])
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what lies directly in a folder; none if there is no such folder."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    # Joined in the JVM, which saves a round trip for every entry.
+    joined = spark._jvm.scala.collection.mutable.ArraySeq.make(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def make_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which must not exist yet."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location, False).close()
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

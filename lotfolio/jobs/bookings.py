@@ -15,7 +15,7 @@ from lotfolio.operators.trades import PER_ACCOUNT
 from lotfolio.operators.valuation import POSITION
 from lotfolio.runtime import checkpoint
 from lotfolio.schemas import LEDGER, Schema, require_columns
-from lotfolio.sinks.folder_table import FolderTable
+from lotfolio.sinks.folder_table import FolderLog, FolderTable
 from lotfolio.sources.uploads import (
     REFUSED_UPLOAD,
     TYPED_UPLOAD,
@@ -30,14 +30,14 @@ log = logging.getLogger(__name__)
 LOT: Schema = {name: kind for name, kind in LEDGER.items() if name not in ("booked_on", "note")}
 
 
-def imported_table(spark: SparkSession, output: str, name: str) -> FolderTable:
+def imported_table(spark: SparkSession, output: str, name: str) -> FolderLog:
     """A stored table of accepted uploads, such as ``buys`` or ``sells``."""
-    return FolderTable(spark, f"{output}/imported_{name}", TYPED_UPLOAD, ["import_id"])
+    return FolderLog(spark, f"{output}/imported_{name}", TYPED_UPLOAD, ["import_id"])
 
 
-def quarantine_table(spark: SparkSession, output: str) -> FolderTable:
+def quarantine_table(spark: SparkSession, output: str) -> FolderLog:
     """The stored uploads that could not be booked."""
-    return FolderTable(spark, f"{output}/quarantined_uploads", REFUSED_UPLOAD, ["import_id"])
+    return FolderLog(spark, f"{output}/quarantined_uploads", REFUSED_UPLOAD, ["import_id"])
 
 
 def import_trades(uploads: DataFrame, output: str) -> DataFrame:
@@ -49,10 +49,10 @@ def import_trades(uploads: DataFrame, output: str) -> DataFrame:
     spark = uploads.sparkSession
     converted = checkpoint(convert_uploads(uploads.select(*UPLOAD).distinct()))
     booked = [
-        imported_table(spark, output, f"{side}s").upsert(accepted_trades(converted).where(F.col("side") == side))
+        imported_table(spark, output, f"{side}s").add(accepted_trades(converted).where(F.col("side") == side))
         for side in ("buy", "sell")
     ]
-    refused = quarantine_table(spark, output).upsert(refused_uploads(converted))
+    refused = quarantine_table(spark, output).add(refused_uploads(converted))
     log.info("Booked %d purchases and %d sales, quarantined %d rows", *booked, refused)
     return converted.select(*TYPED_UPLOAD, "accepted")
 
@@ -65,50 +65,53 @@ class LedgerView:
     kept, and the positions that a batch touches are derived again from theirs.
     """
 
-    trades: FolderTable
+    trades: FolderLog
     table: FolderTable
     derive: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
     @classmethod
     def of_lots(cls, spark: SparkSession, output: str) -> "LedgerView":
         """Every account's open lots."""
-        lots = FolderTable(spark, f"{output}/open_lots", LOT, ["trade_id"], clustered_by="account_id")
+        lots = FolderTable(spark, f"{output}/open_lots", LOT, ["trade_id"], partitioned_by="account_id")
         return cls._around(lots, open_lots)
 
     @classmethod
     def of_positions(cls, spark: SparkSession, output: str) -> "LedgerView":
         """Every account's open positions."""
         schema = {"account_id": "bigint", "asset": "string", **POSITION}
-        positions = FolderTable(spark, f"{output}/open_positions", schema, PER_ACCOUNT, clustered_by="account_id")
+        positions = FolderTable(spark, f"{output}/open_positions", schema, PER_ACCOUNT, partitioned_by="account_id")
         return cls._around(positions, open_positions)
 
     @classmethod
     def _around(cls, table: FolderTable, derive: Callable) -> "LedgerView":
         schema, keys = {"side": "string", **LOT}, ["side", "trade_id"]
-        trades = FolderTable(table.spark, f"{table.path}_trades", schema, keys, clustered_by="account_id")
+        trades = FolderLog(table.spark, f"{table.path}_trades", schema, keys, partitioned_by="account_id")
         return cls(trades, table, derive)
 
-    def book(self, batch: DataFrame, label: str = "") -> None:
-        """Merge trades of both sides. Booking them again, as after a stop, changes nothing."""
-        batch = batch.where(F.col("asset").isNotNull())
-        self.trades.upsert(batch)
-        if self.table.exists():
-            touched = broadcast_if_small(batch.select(*PER_ACCOUNT).distinct())
-            self.table.replace_matching(self._derived(checkpoint(self.trades.read(touched))), touched, label)
+    def book(self, batch: DataFrame) -> None:
+        """Merge the trades of both sides that are not booked yet, and pass over the others.
+
+        A trade counts as booked only once the table reflects it, so a stopped batch is simply done again.
+        """
+        new = checkpoint(self.trades.unseen(batch.where(F.col("asset").isNotNull())))
+        if not self.trades.exists():
+            self.table.replace(self._derived(new))
+        elif new.isEmpty():
+            return
         else:
-            self.table.replace(self._derived(self.trades.read()), label)
+            touched = broadcast_if_small(new.select(*PER_ACCOUNT).distinct())
+            self.table.replace_matching(self._derived(checkpoint(self.trades.read(touched).union(new))), touched)
+        log.info("Booked %d new trades", self.trades.append(new))
 
     def catch_up(self, trades: DataFrame, cutoffs: Sequence[date]) -> None:
         """Book a batch for each cut-off, of the trades entered up to that day, and then the rest.
 
-        Trades without a booking day go into the first batch. Batches that an earlier run finished
-        are skipped; the rest is always booked, since it may have grown.
+        Trades without a booking day go into the first batch. What is new is decided by side and id,
+        never by date, so a row may arrive at any time with any booking day.
         """
         for cutoff in sorted(cutoffs):
             is_later = F.col("booked_on") > day_literal(cutoff)
-            if not self.table.has(cutoff.isoformat()):
-                self.book(trades.where(~is_later | F.col("booked_on").isNull()), cutoff.isoformat())
-                log.info("Merged the trades booked through %s", cutoff)
+            self.book(trades.where(~is_later | F.col("booked_on").isNull()))
             trades = trades.where(is_later)
         self.book(trades)
 

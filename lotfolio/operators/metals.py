@@ -76,8 +76,13 @@ def price_panel(
     """One row per quoted day, in date order, with a ``<metal>_eur_oz`` column for each of ``metals``."""
     chosen = named_instruments(instruments, metals)
     quotes = metal_quotes.join(chosen, "ticker", "left_semi")
+    return to_panel(euro_prices(chosen, quotes, fx_rates, period), metals)
+
+
+def to_panel(prices: DataFrame, metals: Sequence[str] = PANEL_METALS) -> DataFrame:
+    """The ``euro_prices`` of some metals in the shape of ``price_panel``."""
     return (
-        euro_prices(chosen, quotes, fx_rates, period)
+        prices.where(F.col("metal").isin(*metals))
         .groupBy("quote_date")
         .agg(*(F.max(F.when(F.col("metal") == name, F.col("price"))).alias(name + PANEL_SUFFIX) for name in metals))
         .orderBy("quote_date")

@@ -13,7 +13,7 @@ from lotfolio.operators.metals import refresh_period
 from lotfolio.plans.defaults import AS_OF, output_folder
 from lotfolio.schemas import INPUTS
 from lotfolio.sinks.database_table import DatabaseTable
-from lotfolio.sinks.target import Target, seed
+from lotfolio.sinks.target import Target
 from lotfolio.sources.database import session_database
 from lotfolio.sources.tables import ParquetTables, Tables
 
@@ -121,6 +121,6 @@ def _market(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def _refresh(tables: Tables, history: Target, output: str, as_of: date) -> DataFrame:
-    seed(history, tables["metal_prices"])
+    history.seed(tables["metal_prices"])
     market_data.run_metal_refresh(tables, history, output, as_of)
     return history.read()

@@ -1,6 +1,7 @@
 """The streaming jobs, run over the files that have arrived so far.
 
 Each returns its stored table. Run again with the same ``output``, it takes in only the new files.
+A backlog is worked off in batches of ``spark.lotfolio.batchBytes``.
 """
 
 from datetime import date
@@ -10,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lotfolio.jobs.market_data import metal_history_table
 from lotfolio.operators.trades import holdings
 from lotfolio.plans.defaults import AS_OF, output_folder
-from lotfolio.sinks.target import seed
 from lotfolio.sources.tables import ParquetTables
 from lotfolio.streaming import quotes, trades
 
@@ -21,7 +21,7 @@ def stream_metal_upsert(
     """Keep the stored metal history current as futures closes and their revisions arrive."""
     tables = ParquetTables(spark, data_dir)
     history = metal_history_table(spark, output_folder(spark, output))
-    seed(history, tables["metal_prices"])
+    history.seed(tables["metal_prices"])
     arriving = tables.stream("metal_quotes")
     return quotes.live_metal_history(arriving, tables["instruments"], tables["fx_rates"], history, as_of).catch_up()
 

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 GROUP_ROWS = "spark.lotfolio.groupRows"
 DEFAULT_GROUP_ROWS = 50_000
+BATCH_BYTES = "spark.lotfolio.batchBytes"
+_BATCH_BYTES_PER_TASK = 32 << 20
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -44,6 +46,11 @@ def group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS, str(DEFAULT_GROUP_ROWS)))
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of new files a stream takes in one batch."""
+    return int(spark.conf.get(BATCH_BYTES, str(_BATCH_BYTES_PER_TASK * parallelism(spark))))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

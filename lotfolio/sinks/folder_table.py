@@ -1,195 +1,188 @@
-"""A keyed table kept as a folder of Parquet writes.
+"""Tables of plain partitioned Parquet that a stopped job never leaves half written.
 
-Overwriting Parquet in place deletes the old rows before the new ones exist. Here every write goes
-to a new numbered subfolder and counts only once Spark has put its ``_SUCCESS`` marker there, so a
-stopped job leaves the table as it was. An upsert stores just the changed rows; reading lays them
-over the last full write. Nothing is ever renamed or deleted. A table has one writer at a time.
+Overwriting Parquet in place deletes the old rows before the new ones exist. Here every write goes to
+a new numbered folder and counts once it is marked as finished. Nothing is renamed or deleted.
 """
 
 import re
-import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lotfolio.files import literal_pattern, size_in_bytes, subfolders_holding
-from lotfolio.operators.relational import latest_per_key, lookup
+from lotfolio.files import literal_pattern, make_folder, make_marker, names_in
+from lotfolio.functions.dates import Period, month_of
+from lotfolio.operators.relational import lookup
+from lotfolio.runtime import checkpoint, parallelism
 from lotfolio.schemas import Schema, conform, ddl, no_rows
 
-_FULL, _CHANGES, _MERGED_CHANGES = "full", "changes", "merged"
-_REMOVED = "is_removed"
-_MAX_PUSHED_VALUES = 20_000
-_LABEL = re.compile(r"[\w.-]*")
-_WRITE_NAME = re.compile(rf"(\d+)-({_FULL}|{_CHANGES}|{_MERGED_CHANGES})-[0-9a-f]+-?({_LABEL.pattern})")
+_FINISHED = "_SUCCESS"
+_WHOLE, _PARTS = "whole", "parts"
+_WRITE_NAME = re.compile(rf"(?P<number>\d+)-(?P<extent>{_WHOLE}|{_PARTS})-(?P<buckets>\d+)")
 
 
-@dataclass(frozen=True)
-class _Write:
-    path: str
-    number: int
-    kind: str
-    label: str
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed the table between this one's read and its write."""
 
 
 @dataclass(frozen=True)
-class FolderTable:
-    """The table under ``path``, with one row per value of the non-null ``keys``.
+class _Folder:
+    """Rows with non-null ``keys`` under ``path``.
 
-    A write may carry a ``label``, such as a batch number, by which a restarted job recognises it.
-    Once ``max_changes`` upserts have piled up they are merged, so reads stay cheap.
-
-    A table that is read in parts names the column they are chosen by in ``clustered_by``. Beyond
-    ``large_bytes`` it is stored in ranges of that column, and reading a part skips the other ranges.
+    ``partitioned_by`` names a column that never changes for a key. A date gives one partition per month,
+    and anything else as many hash buckets as the first write had shuffle partitions.
     """
 
-    spark: SparkSession
+    spark: SparkSession = field(repr=False)
     path: str
     schema: Schema
     keys: Sequence[str]
-    clustered_by: str | None = None
-    max_changes: int = 16
-    large_bytes: int = 256 << 20
+    partitioned_by: str | None = None
+    _contents: dict[str, list[str]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The rows as of the last finished write; none if there is no such write.
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return bool(self._writes())
 
-        With ``matching``, only rows that agree with one of its rows, on columns that never change
-        for a key. They are picked out first, so the rest of the table is not shuffled.
-        """
-        writes = self._live_writes()
-        narrow = self._narrowing(writes, matching)
-        if writes and writes[0].kind == _FULL:
-            rows = narrow(self._scan(writes.pop(0))).drop(_REMOVED)
-        else:
-            rows = no_rows(self.spark, self.schema)
-        if not writes:
-            return rows
-        changes = self._net_changes([narrow(self._scan(write)) for write in writes])
-        kept = rows.join(changes, list(self.keys), "left_anti").select(*self.schema)
-        return kept.union(changes.where(~F.col(_REMOVED)).select(*self.schema))
+    def read(self, matching: DataFrame | None = None, during: Period | None = None) -> DataFrame:
+        """The finished rows, or only those that agree with a row of ``matching`` or are dated ``during`` a period.
 
-    def replace(self, rows: DataFrame, label: str = "") -> int:
-        """Make ``rows`` the whole table, and return their number."""
-        return self._write_clustered(conform(rows, self.schema, self.path), _FULL, label)
+        Only the partitions that can hold such rows are opened.
+        """
+        writes = self._writes()
+        folders = self._folders(writes)
+        if folders and matching is not None and self.partitioned_by in matching.columns:
+            touched = self._touched(writes, matching)
+            folders = [(part, folder) for part, folder in folders if part in touched]
+        if during:
+            first, last = during.first.replace(day=1).isoformat(), during.last.isoformat()
+            folders = [(part, folder) for part, folder in folders if first <= part <= last]
+        rows = self._scan(folder for _, folder in folders)
+        rows = rows.where(during.holds(self.partitioned_by)) if during else rows
+        return rows if matching is None else lookup(rows, matching, matching.columns, "left_semi").select(*self.schema)
+
+    def _folders(self, writes: Sequence[re.Match]) -> list[tuple[str, str]]:
+        """Each partition value with a folder that holds rows of it, oldest first."""
+        if not self.partitioned_by:
+            return [("", f"{self.path}/{write[0]}") for write in writes]
+        names = ((write[0], name) for write in writes for name in self._contents[write[0]] if name.startswith("part="))
+        return [(name.removeprefix("part="), f"{self.path}/{write}/{name}") for write, name in names]
+
+    def _writes(self) -> list[re.Match]:
+        """The finished writes from the last whole one on. They never change, so each is listed only once."""
+        writes = []
+        for write in reversed(self._attempts()):
+            contents = self._contents.get(write[0]) or names_in(self.spark, f"{self.path}/{write[0]}")
+            if _FINISHED in contents:
+                self._contents[write[0]] = contents
+                writes.append(write)
+                if write["extent"] == _WHOLE:
+                    break
+        return writes[::-1]
+
+    def _attempts(self) -> list[re.Match]:
+        return list(filter(None, map(_WRITE_NAME.fullmatch, names_in(self.spark, self.path))))
+
+    def _buckets(self, writes: Sequence[re.Match]) -> int:
+        return int(writes[0]["buckets"]) if writes else parallelism(self.spark)
+
+    def _part(self, writes: Sequence[re.Match]) -> Column:
+        if not self.partitioned_by:
+            return F.lit("")
+        if (kind := self.schema[self.partitioned_by]) == "date":
+            return month_of(self.partitioned_by).cast("string")
+        return F.pmod(F.hash(F.col(self.partitioned_by).cast(kind)), self._buckets(writes)).cast("string")
+
+    def _touched(self, writes: Sequence[re.Match], rows: DataFrame) -> set[str]:
+        return set(rows.agg(F.collect_set(self._part(writes))).first()[0])
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        patterns = list(map(literal_pattern, folders))
+        reader = self.spark.read.schema(ddl(self.schema))
+        return reader.parquet(*patterns) if patterns else no_rows(self.spark, self.schema)
+
+    def _write(self, rows: DataFrame, extent: str, after: Sequence[re.Match], parts: Iterable[str] = ()) -> int:
+        """Write ``rows`` as the successor of the writes ``after``; each of ``parts`` gets a folder even if empty."""
+        number = max((int(attempt["number"]) for attempt in self._attempts()), default=0) + 1
+        folder, written = f"{self.path}/{number:010d}-{extent}-{self._buckets(after)}", Observation()
+        rows = conform(rows, self.schema, self.path)
+        if self.partitioned_by:
+            rows = rows.withColumn("part", self._part(after)).hint("rebalance", "part")
+        (
+            rows.observe(written, F.count("*").alias("rows"))
+            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+            .parquet(folder, partitionBy=["part"] if self.partitioned_by else None)
+        )
+        for emptied in {f"part={part}" for part in parts if part}.difference(names_in(self.spark, folder)):
+            make_folder(self.spark, f"{folder}/{emptied}")
+        if [write[0] for write in self._writes()[-1:]] != [write[0] for write in after[-1:]]:
+            raise ConcurrentWriteError(f"{self.path} was written by someone else meanwhile; nothing was changed.")
+        make_marker(self.spark, f"{folder}/{_FINISHED}")
+        return written.get["rows"]
 
-    def upsert(self, rows: DataFrame, label: str = "") -> int:
-        """Add ``rows``, one per key, in place of stored rows with the same key, and return their number."""
-        if not self.exists():
-            return self.replace(rows, label)
-        return self._change(conform(rows, self.schema, self.path).withColumn(_REMOVED, F.lit(False)), label)
 
-    def replace_matching(self, rows: DataFrame, matching: DataFrame, label: str = "") -> int:
-        """Make ``rows`` the part of the table that ``read(matching)`` gives, and leave the rest alone.
+class FolderTable(_Folder):
+    """A table with one row per key. A change rewrites the partitions that it touches, and the newest copy counts."""
 
-        Only the differences are written. Returns the number of rows inserted, updated or deleted.
-        """
+    def seed(self, rows: DataFrame) -> None:
+        """Start the table from ``rows``, unless an earlier run already has."""
         if not self.exists():
-            return self.replace(rows, label)
-        fresh, stored = (
-            side.select(*self.keys, F.struct(*self.schema).alias(name))
-            for name, side in (("fresh", conform(rows, self.schema, self.path)), ("stored", self.read(matching)))
-        )
-        differences = (
-            fresh.join(stored, list(self.keys), "full")
-            .where(~F.col("fresh").eqNullSafe(F.col("stored")))
-            .withColumn("row", F.coalesce("fresh", "stored"))
-            .select("row.*", F.col("fresh").isNull().alias(_REMOVED))
-        )
-        return self._change(differences, label)
+            self._write(rows, _WHOLE, after=[])
 
-    def exists(self) -> bool:
-        """Whether any write has finished."""
-        return bool(self._finished_writes())
+    def replace(self, rows: DataFrame) -> int:
+        """Make ``rows`` the whole table, and return their number."""
+        return self._write(rows, _WHOLE, self._writes())
 
-    def has(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        _check_label(label)
-        return any(write.label == label for write in self._finished_writes())
+    def upsert(self, rows: DataFrame) -> int:
+        """Add ``rows``, one per key, in place of stored rows with the same key, and return their number."""
+        if not (writes := self._writes()):
+            return self._write(rows, _WHOLE, writes)
+        seen, measures = Observation(), (F.count("*").alias("rows"), F.collect_set(self._part(writes)).alias("parts"))
+        rows = checkpoint(conform(rows, self.schema, self.path).observe(seen, *measures))
+        self._rewrite(writes, set(seen.get["parts"]), rows.select(*self.keys), rows)
+        return seen.get["rows"]
+
+    def replace_matching(self, rows: DataFrame, matching: DataFrame) -> None:
+        """Make ``rows`` the part of the table that ``read(matching)`` gives; ``matching`` has the partition column."""
+        if writes := self._writes():
+            self._rewrite(writes, self._touched(writes, matching), matching, conform(rows, self.schema, self.path))
+        else:
+            self._write(rows, _WHOLE, writes)
 
     def superseded(self) -> list[str]:
-        """The subfolders that new reads no longer use, for a retention policy to remove."""
-        live = self._live_writes()
-        return [write.path for write in self._finished_writes() if write not in live]
-
-    def _finished_writes(self) -> list[_Write]:
-        names = map(_WRITE_NAME.fullmatch, subfolders_holding(self.spark, self.path, "_SUCCESS"))
-        return [_Write(f"{self.path}/{name[0]}", int(name[1]), name[2], name[3]) for name in names if name]
-
-    def _live_writes(self) -> list[_Write]:
-        live: list[_Write] = []
-        for write in self._finished_writes():
-            if write.kind == _FULL:
-                live = []
-            elif write.kind == _MERGED_CHANGES:
-                live = [earlier for earlier in live if earlier.kind == _FULL]
-            live.append(write)
-        return live
-
-    def _scan(self, write: _Write) -> DataFrame:
-        return self.spark.read.schema(ddl({**self.schema, _REMOVED: "boolean"})).parquet(literal_pattern(write.path))
-
-    def _is_large(self, write: _Write) -> bool:
-        return size_in_bytes(self.spark, write.path) > self.large_bytes
-
-    def _narrowing(self, writes: Sequence[_Write], matching: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
-        """A function that keeps the rows that agree with ``matching``, by a filter on the scan where that pays."""
-        if matching is None:
-            return lambda rows: rows
-        wanted = F.lit(True)
-        if self.clustered_by in matching.columns and any(map(self._is_large, writes)):
-            values = matching.select(self.clustered_by).distinct().take(_MAX_PUSHED_VALUES + 1)
-            if len(values) <= _MAX_PUSHED_VALUES:
-                wanted = F.col(self.clustered_by).isin([value for (value,) in values])
-        return lambda rows: lookup(rows.where(wanted), matching, matching.columns, "left_semi").select(rows.columns)
-
-    def _net_changes(self, changes: Sequence[DataFrame]) -> DataFrame:
-        """The last change to each key."""
-        if len(changes) == 1:
-            return changes[0]
-        numbered = (rows.withColumn("_write", F.lit(number)) for number, rows in enumerate(changes))
-        return latest_per_key(reduce(DataFrame.union, numbered), self.keys, ["_write"]).drop("_write")
-
-    def _change(self, changes: DataFrame, label: str) -> int:
-        written = self._write(changes, _CHANGES, label)
-        self._compact(label)
-        return written
-
-    def _compact(self, label: str) -> None:
-        """Rewrite the table once several changes together outweigh it; until then merge them when they pile up."""
-        live = self._live_writes()
-        changes = [write for write in live if write.kind != _FULL]
-        if len(changes) < 2:
-            return
-        sizes = {write: size_in_bytes(self.spark, write.path) for write in live}
-        if 2 * sum(sizes[write] for write in changes) > sum(sizes.values()):
-            self.replace(self.read(), label)
-        elif len(changes) >= self.max_changes:
-            self._write_clustered(self._net_changes(list(map(self._scan, changes))), _MERGED_CHANGES, label)
-
-    def _write_clustered(self, rows: DataFrame, kind: str, label: str) -> int:
-        """Write ``rows``, and if they prove large, supersede them with a copy in ranges of ``clustered_by``."""
-        count = self._write(rows, kind, label)
-        if self.clustered_by and self._is_large(written := self._finished_writes()[-1]):
-            order = [self.clustered_by, *self.keys]
-            self._write(self._scan(written).repartitionByRange(*order).sortWithinPartitions(*order), kind, label)
-        return count
-
-    def _write(self, rows: DataFrame, kind: str, label: str) -> int:
-        _check_label(label)
-        number = max((write.number for write in self._finished_writes()), default=0) + 1
-        name = "-".join(filter(None, [f"{number:010d}", kind, uuid.uuid4().hex[:8], label]))
-        written = Observation()
-        (
-            rows.observe(written, F.count("*").alias("rows"))
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.path}/{name}")
-        )
-        return written.get["rows"]
+        """The folders of earlier writes that new reads no longer use, for a retention policy to remove."""
+        writes = self._writes()
+        used = {folder.removeprefix(f"{self.path}/").partition("/")[0] for _, folder in self._folders(writes)}
+        earlier = (attempt[0] for attempt in self._attempts() if writes and attempt[0] < writes[-1][0])
+        return [f"{self.path}/{name}" for name in earlier if name not in used]
 
+    def _folders(self, writes: Sequence[re.Match]) -> list[tuple[str, str]]:
+        return list(dict(super()._folders(writes)).items())
 
-def _check_label(label: str) -> None:
-    if not _LABEL.fullmatch(label):
-        raise ValueError(f"A label may hold letters, digits, '_', '.' and '-' only: {label!r}")
+    def _rewrite(self, writes: Sequence[re.Match], parts: set[str], outdated: DataFrame, rows: DataFrame) -> None:
+        if parts:
+            stored = self._scan(folder for part, folder in self._folders(writes) if part in parts)
+            self._write(lookup(stored, outdated, outdated.columns, "left_anti").unionByName(rows), _PARTS, writes, parts)
+
+
+class FolderLog(_Folder):
+    """A table that only grows, by one folder per batch."""
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose key is not stored yet."""
+        rows = conform(rows, self.schema, self.path)
+        if not (writes := self._writes()):
+            return rows
+        touched = self._touched(writes, rows) if self.partitioned_by else {""}
+        stored = self._scan(folder for part, folder in self._folders(writes) if part in touched)
+        return rows.join(stored, list(self.keys), "left_anti").select(*self.schema)
+
+    def append(self, rows: DataFrame) -> int:
+        """Store rows that are known to be new, and return their number."""
+        return self._write(rows, _PARTS, self._writes())
+
+    def add(self, rows: DataFrame) -> int:
+        """Store those of ``rows``, one per key, that are new, and return their number."""
+        writes = self._writes()
+        return self._write(self.unseen(rows), _PARTS, writes)

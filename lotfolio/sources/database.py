@@ -1,16 +1,18 @@
 """Relational databases over JDBC: parallel reads, and transactions for the sinks."""
 
+import hashlib
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotfolio.runtime import fresh_folder, is_local
-from lotfolio.schemas import INPUTS, Schema, conform
+from lotfolio.schemas import Schema, conform
 from lotfolio.sources.tables import Tables
 
 JDBC_URL = "spark.lotfolio.jdbcUrl"
@@ -39,10 +41,14 @@ class Database:
     """
 
     spark: SparkSession
-    url: str = field(repr=False)
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    url: str
+    options: Mapping[str, str] = field(default_factory=dict)
     connections: int = 8
 
+    def __repr__(self) -> str:
+        """Names the database without showing its URL, which may hold a password."""
+        return f"Database({hashlib.sha256(self.url.encode()).hexdigest()[:12]})"
+
     def sql_type(self, kind: str) -> str:
         """This database's name for a Spark type."""
         return {**_STANDARD_TYPES, **_DIALECT_TYPES.get(self.url.split(":")[1], {})}.get(kind, kind.upper())
@@ -81,6 +87,12 @@ class Database:
         """Insert ``rows`` in parallel. Each task commits on its own, so this is for staging tables."""
         rows.write.options(**self.options, numPartitions=self.connections).jdbc(self.url, table, mode="append")
 
+    def sql_state(self, error: Py4JJavaError) -> str | None:
+        """The five-character code of a database error; ``None`` for any other error."""
+        cause = error.java_exception
+        is_from_database = is_instance_of(self.spark.sparkContext._gateway, cause, "java.sql.SQLException")
+        return cause.getSQLState() if is_from_database else None
+
     @contextmanager
     def transaction(self) -> Iterator[JavaObject]:
         """A JDBC statement whose work is committed if the block ends normally, and rolled back if not."""
@@ -130,6 +142,9 @@ class DatabaseTables(Tables):
         super().__init__(database.spark)
         self._database, self._sources, self._others = database, sources, others
 
-    def _open(self, name: str) -> DataFrame:
+    def __repr__(self) -> str:
+        return f"DatabaseTables({self._database!r}, {self._sources!r}, {self._others!r})"
+
+    def _open(self, name: str, schema: Schema) -> DataFrame:
         source = self._sources.get(name)
-        return self._database.read(source.table, INPUTS[name], source.columns) if source else self._others[name]
+        return self._database.read(source.table, schema, source.columns) if source else self._others.only(name, *schema)

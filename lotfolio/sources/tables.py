@@ -6,7 +6,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 
 from lotfolio.files import exists, is_folder, size_in_bytes
-from lotfolio.schemas import INPUTS, conform, ddl, require_columns
+from lotfolio.runtime import batch_bytes
+from lotfolio.schemas import INPUTS, Schema, conform, ddl
+from lotfolio.sources.parquet_checks import require_columns_in_every_file
 
 log = logging.getLogger(__name__)
 
@@ -23,47 +25,64 @@ class Tables(ABC):
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self._opened: dict[str, DataFrame] = {}
+        self._opened: dict[tuple[str, ...], DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened[name] = conform(self._open(name), INPUTS[name], name)
-        return self._opened[name]
+        return self.only(name, *INPUTS[name])
+
+    def only(self, name: str, *columns: str) -> DataFrame:
+        """Some columns of a table, which need not have the others."""
+        if (name, *columns) not in self._opened:
+            schema = {column: INPUTS[name][column] for column in columns}
+            self._opened[name, *columns] = conform(self._open(name, schema), schema, name)
+        return self._opened[name, *columns]
 
     @property
     def ledgers(self) -> tuple[DataFrame, DataFrame]:
         """The purchases and the sales."""
         return self["buys"], self["sells"]
 
+    @property
+    def pooled_ledgers(self) -> tuple[DataFrame, DataFrame]:
+        """The purchases and the sales with just the columns that a valuation of one portfolio requires."""
+        shared = "asset", "trade_ts", "quantity"
+        return self.only("buys", "trade_id", *shared, "unit_price", "fee"), self.only("sells", *shared)
+
     @abstractmethod
-    def _open(self, name: str) -> DataFrame:
-        """The table as its source holds it."""
+    def _open(self, name: str, schema: Schema) -> DataFrame:
+        """The table as its source holds it, with at least these columns."""
 
 
 class ParquetTables(Tables):
     """Tables stored as ``<folder>/<name>.parquet``, each a file or a folder of files.
 
-    Three may be absent: there are then no exclusions, no earlier metal prices, and the standard instruments.
+    With ``use_defaults``, three may be absent: there are then no exclusions, no earlier metal prices,
+    and the standard instruments.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, use_defaults: bool = False):
         super().__init__(spark)
-        self.folder = str(folder).rstrip("/")
+        self.folder, self.use_defaults = str(folder).rstrip("/"), use_defaults
+
+    def __repr__(self) -> str:
+        return f"ParquetTables({self.folder!r}, use_defaults={self.use_defaults})"
 
-    def _open(self, name: str) -> DataFrame:
+    def _open(self, name: str, schema: Schema) -> DataFrame:
         path = f"{self.folder}/{name}.parquet"
-        if name in _DEFAULT_ROWS and not exists(self.spark, path):
+        if self.use_defaults and name in _DEFAULT_ROWS and not exists(self.spark, path):
             log.warning("There is no %s; using %d default rows", path, len(_DEFAULT_ROWS[name]))
             return self.spark.createDataFrame(_DEFAULT_ROWS[name], ddl(INPUTS[name]))
-        return self.spark.read.parquet(path)
+        rows = self.spark.read.parquet(path)
+        require_columns_in_every_file(rows, path, schema, name)
+        return rows
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of the files that are in it now and that arrive later."""
+    def stream(self, name: str) -> DataFrame:
+        """The table as a stream of the files that are in it now and that arrive later, a bounded batch at a time."""
         path = f"{self.folder}/{name}.parquet"
         if size_in_bytes(self.spark, path):
-            require_columns(self._open(name), INPUTS[name], name)
+            self._open(name, INPUTS[name])
         if not is_folder(self.spark, path):
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
             path = f"{self.folder}/{{{name}}}.parquet"
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        return self.spark.readStream.schema(ddl(INPUTS[name])).options(**limit).parquet(path)
+        reader = self.spark.readStream.schema(ddl(INPUTS[name])).option("maxBytesPerTrigger", batch_bytes(self.spark))
+        return reader.parquet(path)

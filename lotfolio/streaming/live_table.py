@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lotfolio.schemas import no_rows
-from lotfolio.sinks.folder_table import FolderTable
+from lotfolio.sinks.folder_table import FolderLog, FolderTable
 
 
 @dataclass(frozen=True)
@@ -21,7 +21,7 @@ class LiveTable:
 
     changes: DataFrame
     apply: Callable[[DataFrame], object]
-    table: FolderTable
+    table: FolderTable | FolderLog
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new rows at an interval such as ``"1 minute"``, or else take what is there and stop."""

@@ -4,24 +4,28 @@ A late or resent row never displaces a higher ``seq``, because every choice betw
 ``seq`` and not the time of arrival.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotfolio.functions.numbers import is_present
+from lotfolio.functions.dates import Period
+from lotfolio.functions.numbers import is_positive, is_present
 from lotfolio.operators.accounts import mark_to_market
 from lotfolio.operators.metals import convert_to_euros, refresh_period, storable_prices
 from lotfolio.operators.price_series import large_moves
-from lotfolio.operators.quotes import SYMBOL_DAY, delivered_closes, latest_prices, positive_closes
+from lotfolio.operators.quotes import SYMBOL_DAY, delivered_closes
 from lotfolio.operators.relational import broadcast_if_small, latest_per_key, lookup, top_per_key
 from lotfolio.operators.tickers import listed_assets
 from lotfolio.operators.trades import PER_ACCOUNT
+from lotfolio.runtime import checkpoint
 from lotfolio.schemas import TOTAL_DECIMAL, Schema
 from lotfolio.sinks.folder_table import FolderTable
 from lotfolio.streaming.live_table import LiveTable
 
+_USUAL_GAP = timedelta(days=31)
 _CLOSE: Schema = {"ticker": "string", "quote_date": "date", "close_price": "double"}
+_BAR: Schema = {**_CLOSE, "seq": "bigint"}
 _LAST: Schema = {"price_date": "date", "last_seq": "bigint", "last_price": "double"}
 _PREVIOUS: Schema = {"previous_date": "date", "previous_seq": "bigint", "previous_price": "double"}
 _HOLDING: Schema = {"account_id": "bigint", "asset": "string", "ticker": "string", "quantity": TOTAL_DECIMAL}
@@ -36,7 +40,7 @@ def live_latest_closes(quotes: DataFrame, output: str) -> LiveTable:
 
     No older day can ever become one of the two, so the table is all the state there is.
     """
-    table = FolderTable(quotes.sparkSession, f"{output}/latest_closes", LATEST_CLOSE, ["ticker"])
+    table = FolderTable(quotes.sparkSession, f"{output}/latest_closes", LATEST_CLOSE, ["ticker"], "ticker")
     bar = ("quote_date", "seq", "close_price")
 
     def merge(batch: DataFrame) -> None:
@@ -56,43 +60,66 @@ def live_latest_closes(quotes: DataFrame, output: str) -> LiveTable:
 def live_price_alerts(quotes: DataFrame, output: str) -> LiveTable:
     """The closes that moved a tenth or more. A correction that undoes a move withdraws its alert.
 
-    Each batch reviews a ticker's days from its earliest changed close on.
+    Each batch reviews a ticker's days from its earliest changed close on. The months long before
+    that are opened only for a ticker that has no close in the month before.
     """
     spark = quotes.sparkSession
-    alerts = FolderTable(spark, f"{output}/price_alerts", ALERT, SYMBOL_DAY, clustered_by="ticker")
-    closes = FolderTable(spark, f"{alerts.path}_closes", _CLOSE, SYMBOL_DAY, clustered_by="ticker")
-
-    def review(changed_closes: DataFrame) -> None:
-        closes.upsert(changed_closes)
-        earliest = broadcast_if_small(changed_closes.groupBy("ticker").agg(F.min("quote_date").alias("since")))
-        history = closes.read(earliest.select("ticker")).join(earliest, "ticker")
+    alerts = FolderTable(spark, f"{output}/price_alerts", ALERT, SYMBOL_DAY, partitioned_by="quote_date")
+    closes = FolderTable(spark, f"{alerts.path}_closes", _BAR, SYMBOL_DAY, partitioned_by="quote_date")
+
+    def review(batch: DataFrame) -> None:
+        _merge_newest(closes, batch, ["seq"])
+        earliest = broadcast_if_small(batch.groupBy("ticker").agg(F.min("quote_date").alias("since")))
+        horizon = max(earliest.agg(F.min("since")).first()[0], date.min + 2 * _USUAL_GAP) - _USUAL_GAP
+        history = checkpoint(closes.read(during=Period(horizon, date.max)).join(earliest, "ticker"))
+        unanchored = earliest.join(history.where("quote_date < since"), "ticker", "left_anti")
+        if not unanchored.isEmpty():
+            older = closes.read(during=Period(date.min, horizon - timedelta(days=1)))
+            history = history.union(older.join(unanchored, "ticker"))
         affected = history.where("quote_date >= since")
         last_before = latest_per_key(history.where("quote_date < since"), ["ticker"], ["quote_date"])
         alerts.replace_matching(large_moves(affected.unionByName(last_before)), affected.select(*SYMBOL_DAY))
 
-    return LiveTable(positive_closes(quotes), review, alerts)
+    return LiveTable(quotes.where(is_positive("close_price")).select(*_BAR), review, alerts)
 
 
-def live_account_values(quotes: DataFrame, holdings: DataFrame, tickers: DataFrame, output: str) -> LiveTable:
+def live_account_values(
+    quotes: DataFrame, holdings: DataFrame, tickers: DataFrame, output: str, reload: bool = False
+) -> LiveTable:
     """Each account's value at the latest prices.
 
-    ``holdings`` and ``tickers`` are static. They are stored here and all accounts valued once at the
-    prices known so far; each batch then revalues only the holders of the tickers it quotes.
+    ``holdings`` and ``tickers`` are static. At the first start, or on ``reload``, they are stored by
+    ticker and by account and all accounts are valued. Each batch then finds the holders of the
+    tickers that it quotes in the one table, and their holdings in the other.
     """
     spark = quotes.sparkSession
-    values = FolderTable(spark, f"{output}/account_values", ACCOUNT_VALUE, ["account_id"])
-    held = FolderTable(spark, f"{values.path}_holdings", _HOLDING, PER_ACCOUNT, clustered_by="ticker")
-    prices = FolderTable(spark, f"{values.path}_prices", {"ticker": "string", "last_price": "double"}, ["ticker"])
-    held.replace(lookup(holdings, listed_assets(tickers), "asset"))
-    values.replace(mark_to_market(held.read(), prices.read()))
-
-    def revalue(changed_prices: DataFrame) -> None:
-        prices.upsert(changed_prices)
-        quoted = broadcast_if_small(changed_prices.select("ticker"))
-        holders = broadcast_if_small(held.read(quoted).select("account_id").distinct())
-        values.upsert(mark_to_market(held.read(holders), prices.read()))
-
-    return LiveTable(latest_prices(quotes), revalue, values)
+    values = FolderTable(spark, f"{output}/account_values", ACCOUNT_VALUE, ["account_id"], "account_id")
+    prices = FolderTable(spark, f"{values.path}_prices", _BAR, ["ticker"], "ticker")
+    by_ticker, by_account = (
+        FolderTable(spark, f"{values.path}_holdings_by_{column}", _HOLDING, PER_ACCOUNT, column)
+        for column in ("ticker", "account_id")
+    )
+
+    def valued(held: DataFrame) -> DataFrame:
+        return mark_to_market(held, prices.read().selectExpr("ticker", "close_price AS last_price"))
+
+    def revalue(batch: DataFrame) -> None:
+        _merge_newest(prices, batch, ["quote_date", "seq"])
+        quoted = broadcast_if_small(batch.select("ticker").distinct())
+        holders = broadcast_if_small(by_ticker.read(quoted).select("account_id").distinct())
+        values.upsert(valued(by_account.read(holders)))
+
+    if reload or not values.exists():
+        by_account.replace(lookup(holdings, listed_assets(tickers), "asset"))
+        by_ticker.replace(by_account.read().dropna(subset="ticker"))
+        values.replace(valued(by_account.read()))
+    return LiveTable(quotes.where(is_present("close_price")).select(*_BAR), revalue, values)
+
+
+def _merge_newest(table: FolderTable, batch: DataFrame, order: list[str]) -> None:
+    """Keep for each key of the batch whichever row comes last in ``order``, stored or new."""
+    stored = table.read(batch.select(*table.keys).distinct())
+    table.upsert(latest_per_key(stored.unionByName(batch), table.keys, order))
 
 
 def live_metal_history(

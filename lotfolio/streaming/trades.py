@@ -11,10 +11,11 @@ from lotfolio.operators.relational import broadcast_if_small, latest_per_key, lo
 from lotfolio.operators.tickers import listed_assets
 from lotfolio.operators.trades import all_trades, dated
 from lotfolio.schemas import TRADE_DECIMAL, Schema
-from lotfolio.sinks.folder_table import FolderTable
+from lotfolio.sinks.folder_table import FolderLog, FolderTable
 from lotfolio.sources.uploads import accepted_trades, convert_uploads, refused_uploads
 from lotfolio.streaming.live_table import LiveTable
 
+_ASSET_DAY = ("asset", "trade_date")
 _MARKET_DAY: Schema = {"ticker": "string", "quote_date": "date"}
 _PURCHASE: Schema = {"trade_id": "bigint", **_MARKET_DAY, "quantity": TRADE_DECIMAL, "unit_price": TRADE_DECIMAL}
 _CLOSE: Schema = {**_MARKET_DAY, "seq": "bigint", "close_price": "double"}
@@ -29,7 +30,7 @@ def live_positions(buys: DataFrame, sells: DataFrame, output: str) -> LiveTable:
 
 def live_turnover(buys: DataFrame, sells: DataFrame, output: str) -> LiveTable:
     """Daily totals per asset. A late trade corrects its own day."""
-    table = FolderTable(buys.sparkSession, f"{output}/daily_turnover", DAILY_TURNOVER, ["asset", "trade_date"])
+    table = FolderTable(buys.sparkSession, f"{output}/daily_turnover", DAILY_TURNOVER, _ASSET_DAY, "trade_date")
     return LiveTable(daily_turnover(buys, sells), table.upsert, table)
 
 
@@ -40,8 +41,8 @@ def live_imports(uploads: DataFrame, output: str) -> LiveTable:
 
     def book(batch: DataFrame) -> None:
         converted = convert_uploads(batch.distinct())
-        booked.upsert(accepted_trades(converted))
-        quarantine.upsert(refused_uploads(converted))
+        booked.add(accepted_trades(converted))
+        quarantine.add(refused_uploads(converted))
 
     return LiveTable(uploads, book, booked)
 
@@ -53,16 +54,16 @@ def live_slippage(buys: DataFrame, quotes: DataFrame, tickers: DataFrame, output
     join cannot take back. So both sides are stored, and each batch matches the days it touches.
     """
     spark = buys.sparkSession
-    matches = FolderTable(spark, f"{output}/slippage", SLIPPAGE, ["trade_id"])
-    purchases = FolderTable(spark, f"{matches.path}_purchases", _PURCHASE, ["trade_id"], clustered_by="quote_date")
-    closes = FolderTable(spark, f"{matches.path}_closes", _CLOSE, SYMBOL_DAY, clustered_by="quote_date")
+    matches = FolderTable(spark, f"{output}/slippage", SLIPPAGE, ["trade_id"], partitioned_by="quote_date")
+    purchases = FolderLog(spark, f"{matches.path}_purchases", _PURCHASE, ["trade_id"], partitioned_by="quote_date")
+    closes = FolderTable(spark, f"{matches.path}_closes", _CLOSE, SYMBOL_DAY, partitioned_by="quote_date")
 
     def match(batch: DataFrame) -> None:
         new_closes = batch.where(F.col("seq").isNotNull()).select(*_CLOSE)
         new_buys = batch.where(F.col("trade_id").isNotNull()).drop("ticker")
         new_purchases = lookup(new_buys, listed_assets(tickers), "asset", "inner")
         touched = broadcast_if_small(new_purchases.select(*SYMBOL_DAY).union(new_closes.select(*SYMBOL_DAY)).distinct())
-        purchases.upsert(new_purchases)
+        purchases.add(new_purchases)
         closes.upsert(latest_per_key(closes.read(touched).union(new_closes), SYMBOL_DAY, ["seq"]))
         slippage = F.col("quantity") * (F.col("unit_price") - F.col("close_price"))
         matched = lookup(purchases.read(touched), closes.read(touched), SYMBOL_DAY, "inner")

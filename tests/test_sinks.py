@@ -1,19 +1,17 @@
 """Stored tables: every write is all or nothing, in folders and in a database."""
 
-from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
-import pandas as pd
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
+from lotfolio.functions.dates import Period
 from lotfolio.sinks.database_table import DatabaseTable
-from lotfolio.sinks.folder_table import FolderTable
+from lotfolio.sinks.folder_table import ConcurrentWriteError, FolderLog, FolderTable
 from lotfolio.sources.database import Database, session_database
-from tests.comparison import plan
 from tests.tables import frame, tuples
 
 SCHEMA = {"id": "bigint", "team": "string", "score": "double"}
@@ -32,7 +30,7 @@ def rows(spark):
 
 @pytest.fixture
 def folder_table(spark, tmp_path, rows):
-    table = FolderTable(spark, str(tmp_path / "scores [new]"), SCHEMA, ["id"])
+    table = FolderTable(spark, str(tmp_path / "scores [new]"), SCHEMA, ["id"], partitioned_by="id")
     table.replace(rows(*FIRST_ROWS))
     return table
 
@@ -85,45 +83,76 @@ def test_tasks_that_die_halfway_and_run_again_write_each_row_once(spark, table):
     assert tuples(table.read()) == [(number, "z", 0) for number in range(8000)]
 
 
-def test_replacing_a_part_writes_only_its_differences(folder_table, rows):
-    team_a = rows(*FIRST_ROWS[:1]).select("team")
-    assert folder_table.replace_matching(rows((1, "a", 1.0), (5, "a", 5.0)), team_a) == 2
-    assert tuples(folder_table.read()) == [(1, "a", 1), (3, "b", None), (5, "a", 5)]
-    assert tuples(folder_table.read(team_a), "id") == [(1,), (5,)]
+def test_seeding_leaves_an_existing_table_alone(table, rows):
+    table.seed(rows((9, "z", 9.0)))
+    assert tuples(table.read()) == FIRST_ROWS
+
+
+def test_replacing_a_part_can_empty_a_partition(spark, tmp_path, rows):
+    table = FolderTable(spark, str(tmp_path), SCHEMA, ["id"], partitioned_by="team")
+    table.replace(rows(*FIRST_ROWS))
+    team_a, team_b = (rows(row).select("team") for row in FIRST_ROWS[1:])
+    table.replace_matching(rows((1, "a", 1.0), (5, "a", 5.0)), team_a)
+    assert tuples(table.read()) == [(1, "a", 1), (3, "b", None), (5, "a", 5)]
+    assert tuples(table.read(team_a), "id") == [(1,), (5,)]
+    table.replace_matching(rows(), team_b)
+    assert tuples(table.read(), "id") == [(1,), (5,)] and len(table.superseded()) == 1
+
+
+def test_a_small_batch_neither_reads_nor_rewrites_other_months(spark, tmp_path):
+    table = FolderTable(spark, str(tmp_path), {"day": "date", "score": "double"}, ["day"], partitioned_by="day")
+    year = spark.range(365).selectExpr("date_add(DATE '2023-01-01', int(id)) AS day", "0 AS score")
+    table.replace(year)
+    others = {file: file.read_bytes() for file in tmp_path.glob("*/*/*.parquet") if "2023-03" not in file.parent.name}
+    for file in others:
+        file.write_text("made-up damage, which any read would stumble over")
+
+    table.upsert(year.where("day = '2023-03-09'").selectExpr("day", "1 AS score"))
+    assert tuples(table.read(during=Period(date(2023, 3, 8), date(2023, 3, 9))), "score") == [(0,), (1,)]
+    assert len(others) == 11 and [part.name for part in tmp_path.glob("*-parts-*/part=*")] == ["part=2023-03-01"]
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert tuples(table.read().groupBy("score").count()) == [(0, 364), (1, 1)]
 
 
-def test_changes_that_outweigh_the_table_are_folded_into_it(spark, folder_table):
-    for score in (1, 2):
-        folder_table.upsert(spark.range(3, 5000).selectExpr("id", "'c' AS team", f"{score} AS score"))
-    (live,) = set(map(str, Path(folder_table.path).iterdir())).difference(folder_table.superseded())
-    assert "-full-" in live
-    assert tuples(folder_table.read()) == FIRST_ROWS[:2] + [(number, "c", 2) for number in range(3, 5000)]
+def test_buckets_outlast_a_change_of_the_shuffle_partitions(strained, folder_table):
+    table = FolderTable(strained, folder_table.path, SCHEMA, ["id"], partitioned_by="id")
+    table.upsert(strained.range(1, 4).selectExpr("id", "'z' AS team", "0 AS score"))
+    assert tuples(folder_table.read()) == [(number, "z", 0) for number in (1, 2, 3)]
 
 
-def test_piled_up_changes_are_merged_and_a_large_table_is_not_rewritten(spark, folder_table, rows):
-    table = replace(folder_table, max_changes=3)
-    table.replace(rows(*FIRST_ROWS).union(spark.range(10, 20_000).selectExpr("id", "'c'", "rand()")))
-    table.upsert(rows((1, "a", 10.0)))
-    table.replace_matching(rows(), rows(FIRST_ROWS[2]).select("team"))
-    table.upsert(rows((1, "a", 11.0)), label="third")
+def test_the_slower_of_two_writers_fails(folder_table, rows, monkeypatch):
+    rewrite = FolderTable._rewrite
 
-    assert tuples(table.read().where("id < 10")) == [(1, "a", 11), (2, "a", 2)]
-    writes = {str(path) for path in Path(table.path).iterdir()}
-    assert sum("-full-" in path for path in writes) == 2
-    assert not any("-changes-" in path for path in writes.difference(table.superseded()))
-    assert table.has("third") and not table.has("fourth")
+    def overtaken(table, *arguments):
+        table.replace(rows((8, "y", 8.0)))
+        rewrite(table, *arguments)
 
+    monkeypatch.setattr(FolderTable, "_rewrite", overtaken)
+    with pytest.raises(ConcurrentWriteError):
+        folder_table.upsert(rows((9, "z", 9.0)))
+    assert tuples(folder_table.read()) == [(8, "y", 8)]
 
-def test_a_large_table_is_stored_in_ranges_and_read_through_a_pushed_filter(spark, folder_table, rows):
-    table = replace(folder_table, clustered_by="team", large_bytes=1000)
-    table.replace(spark.range(2000).selectExpr("id", "string(id % 100) AS team", "0 AS score"), label="opening")
-    table.upsert(rows((7, "7", 1.0), (8, "8", 1.0)))
-    part = table.read(rows((0, "7", 0.0), (0, "70", 0.0)).select("team"))
 
-    assert tuples(part, "id", "score") == [(n, n == 7) for n in range(2000) if n % 100 in (7, 70)]
-    assert "In(team, [7,70])" in plan(part)
-    (clustered,) = {str(path) for path in Path(table.path).glob("*-full-*")}.difference(table.superseded())
-    assert pd.read_parquet(clustered).team.is_monotonic_increasing and table.has("opening")
+def test_a_log_stores_each_key_once_and_rewrites_nothing(spark, tmp_path, rows):
+    log = FolderLog(spark, str(tmp_path), SCHEMA, ["id"], partitioned_by="team")
+    assert [log.add(rows(*batch)) for batch in (FIRST_ROWS[:2], FIRST_ROWS, FIRST_ROWS)] == [2, 1, 0]
+    assert tuples(log.read()) == FIRST_ROWS and len(list(Path(log.path).rglob("*.parquet"))) == 2
+
+
+def test_a_passing_fault_in_the_database_is_not_taken_for_a_missing_table(database_table, rows, monkeypatch):
+    execute = DatabaseTable._execute
+    with monkeypatch.context() as patch, pytest.raises(Py4JJavaError, match="Syntax error"):
+        patch.setattr(DatabaseTable, "_execute", lambda table, _: execute(table, "A MADE-UP FAULT"))
+        database_table.seed(rows())
+    assert tuples(database_table.read()) == FIRST_ROWS
+
+
+def test_a_seed_that_fails_leaves_no_empty_table_behind(database, rows):
+    table = DatabaseTable(database, "unseeded", SCHEMA, ["id"])
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        table.seed(rows((7, "a", 1.0), (7, "b", 2.0)))
+    assert not table.exists()
 
 
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced_from_them(folder_table):

@@ -8,11 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from lotfolio.jobs.bookings import quarantine_table
 from lotfolio.plans.catalog import QUERIES
-from lotfolio.plans.streams import stream_metal_upsert
-from lotfolio.sinks.folder_table import FolderTable
+from lotfolio.plans.streams import stream_account_value, stream_metal_upsert, stream_trade_import
+from lotfolio.runtime import BATCH_BYTES
+from lotfolio.sinks.folder_table import FolderLog, FolderTable
 from lotfolio.sources.tables import ParquetTables
 from lotfolio.streaming.quotes import live_price_alerts
-from lotfolio.streaming.trades import live_imports
 from tests.comparison import assert_same_table, stated
 from tests.odd_tables import odd_rows
 from tests.tables import add_file, tuples, write_tables
@@ -33,10 +33,10 @@ ARRIVING = {
 @pytest.fixture(scope="module")
 def piecemeal_results(spark, tmp_path_factory):
     """Each stream fed in three shuffled parts, and stopped just after its first write of the second."""
-    stopping, upsert = set(), FolderTable.upsert
+    stopping, write = set(), FolderTable._write
 
-    def upsert_then_stop(table, *arguments):
-        written = upsert(table, *arguments)
+    def write_then_stop(table, *arguments, **options):
+        written = write(table, *arguments, **options)
         if table.path.rpartition("/")[0] in stopping:
             raise InterruptedError("stopped by the test")
         return written
@@ -56,7 +56,8 @@ def piecemeal_results(spark, tmp_path_factory):
         return table.toArrow()
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(ARRIVING)) as pool:
-        patch.setattr(FolderTable, "upsert", upsert_then_stop)
+        for kind in (FolderTable, FolderLog):
+            patch.setattr(kind, "_write", write_then_stop)
         return {name: pool.submit(feed, name, tmp_path_factory.mktemp(name)) for name in ARRIVING}
 
 
@@ -90,9 +91,24 @@ def test_a_batch_that_stores_nothing_still_advances_the_stream(spark, tmp_path):
     assert tuples(stream_metal_upsert(spark, tmp_path, output=tmp_path / "output"), "price") == [(1600,)]
 
 
-def test_a_refused_upload_is_quarantined_once_however_often_it_comes(spark, tmp_path):
+def test_a_backlog_comes_in_several_batches_and_a_refused_upload_is_quarantined_once(spark, tmp_path):
     for _ in range(2):
         add_file(tmp_path, "trade_imports", "import_id,account_id,side,asset,quantity\n1,7,gift,Acme, 5")
-    uploads = ParquetTables(spark, tmp_path).stream("trade_imports", files_per_batch=1)
-    assert tuples(live_imports(uploads, tmp_path).catch_up()) == []
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES, "1")
+    assert tuples(stream_trade_import(session, tmp_path, output=tmp_path)) == []
     assert tuples(quarantine_table(spark, tmp_path).read(), "side", "quantity") == [("gift", " 5")]
+    assert len(list(tmp_path.glob("*_progress/commits/[0-9]"))) == 2
+
+
+def test_a_quote_opens_only_the_holdings_of_its_ticker_and_of_its_holders(spark, tmp_path, monkeypatch):
+    buys = "trade_id,account_id,asset,quantity\n" + "\n".join(f"{n},{n},A{n},2" for n in range(50))
+    write_tables(tmp_path, {"buys": buys, "tickers": [{"seq": n, "asset": f"A{n}", "ticker": f"T{n}"} for n in range(50)]})
+    stream_account_value(spark, tmp_path, output=tmp_path / "output")
+
+    opened, scan = [], FolderTable._scan
+    monkeypatch.setattr(FolderTable, "_scan", lambda table, folders: scan(table, (opened.append(f) or f for f in folders)))
+    add_file(tmp_path, "share_quotes", "seq,ticker,quote_date,close_price\n1,T7,2024-01-02,21")
+    values = stream_account_value(spark, tmp_path, output=tmp_path / "output")
+    assert tuples(values.where("unpriced = 0"), "account_id", "current_value") == [(7, 42)]
+    assert len([folder for folder in opened if "holdings_by" in folder]) == 2
