@@ -1,92 +1,77 @@
 """For each share, the others that move most like it, without comparing all pairs.
 
-Shares are clustered into cells, and each is compared only with the members of its nearest cells.
-How many cells that takes depends on the data, so it is measured: a fixed number of pilot shares
-are searched exhaustively, and all shares then look as far as the pilots' true peers lay.
+Random hyperplanes cut the shares into cells, several times over, and a share is compared with the
+members of its cells. Two shares fall on the same side of a hyperplane with a probability that follows
+from their correlation. So each share knows from the weakest peer that it has how likely a better one
+was missed, and searches again in cells of twice the size until that risk is small.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotfolio.functions.matrices import to_lists, to_matrix
-from lotfolio.operators.relational import tile, top_per_key
-from lotfolio.runtime import checkpoint
+from lotfolio.functions.matrices import from_matrix, to_matrix
+from lotfolio.operators.relational import lookup, tile, top_per_key
+from lotfolio.runtime import written_out
 
-_MAX_CELLS = 4096
-_PILOTS = 256
-_CHUNK = 512  # Shapes ranked against all cells at a time, which bounds a task's memory.
-_MATCHES = "ticker string, peer string, cell int, correlation double"
+_MATCHES = "ticker string, peer string, correlation double"
 
 
-def correlated_peers(shapes: DataFrame, peers: int = 5, recall: float = 0.95) -> DataFrame:
+def correlated_peers(shapes: DataFrame, peers: int = 5, recall: float = 0.9, cell_size: int = 64) -> DataFrame:
     """Per ticker of ``return_shapes``: its best ``peers`` by ``place``, with their exact ``correlation``.
 
-    About ``recall`` of the true best peers are found.
+    Each of the true best peers is found with a probability of at least ``recall``, whatever the data.
+    The first cells hold about ``cell_size`` shares.
     """
-    shapes = checkpoint(shapes.select("ticker", "shape"))
-    count = shapes.count()
-    if count < 2:
-        return _best(shapes.sparkSession.createDataFrame([], _MATCHES), peers).drop("cell")
-
-    members, centres, sizes = _cluster(shapes, min(max(2, math.isqrt(count)), _MAX_CELLS), peers)
-    reach = _cells_to_search(shapes, members, centres, peers, recall)
-
-    def nearest(some_shapes: pa.Array) -> pa.Array:
-        ranking = _rank_cells(some_shapes, centres)
-        too_few = (np.cumsum(sizes[ranking], axis=1) <= peers).sum(axis=1)
-        chosen = np.arange(len(centres)) < np.maximum(reach, too_few + 1)[:, None]
-        return to_lists(ranking[chosen].astype(np.int32), chosen.sum(axis=1))
-
-    @F.arrow_udf("array<int>")
-    def nearest_cells(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([nearest(batch.slice(start, _CHUNK)) for start in range(0, len(batch), _CHUNK)])
-
-    seekers = checkpoint(shapes.withColumn("cell", nearest_cells("shape"))).withColumn("cell", F.explode("cell"))
-    seekers, members, keys = tile(seekers, members, ["cell"])
-    tiles = seekers.groupBy(*keys).cogroup(members.groupBy(*keys))
-    return _best(tiles.applyInArrow(lambda left, right: _search(left, right, peers), _MATCHES), peers).drop("cell")
-
-
-def _cluster(shapes: DataFrame, cells: int, peers: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """The possible peers with their ``cell``, and the centre and size of each cell."""
+    seekers = written_out(shapes.select("ticker", "shape"))
     # Tickers with one and the same shape tie everywhere, so a few of them can stand for all.
-    distinct = checkpoint(top_per_key(shapes, ["shape"], ["ticker"], peers + 1))
-    points = distinct.withColumn("features", array_to_vector("shape"))
-    model = KMeans(k=cells, maxIter=5, initMode="random", solver="row", predictionCol="cell", seed=0).fit(points)
-    members = checkpoint(model.transform(points).selectExpr("ticker AS peer", "shape AS peer_shape", "cell"))
-    centres, sizes = np.array(model.clusterCenters()), dict(members.groupBy("cell").count().collect())
-    return members, centres, np.array([sizes.get(cell, 0) for cell in range(len(centres))])
+    members = written_out(top_per_key(seekers, ["shape"], ["ticker"], peers + 1).drop("place"))
+    finest = math.ceil(math.log2(max(members.count() / cell_size, 1)))
+    tables = math.ceil(6 * 2 ** (finest / 3))
+    same_side, missed = 1 - F.acos(F.min("correlation")) / math.pi, F.lit(1.0)
+    best = _best(shapes.sparkSession.createDataFrame([], _MATCHES), peers)
+    # Once the cells of all tables together are as large as the market, one cell with everybody is cheaper.
+    for planes in [*range(finest, int(math.log2(tables)), -1), 0]:
+        found = _matches(seekers, members, planes, tables if planes else 1, peers)
+        best = written_out(_best(best.drop("place").union(found), peers))
+        missed *= F.pow(1 - F.pow(same_side, planes), tables)
+        risks = best.groupBy("ticker").agg(F.count("*").alias("peers"), missed.alias("risk"))
+        settled = risks.where((F.col("peers") == peers) & (F.col("risk") <= 1 - recall))
+        if not planes or (seekers := written_out(seekers.join(settled, "ticker", "left_anti"))).isEmpty():
+            break
+    return best
+
+
+def _matches(seekers: DataFrame, members: DataFrame, planes: int, tables: int, peers: int) -> DataFrame:
+    """Each seeker's best matches in each of its cells, one cell per table."""
+
+    @F.arrow_udf("array<long>")
+    def cells(batch: pa.Array) -> pa.Array:
+        points = to_matrix(batch, len(batch[0]))
+        normals = np.random.default_rng(planes).standard_normal((planes, points.shape[1], tables))
+        numbers = np.tile(np.arange(tables), (len(points), 1))
+        for normal in normals:
+            numbers = 2 * numbers + (points @ normal > 0)
+        return from_matrix(numbers)
+
+    seekers, members = (
+        written_out(side.withColumn("cell", cells("shape"))).withColumn("cell", F.explode("cell"))
+        for side in (seekers, members)
+    )
+    sought = lookup(members.toDF("peer", "peer_shape", "cell"), seekers.select("cell").distinct(), "cell", "left_semi")
+    seekers, sought, keys = tile(seekers, sought, ["cell"])
+    tiles = seekers.groupBy(*keys).cogroup(sought.groupBy(*keys))
+    return tiles.applyInArrow(lambda left, right: _search(left, right, peers), _MATCHES)
 
 
 def _best(matches: DataFrame, peers: int) -> DataFrame:
-    ranked = top_per_key(matches, ["ticker"], [F.desc("correlation"), "peer"], peers)
-    return ranked.select("ticker", "place", "peer", "cell", "correlation")
-
-
-def _cells_to_search(shapes: DataFrame, members: DataFrame, centres: np.ndarray, peers: int, recall: float) -> int:
-    """The number of nearest cells that hold ``recall`` of the pilots' true peers."""
-    pilots = shapes.orderBy(F.xxhash64("ticker")).limit(_PILOTS).toArrow().combine_chunks()
-
-    def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _search(pilots, pa.table(batch), peers).to_batches()
-
-    true_peers = _best(members.mapInArrow(search_all, _MATCHES), peers).collect()
-    cell_ranks = dict(zip(pilots["ticker"].to_pylist(), _rank_cells(pilots["shape"].chunk(0), centres).argsort(axis=1)))
-    return 1 + int(np.quantile([cell_ranks[row.ticker][row.cell] for row in true_peers], recall, method="higher"))
-
-
-def _rank_cells(shapes: pa.Array, centres: np.ndarray) -> np.ndarray:
-    """For each shape, the cells from the nearest to the farthest."""
-    return np.argsort((centres**2).sum(axis=1) / 2 - to_matrix(shapes, centres.shape[1]) @ centres.T, axis=1)
+    distinct = matches.groupBy("ticker", "peer").agg(F.max("correlation").alias("correlation"))
+    ranked = top_per_key(distinct, ["ticker"], [F.desc("correlation"), "peer"], peers)
+    return ranked.select("ticker", "place", "peer", "correlation")
 
 
 def _search(seekers: pa.Table, members: pa.Table, peers: int) -> pa.Table:
@@ -101,7 +86,6 @@ def _search(seekers: pa.Table, members: pa.Table, peers: int) -> pa.Table:
         {
             "ticker": seekers["ticker"].take(rows),
             "peer": members["peer"].take(columns),
-            "cell": members["cell"].take(columns),
             "correlation": correlations[rows, columns],
         }
     )

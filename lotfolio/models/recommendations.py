@@ -1,7 +1,9 @@
 """Assets that an account has not bought yet and is likely to.
 
-Two assets are linked when accounts first buy them within a few steps of each other. An asset scores,
-for an account, its links from all the account's assets plus its general popularity.
+Accounts are grouped into *circles* by min-hashes of their sets of assets, so two accounts meet in a
+circle as often as their sets overlap (Das et al., "Google News personalization"). Every account is in
+several such circles and in one that holds everybody. An asset scores, for an account, its highest
+popularity in any of the account's circles. All purchases count, and the work is linear in them.
 """
 
 from datetime import date
@@ -10,72 +12,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotfolio.functions.dates import day_literal
-from lotfolio.operators.ordered import numbered, ranked
-from lotfolio.operators.relational import broadcast_if_small, lookup, top_per_key
+from lotfolio.operators.ordered import numbered
+from lotfolio.operators.relational import lookup, top_per_key
 from lotfolio.operators.trades import PER_ACCOUNT, dated
-from lotfolio.runtime import checkpoint
+from lotfolio.runtime import written_out
 
-_NEARBY_STEPS = 8
-_DOUBT = 20  # Counted as unseen neighbours of every asset, so that rare assets have weak links.
-_WEAKEST_LINK = 0.01
+_EVERYBODY = 0
+_DOUBT = 10  # Counted as further members of every circle, so that small circles have little say.
+_STRANGERS_WEIGHT = 0.001
 
 
-def recommend_assets(buys: DataFrame, before: date, places: int = 10) -> DataFrame:
+def recommend_assets(buys: DataFrame, before: date, places: int = 10, circles: int = 8) -> DataFrame:
     """Per account, the best-scoring assets that only others bought ``before`` that day, by ``place``.
 
-    The ranking is exact although most assets are never scored: an unlinked asset can only win by
-    popularity, and an account with n assets finds enough of those among the n + ``places`` most popular.
+    The ranking is exact although most assets are never scored: an account with n assets finds its
+    best candidates among the n + ``places`` most popular assets of each of its ``circles``.
     """
-    first_purchases = checkpoint(
-        dated(buys)
-        .where(F.col("trade_date") < day_literal(before))
-        .groupBy(*PER_ACCOUNT)
-        .agg(F.min("trade_ts").alias("trade_ts"))
-    )
-    owned = checkpoint(numbered(first_purchases, ["account_id"], ["trade_ts", "asset"], "step").drop("trade_ts"))
-    chart = broadcast_if_small(_popularity_chart(first_purchases))
-
-    chart_ranks = F.sequence(F.when(F.col("step") == 1, 1).otherwise(F.col("step") + places), F.col("step") + places)
-    popular = lookup(owned.select("account_id", F.explode(chart_ranks).alias("rank")), chart, "rank", "inner")
-    evidence = (
-        lookup(owned, broadcast_if_small(_links(owned)), "asset", "inner")
-        .select("account_id", F.col("neighbour").alias("asset"), "strength")
-        .union(popular.select(*PER_ACCOUNT, F.lit(0.0)))
-        .union(owned.select(*PER_ACCOUNT, F.lit(float("-inf"))))
+    owned = written_out(dated(buys).where(F.col("trade_date") < day_literal(before)).select(*PER_ACCOUNT).distinct())
+    min_hashes = (F.min(F.xxhash64(F.lit(draw), "asset")) for draw in range(circles))
+    accounts = written_out(
+        owned.groupBy("account_id").agg(
+            F.count("*").alias("assets"), F.array(F.lit(_EVERYBODY).cast("long"), *min_hashes).alias("circles")
+        )
     )
-    candidates = evidence.groupBy(*PER_ACCOUNT).agg(F.sum("strength").alias("strength")).where("strength >= 0")
-    # Scores are cut to twelve places so that the order of summation cannot decide a tie.
-    score = F.rint((F.col("strength") + F.col("popularity")) * 1e12) / 1e12
-    scored = lookup(candidates, chart, "asset").withColumn("score", score)
-    return top_per_key(scored, ["account_id"], [F.desc("score"), "asset"], places).select(
-        "account_id", "place", "asset", "score"
-    )
-
-
-def _popularity_chart(owned: DataFrame) -> DataFrame:
-    """Each asset's share of all first purchases as ``popularity``, and its ``rank`` by that."""
-    buyers = checkpoint(owned.groupBy("asset").agg(F.count("*").alias("buyers")))
-    popularity = F.col("buyers") / buyers.agg(F.sum("buyers")).scalar()
-    return ranked(buyers, "buyers", ["asset"], "rank").select("asset", "rank", popularity.alias("popularity"))
-
-
-def _links(owned: DataFrame) -> DataFrame:
-    """The ``strength`` of each asset's links: the share of its nearby purchases that are the ``neighbour``.
-
-    The work grows with an account's assets, not with their square. Links too weak to tell from
-    chance are not part of the model.
-    """
-    later = owned.withColumnRenamed("asset", "neighbour").hint("merge")
-    one_way = checkpoint(
-        owned.withColumn("step", F.explode(F.sequence(F.col("step") + 1, F.col("step") + _NEARBY_STEPS)))
-        .join(later, ["account_id", "step"])
-        .groupBy(F.least("asset", "neighbour").alias("asset"), F.greatest("asset", "neighbour").alias("neighbour"))
-        .count()
+    members = accounts.select("account_id", "assets", F.explode("circles").alias("circle"))
+    wanted = members.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("assets") + places))).hint("merge")
+    scored = (
+        wanted.join(_charts(lookup(owned, accounts, "account_id"), members), ["circle", "rank"])
+        .groupBy(*PER_ACCOUNT)
+        .agg(F.max("popularity").alias("score"))
+        .join(owned, list(PER_ACCOUNT), "left_anti")
     )
-    counts = one_way.union(one_way.select("neighbour", "asset", "count"))
-    totals = broadcast_if_small(counts.groupBy("asset").agg((F.sum("count") + _DOUBT).alias("total")))
-    return (
-        lookup(counts, totals, "asset")
-        .select("asset", "neighbour", (F.col("count") / F.col("total")).alias("strength"))
-        .where(F.col("strength") >= _WEAKEST_LINK)
+    ranked = top_per_key(scored, ["account_id"], [F.desc("score"), "asset"], places)
+    return ranked.select("account_id", "place", "asset", "score")
+
+
+def _charts(owned: DataFrame, members: DataFrame) -> DataFrame:
+    """Each circle's assets with their ``popularity``, the share of members who bought them, and their ``rank``."""
+    votes = owned.withColumn("circle", F.explode("circles")).groupBy("circle", "asset").agg((-F.count("*")).alias("lag"))
+    weight = F.when(F.col("circle") == _EVERYBODY, _STRANGERS_WEIGHT).otherwise(1.0)
+    popularity = -F.col("lag") * weight / (F.col("count") + _DOUBT)
+    ranks = numbered(written_out(votes), ["circle"], ["lag", "asset"], "rank")
+    return lookup(ranks, members.groupBy("circle").count(), "circle").select(
+        "circle", "rank", "asset", popularity.alias("popularity")
     )

@@ -84,9 +84,9 @@ def similar_accounts(buys: DataFrame, threshold: Fraction = Fraction(3, 4), min_
     equal = representatives.where("accounts > 1").selectExpr(
         "set_id AS set_id_a", "set_id AS set_id_b", "size AS shared_assets", "1D AS similarity"
     )
-    similar = _similar_sets(elements, threshold).unionByName(equal)
+    similar = checkpoint(_similar_sets(elements, threshold).unionByName(equal))
     members = accounts.select("set_id", "account_id")
-    halves = checkpoint(similar.join(suffixed(members, "a"), "set_id_a"))
+    halves = checkpoint(tiled_join(similar, suffixed(members, "a"), ["set_id_a"]))
     return (
         tiled_join(halves, suffixed(members, "b"), ["set_id_b"])
         .where("set_id_a != set_id_b OR account_id_a < account_id_b")
@@ -133,7 +133,7 @@ def _similar_sets(elements: DataFrame, threshold: Fraction) -> DataFrame:
     # At best, a set's larger partner has its own size, and its smaller partner is just the rest of it.
     as_smaller = suffixed(ordered.where(suffices(rest, size, size)), "a", "asset")
     as_larger = suffixed(ordered.where(suffices(rest, rest, size)), "b", "asset")
-    candidates = (
+    candidates = checkpoint(
         tiled_join(as_smaller, as_larger, ["asset"])
         .where("size_a < size_b OR (size_a = size_b AND set_id_a < set_id_b)")
         .where(suffices(F.least("rest_a", "rest_b"), size_a, size_b))
@@ -142,7 +142,7 @@ def _similar_sets(elements: DataFrame, threshold: Fraction) -> DataFrame:
     )
     members, shared = elements.select("set_id", "asset"), F.col("shared_assets")
     return (
-        candidates.join(suffixed(members, "a", "asset"), "set_id_a")
+        tiled_join(candidates, suffixed(members, "a", "asset"), ["set_id_a"])
         .join(suffixed(members, "b", "asset"), ["set_id_b", "asset"], "left_semi")
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared_assets"))

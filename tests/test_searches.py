@@ -6,12 +6,15 @@ from random import Random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from lotfolio.functions.text import WHITE_SPACE
 from lotfolio.models.peers import correlated_peers
-from lotfolio.operators.identity import connected_components, suggest_tickers
+from lotfolio.operators.components import connected_components
+from lotfolio.operators.identity import suggest_tickers
 from lotfolio.operators.overlap import assets_held_together, similar_accounts
+from lotfolio.operators.relational import tile
 from lotfolio.operators.risk_parity import risk_parity_weights
 from lotfolio.plans.defaults import AS_OF
 from lotfolio.runtime import GROUP_ROWS
@@ -192,7 +195,43 @@ def test_peers_are_found_in_pure_noise_and_among_copies(strained, distinct, copi
     series -= series.mean(axis=1, keepdims=True)
     returns = pd.DataFrame(series / np.linalg.norm(series, axis=1, keepdims=True)).rename(index=str)
     shapes = strained.createDataFrame(list(zip(returns.index, returns.values.tolist())), ["ticker", "shape"])
-    assert_mostly_true_peers(correlated_peers(shapes).toPandas(), returns)
+    assert_mostly_true_peers(correlated_peers(shapes, cell_size=16).toPandas(), returns)
+
+
+def count_matches_per_tile(monkeypatch, module: str) -> list[int]:
+    """A list that receives the number of matches in every tile that the module makes."""
+    sizes = []
+
+    def counting(*sides):
+        left, right, keys = tile(*sides)
+        counts = left.groupBy(keys).count().join(right.groupBy(keys).count().withColumnRenamed("count", "other"), keys)
+        sizes.extend(size for (size,) in tuples(counts.selectExpr("count * other")))
+        return left, right, keys
+
+    monkeypatch.setattr(f"{module}.tile", counting)
+    return sizes
+
+
+def test_the_compared_fraction_of_pairs_falls_as_the_market_grows(spark, monkeypatch):
+    sizes, fractions, random = count_matches_per_tile(monkeypatch, "lotfolio.models.peers"), [], np.random.default_rng(1)
+    for count in (2000, 16_000):
+        series = np.repeat(random.normal(size=(count // 10, 60)), 10, axis=0) + 0.6 * random.normal(size=(count, 60))
+        series /= np.linalg.norm(series, axis=1, keepdims=True)
+        shapes = spark.createDataFrame(pa.table({"ticker": list(map(str, range(count))), "shape": list(series)}))
+        in_own_sector = correlated_peers(shapes).where("int(ticker) DIV 10 = int(peer) DIV 10")
+        assert in_own_sector.count() > 0.99 * 5 * count
+        fractions.append(sum(sizes) / count**2)
+        sizes.clear()
+    assert fractions[1] < fractions[0] / 3
+
+
+def test_many_followers_of_a_portfolio_with_many_near_ones_make_no_large_tile(strained, monkeypatch):
+    sizes = count_matches_per_tile(monkeypatch, "lotfolio.operators.relational")
+    model = strained.range(140 * 6).selectExpr("id DIV 6 AS account_id", "string(id % 6) AS asset")
+    extras = strained.range(80 * 2, 140 * 2).selectExpr("id DIV 2", "concat('extra', id)")
+    pairs = similar_accounts(model.union(extras).selectExpr("*", "1 AS quantity"))
+    assert pairs.count() == 80 * 79 // 2 + 80 * 60
+    assert max(sizes) < 80 * 60 / 8
 
 
 @pytest.mark.query("return_factors")
