@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from lotfolio.functions.dates import Period, day_literal, day_of, days_between, is_weekday, month_of, months_between
 from lotfolio.functions.numbers import is_positive, money_sum, or_zero
 from lotfolio.operators.ordered import OrderedGroups, highest, total
-from lotfolio.operators.quotes import MAX_PRICE_AGE, carry_forward, delivered_closes
-from lotfolio.operators.relational import broadcast_if_small, latest_per_key, lookup
-from lotfolio.operators.tickers import listed_assets
+from lotfolio.operators.quotes import MAX_PRICE_AGE, delivered_closes
+from lotfolio.operators.relational import broadcast_if_small, latest_per_key
+from lotfolio.operators.tickers import by_asset, listed_assets
 from lotfolio.operators.trades import PER_ACCOUNT, POOLED, all_trades, amount, dated, on_buys, on_sells, signed_quantity
-from lotfolio.operators.valuation import add_profit, total_columns
+from lotfolio.operators.valuation import POSITION, add_profit, total_columns
 from lotfolio.schemas import TOTAL_DECIMAL, TRADE_DECIMAL
 
 
@@ -144,17 +144,28 @@ def _with_oldest_open_lot(states: DataFrame, lots: DataFrame) -> DataFrame:
 
 
 def daily_totals(positions: DataFrame, tickers: DataFrame, quotes: DataFrame, period: Period) -> DataFrame:
-    """The portfolio's totals for every weekday ``as_of`` in ``period``, from its ``position_history``."""
+    """The portfolio's totals for every weekday ``as_of`` in ``period``, from its ``position_history``.
+
+    Only the days on which an asset's position or price changes are shuffled. The days in between are
+    filled in and summed within the same task.
+    """
     first, last = day_literal(period.first), day_literal(period.last)
     closes = delivered_closes(quotes.where(period.extended_back(MAX_PRICE_AGE).holds()))
-    prices = carry_forward(closes).select("ticker", "day", F.col("close_price").alias("last_price"))
-    held_on = days_between(F.greatest("trade_date", first), F.least(F.date_sub("next_trade_date", 1), last))
+    sums = (F.col(name).cast("double").alias(name) for name in POSITION)
+    trades = positions.select("asset", F.col("trade_date").alias("since"), F.struct("next_trade_date", *sums).alias("held"))
+    prices = by_asset(closes, tickers).selectExpr("asset", "quote_date AS since", "(quote_date, close_price) AS quoted")
+    changes = Window.partitionBy("asset").orderBy("since")
+    so_far = changes.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = {name: F.last(name, ignorenulls=True).over(so_far) for name in ("held", "quoted")}
+    until = F.least(F.date_sub(F.least("next_change", "held.next_trade_date"), 1), last)
+    last_price = F.when(F.datediff("day", "quoted.quote_date") <= MAX_PRICE_AGE, F.col("quoted.close_price"))
     daily = (
-        lookup(positions, listed_assets(tickers), "asset")
-        .withColumns({name: F.col(name).cast("double") for name in ("total_quantity", "total_fee")})
-        .withColumn("day", F.explode(held_on))
+        trades.unionByName(prices, allowMissingColumns=True)
+        .withColumns({**latest, "next_change": F.lead("since").over(changes)})
+        .where(F.col("held").isNotNull())
+        .withColumn("day", F.explode(days_between(F.greatest("since", first), until)))
         .where(is_weekday("day"))
-        .join(prices, ["ticker", "day"], "left")
+        .select("day", "held.*", last_price.alias("last_price"))
     )
     totals = add_profit(daily).groupBy("day").agg(
         F.count("*").alias("positions"), F.count_if(F.col("last_price").isNull()).alias("unpriced"), *total_columns()

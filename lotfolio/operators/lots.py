@@ -10,10 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotfolio.functions.dates import day_literal, day_of, month_of
+from lotfolio.functions.dates import day_literal, day_of
 from lotfolio.functions.numbers import money_sum, or_zero
-from lotfolio.operators.ordered import OrderedGroups, has_large_groups, total
-from lotfolio.operators.relational import broadcast_if_small, lookup, measured
+from lotfolio.operators.ordered import OrderedGroups, total
+from lotfolio.operators.relational import broadcast_if_small, lookup
 from lotfolio.operators.trades import PER_ACCOUNT, POOLED, all_trades, amount, mark_undated, valid
 from lotfolio.runtime import checkpoint
 from lotfolio.schemas import TOTAL_DECIMAL, TRADE_DECIMAL, require_columns
@@ -31,53 +31,25 @@ def sold_totals(sells: DataFrame, keys: Sequence[str] = POOLED) -> DataFrame:
 
 def open_lots(buys: DataFrame, sells: DataFrame, keys: Sequence[str] = POOLED) -> DataFrame:
     """The purchases of named assets with something left, ``quantity`` being the exact remainder."""
-    require_columns(buys, [*keys, "trade_id", "trade_ts", "quantity"], "buys")
-    lots, sold = mark_undated(valid(buys)), sold_totals(sells, keys).where(F.col("sold") > 0)
-    if tuple(keys) != POOLED:
-        remaining = _use_up(lots, sold, OrderedGroups.fit(lots, keys, _LOT_ORDER))
-    elif has_large_groups(lots, POOLED):
-        remaining = _use_up_by_month(lots, sold)
-    else:
-        remaining = _use_up(lots, sold, OrderedGroups(POOLED, _LOT_ORDER))
-    return remaining.withColumn("quantity", F.col("quantity").cast(TRADE_DECIMAL)).select(buys.columns)
+    return remaining_lots(buys, sells, keys).withColumn("quantity", F.col("quantity").cast(TRADE_DECIMAL))
 
 
-def _use_up(lots: DataFrame, sold: DataFrame, queues: OrderedGroups) -> DataFrame:
-    """The sold total joins a position's queue as one negative entry, which its nulls sort to the front.
+def remaining_lots(buys: DataFrame, sells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``open_lots`` for quantities of any precision.
 
+    The sold total joins a position's queue as one negative entry, which its nulls sort to the front.
     The running sum at a lot is then what remains of that lot and all older ones.
     """
-    sales = sold.select(*queues.keys, (-F.col("sold")).alias("quantity"))
+    require_columns(buys, [*keys, "trade_id", "trade_ts", "quantity"], "buys")
+    lots, sold = mark_undated(valid(buys)), sold_totals(sells, keys).where(F.col("sold") > 0)
+    queue = lots.unionByName(sold.select(*keys, (-F.col("sold")).alias("quantity")), allowMissingColumns=True)
     return (
-        queues.through(lots.unionByName(sales, allowMissingColumns=True), _unsold=total("quantity"))
+        OrderedGroups.fit(lots, keys, _LOT_ORDER)
+        .through(queue, _unsold=total("quantity"))
         .where(F.col("_unsold") > 0)
         .withColumn("quantity", F.least("quantity", "_unsold"))
-        .select(lots.columns)
-    )
-
-
-def _use_up_by_month(lots: DataFrame, sold: DataFrame) -> DataFrame:
-    """Pooled assets have long queues, most of which need neither a shuffle nor a sort.
-
-    Monthly totals show the month in which each asset's sales run out. Earlier lots are gone, later
-    ones are whole, and only that month's lots are netted one by one. If the assets are too many to
-    broadcast those months, the ledger has to be shuffled after all and is netted directly.
-    """
-    lots = lots.withColumn("_month", F.coalesce(month_of("trade_ts"), day_literal(date.max)))
-    months = lots.groupBy("asset", "_month").agg(F.sum("quantity").alias("bought"))
-    open_months = _use_up(months.withColumn("quantity", F.col("bought")), sold, OrderedGroups(POOLED, ["_month"]))
-    sold_in_front = F.min_by(F.col("bought") - F.col("quantity"), "_month")
-    fronts, are_few = measured(
-        open_months.groupBy("asset").agg(F.min("_month").alias("_front"), sold_in_front.alias("sold"))
+        .select(buys.columns)
     )
-    if not are_few:
-        return _use_up(lots, sold, OrderedGroups.fit(lots, POOLED, _LOT_ORDER))
-
-    placed = lots.join(F.broadcast(fronts.drop("sold")), "asset")
-    whole = placed.where("_month > _front").select(lots.columns)
-    contested = checkpoint(placed.where("_month = _front").select(lots.columns))
-    remainders = _use_up(contested, fronts, OrderedGroups.fit(contested, POOLED, _LOT_ORDER))
-    return whole.union(remainders.withColumn("quantity", F.col("quantity").cast(TRADE_DECIMAL)))
 
 
 def unnamed_lots(buys: DataFrame) -> DataFrame:

@@ -203,11 +203,6 @@ def ranked(rows: DataFrame, score: str, ties: Sequence[str], name: str) -> DataF
     return numbered(one_group, ["_all"], ["_descending", *ties], name).drop("_all", "_descending")
 
 
-def has_large_groups(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a sample shows a group of more than ``spark.lotfolio.groupRows`` rows."""
-    return _estimate_sizes(rows, keys)[1] > group_rows(rows.sparkSession)
-
-
 def _probe_rate(slice_rows: int) -> float:
     return min(1.0, _PROBES_PER_SLICE / slice_rows)
 

@@ -1,6 +1,6 @@
 """How today's holdings would have fared under past market moves."""
 
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from lotfolio.functions.matrices import to_matrix
 from lotfolio.functions.numbers import is_positive
 from lotfolio.operators.ordered import OrderedGroups
 from lotfolio.operators.quotes import latest_prices, latest_quote_days, price_window
-from lotfolio.operators.relational import broadcast_if_small, lookup
+from lotfolio.operators.relational import broadcast_if_small, lookup, measured
 from lotfolio.operators.return_vectors import array_sum, return_vectors
 from lotfolio.operators.tickers import by_asset
 from lotfolio.runtime import checkpoint
@@ -30,16 +30,18 @@ def value_at_risk(
     days = latest_quote_days(quotes, as_of, scenarios)
     prices = latest_prices(quotes.where(is_positive("close_price")), price_window(as_of))
     moves = prices.join(return_vectors(quotes, days), "ticker", "left")
-    assets = by_asset(moves, tickers).select("asset", "last_price", "returns")
-    holdings = checkpoint(holdings)
-    holdings, _ = OrderedGroups.fit(holdings, ["account_id"], ["asset"]).gather(holdings)
+    assets, are_few = measured(by_asset(moves, tickers).select("asset", "last_price", "returns"))
+    if are_few:
+        # Nothing shuffles after a broadcast, so accounts gathered now are summed where they lie.
+        holdings, assets = checkpoint(holdings), F.broadcast(assets)
+        holdings, _ = OrderedGroups.fit(holdings, ["account_id"], ["asset"]).gather(holdings)
 
     # Days are summed a stretch at a time, a column each: fewer rows than one per day, and few enough
     # columns for generated code.
     sums = (f"coalesce(sum(value * get(returns, start + {day})), 0)" for day in range(_STRETCH_DAYS))
     outcomes = F.slice(F.array(*map(F.expr, sums)), 1, len(days) - F.col("start"))
     return (
-        lookup(holdings, broadcast_if_small(assets), "asset", "inner")
+        lookup(holdings, assets, "asset", "inner")
         .withColumn("value", F.col("quantity") * F.col("last_price"))
         .withColumn("start", F.explode(F.lit(list(range(0, max(len(days), 1), _STRETCH_DAYS)))))
         .groupBy("account_id", "start")
@@ -64,7 +66,7 @@ def pair_correlations(
     """For each ``asset_a`` and ``asset_b``: the ``common_days`` on which both have a return in ``period``,
     and the ``correlation`` on those days, null if they are too few or one side never varies.
     """
-    days = [period.first + timedelta(days=offset) for offset in range(period.days)]
+    days = latest_quote_days(quotes.where(period.holds()), period.last, period.days)
     series = broadcast_if_small(by_asset(return_vectors(quotes, days, missing=None), tickers))
     for side in ("a", "b"):
         named = series.select(F.col("asset").alias(f"asset_{side}"), F.col("returns").alias(f"returns_{side}"))

@@ -8,12 +8,28 @@ from lotfolio.functions.numbers import is_present, to_number
 from lotfolio.operators.relational import latest_per_key
 
 _CELL_ORDER = ("bar_time", "entry", "cell")
+_SORTED_CELLS = """
+    sort_array(filter(
+        flatten(transform(
+            filter(series, column -> column.field_name = 'Close' AND column.ticker IS NOT NULL AND column.cells IS NOT NULL),
+            (column, entry) -> transform(column.cells, (close_price, cell) ->
+                struct(column.ticker AS ticker, get(bar_times, cell) AS bar_time, entry, cell, close_price)))),
+        bar -> bar.bar_time IS NOT NULL AND bar.close_price IS NOT NULL AND NOT isnan(bar.close_price)))
+"""
+_LAST_OF_EACH_DAY = """
+    filter(cells, (bar, place) -> place = size(cells) - 1
+        OR bar.ticker != cells[place + 1].ticker OR date(bar.bar_time) != date(cells[place + 1].bar_time))
+"""
 
 
 def closes_per_download(downloads: DataFrame) -> DataFrame:
-    """One ``close_price`` per download, ticker and date: that of the day's latest bar."""
-    keys = ["download_id", "ticker", "quote_date"]
-    return latest_per_key(_close_cells(downloads), keys, _CELL_ORDER).select(*keys, "close_price")
+    """One ``close_price`` per download, ticker and date: that of the day's latest bar.
+
+    All rivals for a day lie in one row, so they are sorted out there and nothing is shuffled.
+    """
+    cells = downloads.select("download_id", F.explode(F.array(F.expr(_SORTED_CELLS))).alias("cells"))
+    latest = cells.select("download_id", F.inline(F.expr(_LAST_OF_EACH_DAY)))
+    return latest.select("download_id", "ticker", day_of("bar_time").alias("quote_date"), "close_price")
 
 
 def newest_closes(downloads: DataFrame) -> DataFrame:
