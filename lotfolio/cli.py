@@ -1,4 +1,4 @@
-"""The command line: run the nightly jobs, run one query, or list the queries."""
+"""The command line: run the nightly jobs, load mapping files, run one query, or list the queries."""
 
 import argparse
 import inspect
@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from lotfolio.jobs.database_settings import use_database
+from lotfolio.jobs.directory import load_directory
 from lotfolio.jobs.nightly import JOBS, NightlySettings, run_nightly
 from lotfolio.plans.catalog import QUERIES
 from lotfolio.runtime import build_session
@@ -35,6 +36,9 @@ def _parser() -> argparse.ArgumentParser:
     nightly.add_argument("--exclude", nargs="*", metavar="ASSET", help="use these instead of the excluded_assets table")
     nightly.add_argument("--run-id", help="give a new one to redo a day that has finished")
     nightly.add_argument("--database", metavar="FILE", help="TOML file naming the tables that live in a database")
+    nightly.add_argument(
+        "--use-defaults", action="store_true", help="let instruments, excluded_assets and metal_prices be absent"
+    )
     nightly.set_defaults(command=_nightly)
 
     query = commands.add_parser("query", parents=[shared], help="run one query")
@@ -43,18 +47,29 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder")
     query.set_defaults(command=_query)
 
+    directory = commands.add_parser("directory", help="load a folder of mapping files into the company directory")
+    directory.add_argument("--input", required=True, help="folder of the input tables")
+    directory.add_argument("--files", required=True, metavar="FOLDER", help="folder of .csv and .json files")
+    directory.add_argument("--output", required=True, help="folder of the stored tables and reports")
+    directory.set_defaults(command=_directory)
+
     commands.add_parser("list", help="list the queries").set_defaults(command=_list)
     return parser
 
 
 def _nightly(options: argparse.Namespace) -> None:
-    tables = ParquetTables(build_session(), options.input)
+    tables = ParquetTables(build_session(), options.input, options.use_defaults)
     settings = NightlySettings(tables, options.output, options.as_of, options.exclude, run_id=options.run_id)
     if options.database:
         settings = use_database(settings, options.database)
     run_nightly(settings, options.jobs).orderBy("job", "measure").show(truncate=False)
 
 
+def _directory(options: argparse.Namespace) -> None:
+    tickers = ParquetTables(build_session(), options.input)["tickers"]
+    load_directory(tickers, options.files, options.output).show(truncate=40)
+
+
 def _query(options: argparse.Namespace) -> None:
     query = QUERIES[options.name]
     accepted = {"as_of", "output"}.intersection(inspect.signature(query).parameters)

@@ -74,6 +74,21 @@ def _alike_segments(sought: DataFrame, listed: DataFrame, deletions: int) -> Dat
     )
 
 
+def current_names(trades: DataFrame, tickers: DataFrame) -> DataFrame:
+    """The ``current_name`` of each traded ``asset`` that the ticker table knows, under whatever earlier name.
+
+    A name without an entry may differ from a listed one in padding, case or accent encoding only.
+    Misspellings are never guessed.
+    """
+    entries = entries_in_force(tickers)
+    listed = entries.where(strip_to_null("ticker").isNotNull()).withColumn("name", comparable_name("asset"))
+    spellings = latest_per_key(listed, ["name"], ["seq"]).selectExpr("name", "asset AS entry")
+    unknown = trades.select("asset").dropna().distinct().join(entries, "asset", "left_anti")
+    respelt = unknown.withColumn("name", comparable_name("asset")).join(spellings, "name").drop("name")
+    groups = identity_groups(tickers).select("asset", "current_name")
+    return groups.union(respelt.join(groups.toDF("entry", "current_name"), "entry").drop("entry"))
+
+
 def identity_groups(tickers: DataFrame) -> DataFrame:
     """For each name, the group of names linked to it through tickers that they have ever shared.
 

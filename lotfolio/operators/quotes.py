@@ -67,9 +67,9 @@ def latest_prices(quotes: DataFrame, period: Period | None = None) -> DataFrame:
     return newest_quotes(delivered, ["close_price", "quote_date"]).toDF("ticker", "last_price", "price_date")
 
 
-def attach_prices(rows: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add the ``last_price`` of each row's stripped ticker, null if it has none."""
-    by_symbol = prices.select(F.col("ticker").alias("symbol"), "last_price")
+def attach_prices(rows: DataFrame, prices: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    """Add the ``last_price`` of each row's stripped ticker and any ``details`` of it, null if it has none."""
+    by_symbol = prices.select(F.col("ticker").alias("symbol"), "last_price", *details)
     return lookup(rows.withColumn("symbol", strip_to_null("ticker")), by_symbol, "symbol").drop("symbol")
 
 

@@ -1,6 +1,6 @@
 """Open positions marked to market: unrealised profit, exclusions, totals and the snapshot."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -41,16 +41,20 @@ _TOTALS = {"invested": "cost_basis", "current_value": "market_value", "profit":
 
 
 def price_positions(positions: DataFrame, tickers: DataFrame, quotes: DataFrame, as_of: date) -> DataFrame:
-    """Add each position's stored ``ticker`` and the ``last_price`` of the week to ``as_of``.
+    """Add each position's stored ``ticker`` and the ``last_price`` of the week to ``as_of``."""
+    return at_prices(positions, tickers, latest_prices(quotes, price_window(as_of)))
+
+
+def at_prices(positions: DataFrame, tickers: DataFrame, prices: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    """Add each position's stored ``ticker``, and its ``last_price`` and ``details`` from one row per ticker.
 
     Names are priced first, so the far more numerous positions of many accounts need just one join.
     """
-    names = entries_in_force(tickers).select("asset", "ticker")
-    priced_names = attach_prices(names, latest_prices(quotes, price_window(as_of)))
+    priced_names = attach_prices(entries_in_force(tickers).select("asset", "ticker"), prices, details)
     keys = [name for name in positions.columns if name not in POSITION]
     if keys != ["asset"]:
         priced_names = broadcast_if_small(priced_names)
-    return lookup(positions, priced_names, "asset").select(*keys, "ticker", *POSITION, "last_price")
+    return lookup(positions, priced_names, "asset").select(*keys, "ticker", *POSITION, "last_price", *details)
 
 
 def add_profit(priced: DataFrame, include_fees: bool = True) -> DataFrame:

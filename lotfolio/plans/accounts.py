@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from lotfolio.functions.dates import Period, previous_month_end
 from lotfolio.jobs.portfolio import value_positions
 from lotfolio.models import propensity, recommendations, segments
-from lotfolio.operators import accounts, history, overlap, performance, risk, risk_parity
+from lotfolio.operators import accounts, benchmarks, history, overlap, performance, risk, risk_parity
 from lotfolio.operators.quotes import latest_prices, price_window
 from lotfolio.operators.relational import lookup
 from lotfolio.operators.tickers import listed_assets
 from lotfolio.operators.trades import PER_ACCOUNT, holdings
 from lotfolio.operators.valuation import exclude_assets
 from lotfolio.plans.defaults import AS_OF, output_folder
+from lotfolio.plans.metals import metal_refresh
 from lotfolio.sinks.folder_table import FolderTable
 from lotfolio.sources.tables import ParquetTables, Tables
 
@@ -72,6 +73,14 @@ def money_weighted_return(spark: SparkSession, data_dir: str, as_of: date = AS_O
     return performance.money_weighted_returns(*tables.ledgers, values, as_of)
 
 
+def metal_benchmark(spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None) -> DataFrame:
+    """Refresh the metal history, and compare each account with the same payments into gold, silver or copper."""
+    tables = ParquetTables(spark, data_dir)
+    prices = latest_prices(tables["share_quotes"], price_window(as_of))
+    values = accounts.mark_to_market(_listed_holdings(tables), prices)
+    return benchmarks.metal_benchmark(*tables.ledgers, values, metal_refresh(spark, data_dir, as_of, output), as_of)
+
+
 def account_value_at_risk(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each account's one-day loss at 95% confidence, from the past year's daily moves."""
     tables = ParquetTables(spark, data_dir)

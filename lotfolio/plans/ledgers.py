@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotfolio.jobs.bookings import import_trades
+from lotfolio.jobs.cleanup import clean_ledgers
 from lotfolio.models import anomalies
 from lotfolio.operators import activity, audits
 from lotfolio.operators.trades import all_trades
@@ -51,6 +52,11 @@ def trade_import(spark: SparkSession, data_dir: str, output: str | None = None)
     return import_trades(ParquetTables(spark, data_dir)["trade_imports"], output_folder(spark, output))
 
 
+def ledger_cleanup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store ledgers without unusable or doubled trades and with one name per company; say what became of each row."""
+    return clean_ledgers(ParquetTables(spark, data_dir), output_folder(spark, output))
+
+
 def oversold_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that sold more of an asset than they held at the time."""
     return audits.oversold_positions(*ParquetTables(spark, data_dir).ledgers)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotfolio.functions.dates import previous_month_end
 from lotfolio.functions.numbers import is_positive
 from lotfolio.jobs.bookings import LedgerView
-from lotfolio.operators import gains, history, lots
+from lotfolio.operators import corporate_actions, gains, history, lots
 from lotfolio.operators.quotes import latest_prices, price_window
 from lotfolio.operators.tickers import by_asset
 from lotfolio.operators.trades import PER_ACCOUNT, all_trades
@@ -48,6 +48,18 @@ def harvestable_losses(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     return lots.harvestable_losses(*tables.ledgers, by_asset(closes, tables["tickers"]), as_of)
 
 
+def split_adjusted_lots(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Every account's open lots restated for share splits, so that they match the adjusted closes."""
+    tables = ParquetTables(spark, data_dir)
+    return corporate_actions.split_adjusted_lots(*tables.ledgers, tables["tickers"], tables["corporate_actions"], as_of)
+
+
+def dividend_income(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The dividends that each account earned on what it held on each ex-date."""
+    tables = ParquetTables(spark, data_dir)
+    return corporate_actions.dividend_income(*tables.ledgers, tables["tickers"], tables["corporate_actions"], as_of)
+
+
 def holding_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken periods in which an account held an asset."""
     return history.holding_periods(*ParquetTables(spark, data_dir).ledgers)

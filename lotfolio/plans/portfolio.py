@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from lotfolio.jobs import portfolio
+from lotfolio.jobs.market_data import quote_history_table
 from lotfolio.jobs.nightly import NightlySettings, run_nightly, run_time
 from lotfolio.operators import explanations, lots, quotes, tickers, valuation
 from lotfolio.operators.trades import POOLED, holdings
@@ -24,6 +25,16 @@ def portfolio_valuation(
     return portfolio.run_valuation(tables, snapshot, output, run_time(as_of), tables["excluded_assets"]).valuation
 
 
+def valuation_from_downloads(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None
+) -> DataFrame:
+    """Merge the provider's downloads into the stored closes, value the portfolio from them and store the snapshot."""
+    tables, output = ParquetTables(spark, data_dir), output_folder(spark, output)
+    targets = quote_history_table(spark, output), portfolio.snapshot_table(spark, output)
+    run = portfolio.run_valuation_from_downloads(tables, *targets, output, run_time(as_of), tables["excluded_assets"])
+    return run.valuation
+
+
 def snapshot_replace(spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None) -> DataFrame:
     """Replace the stored snapshot with the valuation of ``as_of``, all at once, and read it back.
 
@@ -77,7 +88,7 @@ def positions_with_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held assets that have no ticker, so that the mapping can be completed."""
     tables = ParquetTables(spark, data_dir)
-    return tickers.assets_without_ticker(holdings(*tables.ledgers, POOLED), tables["tickers"])
+    return tickers.assets_without_ticker(holdings(*tables.pooled_ledgers, POOLED), tables["tickers"])
 
 
 def held_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +141,7 @@ def position_snapshot(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
 def unpriced_positions(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The held assets that the valuation cannot price, each with the reason and its last known close."""
     tables = ParquetTables(spark, data_dir)
-    held = holdings(*tables.ledgers, POOLED)
+    held = holdings(*tables.pooled_ledgers, POOLED)
     return explanations.unpriced_holdings(held, tables["tickers"], tables["share_quotes"], as_of)
 
 
@@ -145,9 +156,9 @@ def _priced(positions: DataFrame, tables: Tables, as_of: date) -> DataFrame:
 
 
 def _positions(tables: Tables) -> DataFrame:
-    return lots.open_positions(*tables.ledgers)
+    return lots.open_positions(*tables.pooled_ledgers)
 
 
 def _held_tickers(tables: Tables) -> DataFrame:
-    held = holdings(*tables.ledgers, POOLED)
+    held = holdings(*tables.pooled_ledgers, POOLED)
     return tickers.distinct_tickers(tickers.attach_tickers(held, tables["tickers"]))

@@ -66,6 +66,16 @@ INPUTS: Mapping[str, Schema] = {
         "unit": "string",
         "load_date": "date",
     },
+    "corporate_actions": {
+        "seq": "bigint",
+        "ticker": "string",
+        "ex_date": "date",
+        "kind": "string",
+        "new_shares": "int",
+        "old_shares": "int",
+        "dividend_per_share": TRADE_DECIMAL,
+        "currency": "string",
+    },
 }
 
 

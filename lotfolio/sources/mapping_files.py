@@ -7,6 +7,7 @@ order of delivery, and the last entry for a name wins.
 
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,12 +31,18 @@ class Loaded(NamedTuple):
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """The UTF-8 files under ``path`` in the shape the loaders take, delivered in path order."""
-    return spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("file_text"),
-    )
+    """The UTF-8 files under ``path``, empty ones included, in the shape the loaders take.
+
+    They count as delivered in the order of the number that a name starts with, then of their paths.
+    """
+    contents = spark.read.format("binaryFile").load(path)
+    # Spark lists an empty file but gives it no row.
+    listed = spark.createDataFrame(pa.table({"file": pa.array(contents.inputFiles(), pa.string())}))
+    texts = contents.select(_location("_metadata.file_path"), F.col("content").cast("string").alias("file_text"))
+    name = F.substring_index("location", "/", -1)
+    number = F.regexp_extract(name, "^-?[0-9]+", 0).try_cast("decimal(38,0)").alias("number")
+    files = listed.select(_location("file")).join(texts.hint("merge"), "location", "left")
+    return files.select(F.struct(number, "location").alias("file_id"), name.alias("file_name"), "file_text")
 
 
 def load_company_urls(files: DataFrame) -> Loaded:
@@ -86,6 +93,11 @@ def load_ticker_map(files: DataFrame) -> Loaded:
     return Loaded(_last_entries(entries, "asset", "ticker"), _refused(checked))
 
 
+def _location(uri: str) -> Column:
+    path = F.regexp_replace(uri, "^[^:/]+:/+", "/")
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))).alias("location")
+
+
 def _field(line: str, number: int) -> Column:
     field = F.regexp_extract(line, _COMPANY_AND_URL, number)
     unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))

@@ -50,6 +50,7 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
             for metal in ("gold", "silver", "zinc", "retired", "Gold")
             for age in random.sample(range(1200), 25)
         ],
+        "corporate_actions": _corporate_actions(random),
     }
 
 
@@ -158,6 +159,24 @@ def _share_quotes(random: Random) -> list[dict]:
     return rows
 
 
+def _corporate_actions(random: Random) -> list[dict]:
+    days = [None, date(2023, 9, 3), *(LAST_DAY - timedelta(age) for age in (0, 3, 20, 45, 70, 300, 700))]
+    rows = [
+        {
+            "seq": seq,
+            "ticker": random.choice(["ACM", "ACM", "BLT", "CRX", "FRN", " ACM", "NONE"]),
+            "ex_date": random.choice(days),
+            "kind": random.choice([None, "Split", *["split", "dividend"] * 4]),
+            "new_shares": random.choice([None, 0, -2, 1, 1, 3, 3, 7]),
+            "old_shares": random.choice([None, 0, 1, 1, 3, 3, 7]),
+            "dividend_per_share": _decimal(random, "0", "-1", "0.25", "0.25", "1.333333", "2"),
+            "currency": random.choice([None, "EUR", "USD"]),
+        }
+        for seq in range(240)
+    ]
+    return rows + random.choices(rows, k=30)
+
+
 def _downloads(random: Random) -> list[dict]:
     times = [None, *(datetime(2024, 1, day, hour) for day in (26, 27, 29, 30) for hour in (0, 0, 15))]
 

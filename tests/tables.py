@@ -13,6 +13,7 @@ from lotfolio.schemas import INPUTS, Schema, ddl
 
 _SERIES = pa.struct({"ticker": pa.string(), "field_name": pa.string(), "cells": pa.list_(pa.float64())})
 _ARROW_TYPES = {
+    "int": pa.int32(),
     "bigint": pa.int64(),
     "string": pa.string(),
     "double": pa.float64(),

@@ -3,7 +3,9 @@
 import logging
 from dataclasses import replace
 from datetime import date, datetime
+from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -14,14 +16,18 @@ from lotfolio.jobs.market_data import merge_downloads, metal_history_table, quot
 from lotfolio.jobs.nightly import NightlySettings, run_nightly
 from lotfolio.jobs.portfolio import snapshot_table
 from lotfolio.operators.trades import all_trades
+from lotfolio.plans.ledgers import ledger_quality_report, trade_import
+from lotfolio.plans.lots import incremental_open_lots
+from lotfolio.plans.metals import metal_refresh
 from lotfolio.plans.portfolio import account_valuation, portfolio_valuation
-from lotfolio.schemas import SchemaError
+from lotfolio.schemas import INPUTS, SchemaError
 from lotfolio.sinks.folder_table import FolderTable
 from lotfolio.sources.database import session_database
 from lotfolio.sources.tables import ParquetTables
 from tests.comparison import assert_same_table, stated
-from tests.tables import add_file, frame, tuples
-from tests.worked_examples import PORTFOLIO, REFRESHED_METAL_PRICES
+from tests.odd_tables import odd_rows
+from tests.tables import add_file, arrow_table, frame, tuples, write_tables
+from tests.worked_examples import METALS, PORTFOLIO, REFRESHED_METAL_PRICES
 
 AS_OF = date(2024, 1, 30)
 
@@ -58,6 +64,46 @@ def test_a_bad_ledger_stops_the_valuation_before_it_writes(spark, example, tmp_p
     assert not (tmp_path / "output").exists()
 
 
+@pytest.mark.parametrize(
+    "query, table, column",
+    [
+        (portfolio_valuation, "sells", "quantity"),
+        (account_valuation, "buys", "trade_ts"),
+        (ledger_quality_report, "sells", "booked_on"),
+        (trade_import, "trade_imports", "side"),
+    ],
+)
+def test_one_file_without_a_column_among_sound_ones_stops_a_job(spark, tmp_path, query, table, column):
+    rows = odd_rows(seed=1)
+    write_tables(tmp_path, rows)
+    damaged = arrow_table(INPUTS[table], rows[table]).drop_columns(column)
+    pq.write_table(damaged, tmp_path / f"{table}.parquet" / "part-1b.parquet")
+    add_file(tmp_path, table, ())
+    with pytest.raises(SchemaError, match=f"part-1b.parquet lacks required columns: {column}"):
+        query(spark, tmp_path, **({} if query is ledger_quality_report else {"output": tmp_path / "output"}))
+    assert not (tmp_path / "output").exists()
+
+
+def test_a_pooled_valuation_needs_only_the_essential_ledger_columns(spark, example, tmp_path):
+    for name in PORTFOLIO.keys() - {"buys", "sells"}:
+        add_file(tmp_path, name, PORTFOLIO[name])
+    example["buys"].drop("account_id", "booked_on", "note").write.parquet(f"{tmp_path}/buys.parquet")
+    example["sells"].select("asset", "trade_ts", "quantity").write.parquet(f"{tmp_path}/sells.parquet")
+    assert_same_table(portfolio_valuation(spark, tmp_path), portfolio_valuation(spark, example.folder))
+
+
+def test_an_absent_table_is_an_error_unless_defaults_are_asked_for(spark, tmp_path):
+    for name in ("metal_quotes", "fx_rates"):
+        add_file(tmp_path, name, METALS[name])
+    with pytest.raises(PySparkException, match="metal_prices"):
+        metal_refresh(spark, tmp_path, output=tmp_path / "output")
+    assert not (tmp_path / "output").exists()
+    locations = ["--input", str(tmp_path), "--output", str(tmp_path / "output")]
+    main(["nightly", "--jobs", "metals", "--as-of", "2024-01-30", "--use-defaults", *locations])
+    assert len(tuples(metal_history_table(spark, tmp_path / "output").read())) == 4
+    assert {"head", "tail"} == set(pq.read_table(tmp_path / "output/reports/metal_panel_ends")["section"].to_pylist())
+
+
 def test_a_restarted_nightly_run_does_only_the_unfinished_job(spark, example, tmp_path, monkeypatch):
     settings, history = NightlySettings(example, str(tmp_path), AS_OF), metal_history_table(spark, tmp_path)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -76,16 +122,14 @@ def test_a_restarted_nightly_run_does_only_the_unfinished_job(spark, example, tm
     assert_same_table(history.read(), frame(spark, "metal_prices", REFRESHED_METAL_PRICES))
     assert snapshot_table(spark, tmp_path).superseded() == []
 
-    redone = run_nightly(replace(settings, run_id="again", excluded=["ACME", "DUNE"]), ["portfolio"])
+    redone = run_nightly(replace(settings, excluded=["ACME", "DUNE"]), ["portfolio"])
     assert len(tuples(redone)) == 4 and ("portfolio", "positions_written", 6) in tuples(redone)
 
 
-def test_unknown_jobs_and_unusable_run_ids_are_refused_before_anything_runs(example, tmp_path):
+def test_unknown_jobs_are_refused_before_anything_runs(example, tmp_path):
     settings = NightlySettings(example, str(tmp_path), AS_OF)
     with pytest.raises(ValueError, match="Unknown jobs: bonds"):
         run_nightly(settings, ["portfolio", "bonds"])
-    with pytest.raises(ValueError, match="label"):
-        run_nightly(replace(settings, run_id="a/b"))
     assert list(tmp_path.iterdir()) == []
 
 
@@ -120,7 +164,33 @@ def test_a_back_dated_purchase_reopens_a_lot_after_a_restart(spark, tmp_path, mo
     assert tuples(view.table.read(), "trade_id", "quantity") == [(1, 2), (2, 9)]
     view.book(trades)
     assert tuples(view.table.read(), "trade_id", "quantity") == [(1, 2), (2, 9)]
-    assert tuples(spark.read.parquet(f"{view.table.path}/*-changes-*"), "trade_id") == [(1,)]
+    assert len(list(tmp_path.glob("open_lots/*"))) == 2
+
+
+def lots_by_loop(buys, sells):
+    unsold = {}
+    for sale in sells:
+        position = sale["account_id"], sale["asset"]
+        unsold[position] = unsold.get(position, 0) + (sale["quantity"] or 0)
+    for lot in sorted(buys, key=lambda lot: (lot["trade_ts"] or datetime.max, lot["trade_id"])):
+        position, quantity = (lot["account_id"], lot["asset"]), lot["quantity"] or 0
+        if lot["asset"] is not None and quantity > 0:
+            used = min(quantity, max(unsold.get(position, 0), 0))
+            unsold[position] = unsold.get(position, 0) - used
+            if used < quantity:
+                yield lot["trade_id"], quantity - used
+
+
+def test_daily_runs_take_in_new_trades_whatever_their_booking_day(spark, tmp_path):
+    rows, random, booked = odd_rows(seed=2), Random(0), {"buys": [], "sells": []}
+    for day in (2, 3, 4):
+        for name, ledger in booked.items():
+            days = [None, date(2023, 5, 1), date(2024, 1, day), date(2024, 1, 10), date(2024, 3, 1)]
+            arrived = [row | {"booked_on": random.choice(days)} for row in rows[name][day - 2 :: 3]]
+            add_file(tmp_path, name, arrived)
+            ledger += arrived
+        lots = incremental_open_lots(spark, tmp_path, date(2024, 1, day), output=tmp_path / "output")
+        assert tuples(lots, "trade_id", "quantity") == sorted(lots_by_loop(**booked))
 
 
 def test_downloads_may_be_merged_in_any_order_and_again(spark, odd_dir, tmp_path):
