@@ -54,9 +54,8 @@ def clean_ledgers(tables: Tables, output: str) -> DataFrame:
     """Store the kept trades under their clean names, quarantine the others, and return the audit trail."""
     reviewed = written_out(review_trades(*tables.ledgers, tables["tickers"]))
     kept = reviewed.where("status = 'kept'").withColumn("asset", F.col("clean_asset"))
-    counts = [
-        cleaned_ledger(tables.spark, output, side).replace(kept.where(F.col("side") == side)) for side in ("buy", "sell")
-    ]
+    ledgers = {side: cleaned_ledger(tables.spark, output, side) for side in ("buy", "sell")}
+    counts = [ledger.replace(kept.where(F.col("side") == side)) for side, ledger in ledgers.items()]
     set_aside = rejected_trades(tables.spark, output).replace(reviewed.where("status != 'kept'"))
     log.info("Kept %d purchases and %d sales, quarantined %d trades", *counts, set_aside)
     return reviewed.selectExpr(*_TRADE, "account_id", "asset AS original_asset", "clean_asset", "status")

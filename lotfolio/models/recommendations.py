@@ -49,10 +49,11 @@ def recommend_assets(buys: DataFrame, before: date, places: int = 10, circles: i
 
 def _charts(owned: DataFrame, members: DataFrame) -> DataFrame:
     """Each circle's assets with their ``popularity``, the share of members who bought them, and their ``rank``."""
-    votes = owned.withColumn("circle", F.explode("circles")).groupBy("circle", "asset").agg((-F.count("*")).alias("lag"))
+    by_circle = owned.withColumn("circle", F.explode("circles")).groupBy("circle", "asset")
+    votes = written_out(by_circle.agg(F.count("*").alias("buyers"))).withColumn("descending", -F.col("buyers"))
     weight = F.when(F.col("circle") == _EVERYBODY, _STRANGERS_WEIGHT).otherwise(1.0)
-    popularity = -F.col("lag") * weight / (F.col("count") + _DOUBT)
-    ranks = numbered(written_out(votes), ["circle"], ["lag", "asset"], "rank")
+    popularity = F.col("buyers") * weight / (F.col("count") + _DOUBT)
+    ranks = numbered(votes, ["circle"], ["descending", "asset"], "rank")
     return lookup(ranks, members.groupBy("circle").count(), "circle").select(
         "circle", "rank", "asset", popularity.alias("popularity")
     )

@@ -97,9 +97,10 @@ def _factor_after(day: Column) -> Column:
 def _restated(trades: DataFrame, splits: DataFrame) -> DataFrame:
     """Quantities in today's shares, as decimals again so that long sums of them gather no error."""
     quantity, factor = F.col("quantity"), F.col("split_factor")
+    shares = F.when(factor == 1, quantity.cast(_SHARES)).otherwise((quantity * factor).cast(_SHARES))
     return (
         lookup(trades, splits, "asset")
         .withColumn("split_factor", _factor_after(day_of("trade_ts")))
-        .withColumn("quantity", F.when(factor == 1, quantity.cast(_SHARES)).otherwise((quantity * factor).cast(_SHARES)))
+        .withColumn("quantity", shares)
         .drop("splits")
     )

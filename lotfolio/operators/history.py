@@ -151,8 +151,8 @@ def daily_totals(positions: DataFrame, tickers: DataFrame, quotes: DataFrame, pe
     """
     first, last = day_literal(period.first), day_literal(period.last)
     closes = delivered_closes(quotes.where(period.extended_back(MAX_PRICE_AGE).holds()))
-    sums = (F.col(name).cast("double").alias(name) for name in POSITION)
-    trades = positions.select("asset", F.col("trade_date").alias("since"), F.struct("next_trade_date", *sums).alias("held"))
+    held = F.struct("next_trade_date", *(F.col(name).cast("double").alias(name) for name in POSITION))
+    trades = positions.select("asset", F.col("trade_date").alias("since"), held.alias("held"))
     prices = by_asset(closes, tickers).selectExpr("asset", "quote_date AS since", "(quote_date, close_price) AS quoted")
     changes = Window.partitionBy("asset").orderBy("since")
     so_far = changes.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -151,7 +151,7 @@ class FolderTable(_Folder):
             self._write(rows, _WHOLE, writes)
 
     def superseded(self) -> list[str]:
-        """The folders of earlier writes that new reads no longer use, for a retention policy to remove."""
+        """The folders of earlier writes that new reads no longer use, for a retention policy to remove in order."""
         writes = self._writes()
         used = {folder.removeprefix(f"{self.path}/").partition("/")[0] for _, folder in self._folders(writes)}
         earlier = (attempt[0] for attempt in self._attempts() if writes and attempt[0] < writes[-1][0])
@@ -163,7 +163,8 @@ class FolderTable(_Folder):
     def _rewrite(self, writes: Sequence[re.Match], parts: set[str], outdated: DataFrame, rows: DataFrame) -> None:
         if parts:
             stored = self._scan(folder for part, folder in self._folders(writes) if part in parts)
-            self._write(lookup(stored, outdated, outdated.columns, "left_anti").unionByName(rows), _PARTS, writes, parts)
+            kept = lookup(stored, outdated, outdated.columns, "left_anti")
+            self._write(kept.unionByName(rows), _PARTS, writes, parts)
 
 
 class FolderLog(_Folder):

@@ -11,7 +11,8 @@ _CELL_ORDER = ("bar_time", "entry", "cell")
 _SORTED_CELLS = """
     sort_array(filter(
         flatten(transform(
-            filter(series, column -> column.field_name = 'Close' AND column.ticker IS NOT NULL AND column.cells IS NOT NULL),
+            filter(series, column ->
+                column.field_name = 'Close' AND column.ticker IS NOT NULL AND column.cells IS NOT NULL),
             (column, entry) -> transform(column.cells, (close_price, cell) ->
                 struct(column.ticker AS ticker, get(bar_times, cell) AS bar_time, entry, cell, close_price)))),
         bar -> bar.bar_time IS NOT NULL AND bar.close_price IS NOT NULL AND NOT isnan(bar.close_price)))

@@ -213,7 +213,8 @@ def count_matches_per_tile(monkeypatch, module: str) -> list[int]:
 
 
 def test_the_compared_fraction_of_pairs_falls_as_the_market_grows(spark, monkeypatch):
-    sizes, fractions, random = count_matches_per_tile(monkeypatch, "lotfolio.models.peers"), [], np.random.default_rng(1)
+    sizes = count_matches_per_tile(monkeypatch, "lotfolio.models.peers")
+    fractions, random = [], np.random.default_rng(1)
     for count in (2000, 16_000):
         series = np.repeat(random.normal(size=(count // 10, 60)), 10, axis=0) + 0.6 * random.normal(size=(count, 60))
         series /= np.linalg.norm(series, axis=1, keepdims=True)

@@ -103,11 +103,16 @@ def test_a_backlog_comes_in_several_batches_and_a_refused_upload_is_quarantined_
 
 def test_a_quote_opens_only_the_holdings_of_its_ticker_and_of_its_holders(spark, tmp_path, monkeypatch):
     buys = "trade_id,account_id,asset,quantity\n" + "\n".join(f"{n},{n},A{n},2" for n in range(50))
-    write_tables(tmp_path, {"buys": buys, "tickers": [{"seq": n, "asset": f"A{n}", "ticker": f"T{n}"} for n in range(50)]})
+    tickers = [{"seq": n, "asset": f"A{n}", "ticker": f"T{n}"} for n in range(50)]
+    write_tables(tmp_path, {"buys": buys, "tickers": tickers})
     stream_account_value(spark, tmp_path, output=tmp_path / "output")
 
+    def recording(table, folders):
+        opened.extend(folders := list(folders))
+        return scan(table, folders)
+
     opened, scan = [], FolderTable._scan
-    monkeypatch.setattr(FolderTable, "_scan", lambda table, folders: scan(table, (opened.append(f) or f for f in folders)))
+    monkeypatch.setattr(FolderTable, "_scan", recording)
     add_file(tmp_path, "share_quotes", "seq,ticker,quote_date,close_price\n1,T7,2024-01-02,21")
     values = stream_account_value(spark, tmp_path, output=tmp_path / "output")
     assert tuples(values.where("unpriced = 0"), "account_id", "current_value") == [(7, 42)]

@@ -1,7 +1,7 @@
 """Small cases whose results were worked out by hand. All names and figures are made up for the tests."""
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,6 +16,7 @@ from tests.tables import tuples, write_tables
 
 TRADES = "trade_id,account_id,asset,trade_ts,quantity,unit_price,fee,booked_on\n"
 QUOTES = "seq,ticker,quote_date,close_price,currency\n"
+FUTURES = "seq,ticker,quote_date,close_price\n"
 RATES = "seq,pair,quote_date,rate\n"
 TICKERS = "seq,asset,ticker\n1,Acme,ACM\n2,Bolt,BLT\n3,Crux,\n4,Dune,DUN"
 GOLD = "metal,ticker,unit_divisor\ngold,GC=F,1"
@@ -30,7 +31,8 @@ ACTIONS = """
     7,ACM,2023-07-01,dividend,,,4
 """
 SPLIT_LEDGERS = {
-    "buys": TRADES + "1,1,Acme,2023-01-01,10,2\n2,1,Acme,2023-02-01,20,3\n3,1,Acme,2023-03-01,5,9\n4,2,Acme,2023-01-01,3,1",
+    "buys": TRADES
+    + "1,1,Acme,2023-01-01,10,2\n2,1,Acme,2023-02-01,20,3\n3,1,Acme,2023-03-01,5,9\n4,2,Acme,2023-01-01,3,1",
     "sells": TRADES + "1,1,Acme,2023-05-01,4\n2,2,Acme,2023-04-01,1",
     "corporate_actions": ACTIONS,
 }
@@ -46,11 +48,12 @@ TWO_DOWNLOADS = [
     }
     for number, cells in [(1, [11.0]), (2, [float("nan"), 13.0, 12.0])]
 ]
-SEESAW = [
-    {"seq": 2 * n + side, "ticker": ticker, "quote_date": date(2024, 1, 1) + timedelta(n), "close_price": 100.0 + (n + side) % 2}
-    for n in range(25)
+SEESAW = QUOTES + "\n".join(
+    f"{2 * day + side},{ticker},2024-01-{day:02},{100 + (day + side) % 2}"
+    for day in range(1, 26)
     for side, ticker in enumerate(["ACM", "BLT"])
-]
+)
+FIVE_HOLDERS = TRADES + "\n".join(f"{n},{n // 2},{['Acme', 'Bolt'][n % 2]},,1" for n in range(10))
 
 # Per query: its tables, the columns to look at, and the rows expected.
 CASES = {
@@ -91,7 +94,7 @@ CASES = {
     "metal_prices_filled": (
         {
             "instruments": GOLD,
-            "metal_quotes": "seq,ticker,quote_date,close_price\n1,GC=F,2024-01-28,3000",
+            "metal_quotes": FUTURES + "1,GC=F,2024-01-28,3000",
             "fx_rates": RATES + "1,EURUSD=X,2024-01-22,2\n2,EURUSD=X,2024-01-30,1.5",
         },
         "quote_date price",
@@ -100,7 +103,7 @@ CASES = {
     "metal_conversion_losses": (
         {
             "instruments": GOLD,
-            "metal_quotes": "seq,ticker,quote_date,close_price\n1,GC=F,2024-01-08,5\n2,GC=F,2024-01-09,\n3,GC=F,2024-01-10,5",
+            "metal_quotes": FUTURES + "1,GC=F,2024-01-08,5\n2,GC=F,2024-01-09,\n3,GC=F,2024-01-10,5",
             "fx_rates": RATES + "1,EURUSD=X,2024-01-08,2\n2,EURUSD=X,2024-01-10,0",
         },
         "quoted_days priced_days days_without_close days_without_rate last_priced_on",
@@ -108,7 +111,8 @@ CASES = {
     ),
     "late_booking_restatement": (
         {
-            "buys": TRADES + "1,1,Acme,2023-06-01,10,5\n2,1,Acme,2023-01-01,4,2,,2024-01-08\n3,2,Acme,2024-01-02,1,1,,2024-01-09",
+            "buys": TRADES
+            + "1,1,Acme,2023-06-01,10,5\n2,1,Acme,2023-01-01,4,2,,2024-01-08\n3,2,Acme,2024-01-02,1,1,,2024-01-09",
             "sells": TRADES + "1,1,Acme,2023-07-01,6",
         },
         "account_id reported_quantity restated_quantity reported_cost restated_cost",
@@ -123,7 +127,7 @@ CASES = {
         [(date(2023, 1, 2), date(2023, 2, 1), 8), (date(2023, 3, 1), None, 1)],
     ),
     "held_pair_correlations": (
-        {"buys": TRADES + "\n".join(f"{n},{n // 2},{['Acme', 'Bolt'][n % 2]},,1" for n in range(10)), "share_quotes": SEESAW},
+        {"buys": FIVE_HOLDERS, "share_quotes": SEESAW},
         "asset_a asset_b common_days correlation",
         [("Acme", "Bolt", 24, -1)],
     ),
@@ -139,7 +143,11 @@ CASES = {
             "bar_downloads": TWO_DOWNLOADS,
         },
         "asset last_price price_date download_id pnl",
-        [("Acme", 13, date(2024, 1, 30), 2, 45), ("Bolt", 6, date(2024, 1, 24), None, 2), ("Crux", None, None, None, None)],
+        [
+            ("Acme", 13, date(2024, 1, 30), 2, 45),
+            ("Bolt", 6, date(2024, 1, 24), None, 2),
+            ("Crux", None, None, None, None),
+        ],
     ),
     "unpriced_positions": (
         {
@@ -147,7 +155,12 @@ CASES = {
             "share_quotes": QUOTES + "1,ACM,2024-01-24,5\n2,BLT,2024-01-23,6",
         },
         "asset reason last_price",
-        [("Bolt", "stale", 6), ("Crux", "no_ticker", None), ("Dune", "never_quoted", None), ("Echo", "unknown_name", None)],
+        [
+            ("Bolt", "stale", 6),
+            ("Crux", "no_ticker", None),
+            ("Dune", "never_quoted", None),
+            ("Echo", "unknown_name", None),
+        ],
     ),
     "weekly_value_changes": (
         {
@@ -169,7 +182,12 @@ CASES = {
     "dividend_income": (
         SPLIT_LEDGERS,
         "account_id ex_date shares_held income",
-        [(1, date(2023, 3, 1), 10, 20), (1, date(2023, 5, 1), 15, 15), (1, date(2023, 7, 1), 11, 44), (2, date(2023, 3, 1), 1, 2)],
+        [
+            (1, date(2023, 3, 1), 10, 20),
+            (1, date(2023, 5, 1), 15, 15),
+            (1, date(2023, 7, 1), 11, 44),
+            (2, date(2023, 3, 1), 1, 2),
+        ],
     ),
     "metal_benchmark": (
         {
@@ -178,7 +196,7 @@ CASES = {
             "share_quotes": QUOTES + "1,ACM,2024-01-30,20",
             "instruments": GOLD,
             "metal_prices": "quote_date,metal,price\n2020-01-01,gold,1000\n2023-06-01,silver,20",
-            "metal_quotes": "seq,ticker,quote_date,close_price\n1,GC=F,2024-01-10,3000",
+            "metal_quotes": FUTURES + "1,GC=F,2024-01-10,3000",
             "fx_rates": RATES + "1,EURUSD=X,2024-01-10,2",
         },
         "metal net_paid unpriced_trades metal_value advantage",
