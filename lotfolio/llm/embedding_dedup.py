@@ -1,5 +1,6 @@
 """Near-duplicate embeddings: spherical-cap filters propose candidates, and exact cosines decide."""
 
+import math
 from collections.abc import Callable
 from functools import lru_cache
 from itertools import pairwise
@@ -11,11 +12,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotfolio.llm.arrays import binary_values
 from lotfolio.llm.cap_filters import CapFilters
 from lotfolio.llm.frames import staged
 from lotfolio.llm.linking import CELL_MEMBERS, Cell, link_groups, matching_cells, posting_lists
+from lotfolio.operators.relational import latest_per_key, lookup
+from lotfolio.operators.return_vectors import dot
 
 _DECODED_AT_ONCE = 1024
+_CLOSEST_FILTERS = 16
+_ROUNDING = 1e-9
 _ITEMS = "id long, size long, fingerprint binary, family long, signatures array<long>, payload binary"
 
 
@@ -60,10 +66,35 @@ def near_duplicate_vectors(
         return left.reshape(len(one.ids), -1) @ right.reshape(len(other.ids), -1).T >= min_cosine
 
     items = staged(rows.mapInArrow(describe, _ITEMS).withColumn("row_key", F.monotonically_increasing_id()))
-    groups = link_groups(items, find_tiles, verify, cell_members)
+    groups = link_groups(items, find_tiles, verify, cell_members, _cliques(items, min_cosine, cell_members // 4))
     return groups.selectExpr("id AS vec_id", "n_links", "component_id", "id <=> component_id AS kept")
 
 
+def _cliques(items: DataFrame, min_cosine: float, crowd: int) -> DataFrame | None:
+    """The cores of the filters that more than a ``crowd`` of vectors lie close to, if there are any.
+
+    Vectors within half the linking angle of one centre all link with each other, so a huge group of
+    near copies needs no comparison of its pairs.
+    """
+
+    @F.arrow_udf("array<double>")
+    def components(payloads: pa.Array) -> pa.Array:
+        values, offsets = binary_values(payloads, "<f8")
+        return pa.ListArray.from_arrays(offsets, values)
+
+    closest = items.select("row_key", F.explode(F.slice("signatures", 1, _CLOSEST_FILTERS)).alias("filter"))
+    crowded = staged(closest.groupBy("filter").count().where(F.col("count") > crowd))
+    if crowded.isEmpty():
+        return None
+    chosen = latest_per_key(lookup(closest, crowded, "filter", "inner"), ["row_key"], ["count", "filter"])
+    units = staged(chosen.join(items, "row_key").select("row_key", "filter", components("payload").alias("unit")))
+    sums = units.select("filter", F.posexplode("unit")).groupBy("filter", "pos").agg(F.sum("col").alias("sum"))
+    centres = sums.groupBy("filter").agg(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("centre"))
+    half_angle = math.cos(math.acos(min_cosine) / 2) + _ROUNDING
+    cores = lookup(units, centres, "filter").where(dot("unit", "centre") > half_angle * F.sqrt(dot("centre", "centre")))
+    return cores.select("row_key", F.xxhash64("filter").alias("clique"))
+
+
 def _items(batch: pa.RecordBatch, length: int, filters_for: Callable[[int], CapFilters]) -> pa.RecordBatch:
     """Vectors of one length in the shape that ``link_groups`` takes; the closest filter is the family."""
     values = batch["embedding"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), length)

@@ -40,21 +40,30 @@ def link_groups(
     find_tiles: Callable[[DataFrame], DataFrame],
     verify: Callable[[Cell, Cell], np.ndarray],
     cell_members: int = CELL_MEMBERS,
+    cliques: DataFrame | None = None,
 ) -> DataFrame:
     """Each item's ``row_key``, ``id`` and ``size`` with ``n_links``, ``component_id`` and ``leads``.
 
-    ``items`` is a stored table with a unique ``row_key``, an ``id``, a ``fingerprint`` that exact
-    copies share (null: links with nothing), a ``family`` (null: links with copies only), an array of
+    ``items`` is a stored table with a unique ``row_key``, an ``id``, a ``fingerprint`` that copies
+    share (null: links with nothing), a ``family`` (null: links with copies only), an array of
     ``signatures``, and the ``size`` and binary ``payload`` from which ``verify`` makes a tile's matrix
     of links. ``find_tiles`` turns rows of ``cell`` and ``signatures`` into ``cell_a`` and ``cell_b``.
     ``leads`` is true for one row of each component. An item with a null id links with nothing.
+
+    ``cliques`` may give some row keys a ``clique``, whose members are known to link with each other.
+    They are then compared with outsiders only.
     """
     labelled = items.withColumn("fingerprint", F.when(F.col("id").isNotNull(), F.col("fingerprint")))
     comparable = labelled.where("fingerprint IS NOT NULL")
-    members = staged(_with_cells(_distinct_members(comparable), cell_members))
-    placed = members.where("cell IS NOT NULL").select("row_key", "id", "copies", "cell")
-    tiles = find_tiles(placed.join(items.select("row_key", "signatures"), "row_key").select("cell", "signatures"))
-    links = staged(_verified(tiles, placed, items.select("row_key", "size", "payload"), verify))
+    members = _distinct_members(comparable)
+    if cliques is not None:
+        members = members.join(cliques, "row_key", "left").withColumn("family", F.coalesce("clique", "family"))
+    members = staged(_with_cells(members, cell_members))
+    placed = members.where("cell IS NOT NULL").drop("fingerprint", "family", "size")
+    signed = placed.join(items.select("row_key", "signatures"), "row_key")
+    tiles = find_tiles(signed.select("cell", "signatures")) if cliques is None else _tiles_around(signed, find_tiles)
+    links = _verified(tiles, placed, items.select("row_key", "size", "payload"), verify)
+    links = staged(links if cliques is None else links.union(_links_within(placed)))
     components = connected_components(links.selectExpr("id AS node_a", "root AS node_b")).toDF("id", "component")
     groups = (
         members.join(links.groupBy("row_key").agg(F.sum("links").alias("links")), "row_key", "left")
@@ -89,7 +98,8 @@ def matching_cells(probes: DataFrame, postings: DataFrame) -> DataFrame:
 
 def _distinct_members(items: DataFrame) -> DataFrame:
     first = F.min(F.struct("id", "row_key", "family", "size")).alias("first")
-    return items.groupBy("fingerprint").agg(first, F.count("*").alias("copies")).select("fingerprint", "first.*", "copies")
+    copies = items.groupBy("fingerprint").agg(first, F.count("*").alias("copies"))
+    return copies.select("fingerprint", "first.*", "copies")
 
 
 def _with_cells(members: DataFrame, cell_members: int) -> DataFrame:
@@ -102,6 +112,21 @@ def _with_cells(members: DataFrame, cell_members: int) -> DataFrame:
     return placed.unionByName(members.where("family IS NULL"), allowMissingColumns=True)
 
 
+def _tiles_around(signed: DataFrame, find_tiles: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Search with each clique as one cell, and name its real cells only in the tiles with others."""
+    found = find_tiles(signed.selectExpr("coalesce(clique, cell) AS cell", "signatures")).distinct()
+    parts = staged(signed.select("clique", "cell").dropna().distinct())
+    halves = lookup(found, parts.toDF("cell_a", "part_a"), "cell_a").where("part_a IS NULL OR cell_a != cell_b")
+    tiles = lookup(halves, parts.toDF("cell_b", "part_b"), "cell_b")
+    return tiles.selectExpr("coalesce(part_a, cell_a) AS cell_a", "coalesce(part_b, cell_b) AS cell_b")
+
+
+def _links_within(placed: DataFrame) -> DataFrame:
+    inside = placed.where("clique IS NOT NULL")
+    totals = inside.groupBy("clique").agg(F.sum("copies").alias("total"), F.min("id").alias("root"))
+    return lookup(inside, totals, "clique", "inner").selectExpr("row_key", "id", "total - copies AS links", "root")
+
+
 def _verified(tiles: DataFrame, placed: DataFrame, payloads: DataFrame, verify: Callable) -> DataFrame:
     def check(batches):
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))

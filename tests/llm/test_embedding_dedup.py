@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from lotfolio.llm import linking
 from lotfolio.llm.cap_filters import CapFilters
 from lotfolio.llm.embedding_dedup import near_duplicate_vectors
 from lotfolio.llm.queries import embedding_duplicates
@@ -71,7 +72,8 @@ def test_groups_equal_brute_force(spark, cell_members):
     chain = [centres[1]]
     for _ in range(20):
         chain.append(turned(random, chain[-1], 0.96))
-    crowd = turned(random, np.tile(centres[0], (200, 1)), 0.975)
+    hubs = [(centres[0], 0.975), (centres[0], 0.99), (turned(random, centres[0], 0.96), 0.995)]
+    crowd = np.vstack([turned(random, np.tile(hub, (90, 1)), cosine) for hub, cosine in hubs])
     vectors = np.vstack([centres, 1e200 * centres[:5], turned(random, centres, 0.949), *chain, crowd]).tolist()
     odd = [None, [], [0.0] * 32, [None] + [1.0] * 31, [float("nan")] * 32, [float("inf")] * 32, [1.0, 2.0], [2.0, 4.1]]
     rows = list(zip(random.permutation(1000).tolist(), vectors + 2 * odd))
@@ -80,6 +82,19 @@ def test_groups_equal_brute_force(spark, cell_members):
     assert bag(result, "vec_id", "n_links", "component_id", "kept") == all_pairs(rows)
 
 
+def test_a_huge_group_of_near_copies_is_linked_with_few_comparisons(spark, monkeypatch):
+    def counting(tiles, *arguments):
+        compared.append(tiles.distinct().count())
+        return verified(tiles, *arguments)
+
+    compared, verified = [], linking._verified
+    monkeypatch.setattr(linking, "_verified", counting)
+    vector = "transform(sequence(1, 32), axis -> sin(axis) + hash(id, axis) / 3e10) AS embedding"
+    result = near_duplicate_vectors(spark.range(6400).selectExpr("id AS vec_id", vector), cell_members=64)
+    assert bag(result, "n_links", "component_id") == Counter({(6399, 0): 6400})
+    assert compared[0] < 0.05 * (6400 / 64) ** 2
+
+
 def test_query_equals_brute_force_on_the_sample(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/embeddings.parquet", columns=["vec_id", "embedding"])
     assert bag(embedding_duplicates(spark, sample_dir), "*") == all_pairs(list(zip(*table.to_pydict().values())))
