@@ -46,9 +46,8 @@ def importance_resample(
     weighed = with_measures(rows, prepare, "log_weight double").drop("text")
     weighed = written_out(weighed.withColumn("row_key", F.monotonically_increasing_id()))
     order = [(F.col("log_weight") + F.col("noise")).desc(), "doc_id", "row_key"]
-    rank = F.col("total_before") + 1
-    ranked = with_total_before(weighed, order, F.lit(1))
-    return ranked.select("doc_id", "log_weight", rank.alias("rank"), (rank <= round(share * weighed.count())).alias("kept"))
+    ranked = with_total_before(weighed, order, F.lit(1)).selectExpr("doc_id", "log_weight", "total_before + 1 AS rank")
+    return ranked.withColumn("kept", F.col("rank") <= round(share * weighed.count()))
 
 
 def bucket_counts(docs: DataFrame, bucket_bits: int) -> np.ndarray:

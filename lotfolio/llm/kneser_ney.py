@@ -104,7 +104,8 @@ def _bigram_level(bigrams: DataFrame, class_ratio: float) -> tuple[pd.DataFrame,
     discounts = _DISCOUNT, _explained(F.col("ordinary"), class_ratio)
     own = [F.greatest(F.col(name) - discount, F.lit(0.0)).alias(name) for name, discount in zip(CLASSES, discounts)]
     kept = _local(bigrams.select("context", "word", *own).where("ordinary + toxic > 0"), "context")
-    totals = bigrams.groupBy("context").agg(*(F.sum(name).alias(name) for name in CLASSES), F.sum(sum(own)).alias("own"))
+    sums = [F.sum(name).alias(name) for name in CLASSES]
+    totals = bigrams.groupBy("context").agg(*sums, F.sum(sum(own)).alias("own"))
     totals = _local(totals.where("own > 0").drop("own"), "context").clip(lower=1)
     pairs = kept[CLASSES] / totals.loc[kept.index].to_numpy()
     keys = _pair_keys(kept.index.to_numpy(), kept.word.to_numpy())

@@ -70,8 +70,8 @@ def _bigram_counts(examples: DataFrame) -> DataFrame:
 
     Counting the distinct words before a bigram keeps a much-copied passage from deciding its class.
     """
-    bigram = "context", "word", "stem"
-    trigrams = trigram_rows(examples).groupBy(*bigram, "before", "label").agg(F.expr("bit_or(shiftleft(1, fold)) AS folds"))
+    bigram, folds = ("context", "word", "stem"), F.expr("bit_or(shiftleft(1, fold)) AS folds")
+    trigrams = trigram_rows(examples).groupBy(*bigram, "before", "label").agg(folds)
     counts = (
         F.count_if((F.col("label") == label) & (F.col("folds") != 1 << fold)).alias(f"{name}_without_{fold}")
         for label, name in enumerate(CLASSES)

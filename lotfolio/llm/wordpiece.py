@@ -125,7 +125,8 @@ class _Matcher:
             counts[words[complete]] = popped[complete]
             targets = self._edge_index.get_indexer(nodes * _SYMBOLS + read)
             moved = targets != _NOWHERE
-            places, popped, nodes = places + moved, popped + pops[nodes] * ~moved, np.where(moved, targets, failures[nodes])
+            places, popped = places + moved, popped + pops[nodes] * ~moved
+            nodes = np.where(moved, targets, failures[nodes])
             running = np.flatnonzero(nodes != _NOWHERE)
             words, places, popped, nodes = words[running], places[running], popped[running], nodes[running]
         for word, place, node, so_far in zip(words, places, nodes.tolist(), popped):
