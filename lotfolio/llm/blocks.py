@@ -7,23 +7,25 @@ the answers by block. However frequent a key is, its range hears of it once per
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from lotfolio.llm.arrays import offsets_of, run_offsets
+from lotfolio.llm.arrays import binary_array, binary_values, run_offsets
 from lotfolio.llm.frames import BATCH_BYTES, named, text_slices
 from lotfolio.runtime import checkpoint
 
 PARCELS = "block long, key_range long, keys binary, counts binary"
 ANSWERS = "block long, key_range long, counts binary"
 _KEY_VALUES_PER_BYTE = 16
+_SHORT_BYTES = 128
+_UNCOMPRESSED = "="  # No Zstandard frame starts with this byte.
 
 BlockWork = Callable[[int, pa.Table, pa.Table], pa.Table]
 
@@ -119,25 +121,47 @@ def _open(stored: pa.Table) -> tuple[int, pa.Table]:
     return stored["block"][0].as_py(), reader.read_all()
 
 
+def compressed(column: pa.Array, arrange: Callable[[bytes], bytes] = bytes) -> pa.Array:
+    """Compress the long values of a binary column, each after ``arrange``.
+
+    A huge corpus has so many ranges that parcels are short. Those are only tagged, all at once, and
+    cost no more than the rows of an ordinary shuffle.
+    """
+    is_long, compressor = pc.greater(pc.binary_length(column), _SHORT_BYTES), zstandard.ZstdCompressor(level=1)
+    frames = [compressor.compress(arrange(value)) for value in column.filter(is_long).to_numpy(zero_copy_only=False)]
+    tagged = pc.binary_replace_slice(column, 0, 0, _UNCOMPRESSED)
+    return pc.replace_with_mask(tagged, is_long, pa.array(frames, pa.binary()))
+
+
+def expanded(column: pa.ChunkedArray, restore: Callable[[bytes], bytes] = bytes) -> pa.Array:
+    """The inverse of ``compressed``."""
+    column, decompressor = column.combine_chunks(), zstandard.ZstdDecompressor()
+    is_frame = pc.invert(pc.starts_with(column, _UNCOMPRESSED))
+    frames = column.filter(is_frame).to_numpy(zero_copy_only=False)
+    values = pa.array([restore(decompressor.decompress(frame)) for frame in frames], column.type)
+    return pc.replace_with_mask(pc.binary_replace_slice(column, 0, 1, ""), is_frame, values)
+
+
 def pack(values: np.ndarray, offsets: np.ndarray, ascending: bool = False) -> pa.Array:
     """Compress each segment of 64-bit integers, byte plane by byte plane; ``ascending`` ones as differences."""
-    compressor, packed = zstandard.ZstdCompressor(level=1), []
-    for start, end in pairwise(offsets.tolist()):
-        segment = values[start:end].astype("<u8")
+
+    def to_planes(segment: bytes) -> bytes:
+        numbers = np.frombuffer(segment, "<u8").copy()
         if ascending:
-            segment[1:] -= segment[:-1].copy()
-        packed.append(compressor.compress(segment.view(np.uint8).reshape(-1, 8).T.tobytes()))
-    return pa.array(packed, pa.binary())
+            numbers[1:] -= numbers[:-1]
+        return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+    return compressed(binary_array(values.astype("<u8"), offsets), to_planes)
 
 
 def unpack(column: pa.ChunkedArray, ascending: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The inverse of ``pack``: all values, as signed integers, and the offsets of the segments."""
-    decompressor, segments = zstandard.ZstdDecompressor(), []
-    for packed in column.to_pylist():
-        planes = np.frombuffer(decompressor.decompress(packed), np.uint8).reshape(8, -1)
-        segment = np.ascontiguousarray(planes.T).view("<i8").ravel()
-        segments.append(segment.cumsum() if ascending else segment)
-    return np.concatenate([*segments, np.empty(0, np.int64)]), offsets_of(np.fromiter(map(len, segments), np.int64))
+
+    def from_planes(planes: bytes) -> bytes:
+        segment = np.frombuffer(planes, np.uint8).reshape(8, -1).T.tobytes()
+        return np.frombuffer(segment, "<u8").cumsum().tobytes() if ascending else segment
+
+    return binary_values(expanded(column, from_planes), "<i8")
 
 
 def parcels(block: int, space: KeySpace, keys: np.ndarray, **values: np.ndarray) -> pa.Table:

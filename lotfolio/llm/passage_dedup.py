@@ -10,22 +10,19 @@ and travel together as one *fragment* of text.
 3. Send the positions of the other windows back to their documents, and cut them out.
 """
 
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotfolio.llm.arrays import GOLDEN, binary_array, eights, even_slices, mix, offsets_of, ranges, run_offsets
-from lotfolio.llm.blocks import Blocks, KeySpace, corpus_counts, counts_of, pack, unpack
+from lotfolio.llm.blocks import Blocks, KeySpace, compressed, corpus_counts, counts_of, expanded, pack, unpack
 from lotfolio.llm.frames import BATCH_BYTES
 from lotfolio.llm.suffix_sort import sort_suffixes
-from lotfolio.llm.texts import Texts, padded, span_hashes
+from lotfolio.llm.texts import Texts, span_hashes
 
 _ADDED = "n_bytes long, removed_spans array<struct<start long, length long>>, kept_bytes binary"
 _MARKS = "block long, starts binary, sources binary"
@@ -140,7 +137,7 @@ def _first_copies(data: np.ndarray, fragments: _Fragments, length: int) -> np.nd
     firsts = np.empty(numbers[-1], np.int64)
     lanes = (fragments.keys % _LANES).astype(np.uint8)
     for part in even_slices(np.bincount(lanes, fragments.windows).astype(np.int64), _SORTED_AT_ONCE):
-        chosen = np.flatnonzero((lanes >= part.start) & (lanes <= part.stop - 1))
+        chosen = np.flatnonzero((lanes >= part.start) & (lanes < part.stop))
         starts, windows, ids, _ = fragments.take(chosen)
         order, tied = sort_suffixes(data, ranges(starts, windows), length)
         sorted_ids, sorted_numbers = np.repeat(ids, windows)[order], ranges(numbers[chosen], windows)[order]
@@ -151,7 +148,9 @@ def _first_copies(data: np.ndarray, fragments: _Fragments, length: int) -> np.nd
     return firsts
 
 
-def _thin_out(block: int, data: np.ndarray, hot: _Fragments, length: int, space: KeySpace) -> tuple[_Fragments, pa.Table]:
+def _thin_out(
+    block: int, data: np.ndarray, hot: _Fragments, length: int, space: KeySpace
+) -> tuple[_Fragments, pa.Table]:
     """Reduce a block's hot windows to one copy of each, and two rows of marks that settle the other copies.
 
     Copies in a later document are repeats. Those in the same document share the fate of their source.
@@ -174,17 +173,17 @@ def _thin_out(block: int, data: np.ndarray, hot: _Fragments, length: int, space:
 def _fragment_parcels(block: int, data: np.ndarray, fragments: _Fragments, length: int, space: KeySpace) -> pa.Table:
     fragments = fragments.take(np.lexsort((fragments.starts, space.range_of(fragments.keys))))
     key_ranges, sizes = space.range_of(fragments.keys), fragments.windows + length - 1
-    offsets, compressor = run_offsets(key_ranges), zstandard.ZstdCompressor(level=1)
-    texts = [data[ranges(fragments.starts[first:end], sizes[first:end])] for first, end in pairwise(offsets)]
+    offsets = run_offsets(key_ranges)
+    text = [data[ranges(fragments.starts[part], sizes[part])] for part in even_slices(sizes, _SORTED_AT_ONCE)]
     return pa.table(
         {
-            "block": np.full(len(texts), block),
+            "block": np.full(len(offsets) - 1, block),
             "key_range": key_ranges[offsets[:-1]],
             "starts": pack(fragments.starts, offsets, ascending=True),
             "windows": pack(fragments.windows, offsets),
             "ids": pack(fragments.ids, offsets, ascending=True),
             "lanes": pack(fragments.keys % _LANES, offsets),
-            "text": pa.array(map(compressor.compress, texts), pa.binary()),
+            "text": compressed(binary_array(np.concatenate([data[:0], *text]), offsets_of(sizes)[offsets])),
         }
     )
 
@@ -193,11 +192,11 @@ def _mark_repeats(received: pa.Table, length: int) -> pa.Table:
     """Tell each block which of the windows that it sent to this range a smaller id holds too."""
     settled = received.filter(received["text"].is_null()).select(["block", "starts", "sources"])
     dealt = received.filter(received["text"].is_valid())
-    text = b"".join(map(zstandard.ZstdDecompressor().decompress, dealt["text"].to_pylist()))
+    text = Texts.of(expanded(dealt["text"])).data
     (windows, offsets), ids = unpack(dealt["windows"]), unpack(dealt["ids"], ascending=True)[0]
     fragments = _Fragments(offsets_of(windows + length - 1)[:-1], windows, ids, unpack(dealt["lanes"])[0])
     window_ids = np.repeat(ids, windows)
-    firsts = _first_copies(padded(np.frombuffer(text, np.uint8)), fragments, length)
+    firsts = _first_copies(text, fragments, length)
     repeats = np.flatnonzero(window_ids > window_ids[firsts])
     starts = ranges(unpack(dealt["starts"], ascending=True)[0], windows)[repeats]
     by_parcel = np.searchsorted(repeats, offsets_of(windows)[offsets])
