@@ -18,10 +18,15 @@ from lotfolio.sources.database import session_database
 from lotfolio.sources.tables import ParquetTables, Tables
 
 
-def metal_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None) -> DataFrame:
-    """Upsert three years of euro prices into a stored copy of the metal history, and read it back."""
-    output = output_folder(spark, output)
-    return _refresh(ParquetTables(spark, data_dir), market_data.metal_history_table(spark, output), output, as_of)
+def metal_refresh(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None, use_defaults: bool = False
+) -> DataFrame:
+    """Upsert three years of euro prices into a stored copy of the metal history, and read it back.
+
+    With ``use_defaults``, quotes and rates alone start a history of the standard metals.
+    """
+    tables, output = ParquetTables(spark, data_dir, use_defaults), output_folder(spark, output)
+    return _refresh(tables, market_data.metal_history_table(spark, output), output, as_of)
 
 
 def metal_refresh_database(

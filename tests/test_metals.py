@@ -50,7 +50,7 @@ def test_quotes_and_rates_alone_start_a_history_of_the_standard_metals(spark, tm
     for name in ("metal_quotes", "fx_rates"):
         add_file(tmp_path, name, METALS[name])
     expected = frame(spark, "metal_prices", REFRESHED_METAL_PRICES).where("load_date = '2024-01-30'")
-    assert_same_table(metal_refresh(spark, tmp_path), expected)
+    assert_same_table(metal_refresh(spark, tmp_path, use_defaults=True), expected)
 
 
 def test_three_years_before_a_leap_day_is_the_end_of_february():
