@@ -89,12 +89,14 @@ class Blocks:
         return self.whole_keys._replace(bits=max(32, (self.text_bytes * _KEY_VALUES_PER_BYTE).bit_length()))
 
     def map(self, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Call ``work(block, docs)`` for every block."""
+        """Call ``work(block, docs)`` for every block, where it lies."""
 
-        def opened(stored):
-            return work(*_open(stored))
+        def opened(batches):
+            for batch in batches:
+                for row in range(len(batch)):
+                    yield from work(*_open(batch[row:])).to_batches()
 
-        return self.rows.groupBy("block").applyInArrow(opened, schema)
+        return self.rows.mapInArrow(opened, schema)
 
     def map_with(self, mail: DataFrame, work: BlockWork, schema: StructType | str) -> DataFrame:
         """Call ``work(block, docs, rows)`` for every block, with the rows of ``mail`` that name it in ``block``."""
@@ -116,7 +118,7 @@ class Blocks:
         return result.select(*own, *names)
 
 
-def _open(stored: pa.Table) -> tuple[int, pa.Table]:
+def _open(stored: pa.Table | pa.RecordBatch) -> tuple[int, pa.Table]:
     reader = pa.ipc.open_stream(stored["docs"][0].as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False))
     return stored["block"][0].as_py(), reader.read_all()
 

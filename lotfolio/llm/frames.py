@@ -2,12 +2,13 @@
 
 import os
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotfolio.llm.arrays import even_slices
@@ -79,15 +80,21 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder, and let Spark free the shuffles behind them at once."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free each action's shuffle files at once, instead of at some later garbage collection."""
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        return written_out(rows)
+        yield
     finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder, and free the shuffles behind them."""
+    with freeing_shuffles(rows.sparkSession):
+        return written_out(rows)
 
 
 def with_total_before(rows: DataFrame, order: Sequence[Column | str], weight: Column) -> DataFrame:
@@ -103,4 +110,5 @@ def with_total_before(rows: DataFrame, order: Sequence[Column | str], weight: Co
     within = Window.partitionBy("stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # There is one start per shuffle partition.
     placed = ranged.join(F.broadcast(starts), "stretch")
-    return placed.withColumn("total_before", F.col("total_before") + F.sum(weight).over(within) - weight).drop("stretch")
+    total_before = F.col("total_before") + F.sum(weight).over(within) - weight
+    return placed.withColumn("total_before", total_before).drop("stretch")

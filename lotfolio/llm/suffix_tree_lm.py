@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lotfolio.llm.arrays import mix, segment_sums
 from lotfolio.llm.blocks import ANSWERS, PARCELS, Blocks, answers, counts_of, parcels, unpack
-from lotfolio.llm.frames import BATCH_BYTES, staged
+from lotfolio.llm.frames import BATCH_BYTES, freeing_shuffles, staged
 from lotfolio.llm.texts import END, Texts
 
 SMOOTHING = 0.1
@@ -151,7 +151,8 @@ def _longer_contexts(levels: list[_Level], least: int) -> pd.DataFrame:
 
 
 def _per_context(pairs: DataFrame, value: Column, n_contexts: int) -> np.ndarray:
-    rows, sums = pairs.groupBy("context").agg(F.sum(value)).toArrow().columns
+    with freeing_shuffles(pairs.sparkSession):
+        rows, sums = pairs.groupBy("context").agg(F.sum(value)).toArrow().columns
     return np.bincount(rows.to_numpy(), sums.to_numpy(), n_contexts)
 
 
@@ -194,7 +195,8 @@ def _pruned(levels: list[_Level], min_divergence: float) -> list[_Level]:
 
 def _scores(blocks: Blocks, levels: list[_Level]) -> DataFrame:
     """Have each block ask for the counts along its tokens' paths through the tree, and interpolate them."""
-    space, n_train, n_outcomes = blocks.whole_keys, *(int(levels[0].contexts.at[0, name]) for name in ("total", "escapes"))
+    space = blocks.whole_keys
+    n_train, n_outcomes = (int(levels[0].contexts.at[0, name]) for name in ("total", "escapes"))
     tree = blocks.rows.sparkSession.sparkContext.broadcast([level.contexts for level in levels[1:]])
 
     def ask(block, docs):
@@ -234,4 +236,4 @@ def _scores(blocks: Blocks, levels: list[_Level]) -> DataFrame:
     model = reduce(DataFrame.union, tables).selectExpr("key_range", "symbol ^ salt AS key", "count")
     asked = blocks.map(ask, "block long, key_range long, keys binary")
     found = asked.groupBy("key_range").cogroup(model.groupBy("key_range")).applyInArrow(look_up, ANSWERS)
-    return blocks.map_with(found, score, _SCORES)
+    return blocks.map_with(staged(found), score, _SCORES)
