@@ -1,23 +1,25 @@
 """Byte-level BPE encoding and decoding, with merges taken from a hierarchical-bitmap rank queue."""
 
 import base64
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from lotfolio.llm.arrays import binary_array, binary_values, offsets_of
+from lotfolio.llm.arrays import binary_array, binary_values
 from lotfolio.llm.frames import TextMeasure, with_measures
 from lotfolio.llm.texts import Spans, Texts
-from lotfolio.llm.word_cache import ID_TYPE, cached, encode_spans
+from lotfolio.llm.word_cache import ID_TYPE, cached, encode_each, encode_spans
 
 # The split pattern of the GPT-2 vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The first bytes of the UTF-8 forms of white space beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_LOSSLESS = "surrogateescape"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -32,27 +34,48 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     Each match of ``SPLIT_PATTERN`` is encoded by itself, and no token is special. The time grows about
     linearly with the length of a match. A null or empty text has no ids. Nothing is shuffled.
     """
+    return with_measures(docs, _encoder(docs.sparkSession, ranks), "n_tokens long, ids binary")
+
+
+def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """Add ``decoded``, the bytes that the binary ``ids`` stand for. Null ids give none; an unknown id is an error."""
+    return with_measures(encoded, _decoder(encoded.sparkSession, ranks), "decoded binary", source="ids")
+
+
+def encode_and_decode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """``encode`` followed by ``decode``, with one Python worker per task instead of two."""
+    encoder, decoder = _encoder(docs.sparkSession, ranks), _decoder(docs.sparkSession, ranks)
+
+    def prepare() -> TextMeasure:
+        to_ids, to_bytes = encoder(), decoder()
+
+        def measure(texts: Texts) -> dict:
+            encoded = to_ids(texts)
+            return encoded | to_bytes(Texts.of(encoded["ids"]))
+
+        return measure
+
+    return with_measures(docs, prepare, "n_tokens long, ids binary, decoded binary")
+
+
+def _encoder(spark: SparkSession, ranks: Mapping[bytes, int]) -> Callable[[], TextMeasure]:
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("A byte-level vocabulary must hold all 256 bytes")
-    shipped = docs.sparkSession.sparkContext.broadcast((dict(ranks), {}, {}))
+    shipped = spark.sparkContext.broadcast((dict(ranks), {}, {}))
 
     def prepare() -> TextMeasure:
         known, chunk_store, match_store = shipped.value
         queue, pattern = RankQueue(max(known.values()) + 1), regex.compile(SPLIT_PATTERN)
-
-        def merged(matches: pa.Array) -> pa.Array:
-            ids, ends = [], [0]
-            for match in matches.to_pylist():
-                ids += merge_bytes(match, known, queue)
-                ends.append(len(ids))
-            return binary_array(np.array(ids, ID_TYPE), np.array(ends))
+        merged = cached(partial(encode_each, encode=lambda match: merge_bytes(match, known, queue)), match_store)
 
         def split_and_merged(chunks: pa.Array) -> pa.Array:
-            found = [pattern.findall(chunk.decode(errors="surrogateescape")) for chunk in chunks.to_pylist()]
-            flat = [match.encode(errors="surrogateescape") for matches in found for match in matches]
-            matches = pa.array(flat, pa.binary()).dictionary_encode()
-            ids, offsets = binary_values(cached(merged, match_store)(matches.dictionary).take(matches.indices), ID_TYPE)
-            return binary_array(ids, offsets[offsets_of(np.fromiter(map(len, found), np.int64))])
+            found, ends = [], [0]
+            for chunk in chunks.to_numpy(zero_copy_only=False):
+                found += [match.encode(errors=_LOSSLESS) for match in pattern.findall(chunk.decode(errors=_LOSSLESS))]
+                ends.append(len(found))
+            matches = pa.array(found, pa.binary()).dictionary_encode()
+            ids, offsets = binary_values(merged(matches.dictionary).take(matches.indices), ID_TYPE)
+            return binary_array(ids, offsets[ends])
 
         def measure(texts: Texts) -> dict:
             ids, offsets = encode_spans(_chunks(texts), cached(split_and_merged, chunk_store))
@@ -60,28 +83,22 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
         return measure
 
-    return with_measures(docs, prepare, "n_tokens long, ids binary")
+    return prepare
 
 
-def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
-    """Add ``decoded``, the bytes that the binary ``ids`` stand for. Null ids give no bytes; an unknown id is an error."""
+def _decoder(spark: SparkSession, ranks: Mapping[bytes, int]) -> Callable[[], TextMeasure]:
     by_id = {rank: token for token, rank in ranks.items()}
-    shipped = encoded.sparkSession.sparkContext.broadcast([by_id.get(rank) for rank in range(max(by_id) + 2)])
-
-    def prepare() -> TextMeasure:
-        vocabulary = pa.array(shipped.value, pa.binary())
+    shipped = spark.sparkContext.broadcast(pa.array(map(by_id.get, range(max(by_id) + 2)), pa.binary()))
 
-        def measure(packed: Texts) -> dict:
-            ids = packed.data[: packed.offsets[-1]].view(ID_TYPE)
-            tokens = vocabulary.take(np.minimum(ids, len(vocabulary) - 1))
-            if tokens.null_count or (packed.offsets % ids.itemsize).any():
-                raise ValueError("The ids do not belong to this vocabulary")
-            data, offsets = binary_values(tokens)
-            return {"decoded": binary_array(data, offsets[packed.offsets // ids.itemsize])}
-
-        return measure
+    def measure(packed: Texts) -> dict:
+        ids = packed.data[: packed.offsets[-1]].view(ID_TYPE)
+        tokens = shipped.value.take(np.minimum(ids, len(shipped.value) - 1))
+        if tokens.null_count or (packed.offsets % ids.itemsize).any():
+            raise ValueError("The ids do not belong to this vocabulary")
+        data, offsets = binary_values(tokens)
+        return {"decoded": binary_array(data, offsets[packed.offsets // ids.itemsize])}
 
-    return with_measures(encoded, prepare, "decoded binary", source="ids")
+    return lambda: measure
 
 
 class RankQueue:

@@ -97,8 +97,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's number of byte-level BPE tokens, and digests of the ids and of their decoding."""
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizers))
-    decoded = byte_bpe.decode(byte_bpe.encode(_texts(spark, folder), ranks).drop("text"), ranks)
-    return decoded.selectExpr("doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256")
+    decoded = byte_bpe.encode_and_decode(_texts(spark, folder), ranks)
+    digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
+    return decoded.select("doc_id", "n_tokens", *digests)
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,16 +1,16 @@
 """Tokenize each distinct word once, instead of each of its occurrences."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lotfolio.llm.arrays import binary_values
+from lotfolio.llm.arrays import binary_array, binary_values
 from lotfolio.llm.texts import Spans
 
 ID_TYPE = "<u4"
-_CACHE_BYTES = 48 << 20
+_CACHE_BYTES = 64 << 20
 
 WordEncoder = Callable[[pa.Array], pa.Array]
 """Turns a binary array of distinct words into a binary array of their ids."""
@@ -32,6 +32,7 @@ def cached(encode: WordEncoder, store: dict) -> WordEncoder:
             slots[slots < 0] = len(asked) + np.arange(len(new))
             ids = pa.concat_arrays([store["ids"], encode(new)])
             store.update(words=pa.concat_arrays([store["words"], new]), ids=ids)
+            pa.default_memory_pool().release_unused()
         return store["ids"].take(slots)
 
     return encode_with_cache
@@ -42,3 +43,12 @@ def encode_spans(spans: Spans, encode: WordEncoder) -> tuple[np.ndarray, np.ndar
     words, occurrences = spans.distinct()
     ids, offsets = binary_values(encode(words).take(occurrences), ID_TYPE)
     return ids, offsets[spans.offsets]
+
+
+def encode_each(words: pa.Array, encode: Callable[[bytes], Iterable[int]]) -> pa.Array:
+    """The binary ids of each value of a binary array."""
+    ids, ends = [], [0]
+    for word in words.to_numpy(zero_copy_only=False):
+        ids += encode(word)
+        ends.append(len(ids))
+    return binary_array(np.array(ids, ID_TYPE), np.array(ends))
