@@ -8,14 +8,14 @@ popularity in any of the account's circles. All purchases count, and the work is
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotfolio.functions.dates import day_literal
 from lotfolio.operators.ordered import numbered
 from lotfolio.operators.relational import lookup, top_per_key
 from lotfolio.operators.trades import PER_ACCOUNT, dated
-from lotfolio.runtime import written_out
+from lotfolio.runtime import group_rows, parallelism, written_out
 
 _EVERYBODY = 0
 _DOUBT = 10  # Counted as further members of every circle, so that small circles have little say.
@@ -36,9 +36,9 @@ def recommend_assets(buys: DataFrame, before: date, places: int = 10, circles: i
         )
     )
     members = accounts.select("account_id", "assets", F.explode("circles").alias("circle"))
-    wanted = members.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("assets") + places))).hint("merge")
     scored = (
-        wanted.join(_charts(lookup(owned, accounts, "account_id"), members), ["circle", "rank"])
+        _wanted_ranks(members, F.col("assets") + places)
+        .join(_charts(lookup(owned, accounts, "account_id"), members), ["circle", "rank"])
         .groupBy(*PER_ACCOUNT)
         .agg(F.max("popularity").alias("score"))
         .join(owned, list(PER_ACCOUNT), "left_anti")
@@ -47,6 +47,15 @@ def recommend_assets(buys: DataFrame, before: date, places: int = 10, circles: i
     return ranked.select("account_id", "place", "asset", "score")
 
 
+def _wanted_ranks(members: DataFrame, last_rank: Column) -> DataFrame:
+    """A row for each ``rank`` up to a member's last, made in stretches that spread a very wide account over tasks."""
+    stretch = group_rows(members.sparkSession)
+    starts = members.withColumn("start", F.explode(F.sequence(F.lit(1), last_rank, F.lit(stretch))))
+    ranks = F.sequence("start", F.least(F.col("start") + stretch - 1, last_rank))
+    spread = starts.repartition(parallelism(members.sparkSession), "account_id", "start")
+    return spread.withColumn("rank", F.explode(ranks)).hint("merge")
+
+
 def _charts(owned: DataFrame, members: DataFrame) -> DataFrame:
     """Each circle's assets with their ``popularity``, the share of members who bought them, and their ``rank``."""
     by_circle = owned.withColumn("circle", F.explode("circles")).groupBy("circle", "asset")
