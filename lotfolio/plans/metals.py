@@ -126,6 +126,5 @@ def _market(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def _refresh(tables: Tables, history: Target, output: str, as_of: date) -> DataFrame:
-    history.seed(tables["metal_prices"])
     market_data.run_metal_refresh(tables, history, output, as_of)
     return history.read()

@@ -114,8 +114,9 @@ class _Folder:
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
             .parquet(folder, partitionBy=["part"] if self.partitioned_by else None)
         )
-        for emptied in {f"part={part}" for part in parts if part}.difference(names_in(self.spark, folder)):
-            make_folder(self.spark, f"{folder}/{emptied}")
+        if expected := {f"part={part}" for part in parts if part}:
+            for emptied in expected.difference(names_in(self.spark, folder)):
+                make_folder(self.spark, f"{folder}/{emptied}")
         if [write[0] for write in self._writes()[-1:]] != [write[0] for write in after[-1:]]:
             raise ConcurrentWriteError(f"{self.path} was written by someone else meanwhile; nothing was changed.")
         make_marker(self.spark, f"{folder}/{_FINISHED}")

@@ -95,7 +95,7 @@ def test_a_pooled_valuation_needs_only_the_essential_ledger_columns(spark, examp
 def test_an_absent_table_is_an_error_unless_defaults_are_asked_for(spark, tmp_path):
     for name in ("metal_quotes", "fx_rates"):
         add_file(tmp_path, name, METALS[name])
-    with pytest.raises(PySparkException, match="metal_prices"):
+    with pytest.raises(PySparkException, match="instruments.parquet"):
         metal_refresh(spark, tmp_path, output=tmp_path / "output")
     assert not (tmp_path / "output").exists()
     locations = ["--input", str(tmp_path), "--output", str(tmp_path / "output")]
