@@ -124,16 +124,18 @@ def _shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
 def _describe(shingles: np.ndarray, counts: np.ndarray, min_percent: int) -> tuple:
     """A set's fingerprint and, if it can link with a different set, its family, prefix and shared shingles.
 
-    Shingles that no other document has head the prefix but match nothing, so they are left out.
+    Shingles that no other document has head the prefix but match nothing, so they are left out. Sets
+    of one size that differ only in those relate alike to all others. If they also link with each other,
+    as filled-in copies of a template do, they share a fingerprint and are searched as one.
     """
     if not len(shingles):
         return None, None, None, None
-    fingerprint, is_shared = xxhash.xxh3_128_digest(shingles), counts > 1
-    needed = -(-len(shingles) * min_percent // 100)
-    spare = np.count_nonzero(is_shared) - needed
-    if spare < 0 or needed < _OVERLAP:
+    size, shared, counts = len(shingles), shingles[counts > 1].view(np.int64), counts[counts > 1]
+    links_with_twins = 100 * len(shared) >= min_percent * (2 * size - len(shared))
+    fingerprint = xxhash.xxh3_128_digest(shared if links_with_twins else shingles, seed=size)
+    needed = -(-size * min_percent // 100)
+    if (spare := len(shared) - needed) < 0 or needed < _OVERLAP:
         return fingerprint, None, None, None
-    shared, counts = shingles[is_shared].view(np.int64), counts[is_shared]
     rarest = np.argsort(counts, kind="stable")[: spare + _OVERLAP]
     # Near copies differ in their rarest shingles, but agree on the first that is about as common as the last.
     family = shared[rarest[np.argmax(2 * counts[rarest] > counts[rarest[-1]])]]

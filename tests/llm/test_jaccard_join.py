@@ -47,6 +47,7 @@ def corpus_of_variants():
     hub, chain = prose(rng, 100), prose(rng, 150).split()
     texts += [edited(rng, hub, rng.randint(0, 2)) for _ in range(90)]
     texts += [" ".join(chain[start : start + 60]) for start in range(0, 90, 3)]
+    texts += [f"{hub} {' '.join(f'own{n}-{k}' for k in range(n % 15))}" for n in range(45)]
     rows = list(zip(rng.sample(range(-1000, 1000), len(texts)), texts))
     return [*rows, *rows[30:35], (None, hub)]
 
@@ -72,6 +73,13 @@ def test_query_equals_brute_force_on_the_sample(spark, sample_dir):
     assert bag(shingle_jaccard_groups(spark, sample_dir), *COLUMNS) == expected
 
 
+def test_a_huge_group_of_filled_in_templates_needs_no_comparison_of_its_pairs(spark):
+    template = prose(random.Random(2), 60)
+    docs = spark.range(60_000).selectExpr("id AS doc_id", f"if(id % 3 = 0, concat('{template} ', id), hex(id)) AS text")
+    groups = near_duplicate_groups(docs).selectExpr("n_links", "component_id = 0 AS in_group")
+    assert bag(groups, "*") == Counter({(19_999, True): 20_000, (0, False): 40_000})
+
+
 def test_boundary_rises_with_the_length_of_the_inverted_lists(spark):
     def boundary(list_length):
         signed = spark.range(120).selectExpr("id AS cell", "if(id < 60, 2, 12) AS prefix")
