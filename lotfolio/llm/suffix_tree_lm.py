@@ -38,7 +38,8 @@ class _Level(NamedTuple):
     """The contexts of one length, and a table of each ``context`` and ``symbol`` with their ``count``.
 
     ``contexts`` has a hash ``key``, the row of the ``parent`` suffix one level up, the ``total`` count,
-    and the ``escapes`` that it gives up. A pair's key is the key of the longer context that it spells.
+    the ``singles`` that follow it only once, and the ``escapes`` that it gives up. A pair's key is the
+    key of the longer context that it spells.
     """
 
     contexts: pd.DataFrame
@@ -79,9 +80,11 @@ def score_with_suffix_tree(
         if candidates.empty:
             break
         pairs = staged(_pair_counts(blocks, [level.contexts for level in levels[1:]] + [candidates]))
-        kept_counts = _per_context(pairs, F.col("count") - 1, len(candidates))
-        levels.append(_Level(candidates.assign(escapes=candidates.total - kept_counts), pairs))
-    return _scores(blocks, _pruned(levels, min_divergence))
+        listed = _collected(pairs.groupBy("context").agg(F.count("*").alias("words"), F.sum("count").alias("total")))
+        listed = listed.set_index("context").reindex(candidates.index, fill_value=0)
+        singles = candidates.total - listed.total
+        levels.append(_Level(candidates.assign(singles=singles, escapes=singles + listed.words), pairs))
+    return _scores(blocks, _pruned(levels, min_divergence, blocks.whole_keys.n_ranges))
 
 
 def _tokens(docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -150,40 +153,47 @@ def _longer_contexts(levels: list[_Level], least: int) -> pd.DataFrame:
     return longer.sort_values(["total", "key"], ascending=False, ignore_index=True)
 
 
-def _per_context(pairs: DataFrame, value: Column, n_contexts: int) -> np.ndarray:
-    with freeing_shuffles(pairs.sparkSession):
-        rows, sums = pairs.groupBy("context").agg(F.sum(value)).toArrow().columns
-    return np.bincount(rows.to_numpy(), sums.to_numpy(), n_contexts)
+def _collected(per_context: DataFrame) -> pd.DataFrame:
+    with freeing_shuffles(per_context.sparkSession):
+        return per_context.toArrow().to_pandas()
 
 
-def _with_contexts(level: _Level, **columns: pd.Series | np.ndarray) -> DataFrame:
-    """The level's pairs, each beside these columns of its context."""
-    contexts = pa.table({"context": level.contexts.index.to_numpy(np.int64), **columns})
-    return level.pairs.join(F.broadcast(level.pairs.sparkSession.createDataFrame(contexts)), "context")
-
-
-def _divergences(levels: list[_Level]) -> Iterator[np.ndarray]:
+def _divergences(levels: list[_Level], n_groups: int) -> Iterator[np.ndarray]:
     """For each context below the root, its count times the Kullback-Leibler divergence from its suffix.
 
     Each occurrence is predicted with itself left out, or sparse contexts would pass on noise alone.
+    The pairs of all levels meet by symbol, and a symbol has at most one pair per context.
     """
-    (root,) = levels[0].contexts.itertuples()
-    chance = (F.col("count") - 1 + SMOOTHING) / (root.total - 1 + SMOOTHING * root.escapes)
-    predicted = levels[0].pairs.withColumn("chance", chance)
-    for level in levels[1:]:
-        contexts = level.contexts
-        shorter = predicted.selectExpr("context AS parent", "symbol", "chance AS shorter")
-        pairs = _with_contexts(level, parent=contexts.parent, total=contexts.total, escapes=contexts.escapes)
-        chance = F.expr("(count - 2 + escapes * shorter) / (total - 1)")
-        predicted = pairs.join(shorter, ["parent", "symbol"]).withColumn("chance", chance)
-        seen_once = contexts.escapes - _per_context(level.pairs, F.lit(1), len(contexts))
-        loss = seen_once * np.log((contexts.total - 1) / np.maximum(contexts.escapes - 1, 1))
-        yield _per_context(predicted, F.expr("count * ln(chance / shorter)"), len(contexts)) - loss.to_numpy()
-
-
-def _pruned(levels: list[_Level], min_divergence: float) -> list[_Level]:
+    tree = levels[0].pairs.sparkSession.sparkContext.broadcast([level.contexts for level in levels])
+
+    def compare(pairs: pa.Table) -> pa.Table:
+        found, predicted = [], None
+        for depth, contexts in enumerate(tree.value):
+            own = pairs.filter(pc.equal(pairs["depth"], depth))
+            rows, symbols, counts = (own[name].to_numpy() for name in ("context", "symbol", "count"))
+            parents, totals, escapes = (contexts[name].to_numpy()[rows] for name in ("parent", "total", "escapes"))
+            if depth:
+                shorter = predicted.reindex(symbols ^ _salts(tree.value[depth - 1])[parents]).to_numpy()
+                chances = (counts - 2 + escapes * shorter) / (totals - 1)
+            else:
+                shorter = chances = (counts - 1 + SMOOTHING) / (totals - 1 + SMOOTHING * escapes)
+            predicted = pd.Series(chances, symbols ^ _salts(contexts)[rows])
+            found.append(own.select(["depth", "context"]).append_column("gain", [counts * np.log(chances / shorter)]))
+        return pa.concat_tables(found)
+
+    tables = (level.pairs.where("count > 1").withColumn("depth", F.lit(depth)) for depth, level in enumerate(levels))
+    by_symbol = reduce(DataFrame.union, tables).drop("key_range").groupBy(F.pmod("symbol", F.lit(n_groups)))
+    compared = by_symbol.applyInArrow(compare, "depth int, context long, gain double")
+    gains = _collected(compared.groupBy("depth", "context").agg(F.sum("gain").alias("gain")))
+    for depth, (contexts, _) in enumerate(levels[1:], 1):
+        own = gains[gains.depth == depth]
+        losses = contexts.singles * np.log((contexts.total - 1) / np.maximum(contexts.escapes - 1, 1))
+        yield np.bincount(own.context, own.gain, len(contexts)) - losses.to_numpy()
+
+
+def _pruned(levels: list[_Level], min_divergence: float, n_groups: int) -> list[_Level]:
     """Keep the subtrees whose divergences add up to ``min_divergence`` for each context in them."""
-    surpluses = [divergences - min_divergence for divergences in _divergences(levels)]
+    surpluses = [divergences - min_divergence for divergences in _divergences(levels, n_groups)]
     for depth in range(len(levels) - 1, 1, -1):
         np.add.at(surpluses[depth - 2], levels[depth].contexts.parent.to_numpy(), np.maximum(surpluses[depth - 1], 0))
     pruned = levels[:1]
@@ -193,6 +203,13 @@ def _pruned(levels: list[_Level], min_divergence: float) -> list[_Level]:
     return [level for level in pruned if len(level.contexts)]
 
 
+def _keyed_counts(level: _Level) -> DataFrame:
+    """The ``count`` of each pair of the level's retained contexts, by its ``key``."""
+    salts = pa.table({"context": level.contexts.index.to_numpy(np.int64), "salt": _salts(level.contexts)})
+    pairs = level.pairs.join(F.broadcast(level.pairs.sparkSession.createDataFrame(salts)), "context")
+    return pairs.selectExpr("key_range", "symbol ^ salt AS key", "count")
+
+
 def _scores(blocks: Blocks, levels: list[_Level]) -> DataFrame:
     """Have each block ask for the counts along its tokens' paths through the tree, and interpolate them."""
     space = blocks.whole_keys
@@ -232,8 +249,7 @@ def _scores(blocks: Blocks, levels: list[_Level]) -> DataFrame:
             }
         )
 
-    tables = (_with_contexts(level, salt=_salts(level.contexts)) for level in levels)
-    model = reduce(DataFrame.union, tables).selectExpr("key_range", "symbol ^ salt AS key", "count")
+    model = reduce(DataFrame.union, map(_keyed_counts, levels))
     asked = blocks.map(ask, "block long, key_range long, keys binary")
     found = asked.groupBy("key_range").cogroup(model.groupBy("key_range")).applyInArrow(look_up, ANSWERS)
     return blocks.map_with(staged(found), score, _SCORES)
