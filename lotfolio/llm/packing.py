@@ -12,12 +12,11 @@ from lotfolio.llm.arrays import binary_array, binary_values, even_slices, mix, o
 from lotfolio.llm.frames import BATCH_BYTES, TextMeasure, with_measures, with_total_before
 from lotfolio.llm.hilbert import hilbert_keys
 from lotfolio.llm.texts import Texts
-from lotfolio.llm.word_cache import ID_TYPE, WordEncoder, cached, encode_spans
+from lotfolio.llm.tokenizing import text_encoder
+from lotfolio.llm.word_cache import ID_TYPE
 from lotfolio.runtime import written_out
 
 _DIMENSIONS, _BITS = 6, 10
-_WORDS_PER_CALL = 200
-_SEPARATOR = " \0 "
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -39,11 +38,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, sequence_length: int =
     shipped = docs.sparkSession.sparkContext.broadcast((definition, {}))
 
     def prepare() -> TextMeasure:
-        tokenizer, store = Tokenizer.from_str(shipped.value[0]), shipped.value[1]
+        tokenize = text_encoder(Tokenizer.from_str(shipped.value[0]), shipped.value[1])
         axes = mix(np.arange(1, _DIMENSIONS * n_ids + 1, dtype=np.uint64)).astype(np.int8).reshape(_DIMENSIONS, n_ids)
 
         def measure(texts: Texts) -> dict:
-            ids, offsets = _tokenized(texts, tokenizer, store)
+            ids, offsets = tokenize(texts)
             ids, offsets = np.insert(ids, offsets[1:], end_id).astype(np.intp), offsets + np.arange(len(offsets))
             points = np.column_stack([segment_sums(axis[ids], offsets) for axis in axes])
             stored = binary_array(ids.astype(stored_type), offsets)
@@ -64,7 +63,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, sequence_length: int =
 
 
 def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0) -> DataFrame:
-    """One row per ``sequence_id``: its ``n_tokens``, its padded binary ``ids``, and its pieces' ``doc_ids`` and ``offsets``.
+    """Per ``sequence_id``: ``n_tokens``, the padded binary ``ids``, and the pieces' ``doc_ids`` and ``offsets``.
 
     A short sequence is padded to ``sequence_length``, unless its length is a power of two.
     """
@@ -87,44 +86,6 @@ def curve_places(points: np.ndarray) -> np.ndarray:
     return hilbert_keys(np.minimum((directions + 1) * 2 ** (_BITS - 1), 2**_BITS - 1), _BITS)
 
 
-def _tokenized(texts: Texts, tokenizer: Tokenizer, store: dict) -> tuple[np.ndarray, np.ndarray]:
-    """All ids and the texts' offsets. A tokenizer that marks word ends and drops white space goes word by word."""
-    if getattr(tokenizer.model, "end_of_word_suffix", None) and not _ids(tokenizer, " \t\n\v\f\r"):
-        return encode_spans(texts.words(), cached(_word_encoder(tokenizer), store))
-    return _one_by_one(tokenizer, _strings(binary_array(texts.data, texts.offsets)))
-
-
-def _word_encoder(tokenizer: Tokenizer) -> WordEncoder:
-    """Encode many words in one call, with a rare word between them that shows where each one ends."""
-    marks = _ids(tokenizer, _SEPARATOR)
-
-    def together(words: list[str]) -> pa.Array:
-        ids = np.array(_ids(tokenizer, _SEPARATOR.join([*words, ""])), ID_TYPE)
-        ends = np.flatnonzero(ids == marks[0]) if len(marks) == 1 else ()
-        if len(ends) != len(words):
-            return binary_array(*_one_by_one(tokenizer, words))
-        return binary_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
-
-    def encode(distinct: pa.Array) -> pa.Array:
-        words = _strings(distinct)
-        return pa.concat_arrays([together(words[at : at + _WORDS_PER_CALL]) for at in range(0, len(words), _WORDS_PER_CALL)])
-
-    return encode
-
-
-def _strings(column: pa.Array) -> list[str]:
-    return [value.decode(errors="replace") for value in column.to_pylist()]
-
-
-def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
-    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-
-def _one_by_one(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    encoded = [np.array(_ids(tokenizer, text), ID_TYPE) for text in texts]
-    return np.concatenate(encoded), offsets_of(np.fromiter(map(len, encoded), np.int64))
-
-
 def _pieces(docs: pa.RecordBatch, stored_type: str, sequence_length: int) -> pa.RecordBatch:
     """Cut documents, whose first token is number ``total_before`` of the corpus, at the ends of sequences."""
     firsts, sizes = docs["total_before"].to_numpy(), docs["doc_tokens"].to_numpy()

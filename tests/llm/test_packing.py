@@ -43,6 +43,7 @@ def test_the_curve_visits_every_cell_in_single_steps(dimensions, bits):
 def test_pieces_spell_every_document_once(spark, name):
     rng, path = random.Random(5), tokenizer_file(name)
     texts = [*ODD_TEXTS, "lone \0 nul", *(prose(rng, rng.randint(1, 90)) for _ in range(40))]
+    texts += ["".join(rng.choices("aBsÀàíßÿ×   .,!%'<|7\u0301", k=3000)), "Ends<|endoftext|> <|ENDOFTEXT|>"]
     rows = [*enumerate(texts), *[(7, texts[7])] * 30, (None, "no id")]
     rebuilt = []
     for piece in in_order(pack_documents(with_clashing_columns(documents(spark, rows)), path, 64), 64):
@@ -66,7 +67,8 @@ def test_query_checksums_equal_the_tokenizer_on_the_sample(spark, sample_dir):
 
 
 def test_documents_on_one_topic_become_neighbours(spark):
-    rng, topics = random.Random(6), ["cat dog fish bird", "red green blue pink", "one two three four", "sun moon star sky"]
+    rng = random.Random(6)
+    topics = ["cat dog fish bird", "red green blue pink", "one two three four", "sun moon star sky"]
     rows = [(n, " ".join(rng.choices(topics[n % 4].split(), k=200))) for n in range(200)]
     pieces = in_order(pack_documents(documents(spark, rows), tokenizer_file(PACKING_TOKENIZER)), 2048)
     order = [piece.doc_id % 4 for piece in pieces if piece.start == 0]
