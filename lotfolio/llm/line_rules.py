@@ -40,7 +40,9 @@ def apply_line_rules(
     identity = F.struct(host_key.alias("host"), F.xxhash64(text).alias("content"), F.octet_length(text).alias("size"))
     key, figures, removed = (unused_name(docs, name) for name in ("document", "figures", "removed"))
     removals = _removals(staged(_lines(docs, identity, text)), max_documents, max_share).toDF(key, removed)
-    joined = lookup(docs.withColumns({key: identity, figures: text_statistics(text)}), removals, key)
+    # Exploded from a one-element array, so that a filter on the verdict is not rewritten to compute them again.
+    counted = docs.withColumn(key, identity).withColumn(figures, F.explode(F.array(text_statistics(text))))
+    joined = lookup(counted, removals, key)
 
     statistics = {name: F.col(figures)[name] for name in _STATISTICS}
     n_words, places = statistics["n_words"], F.col(removed)["places"]
@@ -94,7 +96,8 @@ def _repeated_words(words: Column) -> Column:
 
     def covered(windows: Column) -> Column:
         ties = F.filter(F.sequence(F.lit(1), F.size(windows) - 1), lambda at: windows[at].hash == windows[at - 1].hash)
-        places = F.transform(ties, lambda at: F.array(*(windows[at - back].start + k for back in (0, 1) for k in range(3))))
+        starts = F.flatten(F.transform(ties, lambda at: F.array(windows[at - 1].start, windows[at].start)))
+        places = F.transform(starts, lambda start: F.array(start, start + 1, start + 2))
         return F.size(F.array_distinct(F.flatten(places)))
 
     return _once(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window)), covered)
@@ -104,7 +107,8 @@ def _lines(docs: DataFrame, identity: Column, text: Column) -> DataFrame:
     lines = docs.select(identity.alias("document"), F.posexplode(F.split(text, "\n")).alias("place", "line"))
     words = _words(F.regexp_replace(F.lower("line"), "[0-9]+", "0"))
     digest = F.transform(F.array(words), lambda found: F.struct(F.xxhash64(found), F.size(found)))
-    return lines.select("document", "document.host", "place", F.inline(digest).alias("line", "words")).where("words > 0")
+    hashed = lines.select("document", "document.host", "place", F.inline(digest).alias("line", "words"))
+    return hashed.where("words > 0")
 
 
 def _removals(lines: DataFrame, max_documents: int, max_share: float) -> DataFrame:
@@ -114,7 +118,8 @@ def _removals(lines: DataFrame, max_documents: int, max_share: float) -> DataFra
     common = lines.groupBy("host", "line").agg(documents.alias("documents")).where(F.col("documents") > max_documents)
     boilerplate = lookup(common, limits, "host", "inner").where("documents > limit").select("host", "line")
     removed = lookup(lines, boilerplate, ["host", "line"], "left_semi").select("document", "place", "words").distinct()
-    return removed.groupBy("document").agg(F.struct(F.collect_list("place").alias("places"), F.sum("words").alias("words")))
+    losses = F.struct(F.collect_list("place").alias("places"), F.sum("words").alias("words"))
+    return removed.groupBy("document").agg(losses)
 
 
 def _without_lines(text: Column, places: Column) -> Column:
