@@ -1,12 +1,14 @@
 """Byte-level BPE encoding and decoding, with merges taken from a hierarchical-bitmap rank queue."""
 
 import base64
+import sys
 from collections.abc import Callable, Mapping
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,17 +63,17 @@ def encode_and_decode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 def _encoder(spark: SparkSession, ranks: Mapping[bytes, int]) -> Callable[[], TextMeasure]:
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("A byte-level vocabulary must hold all 256 bytes")
-    shipped = spark.sparkContext.broadcast((dict(ranks), {}, {}))
+    shipped = spark.sparkContext.broadcast((dict(ranks), _recent_characters(), {}, {}))
 
     def prepare() -> TextMeasure:
-        known, chunk_store, match_store = shipped.value
-        queue, pattern = RankQueue(max(known.values()) + 1), regex.compile(SPLIT_PATTERN)
+        known, recent, chunk_store, match_store = shipped.value
+        queue, split = RankQueue(max(known.values()) + 1), _splitter(recent)
         merged = cached(partial(encode_each, encode=lambda match: merge_bytes(match, known, queue)), match_store)
 
         def split_and_merged(chunks: pa.Array) -> pa.Array:
             found, ends = [], [0]
             for chunk in chunks.to_numpy(zero_copy_only=False):
-                found += [match.encode(errors=_LOSSLESS) for match in pattern.findall(chunk.decode(errors=_LOSSLESS))]
+                found += [match.encode(errors=_LOSSLESS) for match in split(chunk.decode(errors=_LOSSLESS))]
                 ends.append(len(found))
             matches = pa.array(found, pa.binary()).dictionary_encode()
             ids, offsets = binary_values(merged(matches.dictionary).take(matches.indices), ID_TYPE)
@@ -183,6 +185,25 @@ def merge_bytes(piece: bytes, ranks: Mapping[bytes, int], queue: RankQueue) -> l
     return ids
 
 
+def _recent_characters() -> frozenset[str]:
+    """The letters and numbers that ``regex`` knows and Arrow, whose Unicode version is that of tiktoken, does not."""
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    characters = pa.array(regex.findall(r"[\p{L}\p{N}]", everything))
+    return frozenset(characters.filter(pc.invert(pc.utf8_is_alnum(characters))).to_pylist())
+
+
+def _splitter(unassigned: frozenset[str]) -> Callable[[str], list[str]]:
+    """A function that gives a text's matches of ``SPLIT_PATTERN``, taking the ``unassigned`` characters as symbols."""
+    pattern, as_symbols = regex.compile(SPLIT_PATTERN), dict.fromkeys(map(ord, unassigned), "#")
+
+    def split(text: str) -> list[str]:
+        if text.isascii() or unassigned.isdisjoint(text):
+            return pattern.findall(text)
+        return [text[match.start() : match.end()] for match in pattern.finditer(text.translate(as_symbols))]
+
+    return split
+
+
 def _chunks(texts: Texts) -> Spans:
     """Cut the texts before each space that surely precedes a non-space. No match crosses such a cut."""
     spaces = np.flatnonzero(texts.data == 0x20)

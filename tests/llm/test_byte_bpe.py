@@ -3,11 +3,13 @@
 import hashlib
 import heapq
 import random
+import sys
 from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -65,6 +67,18 @@ def test_odd_texts_equal_the_library_and_come_back(spark, name):
     )
 
 
+def test_every_character_splits_as_in_the_library(spark):
+    # Each byte merges with an "a" or a "1" before it, so the ids show whether the two lie in one match.
+    tokens = [lead + bytes([byte]) for lead in (b"", b"a", b"1") for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    assigned = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = ["".join(f" a{sign} 1{sign}" for sign in assigned[first::50]) for first in range(50)]
+    result = encode(documents(spark, enumerate(texts)), ranks).select("doc_id", "ids").collect()
+    encoding = library(ranks)
+    assert len(result) == len(texts)
+    assert [number for number, ids in result if ids != packed(encoding.encode_ordinary(texts[number]))] == []
+
+
 def test_query_equals_the_library_on_the_sample(spark, sample_dir, ranks):
     expected, encoding = [], library(ranks)
     for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist():
