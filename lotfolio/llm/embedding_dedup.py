@@ -12,10 +12,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotfolio.llm.arrays import binary_values
 from lotfolio.llm.cap_filters import CapFilters
 from lotfolio.llm.frames import staged
-from lotfolio.llm.linking import CELL_MEMBERS, Cell, link_groups, matching_cells, posting_lists
+from lotfolio.llm.linking import CELL_MEMBERS, Cell, link_groups, matching_cells, payload_values, posting_lists
 from lotfolio.operators.relational import latest_per_key, lookup
 from lotfolio.operators.return_vectors import dot
 
@@ -76,18 +75,12 @@ def _cliques(items: DataFrame, min_cosine: float, crowd: int) -> DataFrame | Non
     Vectors within half the linking angle of one centre all link with each other, so a huge group of
     near copies needs no comparison of its pairs.
     """
-
-    @F.arrow_udf("array<double>")
-    def components(payloads: pa.Array) -> pa.Array:
-        values, offsets = binary_values(payloads, "<f8")
-        return pa.ListArray.from_arrays(offsets, values)
-
     closest = items.select("row_key", F.explode(F.slice("signatures", 1, _CLOSEST_FILTERS)).alias("filter"))
     crowded = staged(closest.groupBy("filter").count().where(F.col("count") > crowd))
     if crowded.isEmpty():
         return None
     chosen = latest_per_key(lookup(closest, crowded, "filter", "inner"), ["row_key"], ["count", "filter"])
-    units = staged(chosen.join(items, "row_key").select("row_key", "filter", components("payload").alias("unit")))
+    units = staged(chosen.join(items, "row_key").select("row_key", "filter", payload_values("double").alias("unit")))
     sums = units.select("filter", F.posexplode("unit")).groupBy("filter", "pos").agg(F.sum("col").alias("sum"))
     centres = sums.groupBy("filter").agg(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("centre"))
     half_angle = math.cos(math.acos(min_cosine) / 2) + _ROUNDING

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from lotfolio.llm.arrays import GOLDEN, mix, offsets_of, ranges
 from lotfolio.llm.blocks import Blocks, corpus_counts, counts_of
 from lotfolio.llm.frames import BATCH_BYTES, staged
-from lotfolio.llm.linking import CELL_MEMBERS, Cell, link_groups, matching_cells, posting_lists
+from lotfolio.llm.linking import CELL_MEMBERS, Cell, link_groups, matching_cells, payload_values, posting_lists
 from lotfolio.llm.texts import Texts
-from lotfolio.operators.relational import lookup
+from lotfolio.operators.relational import latest_per_key, lookup
 
 _OVERLAP = 2
 _LARGEST_BOUNDARY = 256
@@ -156,7 +156,32 @@ def _groups(items: DataFrame, min_percent: int, boundary: int | None, cell_membe
         common = _intersection_sizes(one, other)
         return 100 * common >= min_percent * (np.add.outer(one.sizes, other.sizes) - common)
 
-    return link_groups(items, find_tiles, verify, cell_members)
+    return link_groups(items, find_tiles, verify, cell_members, tight_cores(items, min_percent, cell_members))
+
+
+def tight_cores(items: DataFrame, min_percent: int, crowd: int) -> DataFrame | None:
+    """The ``row_key`` and ``clique`` of the sets at the heart of a family of more than a ``crowd``, if any.
+
+    A family's centre is the shingles that most of its rows hold, so it is at most twice as large as
+    their average. Jaccard distance is a metric: sets within half the linking distance of one centre
+    all link with each other, and a huge group of near copies needs no comparison of its pairs.
+    """
+    related = items.where("family IS NOT NULL")
+    families = related.groupBy("family").agg(F.count("*").alias("rows"), F.count_distinct("fingerprint").alias("sets"))
+    crowded = staged(families.where(F.col("sets") > crowd))
+    if crowded.isEmpty():
+        return None
+    held = lookup(related, crowded, "family", "inner").withColumn("shingle", F.explode(payload_values("long")))
+    votes = held.groupBy(F.xxhash64("family").alias("clique"), "rows", "shingle").count()
+    typical = staged(votes.where("2 * count > rows"))
+    centres = typical.groupBy("clique").agg(F.collect_list("shingle").alias("centre"))
+    # A copy that lacks the shingle after which its group's family is named is named after another of the centre.
+    largest = latest_per_key(typical.selectExpr("shingle AS family", "clique", "rows"), ["family"], ["rows", "clique"])
+    sets = lookup(related, largest, "family", "inner").withColumn("shingles", payload_values("long"))
+    common = F.size(F.array_intersect("shingles", "centre")).cast("long")
+    # The same as a similarity to the centre of at least halfway between min_percent and 100.
+    is_close = (300 + min_percent) * common >= (100 + min_percent) * (F.col("size") + F.size("centre"))
+    return lookup(sets, centres, "clique", "inner").where(is_close).select("row_key", "clique")
 
 
 def cheapest_boundary(signed: DataFrame, postings: DataFrame) -> int:

@@ -3,7 +3,8 @@
 Exact copies are reduced to one member first. Members that are probably alike, a *family*, are put
 into *cells* of bounded size, and candidates are sought between cells instead of members. A pair of
 cells, a *tile*, is verified in one task, which returns each member's number of links and one edge.
-A huge group of near copies is thus spread over many tasks and its pairs never become rows.
+A huge group of near copies is thus spread over many tasks and its pairs never become rows. Its core,
+a *clique* whose members provably all link with each other, is not compared within itself at all.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,13 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotfolio.llm.arrays import binary_values
 from lotfolio.llm.frames import staged
 from lotfolio.operators.components import connected_components
-from lotfolio.operators.relational import lookup, tiled_join
+from lotfolio.operators.relational import broadcast_if_small, lookup, tiled_join
 from lotfolio.runtime import parallelism
 
 CELL_MEMBERS = 1024
 _MEMBER_BYTES = 2048
+_NO_CLIQUE = 0
 _LINKS = ("row_key", "id", "links", "root")
 
 
@@ -47,8 +50,8 @@ def link_groups(
     ``items`` is a stored table with a unique ``row_key``, an ``id``, a ``fingerprint`` that copies
     share (null: links with nothing), a ``family`` (null: links with copies only), an array of
     ``signatures``, and the ``size`` and binary ``payload`` from which ``verify`` makes a tile's matrix
-    of links. ``find_tiles`` turns rows of ``cell`` and ``signatures`` into ``cell_a`` and ``cell_b``.
-    ``leads`` is true for one row of each component. An item with a null id links with nothing.
+    of links. ``find_tiles`` turns rows of ``cell``, ``clique`` and ``signatures`` into ``cell_a`` and
+    ``cell_b``. ``leads`` is true for one row of each component. An item with a null id links with nothing.
 
     ``cliques`` may give some row keys a ``clique``, whose members are known to link with each other.
     They are then compared with outsiders only.
@@ -61,7 +64,8 @@ def link_groups(
     members = staged(_with_cells(members, cell_members))
     placed = members.where("cell IS NOT NULL").drop("fingerprint", "family", "size")
     signed = placed.join(items.select("row_key", "signatures"), "row_key")
-    tiles = find_tiles(signed.select("cell", "signatures")) if cliques is None else _tiles_around(signed, find_tiles)
+    clique = F.lit(_NO_CLIQUE) if cliques is None else F.coalesce("clique", F.lit(_NO_CLIQUE))
+    tiles = find_tiles(signed.select("cell", clique.alias("clique"), "signatures"))
     links = _verified(tiles, placed, items.select("row_key", "size", "payload"), verify)
     links = staged(links if cliques is None else links.union(_links_within(placed)))
     components = connected_components(links.selectExpr("id AS node_a", "root AS node_b")).toDF("id", "component")
@@ -81,18 +85,35 @@ def link_groups(
     return grouped.selectExpr(*own, "n_links", "component_id", "row_key <=> leader AS leads").union(alone)
 
 
+def payload_values(element: str) -> Column:
+    """The binary ``payload`` as an array of ``long`` or ``double``."""
+
+    @F.arrow_udf(f"array<{element}>")
+    def unpacked(payloads: pa.Array) -> pa.Array:
+        values, offsets = binary_values(payloads, {"long": "<i8", "double": "<f8"}[element])
+        return pa.ListArray.from_arrays(offsets, values)
+
+    return unpacked("payload")
+
+
 def posting_lists(signed: DataFrame, *more: Column) -> DataFrame:
-    """The inverted index of the signatures that several members have: ``signature``, ``cell``, ``members``."""
+    """The inverted index of the signatures that several members have, with each cell's number of ``members``."""
     entries = signed.withColumn("signature", F.explode("signatures")).drop("signatures")
     shared = entries.groupBy("signature").count().where("count > 1").select("signature")
-    postings = lookup(entries, shared, "signature", "left_semi").groupBy("signature", "cell")
+    postings = lookup(entries, shared, "signature", "left_semi").groupBy("signature", "cell", "clique")
     return staged(postings.agg(F.count("*").alias("members"), *more))
 
 
 def matching_cells(probes: DataFrame, postings: DataFrame) -> DataFrame:
-    """A row of ``cell_a`` and ``cell_b`` for each signature that two members of these cells share."""
-    probes = probes.selectExpr("signature", "cell AS cell_a", "members")
-    matches = tiled_join(probes, postings.selectExpr("signature", "cell AS cell_b"), ["signature"])
+    """A row of ``cell_a`` and ``cell_b`` for each signature that two members of these cells share.
+
+    Each clique's part of an inverted list is a list of its own, which only outsiders probe.
+    """
+    probes = probes.selectExpr("signature", "cell AS cell_a", "clique AS own_clique", "members")
+    cliques = broadcast_if_small(postings.where(F.col("clique") != _NO_CLIQUE).select("signature", "clique").distinct())
+    outsiders = lookup(probes, cliques, "signature", "inner").where("clique != own_clique")
+    probes = probes.withColumn("clique", F.lit(_NO_CLIQUE)).unionByName(outsiders)
+    matches = tiled_join(probes, postings.selectExpr("signature", "clique", "cell AS cell_b"), ["signature", "clique"])
     return matches.where("cell_a != cell_b OR members > 1").select("cell_a", "cell_b")
 
 
@@ -112,15 +133,6 @@ def _with_cells(members: DataFrame, cell_members: int) -> DataFrame:
     return placed.unionByName(members.where("family IS NULL"), allowMissingColumns=True)
 
 
-def _tiles_around(signed: DataFrame, find_tiles: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Search with each clique as one cell, and name its real cells only in the tiles with others."""
-    found = find_tiles(signed.selectExpr("coalesce(clique, cell) AS cell", "signatures")).distinct()
-    parts = staged(signed.select("clique", "cell").dropna().distinct())
-    halves = lookup(found, parts.toDF("cell_a", "part_a"), "cell_a").where("part_a IS NULL OR cell_a != cell_b")
-    tiles = lookup(halves, parts.toDF("cell_b", "part_b"), "cell_b")
-    return tiles.selectExpr("coalesce(part_a, cell_a) AS cell_a", "coalesce(part_b, cell_b) AS cell_b")
-
-
 def _links_within(placed: DataFrame) -> DataFrame:
     inside = placed.where("clique IS NOT NULL")
     totals = inside.groupBy("clique").agg(F.sum("copies").alias("total"), F.min("id").alias("root"))

@@ -6,6 +6,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from lotfolio.llm import linking
 from lotfolio.llm.jaccard_join import cheapest_boundary, drop_near_duplicates, near_duplicate_groups
 from lotfolio.llm.queries import shingle_jaccard_groups
 from tests.llm.corpus import (
@@ -80,6 +81,26 @@ def test_a_huge_group_of_filled_in_templates_needs_no_comparison_of_its_pairs(sp
     assert bag(groups, "*") == Counter({(19_999, True): 20_000, (0, False): 40_000})
 
 
+def test_a_huge_group_of_edited_copies_is_compared_with_outsiders_only(spark, monkeypatch):
+    rng, verified, tiles = random.Random(5), linking._verified, set()
+
+    def recording(found, *others):
+        tiles.update(frozenset(tile) for tile in found.distinct().collect())
+        return verified(found, *others)
+
+    def copy(words):
+        edits = {rng.randrange(len(words)): f"edit{rng.randrange(8)}" for _ in range(2)}
+        return " ".join(edits.get(place, word) for place, word in enumerate(words))
+
+    monkeypatch.setattr(linking, "_verified", recording)
+    base = prose(rng, 240)
+    # The last text links with every copy, but is too far from the centre to be part of the core.
+    texts = [copy(base.split()) for _ in range(12_000)] + [f"{base} {prose(rng, 35)}"]
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)), shingle_words=3)
+    assert bag(groups, "n_links", "component_id") == Counter({(12_000, 0): 12_001})
+    assert len(tiles) <= 12 and frozenset.intersection(*tiles)
+
+
 def test_boundary_rises_with_the_length_of_the_inverted_lists(spark):
     def boundary(list_length):
         signed = spark.range(120).selectExpr("id AS cell", "if(id < 60, 2, 12) AS prefix")
