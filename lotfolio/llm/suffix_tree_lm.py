@@ -1,56 +1,75 @@
 """Score texts with a probabilistic suffix tree over words.
 
 After Ron, Singer and Tishby, "The power of amnesia". The tree grows one level per pass over the corpus.
-Only frequent contexts are candidates, which bounds their number so that they can be broadcast; the
-counts of the words that follow them grow with the corpus and stay in tables.
+It grows with the corpus too, so no process holds it: counts and divergences are added up by key range,
+and each block is told only about the contexts that occur in it.
 
 A context ``c`` seen ``n`` times, before ``t`` distinct words, gives up one count of each of them to its
 next shorter suffix: ``P(w | c) = (max(n(c, w) - 1, 0) + t * P(w | suffix)) / n``. The empty context
 is the additively smoothed unigram model.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotfolio.llm.arrays import mix, segment_sums
-from lotfolio.llm.blocks import ANSWERS, PARCELS, Blocks, answers, counts_of, parcels, unpack
-from lotfolio.llm.frames import BATCH_BYTES, freeing_shuffles, staged
+from lotfolio.llm.arrays import mix, offsets_of, segment_sums
+from lotfolio.llm.blocks import ANSWERS, PARCELS, Blocks, KeySpace, answers, pack, parcels, unpack
+from lotfolio.llm.frames import BATCH_BYTES, staged
 from lotfolio.llm.texts import END, Texts
 
 SMOOTHING = 0.1
-_SMALLEST_SHARE = 1e-7
+# A context's id is its key range in the high half and its rank there in the low. Ids pack far smaller than hashes.
+_IDS = KeySpace(64, 1 << 32)
+_GAINS = "block long, key_range long, keys binary, gains binary, parents binary, depth long"
+_SURPLUSES = "depth long, key_range long, key long, parent_range long, parent long, surplus double"
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
     "score double, mean_depth double"
 )
 
 
+class _Phrases(NamedTuple):
+    """A block's distinct phrases of one length: their ascending hash ``keys`` and corpus-wide training ``counts``.
+
+    Each phrase seen in training is ``owned`` by exactly one block, which reports what must be said only once.
+    """
+
+    keys: np.ndarray
+    counts: np.ndarray
+    owned: np.ndarray
+
+
 class _Level(NamedTuple):
-    """The contexts of one length, and a table of each ``context`` and ``symbol`` with their ``count``.
+    """The ``places`` in a block that follow a candidate context of ``depth`` tokens.
 
-    ``contexts`` has a hash ``key``, the row of the ``parent`` suffix one level up, the ``total`` count,
-    the ``singles`` that follow it only once, and the ``escapes`` that it gives up. A pair's key is the
-    key of the longer context that it spells.
+    Each has a row among the ``contexts``, and one among the ``pairs`` of a context and the next token.
+    A pair's key is the key of the longer context that it spells. ``admitted`` marks the contexts among
+    the frequent pairs of the level above.
     """
 
-    contexts: pd.DataFrame
-    pairs: DataFrame
+    depth: int
+    places: np.ndarray
+    contexts: _Phrases
+    context_rows: np.ndarray
+    pairs: _Phrases
+    pair_rows: np.ndarray
+    admitted: np.ndarray
+
+
+_Walk = Callable[[np.ndarray, pa.Table], Iterator[_Level]]
 
 
 def score_with_suffix_tree(
     docs: DataFrame,
     held_out: Column,
     max_depth: int = 3,
-    min_share: float = 1e-6,
     min_count: int = 8,
     min_divergence: float = 2.0,
     block_bytes: int = BATCH_BYTES,
@@ -59,183 +78,273 @@ def score_with_suffix_tree(
 
     Tokens are the words, with A to Z in lower case and known by 64-bit hashes, and one end per text,
     which is all that a null or empty text has. Repeated rows count each time. A context of up to
-    ``max_depth`` tokens is a candidate if it occurs ``min_count`` times and at ``min_share`` of all
-    positions. It is retained if its predictions diverge from those of its suffix by ``min_divergence``
-    nats, summed over its occurrences, or if longer contexts make up for it.
+    ``max_depth`` tokens is a candidate if it occurs ``min_count`` times, however large the corpus.
+    It is retained if its predictions diverge from those of its suffix by ``min_divergence`` nats,
+    summed over its occurrences, or if longer contexts make up for it.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens``,
     the log10 probability of the text under the unigram model (``base_score``) and under the longest
     retained suffix at each token (``score``), and the ``mean_depth`` of those suffixes. With nothing
     to learn from, every token is the one unknown word and both scores are 0.
     """
-    if min_share < _SMALLEST_SHARE or min_count < 2:
-        raise ValueError(f"min_share must be at least {_SMALLEST_SHARE}, and min_count at least 2")
+    if min_count < 2:
+        raise ValueError("min_count must be at least 2")
     blocks = Blocks.of(docs.select("doc_id", "text", held_out.eqNullSafe(True).alias("held_out")), block_bytes)
-    unigrams = staged(_pair_counts(blocks, []))
-    n_tokens, n_words = unigrams.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    root = {"key": np.uint64([0]), "parent": [0], "total": [n_tokens], "escapes": [n_words + 1]}
-    levels = [_Level(pd.DataFrame(root), unigrams)]
-    for _ in range(max_depth):
-        candidates = _longer_contexts(levels, max(min_count, math.ceil(min_share * n_tokens)))
-        if candidates.empty:
+    walk, words = _walker(0, min_count), _tallied(_word_counts(blocks), min_count)
+    n_train, n_words = (total or 0 for total in words.agg(F.sum("n_sent"), F.sum("n_owned")).first())
+    levels = [words]
+    for depth in range(1, max_depth + 1):
+        deeper = _walker(depth, min_count)
+        pairs = _tallied(_pair_counts(blocks, _mail("counts", *levels), deeper), min_count)
+        if pairs.isEmpty():
             break
-        pairs = staged(_pair_counts(blocks, [level.contexts for level in levels[1:]] + [candidates]))
-        listed = _collected(pairs.groupBy("context").agg(F.count("*").alias("words"), F.sum("count").alias("total")))
-        listed = listed.set_index("context").reindex(candidates.index, fill_value=0)
-        singles = candidates.total - listed.total
-        levels.append(_Level(candidates.assign(singles=singles, escapes=singles + listed.words), pairs))
-    return _scores(blocks, _pruned(levels, min_divergence, blocks.whole_keys.n_ranges))
+        walk, levels = deeper, [*levels, pairs]
+    mail = _mail("counts", *levels)
+    if len(levels) > 1:
+        with_ids = mail.union(_mail("ids", *levels[:-1]))
+        escapes = _escape_counts(blocks, with_ids, walk)
+        gains = _gains(blocks, with_ids.union(_mail("escapes", escapes)), walk, n_train, n_words + 1)
+        mail = mail.union(_mail("escapes", _pruned(escapes, gains, len(levels) - 1, min_divergence)))
+    return _scores(blocks, mail, walk, n_train, n_words + 1)
 
 
 def _tokens(docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return Texts.of(docs["text"]).lowered().words().tokens()
 
 
-def _walk(tokens: np.ndarray, tree: list[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """From the root down: the positions that have a context of that length, its row, and the pair's key."""
-    places, keys = np.arange(len(tokens)), tokens
-    yield places, np.zeros(len(tokens), np.intp), keys
-    for contexts in tree:
-        before = np.roll(keys, 1)
-        rows = pd.Index(contexts.key).get_indexer(before[places])
-        places, keys = places[rows >= 0], tokens ^ mix(before)
-        yield places, rows[rows >= 0], keys[places]
+def _is_training(docs: pa.Table, offsets: np.ndarray) -> np.ndarray:
+    return np.repeat(~pc.struct_field(docs["rest"], "held_out").to_numpy(), np.diff(offsets))
 
 
-def _pair_counts(blocks: Blocks, tree: list[pd.DataFrame]) -> DataFrame:
-    """Count the training tokens after the tree's deepest contexts.
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending distinct hashes and each key's row among them, at about twice the speed of ``np.unique``.
 
-    Below the root a pair seen once gives up its whole count, so it needs no row.
+    Sorting values is faster than sorting indices, so each index rides in the low bits of its key.
     """
-    space, shipped, least = blocks.whole_keys, blocks.rows.sparkSession.sparkContext.broadcast(tree), 2 if tree else 1
-
-    def count(block, docs):
-        tokens, _ = _tokens(docs.filter(pc.invert(pc.struct_field(docs["rest"], "held_out"))))
-        *_, (_, contexts, pairs) = _walk(tokens, shipped.value)
-        keys, same_key, counts = np.unique(pairs, return_inverse=True, return_counts=True)
-        return parcels(block, space, keys, counts=counts, contexts=_one_per_key(contexts, same_key, len(keys)))
-
-    def add_up(sent):
-        keys, same_key = np.unique(unpack(sent["keys"], ascending=True)[0], return_inverse=True)
-        counts = np.bincount(same_key, unpack(sent["counts"])[0]).astype(np.int64)
-        contexts = _one_per_key(unpack(sent["contexts"])[0], same_key, len(keys))
-        symbols = keys ^ _salts(shipped.value[-1])[contexts] if shipped.value else keys
-        key_range = np.full(len(keys), sent["key_range"][0].as_py())
-        pairs = pa.table({"key_range": key_range, "context": contexts, "symbol": symbols, "count": counts})
-        return pairs.filter(counts >= least)
-
-    sent = blocks.map(count, f"{PARCELS}, contexts binary")
-    return sent.groupBy("key_range").applyInArrow(add_up, "key_range long, context long, symbol long, count long")
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = (np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64)) & low).view(np.int64)
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():  # Some keys differ in their low bits alone.
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = keys[order]
+    first, rows = np.ones(len(keys), bool), np.empty(len(keys), np.intp)
+    first[1:] = ordered[1:] != ordered[:-1]
+    rows[order] = np.cumsum(first) - 1
+    return ordered[np.flatnonzero(first)], rows
 
 
 def _one_per_key(values: np.ndarray, same_key: np.ndarray, n_keys: int) -> np.ndarray:
-    chosen = np.empty(n_keys, np.int64)
+    chosen = np.zeros(n_keys, values.dtype)
     chosen[same_key] = values
     return chosen
 
 
-def _salts(contexts: pd.DataFrame) -> np.ndarray:
-    """What turns a symbol into its pair key after each context, and back; 0 for the root."""
-    return mix(contexts.key.to_numpy()).view(np.int64)
+def _mail(topic: str, *answered: DataFrame) -> DataFrame:
+    """The packed ``values`` of the answers' column ``topic``, addressed to the blocks that asked."""
+    rows = reduce(DataFrame.union, answered)
+    return rows.select("block", "depth", "key_range", F.lit(topic).alias("topic"), F.col(topic).alias("values"))
 
 
-def _longer_contexts(levels: list[_Level], least: int) -> pd.DataFrame:
-    """The deepest level's pairs that occur ``least`` times, of which there are at most ``1 / min_share``."""
-    frequent = levels[-1].pairs.where(F.col("count") >= least).select("context", "symbol", "count").toArrow()
-    rows, symbols, totals = (column.to_numpy() for column in frequent.columns)
-    contexts = levels[-1].contexts
-    longer = pd.DataFrame({"key": (symbols ^ _salts(contexts)[rows]).view(np.uint64), "parent": 0, "total": totals})
-    if len(levels) > 1:
-        suffixes = symbols ^ _salts(levels[-2].contexts)[contexts.parent.to_numpy()[rows]]
-        longer["parent"] = pd.Index(contexts.key).get_indexer(suffixes.view(np.uint64))
-        # An end alone stands for the start of a text, and no context reaches back beyond it.
-        longer = longer[symbols.view(np.uint64) != END]
-    return longer.sort_values(["total", "key"], ascending=False, ignore_index=True)
+def _told(received: pa.Table, topic: str, depth: int, ascending: bool = False) -> np.ndarray:
+    """A block's mail on one topic and depth, in the ascending order of the keys that it sent."""
+    own = received.filter(pc.and_(pc.equal(received["topic"], topic), pc.equal(received["depth"], depth)))
+    return unpack(own.sort_by("key_range")["values"], ascending)[0] if len(own) else np.zeros(0, np.int64)
 
 
-def _collected(per_context: DataFrame) -> pd.DataFrame:
-    with freeing_shuffles(per_context.sparkSession):
-        return per_context.toArrow().to_pandas()
+def _context_ids(received: pa.Table, level: _Level) -> np.ndarray:
+    return _told(received, "ids", level.depth - 1, ascending=True)[level.admitted].view(np.uint64)
 
 
-def _divergences(levels: list[_Level], n_groups: int) -> Iterator[np.ndarray]:
-    """For each context below the root, its count times the Kullback-Leibler divergence from its suffix.
+def _at_depth(depth: int, rows: pa.Table) -> pa.Table:
+    return rows.append_column("depth", pa.array(np.full(len(rows), depth)))
 
-    Each occurrence is predicted with itself left out, or sparse contexts would pass on noise alone.
-    The pairs of all levels meet by symbol, and a symbol has at most one pair per context.
-    """
-    tree = levels[0].pairs.sparkSession.sparkContext.broadcast([level.contexts for level in levels])
-
-    def compare(pairs: pa.Table) -> pa.Table:
-        found, predicted = [], None
-        for depth, contexts in enumerate(tree.value):
-            own = pairs.filter(pc.equal(pairs["depth"], depth))
-            rows, symbols, counts = (own[name].to_numpy() for name in ("context", "symbol", "count"))
-            parents, totals, escapes = (contexts[name].to_numpy()[rows] for name in ("parent", "total", "escapes"))
-            if depth:
-                shorter = predicted.reindex(symbols ^ _salts(tree.value[depth - 1])[parents]).to_numpy()
-                chances = (counts - 2 + escapes * shorter) / (totals - 1)
-            else:
-                shorter = chances = (counts - 1 + SMOOTHING) / (totals - 1 + SMOOTHING * escapes)
-            predicted = pd.Series(chances, symbols ^ _salts(contexts)[rows])
-            found.append(own.select(["depth", "context"]).append_column("gain", [counts * np.log(chances / shorter)]))
-        return pa.concat_tables(found)
-
-    tables = (level.pairs.where("count > 1").withColumn("depth", F.lit(depth)) for depth, level in enumerate(levels))
-    by_symbol = reduce(DataFrame.union, tables).drop("key_range").groupBy(F.pmod("symbol", F.lit(n_groups)))
-    compared = by_symbol.applyInArrow(compare, "depth int, context long, gain double")
-    gains = _collected(compared.groupBy("depth", "context").agg(F.sum("gain").alias("gain")))
-    for depth, (contexts, _) in enumerate(levels[1:], 1):
-        own = gains[gains.depth == depth]
-        losses = contexts.singles * np.log((contexts.total - 1) / np.maximum(contexts.escapes - 1, 1))
-        yield np.bincount(own.context, own.gain, len(contexts)) - losses.to_numpy()
-
-
-def _pruned(levels: list[_Level], min_divergence: float, n_groups: int) -> list[_Level]:
-    """Keep the subtrees whose divergences add up to ``min_divergence`` for each context in them."""
-    surpluses = [divergences - min_divergence for divergences in _divergences(levels, n_groups)]
-    for depth in range(len(levels) - 1, 1, -1):
-        np.add.at(surpluses[depth - 2], levels[depth].contexts.parent.to_numpy(), np.maximum(surpluses[depth - 1], 0))
-    pruned = levels[:1]
-    for level, surplus in zip(levels[1:], surpluses):
-        retained = (surplus >= 0) & level.contexts.parent.isin(pruned[-1].contexts.index)
-        pruned.append(level._replace(contexts=level.contexts[retained]))
-    return [level for level in pruned if len(level.contexts)]
-
-
-def _keyed_counts(level: _Level) -> DataFrame:
-    """The ``count`` of each pair of the level's retained contexts, by its ``key``."""
-    salts = pa.table({"context": level.contexts.index.to_numpy(np.int64), "salt": _salts(level.contexts)})
-    pairs = level.pairs.join(F.broadcast(level.pairs.sparkSession.createDataFrame(salts)), "context")
-    return pairs.selectExpr("key_range", "symbol ^ salt AS key", "count")
-
-
-def _scores(blocks: Blocks, levels: list[_Level]) -> DataFrame:
-    """Have each block ask for the counts along its tokens' paths through the tree, and interpolate them."""
+
+def _walker(max_depth: int, min_count: int) -> _Walk:
+    """Follow a block's tokens from the root down. The deepest level's pairs need not have been counted yet."""
+
+    def walk(tokens, received):
+        def pairs(depth, keys):
+            (keys, rows), told = _distinct(keys), _told(received, "counts", depth)
+            return _Phrases(keys, told >> 1, (told & 1).astype(bool)), rows
+
+        root, rows = _Phrases(np.uint64([0]), np.int64([0]), np.array([False])), np.zeros(len(tokens), np.intp)
+        level = _Level(0, np.arange(len(tokens)), root, rows, *pairs(0, tokens), np.array([True]))
+        yield level
+        for depth in range(1, max_depth + 1):
+            frequent = level.pairs.counts >= min_count
+            admitted = frequent.copy()
+            if depth > 1:
+                # An end alone stands for the start of a text, and no context reaches back beyond it.
+                admitted[level.pair_rows[tokens[level.places] == END]] = False
+            chosen, goes_on = np.flatnonzero(admitted), np.flatnonzero(admitted[level.pair_rows])
+            contexts = _Phrases(*(column[chosen] for column in level.pairs))
+            places, rows = level.places[goes_on] + 1, (np.cumsum(admitted) - 1)[level.pair_rows[goes_on]]
+            places[places == len(tokens)] = 0
+            keys = tokens[places] ^ mix(contexts.keys)[rows]
+            level = _Level(depth, places, contexts, rows, *pairs(depth, keys), admitted[frequent])
+            yield level
+
+    return walk
+
+
+def _word_counts(blocks: Blocks) -> DataFrame:
+    """Parcels of each block's tokens, and how often its training texts hold them."""
     space = blocks.whole_keys
-    n_train, n_outcomes = (int(levels[0].contexts.at[0, name]) for name in ("total", "escapes"))
-    tree = blocks.rows.sparkSession.sparkContext.broadcast([level.contexts for level in levels[1:]])
 
-    def ask(block, docs):
-        pairs = np.concatenate([keys for _, _, keys in _walk(_tokens(docs)[0], tree.value)])
-        return parcels(block, space, np.sort(pd.unique(pairs)))
+    def count(block, docs):
+        tokens, offsets = _tokens(docs)
+        keys, rows = _distinct(tokens)
+        counts = np.bincount(rows[_is_training(docs, offsets)], minlength=len(keys))
+        return _at_depth(0, parcels(block, space, keys, counts=counts))
+
+    return blocks.map(count, f"{PARCELS}, depth long")
+
+
+def _pair_counts(blocks: Blocks, mail: DataFrame, walk: _Walk) -> DataFrame:
+    """Parcels of the pairs of each block's deepest level, and how often its training texts hold them."""
+    space = blocks.whole_keys
+
+    def count(block, docs, received):
+        tokens, offsets = _tokens(docs)
+        *_, level = walk(tokens, received)
+        rows = level.pair_rows[_is_training(docs, offsets)[level.places]]
+        counts = np.bincount(rows, minlength=len(level.pairs.keys))
+        return _at_depth(level.depth, parcels(block, space, level.pairs.keys, counts=counts))
+
+    return blocks.map_with(mail, count, f"{PARCELS}, depth long")
+
+
+def _tallied(sent: DataFrame, min_count: int) -> DataFrame:
+    """Answer each parcel with the ``counts`` of its keys, and the ``ids`` of those that occur ``min_count`` times.
+
+    A count is sent doubled, plus 1 to the one block that owns the key.
+    """
 
-    def look_up(asked, known):
+    def add_up(asked):
+        asked = asked.sort_by("block")
         keys, offsets = unpack(asked["keys"], ascending=True)
-        counts = known["count"].take(pc.index_in(keys, known["key"])).fill_null(0)
-        return answers(asked, counts.to_numpy(), offsets)
+        (distinct, same_key), counts = _distinct(keys.view(np.uint64)), unpack(asked["counts"])[0]
+        totals, counted = np.bincount(same_key, counts).astype(np.int64), np.flatnonzero(counts)
+        owned, frequent = np.zeros(len(keys), bool), totals >= min_count
+        owned[_one_per_key(counted, same_key[counted], len(distinct))[totals > 0]] = True
+        ids, has_id = (asked["key_range"][0].as_py() << 32) + np.cumsum(frequent), frequent[same_key]
+        added = {
+            "depth": asked["depth"],
+            "ids": pack(ids[same_key[has_id]], offsets_of(segment_sums(has_id, offsets)), ascending=True),
+            "n_sent": segment_sums(counts, offsets),
+            "n_owned": segment_sums(owned, offsets),
+        }
+        answered = answers(asked, 2 * totals[same_key] + owned, offsets)
+        return pa.table(dict(zip(answered.column_names, answered.columns)) | added)
+
+    schema = f"{ANSWERS}, depth long, ids binary, n_sent long, n_owned long"
+    return staged(sent.groupBy("key_range").applyInArrow(add_up, schema))
+
+
+def _escape_counts(blocks: Blocks, mail: DataFrame, walk: _Walk) -> DataFrame:
+    """For the ids of each block's contexts (``keys``), how many distinct tokens follow them (``escapes``)."""
+
+    def count(block, docs, received):
+        _, *levels = walk(_tokens(docs)[0], received)
+        sent = []
+        for level in levels:
+            ids = _context_ids(received, level)
+            rows = _one_per_key(level.context_rows, level.pair_rows, len(level.pairs.keys))
+            counts = np.bincount(rows, level.pairs.owned, len(ids))
+            sent.append(_at_depth(level.depth, parcels(block, _IDS, ids, counts=counts)))
+        return pa.concat_tables(sent)
+
+    def add_up(asked):
+        ids, offsets = unpack(asked["keys"], ascending=True)
+        ranks = ids - ids.min()
+        escapes = np.bincount(ranks, unpack(asked["counts"])[0])[ranks]
+        return asked.drop_columns("counts").append_column("escapes", pack(escapes, offsets))
+
+    by_range = blocks.map_with(mail, count, f"{PARCELS}, depth long").groupBy("depth", "key_range")
+    return staged(by_range.applyInArrow(add_up, "block long, key_range long, keys binary, depth long, escapes binary"))
+
+
+def _gains(blocks: Blocks, mail: DataFrame, walk: _Walk, n_train: int, n_outcomes: int) -> DataFrame:
+    """Parcels of ``gains`` that add up to each context's count times its Kullback-Leibler divergence from its suffix.
+
+    Each occurrence is predicted with itself left out, or sparse contexts would pass on noise alone.
+    A context's owner counts every occurrence as a pair seen once, and the owners of repeated pairs
+    make up the difference, so most blocks have nothing to send. ``parents`` are the suffixes' ids.
+    """
+
+    def compare(block, docs, received):
+        root, *levels = walk(_tokens(docs)[0], received)
+        chances = ((root.pairs.counts - 1 + SMOOTHING) / (n_train - 1 + SMOOTHING * n_outcomes))[root.pair_rows]
+        suffixes, sent = np.zeros(len(chances), np.uint64), []
+        for level in levels:
+            ids, pairs, (_, totals, owned) = _context_ids(received, level), level.pairs, level.contexts
+            escapes = _told(received, "escapes", level.depth)
+            repeated = np.flatnonzero((pairs.counts > 1)[level.pair_rows])
+            places, rows, pair_rows = level.places[repeated], level.context_rows[repeated], level.pair_rows[repeated]
+            counts, shorter = pairs.counts[pair_rows], chances[places]
+            chances[places] = longer = (counts - 2 + escapes[rows] * shorter) / (totals[rows] - 1)
+
+            if_single = np.log(np.maximum(escapes - 1, 1) / (totals - 1))
+            own = _one_per_key(np.arange(len(places)), pair_rows, len(pairs.keys))[pairs.owned & (pairs.counts > 1)]
+            differences = counts[own] * (np.log(longer[own] / shorter[own]) - if_single[rows[own]])
+            gains = owned * totals * if_single + np.bincount(rows[own], differences, len(ids))
+
+            parents = _one_per_key(suffixes[level.places], level.context_rows, len(ids))
+            suffixes[level.places] = ids[level.context_rows]
+            due = np.flatnonzero(owned | (gains != 0))
+            packed = parcels(block, _IDS, ids[due], gains=gains[due].view(np.uint64), parents=parents[due])
+            sent.append(_at_depth(level.depth, packed))
+        return pa.concat_tables(sent)
+
+    return staged(blocks.map_with(mail, compare, _GAINS))
+
+
+def _pruned(escapes: DataFrame, gains: DataFrame, max_depth: int, min_divergence: float) -> DataFrame:
+    """The ``escapes``, with 0 where a subtree's divergences do not add up to ``min_divergence`` per context."""
+
+    def weigh(group, sent, credits):
+        sent = sent.sort_by("block")
+        keys, same_key = np.unique(unpack(sent["keys"], ascending=True)[0], return_inverse=True)
+        surpluses = np.bincount(same_key, unpack(sent["gains"])[0].view(np.float64)) - min_divergence
+        surpluses[np.searchsorted(keys, credits["parent"].to_numpy())] += credits["credit"].to_numpy()
+        parents = _one_per_key(unpack(sent["parents"])[0], same_key, len(keys))
+        address = {name: np.full(len(keys), value.as_py()) for name, value in zip(("depth", "key_range"), group)}
+        above = {"parent_range": _IDS.range_of(parents.view(np.uint64)), "parent": parents}
+        return pa.table({**address, "key": keys, **above, "surplus": surpluses}).filter(surpluses >= 0)
+
+    def look_up(asked, worthy):
+        keys, offsets = unpack(asked["keys"], ascending=True)
+        retained = unpack(asked["escapes"])[0] * np.isin(keys, worthy["key"].to_numpy())
+        return asked.select(["block", "key_range", "depth"]).append_column("escapes", pack(retained, offsets))
+
+    def by_range(left, right):
+        return left.groupBy("depth", "key_range").cogroup(right.groupBy("depth", "key_range"))
+
+    levels = [gains.sparkSession.createDataFrame([], _SURPLUSES).limit(0)]
+    for depth in range(max_depth, 0, -1):
+        below = levels[-1].selectExpr("depth - 1 AS depth", "parent_range AS key_range", "parent", "surplus")
+        credits = below.groupBy("depth", "key_range", "parent").agg(F.sum("surplus").alias("credit"))
+        levels.append(staged(by_range(gains.where(F.col("depth") == depth), credits).applyInArrow(weigh, _SURPLUSES)))
+    asked = by_range(escapes, reduce(DataFrame.union, levels).select("depth", "key_range", "key"))
+    return staged(asked.applyInArrow(look_up, "block long, key_range long, depth long, escapes binary"))
+
+
+def _scores(blocks: Blocks, mail: DataFrame, walk: _Walk, n_train: int, n_outcomes: int) -> DataFrame:
+    """Interpolate the counts along each token's path through the tree, as far as its contexts are retained."""
 
     def score(_, docs, received):
         tokens, offsets = _tokens(docs)
-        path = list(_walk(tokens, tree.value))
-        counts = counts_of(np.concatenate([keys for _, _, keys in path]), received)
-        unigram_counts, *deeper_counts = np.split(counts, np.cumsum([len(keys) for _, _, keys in path]))
+        root, *levels = walk(tokens, received)
+        unigram_counts = root.pairs.counts[root.pair_rows]
         base = (unigram_counts + SMOOTHING) / (n_train + SMOOTHING * n_outcomes)
         chances, depths = base.copy(), np.zeros(len(tokens), np.int64)
-        for (places, rows, _), pair_counts, contexts in zip(path[1:], deeper_counts, tree.value):
-            escaped = contexts.escapes.to_numpy()[rows] * chances[places]
-            chances[places] = (np.maximum(pair_counts - 1, 0) + escaped) / contexts.total.to_numpy()[rows]
-            depths[places] += 1
+        for depth, places, contexts, rows, pairs, pair_rows, _ in levels:
+            escapes = _told(received, "escapes", depth)
+            retained = np.flatnonzero((escapes > 0)[rows] & (depths[places] == depth - 1))
+            places, rows, pair_counts = places[retained], rows[retained], pairs.counts[pair_rows[retained]]
+            escaped = escapes[rows] * chances[places]
+            chances[places] = (np.maximum(pair_counts - 1, 0) + escaped) / contexts.counts[rows]
+            depths[places] = depth
         return pa.table(
             {
                 "doc_id": docs["doc_id"],
@@ -249,7 +358,4 @@ def _scores(blocks: Blocks, levels: list[_Level]) -> DataFrame:
             }
         )
 
-    model = reduce(DataFrame.union, map(_keyed_counts, levels))
-    asked = blocks.map(ask, "block long, key_range long, keys binary")
-    found = asked.groupBy("key_range").cogroup(model.groupBy("key_range")).applyInArrow(look_up, ANSWERS)
-    return blocks.map_with(staged(found), score, _SCORES)
+    return blocks.map_with(mail, score, _SCORES)

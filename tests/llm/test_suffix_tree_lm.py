@@ -5,13 +5,14 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from lotfolio.llm.frames import is_held_out
 from lotfolio.llm.queries import language_model_scores
-from lotfolio.llm.suffix_tree_lm import score_with_suffix_tree
+from lotfolio.llm.suffix_tree_lm import _distinct, score_with_suffix_tree
 from tests.llm.corpus import ODD_TEXTS, documents, lower_words, with_clashing_columns
 
 END = " "
@@ -94,6 +95,35 @@ def test_query_equals_the_plain_tree_and_beats_unigrams_on_held_out_text(spark,
     assert sum(gains) > 0.9 * len(gains)
 
 
+def test_a_context_needs_the_same_count_in_a_large_corpus(spark):
+    # Made-up filler of ten million tokens, among which eight occurrences are under one in a million.
+    filler = spark.range(100, 1100, numPartitions=4).selectExpr("id AS doc_id", "repeat('a ', 10000) AS text")
+    rows = [(n, f"w{n} zebra crossing x{n}") for n in range(8)]
+    rows += [(n, f"w{n} okapi stripes x{n}") for n in range(8, 15)]
+    rows += [(-1, "new zebra unseen"), (-2, "new okapi unseen"), (-3, "new zebra crossing"), (-4, "new okapi stripes")]
+    result = score_with_suffix_tree(filler.union(documents(spark, rows)), F.col("doc_id") < 0)
+    scored = {row.doc_id: row for row in result.where("held_out").collect()}
+    assert scored[-1].train_tokens > 10_000_000
+    assert scored[-1].mean_depth - scored[-2].mean_depth == pytest.approx(1 / 4)
+    assert scored[-3].score > scored[-4].score + 5
+
+
+@pytest.mark.parametrize("depth", [0, 1, 5])
+def test_other_depths_with_blocks_that_have_no_training_text_or_no_context(spark, depth):
+    texts = ["a b c d e f", "x b c d e g", "y z c d h"] * 4 + ["q" * 200, "a b c d e g", "", None]
+    docs = documents(spark, enumerate(texts))
+    result = score_with_suffix_tree(docs, F.col("doc_id") >= 12, max_depth=depth, min_count=2, block_bytes=40).collect()
+    tree = PlainTree(texts[:12], depth, min_count=2)
+    assert len(result) == len(texts)
+    for doc_id, _, *scores in result:
+        assert scores == pytest.approx(tree.scores(texts[doc_id]), rel=1e-9)
+
+
+def test_keys_that_differ_only_in_their_low_bits_stay_apart():
+    keys, rows = _distinct(np.uint64([3, 1 << 63, 1, 3, 2, 1]))
+    assert (keys.tolist(), rows.tolist()) == ([1, 2, 3, 1 << 63], [2, 3, 0, 2, 1, 0])
+
+
 def test_nothing_to_learn_from(spark):
     (row,) = score_with_suffix_tree(documents(spark, [(1, "two words")]), F.lit(True)).collect()
     assert tuple(row) == (1, True, 3, 0, 0, 0.0, 0.0, 0.0)
