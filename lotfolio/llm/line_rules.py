@@ -21,11 +21,13 @@ def apply_line_rules(
     max_documents: int = 5,
     max_share: float = 0.005,
     min_kept_share: float = 0.5,
+    short_line_words: int = 3,
 ) -> DataFrame:
     """Remove the lines that many documents of a host share, and judge each document.
 
     Lines are compared by a hash of their words, in lower case and with every number read as 0. A line
-    goes if more than ``max_documents``, and more than ``max_share``, of the host's documents hold it.
+    goes if more than ``max_documents`` of the host's documents hold it, however large the host. Lines
+    of up to ``short_line_words`` words repeat by chance, so more than ``max_share`` must hold them too.
     Documents with the very same text count once, since they are a matter for deduplication, and
     those without a host form a host of their own.
 
@@ -39,7 +41,8 @@ def apply_line_rules(
     text, host_key = F.coalesce("text", F.lit("")), F.xxhash64(host)
     identity = F.struct(host_key.alias("host"), F.xxhash64(text).alias("content"), F.octet_length(text).alias("size"))
     key, figures, removed = (unused_name(docs, name) for name in ("document", "figures", "removed"))
-    removals = _removals(staged(_lines(docs, identity, text)), max_documents, max_share).toDF(key, removed)
+    lines = staged(_lines(docs, identity, text))
+    removals = _removals(lines, max_documents, max_share, short_line_words).toDF(key, removed)
     # Exploded from a one-element array, so that a filter on the verdict is not rewritten to compute them again.
     counted = docs.withColumn(key, identity).withColumn(figures, F.explode(F.array(text_statistics(text))))
     joined = lookup(counted, removals, key)
@@ -111,12 +114,14 @@ def _lines(docs: DataFrame, identity: Column, text: Column) -> DataFrame:
     return hashed.where("words > 0")
 
 
-def _removals(lines: DataFrame, max_documents: int, max_share: float) -> DataFrame:
+def _removals(lines: DataFrame, max_documents: int, max_share: float, short_line_words: int) -> DataFrame:
     """For each distinct document that loses lines, their ``places`` and their number of ``words``."""
     documents = F.count_distinct("document.content")
     limits = lines.groupBy("host").agg((documents * max_share).alias("limit"))
-    common = lines.groupBy("host", "line").agg(documents.alias("documents")).where(F.col("documents") > max_documents)
-    boilerplate = lookup(common, limits, "host", "inner").where("documents > limit").select("host", "line")
+    held = lines.groupBy("host", "line", "words").agg(documents.alias("documents"))
+    common = lookup(held.where(F.col("documents") > max_documents), limits, "host", "inner")
+    beyond_chance = (F.col("words") > short_line_words) | (F.col("documents") > F.col("limit"))
+    boilerplate = common.where(beyond_chance).select("host", "line")
     removed = lookup(lines, boilerplate, ["host", "line"], "left_semi").select("document", "place", "words").distinct()
     losses = F.struct(F.collect_list("place").alias("places"), F.sum("words").alias("words"))
     return removed.groupBy("document").agg(losses)

@@ -57,5 +57,16 @@ def test_a_line_must_also_exceed_its_share_of_the_host(spark):
     assert removed == [10, 0]
 
 
+def test_a_line_of_several_words_goes_however_large_the_host(spark):
+    # Made-up footers, each in under 0.5% of the host's documents.
+    footers = ["all rights are reserved"] * 6 + ["read our other stories"] * 5 + ["see you soon"] * 6
+    rng = random.Random(3)
+    bodies = [prose(rng, 12) for _ in range(2000)]
+    texts = [f"{body}\n{footer}" for body, footer in zip(bodies, footers)] + bodies[len(footers) :]
+    result = apply_line_rules(documents(spark, [(n, text, "large") for n, text in enumerate(texts)], SCHEMA))
+    expected = [(body, 4) for body in bodies[:6]] + [(text, 0) for text in texts[6:]]
+    assert bag(result, "text", "n_words_removed") == Counter(expected)
+
+
 def test_empty_table(spark):
     assert apply_line_rules(documents(spark, [], SCHEMA)).collect() == []
