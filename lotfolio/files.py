@@ -1,10 +1,17 @@
-"""The file system that Spark itself uses: local, HDFS or an object store."""
+"""The file system that Spark itself uses: local, HDFS or an object store.
+
+``remove_own`` is the library's only way to delete, and it reaches only the folders that
+``make_own_folder`` created in this same run. No argument, setting or stored name can widen that.
+"""
 
 import re
+import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_own_folders: set[str] = set()
+
 
 def literal_pattern(path: str) -> str:
     """The pattern that matches just this path. Spark writes to paths but reads from patterns."""
@@ -45,6 +52,22 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def make_own_folder(spark: SparkSession, stem: str) -> str:
+    """Create a folder whose path is ``stem`` and a random ending, and which this run may remove again."""
+    folder = f"{stem}-{uuid.uuid4().hex[:16]}"
+    make_folder(spark, folder)
+    _own_folders.add(folder)
+    return folder
+
+
+def remove_own(spark: SparkSession, folder: str, child: str | None = None) -> bool:
+    """Delete ``folder``, or just one ``child`` of it, provided that this run made it. Says whether it did."""
+    if folder not in _own_folders or (child is not None and child not in names_in(spark, folder)):
+        return False
+    file_system, location = _locate(spark, folder if child is None else f"{folder}/{child}")
+    return file_system.delete(location, True)
+
+
 def make_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which must not exist yet."""
     file_system, location = _locate(spark, path)

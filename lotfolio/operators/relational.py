@@ -70,15 +70,18 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
-def tile(left: DataFrame, right: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+def tile(
+    left: DataFrame, right: DataFrame, on: Sequence[str], block_rows: int | None = None
+) -> tuple[DataFrame, DataFrame, list[str]]:
     """Refine a key that is frequent on both sides, and return both sides with the refined key.
 
     The matches of such a key outnumber its rows, so Spark, which sizes tasks by their input, would
-    leave them to one task. Here both sides of a frequent key are dealt into blocks, and each pair
-    of blocks gets a key of its own, so that every match occurs once. Both inputs are read twice.
+    leave them to one task. Here both sides of a frequent key are dealt into blocks of about
+    ``block_rows``, and each pair of blocks gets a key of its own, so that every match occurs once.
+    Both inputs are read twice.
     """
     spark = left.sparkSession
-    block_rows = int((group_rows(spark) * _PAIRS_PER_GROUP_ROW) ** 0.5)
+    block_rows = block_rows or int((group_rows(spark) * _PAIRS_PER_GROUP_ROW) ** 0.5)
     sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
     frequent = broadcast_if_small(
         sides.groupBy(*on)

@@ -3,9 +3,12 @@
 import tempfile
 import uuid
 from collections.abc import Mapping
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotfolio.files import make_own_folder, remove_own
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 GROUP_ROWS = "spark.lotfolio.groupRows"
 DEFAULT_GROUP_ROWS = 50_000
@@ -25,6 +28,8 @@ _SESSION_SETTINGS = {
     ),
 }
 
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the settings that suit these jobs; ``settings`` override them."""
@@ -86,6 +91,16 @@ def written_out(rows: DataFrame) -> DataFrame:
     A checkpoint keeps the size estimate of its plan. In a loop of joins those estimates multiply
     until merely calculating them stalls the job.
     """
-    path = fresh_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = make_own_folder(spark, f"{shared_folder(spark)}/step")
+    rows.write.parquet(folder, mode="append")
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _step_folders[stored] = folder
+    return stored
+
+
+def release(*steps: DataFrame) -> None:
+    """Free the files of results of ``written_out`` that nothing will read again. Other tables are left alone."""
+    for step in steps:
+        if folder := _step_folders.pop(step, None):
+            remove_own(step.sparkSession, folder)
