@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotfolio.llm import byte_bpe
+from lotfolio.llm.clustering import cluster_vectors
 from lotfolio.llm.embedding_dedup import near_duplicate_vectors
 from lotfolio.llm.frames import is_held_out, labelled_texts, tokenizer_file
+from lotfolio.llm.graph_search import nearest_neighbours
 from lotfolio.llm.importance import importance_resample
 from lotfolio.llm.jaccard_join import near_duplicate_groups
 from lotfolio.llm.line_rules import apply_line_rules
+from lotfolio.llm.neighbour_graph import build_graph
 from lotfolio.llm.packing import pack_documents
 from lotfolio.llm.passage_dedup import remove_repeated_passages
 from lotfolio.llm.suffix_tree_lm import score_with_suffix_tree
@@ -102,5 +105,21 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None
     return decoded.select("doc_id", "n_tokens", *digests)
 
 
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's place among 40 clusters, with their inertia and a digest of its centroid."""
+    members, clusters = cluster_vectors(read_table(spark, folder, "embeddings"), dimensions=64, clusters=40, seed=2)
+    (inertia,) = members.agg(F.try_sum("distance")).first()
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    described = clusters.withColumns({"inertia": F.lit(inertia).cast("long"), "centroid_sha256": digest})
+    joined = members.join(F.broadcast(described), "cluster")
+    return joined.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest rows that a graph of all embeddings finds for each row whose id is divisible by 100."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(build_graph(vectors), vectors.where("vec_id % 100 = 0")).found
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")

@@ -1,5 +1,6 @@
 """Small corpora, all made up for the tests, and plain helpers for brute-force versions of the operators."""
 
+import math
 import random
 import re
 import string
@@ -24,6 +25,7 @@ ODD_TEXTS = [
     "x" * 30_000,
     "ab " * 20_000,
 ]
+BROKEN_VECTORS = [None, [1.0, None, 0.0, 0.5], [math.nan, 0.0, 0.0, 1.0], [1.0, -math.inf, 0.0, 1.0]]
 
 
 def words_of(text: str | None) -> list[str]:
@@ -52,6 +54,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id
 def with_clashing_columns(docs: DataFrame) -> DataFrame:
     """Add columns that are named like the operators' results and working columns."""
     names = ["block", "rest", "kept", "score", "measures", "row_key", "n_bytes", "n_words", "id", "host", "a.b `c`"]
+    names += ["document", "figures", "removed", "own", "vector", "cluster", "distance", "node", "width", "rank"]
     return docs.withColumns({name: F.lit(name) for name in names})
 
 
