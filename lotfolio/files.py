@@ -6,6 +6,7 @@
 
 import re
 import uuid
+from collections.abc import Collection
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -19,10 +20,16 @@ def literal_pattern(path: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full form of a path, which begins with the scheme of its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
@@ -40,10 +47,20 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    return sorted(path.rpartition("/")[2] for path in _paths(spark, file_system.listStatus(location)))
+
+
+def paths_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a pattern with wildcards matches."""
+    file_system, location = _locate(spark, pattern)
+    return _paths(spark, file_system.globStatus(location))
+
+
+def _paths(spark: SparkSession, statuses: JavaObject) -> list[str]:
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
     # Joined in the JVM, which saves a round trip for every entry.
-    joined = spark._jvm.scala.collection.mutable.ArraySeq.make(paths).mkString("\0")
-    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+    joined = getattr(spark._jvm, "scala.collection.mutable.ArraySeq").make(paths).mkString("\0")
+    return [path for path in joined.split("\0") if path]
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -60,12 +77,20 @@ def make_own_folder(spark: SparkSession, stem: str) -> str:
     return folder
 
 
-def remove_own(spark: SparkSession, folder: str, child: str | None = None) -> bool:
-    """Delete ``folder``, or just one ``child`` of it, provided that this run made it. Says whether it did."""
-    if folder not in _own_folders or (child is not None and child not in names_in(spark, folder)):
-        return False
-    file_system, location = _locate(spark, folder if child is None else f"{folder}/{child}")
-    return file_system.delete(location, True)
+def remove_own(spark: SparkSession, folder: str, only: Collection[str] | None = None) -> None:
+    """Delete ``folder``, or ``only`` some of the names in it, provided that this run made it."""
+    if folder in _own_folders:
+        children = [] if only is None else set(only).intersection(names_in(spark, folder))
+        for path in [folder] if only is None else [f"{folder}/{name}" for name in children]:
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file another path on the same file system."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not move {path} to {target}")
 
 
 def make_marker(spark: SparkSession, path: str) -> None:

@@ -8,10 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotfolio.functions.dates import day_literal
 from lotfolio.operators.lots import open_lots, open_positions
 from lotfolio.operators.relational import broadcast_if_small
-from lotfolio.operators.trades import PER_ACCOUNT
+from lotfolio.operators.trades import PER_ACCOUNT, is_booked_by
 from lotfolio.operators.valuation import POSITION
 from lotfolio.runtime import checkpoint
 from lotfolio.schemas import LEDGER, Schema, require_columns
@@ -32,12 +31,12 @@ LOT: Schema = {name: kind for name, kind in LEDGER.items() if name not in ("book
 
 def imported_table(spark: SparkSession, output: str, name: str) -> FolderLog:
     """A stored table of accepted uploads, such as ``buys`` or ``sells``."""
-    return FolderLog(spark, f"{output}/imported_{name}", TYPED_UPLOAD, ["import_id"])
+    return FolderLog(spark, f"{output}/imported_{name}", TYPED_UPLOAD, ["import_id"], partitioned_by="import_id")
 
 
 def quarantine_table(spark: SparkSession, output: str) -> FolderLog:
     """The stored uploads that could not be booked."""
-    return FolderLog(spark, f"{output}/quarantined_uploads", REFUSED_UPLOAD, ["import_id"])
+    return FolderLog(spark, f"{output}/quarantined_uploads", REFUSED_UPLOAD, ["import_id"], partitioned_by="import_id")
 
 
 def import_trades(uploads: DataFrame, output: str) -> DataFrame:
@@ -72,20 +71,20 @@ class LedgerView:
     @classmethod
     def of_lots(cls, spark: SparkSession, output: str) -> "LedgerView":
         """Every account's open lots."""
-        lots = FolderTable(spark, f"{output}/open_lots", LOT, ["trade_id"], partitioned_by="account_id")
+        lots = FolderTable(spark, f"{output}/open_lots", LOT, ["trade_id"], partitioned_by=PER_ACCOUNT)
         return cls._around(lots, open_lots)
 
     @classmethod
     def of_positions(cls, spark: SparkSession, output: str) -> "LedgerView":
         """Every account's open positions."""
         schema = {"account_id": "bigint", "asset": "string", **POSITION}
-        positions = FolderTable(spark, f"{output}/open_positions", schema, PER_ACCOUNT, partitioned_by="account_id")
+        positions = FolderTable(spark, f"{output}/open_positions", schema, PER_ACCOUNT, partitioned_by=PER_ACCOUNT)
         return cls._around(positions, open_positions)
 
     @classmethod
     def _around(cls, table: FolderTable, derive: Callable) -> "LedgerView":
         schema, keys = {"side": "string", **LOT}, ["side", "trade_id"]
-        trades = FolderLog(table.spark, f"{table.path}_trades", schema, keys, partitioned_by="account_id")
+        trades = FolderLog(table.spark, f"{table.path}_trades", schema, keys, partitioned_by=PER_ACCOUNT)
         return cls(trades, table, derive)
 
     def book(self, batch: DataFrame) -> None:
@@ -110,9 +109,8 @@ class LedgerView:
         never by date, so a row may arrive at any time with any booking day.
         """
         for cutoff in sorted(cutoffs):
-            is_later = F.col("booked_on") > day_literal(cutoff)
-            self.book(trades.where(~is_later | F.col("booked_on").isNull()))
-            trades = trades.where(is_later)
+            self.book(trades.where(is_booked_by(cutoff)))
+            trades = trades.where(~is_booked_by(cutoff))
         self.book(trades)
 
     def _derived(self, trades: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotfolio.operators.relational import lookup
-from lotfolio.runtime import written_out
+from lotfolio.runtime import release, written_out
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,7 +17,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = F.greatest("node_a", "node_b").alias("node"), F.least("node_a", "node_b").alias("component")
     edges = written_out(edges.where("node_a != node_b").select(*ends).distinct())
     while not (inner := written_out(_inner_nodes(edges))).isEmpty():
-        edges = written_out(_small_star(_large_star(edges, inner)))
+        earlier, edges = edges, written_out(_small_star(_large_star(edges, inner)))
+        release(earlier, inner)
+    release(inner)
     return edges.union(edges.select("component").distinct().select("component", "component"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from lotfolio.runtime import checkpoint, group_rows, parallelism
+from lotfolio.schemas import Schema
 
 BROADCAST_BYTES = 64 << 20
 _PAIRS_PER_GROUP_ROW = 20
@@ -25,11 +26,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
 def measured(table: DataFrame) -> tuple[DataFrame, bool]:
     """Compute ``table`` now, and say whether it proved small enough to broadcast."""
-    size, row_bytes = Observation(), " + ".join(_bytes_sql(f"`{name}`", kind) for name, kind in table.dtypes)
-    table = checkpoint(table.observe(size, F.expr(f"sum({row_bytes}) AS bytes")))
+    size = Observation()
+    table = checkpoint(table.observe(size, F.sum(row_bytes(dict(table.dtypes))).alias("bytes")))
     return table, (size.get["bytes"] or 0) <= BROADCAST_BYTES
 
 
+def row_bytes(schema: Schema) -> Column:
+    """About how much memory a row of these columns takes."""
+    return F.expr(" + ".join(_bytes_sql(f"`{name}`", kind) for name, kind in schema.items()))
+
+
 def _bytes_sql(column: str, kind: str) -> str:
     """About how much memory a value takes: a fixed slot, plus its content if that varies in size."""
     if kind in ("string", "binary"):
@@ -38,7 +44,7 @@ def _bytes_sql(column: str, kind: str) -> str:
         content = f"8 * size({column})"
     else:
         content = f"8 * octet_length(to_json({column}))" if "<" in kind else "0"
-    return f"16 + coalesce({content}, 0)"
+    return f"16L + coalesce({content}, 0)"
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -117,3 +123,14 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
 def suffixed(rows: DataFrame, suffix: str, *unchanged: str) -> DataFrame:
     """One side of a self-join: every column but the ``unchanged`` ones renamed to ``<name>_<suffix>``."""
     return rows.toDF(*(name if name in unchanged else f"{name}_{suffix}" for name in rows.columns))
+
+
+def fingerprint(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows and the sum of their 64-bit hashes.
+
+    Tables of the same columns have the same rows, in any order, if these agree. Finding out shuffles nothing.
+    """
+    # A hash passes over nulls, so where they lie is hashed as well.
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    count, total = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))).first()
+    return count, int(total or 0)

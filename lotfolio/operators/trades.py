@@ -1,10 +1,12 @@
 """The two ledgers as one table of trades, and the holdings they add up to."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotfolio.functions.dates import day_literal
 from lotfolio.schemas import TOTAL_DECIMAL
 
 POOLED = ("asset",)
@@ -34,6 +36,11 @@ def dated(trades: DataFrame) -> DataFrame:
     return valid(trades).where(F.col("trade_ts").isNotNull()).withColumn("trade_date", F.to_date("trade_ts"))
 
 
+def is_booked_by(day: date) -> Column:
+    """Whether a trade had been entered by the end of ``day``. One without a booking day always has."""
+    return F.col("booked_on").isNull() | (F.col("booked_on") <= day_literal(day))
+
+
 def mark_undated(trades: DataFrame) -> DataFrame:
     """Add ``undated``, which sorts trades without a time after all others."""
     return trades.withColumn("undated", F.col("trade_ts").isNull())

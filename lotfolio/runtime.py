@@ -14,6 +14,9 @@ GROUP_ROWS = "spark.lotfolio.groupRows"
 DEFAULT_GROUP_ROWS = 50_000
 BATCH_BYTES = "spark.lotfolio.batchBytes"
 _BATCH_BYTES_PER_TASK = 32 << 20
+PARTITION_BYTES = "spark.lotfolio.partitionBytes"
+_PARTITION_BYTES_PER_TASK, _MOST_PARTITION_BYTES = 512 << 10, 512 << 20
+KEPT_VERSIONS = "spark.lotfolio.keptVersions"
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -58,6 +61,17 @@ def batch_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BATCH_BYTES, str(_BATCH_BYTES_PER_TASK * parallelism(spark))))
 
 
+def partition_bytes(spark: SparkSession) -> int:
+    """The uncompressed size at which a partition of a stored table is cut. By default it grows with the cluster."""
+    default = min(_PARTITION_BYTES_PER_TASK * parallelism(spark), _MOST_PARTITION_BYTES)
+    return int(spark.conf.get(PARTITION_BYTES, str(default)))
+
+
+def kept_versions(spark: SparkSession) -> int:
+    """How many versions of a stored table stay readable, the current one included."""
+    return max(int(spark.conf.get(KEPT_VERSIONS, "2")), 1)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

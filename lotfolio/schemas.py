@@ -1,6 +1,6 @@
 """The columns of the input tables, and the checks that hold a DataFrame to them."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,7 +90,12 @@ def ddl(schema: Schema) -> str:
 
 def require_columns(rows: DataFrame, columns: Iterable[str], table: str) -> None:
     """Raise ``SchemaError``, before any row is read, unless ``rows`` has all the columns."""
-    missing = [name for name in columns if name not in rows.columns]
+    require_names(rows.columns, columns, table)
+
+
+def require_names(present: Collection[str], columns: Iterable[str], table: str) -> None:
+    """Raise ``SchemaError`` unless all the columns are among those ``present``."""
+    missing = [name for name in columns if name not in present]
     if missing:
         raise SchemaError(f"{table} lacks required columns: {', '.join(missing)}")
 

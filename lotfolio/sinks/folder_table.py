@@ -1,190 +1,272 @@
 """Tables of plain partitioned Parquet that a stopped job never leaves half written.
 
-Overwriting Parquet in place deletes the old rows before the new ones exist. Here every write goes to
-a new numbered folder and counts once it is marked as finished. Nothing is renamed or deleted.
+Every write is a new edition that holds the partitions it changed, and the newest copy of a partition is the
+one read. A partition is a range of keys of bounded size, so a write costs what its batch touches.
 """
 
-import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
+from itertools import islice
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lotfolio.files import literal_pattern, make_folder, make_marker, names_in
-from lotfolio.functions.dates import Period, month_of
+from lotfolio.files import make_folder, names_in, remove_own
+from lotfolio.functions.dates import Period
 from lotfolio.operators.relational import lookup
-from lotfolio.runtime import checkpoint, parallelism
-from lotfolio.schemas import Schema, conform, ddl, no_rows
+from lotfolio.runtime import checkpoint, kept_versions, partition_bytes
+from lotfolio.schemas import Schema, conform
+from lotfolio.sinks.editions import Edition, Editions, draft, read_folders
+from lotfolio.sinks.key_ranges import FIRST, KeyRanges, Position, constant_array
 
-_FINISHED = "_SUCCESS"
 _WHOLE, _PARTS = "whole", "parts"
-_WRITE_NAME = re.compile(rf"(?P<number>\d+)-(?P<extent>{_WHOLE}|{_PARTS})-(?P<buckets>\d+)")
+_PARTITION, _ADDED = "from", "-added"
+_MOST_FOLDERS_PER_PARTITION = 8
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another writer changed the table between this one's read and its write."""
+class _Version(NamedTuple):
+    """The ``editions`` back to the last whole one, and the ``folders`` of each partition by where it starts."""
+
+    editions: Sequence[Edition]
+    folders: Mapping[Position, Sequence[str]]
+
+    def folders_of(self, starts: Iterable[Position]) -> list[str]:
+        return [folder for start in sorted(starts) for folder in self.folders[start]]
+
+
+class _Batch(NamedTuple):
+    """Rows to be written, the partitions that they have ``touched``, and the ``probes`` that tell their size."""
+
+    rows: DataFrame
+    seen: Observation
+    touched: set[Position]
+    probes: list[Position]
 
 
 @dataclass(frozen=True)
 class _Folder:
     """Rows with non-null ``keys`` under ``path``.
 
-    ``partitioned_by`` names a column that never changes for a key. A date gives one partition per month,
-    and anything else as many hash buckets as the first write had shuffle partitions.
+    ``partitioned_by`` names one or more columns that never change for a key. Rows are sorted by them and then
+    by the keys, and cut into partitions of ``spark.lotfolio.partitionBytes`` at most. After each write, the
+    run removes those of its own folders that the last ``spark.lotfolio.keptVersions`` versions do not use.
     """
 
     spark: SparkSession = field(repr=False)
     path: str
     schema: Schema
     keys: Sequence[str]
-    partitioned_by: str | None = None
-    _contents: dict[str, list[str]] = field(default_factory=dict, init=False, repr=False, compare=False)
+    partitioned_by: str | Sequence[str] = ()
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._writes())
+        return self._editions.newest() is not None
 
     def read(self, matching: DataFrame | None = None, during: Period | None = None) -> DataFrame:
         """The finished rows, or only those that agree with a row of ``matching`` or are dated ``during`` a period.
 
         Only the partitions that can hold such rows are opened.
         """
-        writes = self._writes()
-        folders = self._folders(writes)
-        if folders and matching is not None and self.partitioned_by in matching.columns:
-            touched = self._touched(writes, matching)
-            folders = [(part, folder) for part, folder in folders if part in touched]
-        if during:
-            first, last = during.first.replace(day=1).isoformat(), during.last.isoformat()
-            folders = [(part, folder) for part, folder in folders if first <= part <= last]
-        rows = self._scan(folder for _, folder in folders)
-        rows = rows.where(during.holds(self.partitioned_by)) if during else rows
-        return rows if matching is None else lookup(rows, matching, matching.columns, "left_semi").select(*self.schema)
-
-    def _folders(self, writes: Sequence[re.Match]) -> list[tuple[str, str]]:
-        """Each partition value with a folder that holds rows of it, oldest first."""
-        if not self.partitioned_by:
-            return [("", f"{self.path}/{write[0]}") for write in writes]
-        names = ((write[0], name) for write in writes for name in self._contents[write[0]] if name.startswith("part="))
-        return [(name.removeprefix("part="), f"{self.path}/{write}/{name}") for write, name in names]
-
-    def _writes(self) -> list[re.Match]:
-        """The finished writes from the last whole one on. They never change, so each is listed only once."""
-        writes = []
-        for write in reversed(self._attempts()):
-            contents = self._contents.get(write[0]) or names_in(self.spark, f"{self.path}/{write[0]}")
-            if _FINISHED in contents:
-                self._contents[write[0]] = contents
-                writes.append(write)
-                if write["extent"] == _WHOLE:
-                    break
-        return writes[::-1]
-
-    def _attempts(self) -> list[re.Match]:
-        return list(filter(None, map(_WRITE_NAME.fullmatch, names_in(self.spark, self.path))))
-
-    def _buckets(self, writes: Sequence[re.Match]) -> int:
-        return int(writes[0]["buckets"]) if writes else parallelism(self.spark)
-
-    def _part(self, writes: Sequence[re.Match]) -> Column:
-        if not self.partitioned_by:
-            return F.lit("")
-        if (kind := self.schema[self.partitioned_by]) == "date":
-            return month_of(self.partitioned_by).cast("string")
-        return F.pmod(F.hash(F.col(self.partitioned_by).cast(kind)), self._buckets(writes)).cast("string")
-
-    def _touched(self, writes: Sequence[re.Match], rows: DataFrame) -> set[str]:
-        return set(rows.agg(F.collect_set(self._part(writes))).first()[0])
+        version = self._version()
+        starts = self._ranges(version).during(during) if during else set(version.folders)
+        if matching is None:
+            rows = self._scan(version.folders_of(starts))
+        else:
+            nearby = self._near(matching, version, starts)
+            rows = lookup(nearby, matching, matching.columns, "left_semi").select(*self.schema)
+        return rows.where(during.holds(next(iter(self._order)))) if during else rows
+
+    def superseded(self) -> list[str]:
+        """The folders that no kept version uses. They are from other runs, which are never cleaned up after."""
+        unused = ((edition.folder, names) for edition, names in self._unused())
+        return [path for folder, names in unused for path in [f"{folder}/{name}" for name in names] or [folder]]
+
+    @cached_property
+    def _editions(self) -> Editions:
+        return Editions(self.spark, self.path)
+
+    @cached_property
+    def _order(self) -> Schema:
+        leading = [self.partitioned_by] if isinstance(self.partitioned_by, str) else self.partitioned_by
+        return {name: self.schema[name] for name in (*leading, *self.keys)} if leading else {}
+
+    def _ranges(self, version: _Version) -> KeyRanges:
+        return KeyRanges(self._order, sorted(version.folders))
+
+    def _version(self, age: int = 0) -> _Version:
+        editions, folders = [], {FIRST: []}
+        for edition in islice(self._editions.finished(), age, None):
+            editions.append(edition)
+            if edition.label == _WHOLE:
+                break
+        for edition in reversed(editions):
+            for start, folder, is_added in self._partitions(edition):
+                folders[start] = [*folders.get(start, ()), folder] if is_added else [folder]
+        return _Version(editions, folders)
+
+    def _partitions(self, edition: Edition) -> Iterator[tuple[Position, str, bool]]:
+        """Each folder of rows with the start of its partition, and whether it adds to that or replaces it."""
+        names = [name for name in self._editions.contents(edition) if name.startswith(f"{_PARTITION}=")]
+        for name in names:
+            start = name.partition("=")[2].removesuffix(_ADDED)
+            yield _position(start), f"{edition.folder}/{name}", name.endswith(_ADDED)
+        if not names:
+            yield FIRST, edition.folder, edition.label == _PARTS
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
-        patterns = list(map(literal_pattern, folders))
-        reader = self.spark.read.schema(ddl(self.schema))
-        return reader.parquet(*patterns) if patterns else no_rows(self.spark, self.schema)
-
-    def _write(self, rows: DataFrame, extent: str, after: Sequence[re.Match], parts: Iterable[str] = ()) -> int:
-        """Write ``rows`` as the successor of the writes ``after``; each of ``parts`` gets a folder even if empty."""
-        number = max((int(attempt["number"]) for attempt in self._attempts()), default=0) + 1
-        folder, written = f"{self.path}/{number:010d}-{extent}-{self._buckets(after)}", Observation()
-        rows = conform(rows, self.schema, self.path)
-        if self.partitioned_by:
-            rows = rows.withColumn("part", self._part(after)).hint("rebalance", "part")
-        (
-            rows.observe(written, F.count("*").alias("rows"))
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-            .parquet(folder, partitionBy=["part"] if self.partitioned_by else None)
-        )
-        if expected := {f"part={part}" for part in parts if part}:
-            for emptied in expected.difference(names_in(self.spark, folder)):
-                make_folder(self.spark, f"{folder}/{emptied}")
-        if [write[0] for write in self._writes()[-1:]] != [write[0] for write in after[-1:]]:
-            raise ConcurrentWriteError(f"{self.path} was written by someone else meanwhile; nothing was changed.")
-        make_marker(self.spark, f"{folder}/{_FINISHED}")
-        return written.get["rows"]
+        return read_folders(self.spark, self.schema, *folders)
+
+    def _near(self, rows: DataFrame, version: _Version, starts: set[Position]) -> DataFrame:
+        """The stored rows of these partitions that lie close enough to ``rows`` in the sort order to match any."""
+        if not version.editions:
+            return self._scan(())
+        holding, is_near = self._ranges(version).holding(rows)
+        return self._scan(version.folders_of(starts & holding)).where(is_near)
+
+    def _batch(self, rows: DataFrame, version: _Version) -> _Batch:
+        rows, seen, count = conform(rows, self.schema, self.path), Observation(), F.count("*").alias("rows")
+        if not self._order:
+            return _Batch(rows.observe(seen, count), seen, {FIRST}, [])
+        ranges = self._ranges(version)
+        probes = F.collect_list(ranges.probe(self.schema, partition_bytes(self.spark))).alias("probes")
+        rows = checkpoint(rows.observe(seen, count, probes, F.collect_set(ranges.number()).alias("ranges")))
+        found = seen.get
+        return _Batch(rows, seen, {ranges.starts[number] for number in found["ranges"]}, [*map(tuple, found["probes"])])
+
+    def _replace(self, rows: DataFrame, after: Edition | None) -> int:
+        blank = _Version([after] if after else [], {FIRST: []})
+        return self._write(self._batch(rows, blank), blank, {FIRST})
+
+    def _write(self, batch: _Batch, version: _Version, redone: set[Position], outdated: DataFrame | None = None) -> int:
+        """Write the successor of ``version``, and return the number of rows in the batch.
+
+        The ``redone`` partitions are written whole, less what matches ``outdated``; the others get their new rows.
+        """
+        rows, starts = batch.rows, [*redone, *self._cuts(batch, version, redone)]
+        if folders := version.folders_of(redone):
+            stored = self._scan(folders)
+            kept = stored if outdated is None else lookup(stored, outdated, outdated.columns, "left_anti")
+            rows = rows.unionByName(kept)
+        names = {start: _name(start) + _ADDED for start in batch.touched} | {start: _name(start) for start in starts}
+        extent = _WHOLE if redone.issuperset(version.folders) else _PARTS
+        with self._editions.writing(extent, after=next(iter(version.editions), None)) as folder:
+            if self._order:
+                self._write_partitions(rows, folder, dict(sorted(names.items())))
+            else:
+                draft(rows).parquet(folder)
+        if version.editions:
+            for edition, partitions in list(self._unused()):
+                remove_own(self.spark, edition.folder, partitions or None)
+        return batch.seen.get["rows"]
+
+    def _cuts(self, batch: _Batch, version: _Version, redone: set[Position]) -> list[Position]:
+        """Where the redone partitions must be cut. Only one that gains a probe can have outgrown its size."""
+        ranges, probes = self._ranges(version), list(batch.probes)
+        if grown := version.folders_of(redone.intersection(ranges.cuts(probes))):
+            probe = ranges.probe(self.schema, partition_bytes(self.spark)).alias("probe")
+            probes += (tuple(row.probe) for row in self._scan(grown).select(probe).dropna().collect())
+        return [cut for start, cuts in ranges.cuts(probes).items() if start in redone for cut in cuts]
+
+    def _write_partitions(self, rows: DataFrame, folder: str, names: Mapping[Position, str]) -> None:
+        """One folder of sorted rows for each name, even an empty one, since it hides the older copy."""
+        name = F.get(constant_array(list(names.values()), "string"), KeyRanges(self._order, list(names)).number())
+        dealt = rows.withColumn(_PARTITION, name).hint("rebalance", _PARTITION)
+        draft(dealt.sortWithinPartitions(_PARTITION, *self._order)).parquet(folder, partitionBy=_PARTITION)
+        for emptied in {f"{_PARTITION}={name}" for name in names.values()}.difference(names_in(self.spark, folder)):
+            make_folder(self.spark, f"{folder}/{emptied}")
+
+    def _unused(self) -> Iterator[tuple[Edition, list[str]]]:
+        """Each edition with the names in it that no kept version uses, or with none if all of it is unused."""
+        versions = [self._version(age) for age in range(kept_versions(self.spark))]
+        used = {folder for version in versions for folder in version.folders_of(version.folders)}
+        # A whole edition tells readers to look no further back, even once all of its partitions are replaced.
+        ends = {version.editions[end].folder for version in versions if version.editions for end in (0, -1)}
+        needed, newest = ends | used | {folder.rpartition("/")[0] for folder in used}, versions[0].editions[:1]
+        for edition in reversed(self._editions.attempts()):
+            if [edition] >= newest:
+                break
+            if edition.folder not in needed:
+                yield edition, []
+            elif stale := {folder for _, folder, _ in self._partitions(edition)} - used:
+                present = names_in(self.spark, edition.folder)
+                if names := [name for name in present if f"{edition.folder}/{name}" in stale]:
+                    yield edition, names
 
 
 class FolderTable(_Folder):
-    """A table with one row per key. A change rewrites the partitions that it touches, and the newest copy counts."""
+    """A table with one row per key. A change rewrites the partitions that it touches."""
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table from ``rows``, unless an earlier run already has."""
         if not self.exists():
-            self._write(rows, _WHOLE, after=[])
+            self._replace(rows, after=None)
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table, and return their number."""
-        return self._write(rows, _WHOLE, self._writes())
+        return self._replace(rows, self._editions.newest())
 
     def upsert(self, rows: DataFrame) -> int:
         """Add ``rows``, one per key, in place of stored rows with the same key, and return their number."""
-        if not (writes := self._writes()):
-            return self._write(rows, _WHOLE, writes)
-        seen, measures = Observation(), (F.count("*").alias("rows"), F.collect_set(self._part(writes)).alias("parts"))
-        rows = checkpoint(conform(rows, self.schema, self.path).observe(seen, *measures))
-        self._rewrite(writes, set(seen.get["parts"]), rows.select(*self.keys), rows)
-        return seen.get["rows"]
+        if not (version := self._version()).editions:
+            return self._replace(rows, after=None)
+        batch = self._batch(rows, version)
+        if not self._order:
+            batch = batch._replace(rows=checkpoint(batch.rows))
+        return self._write(batch, version, batch.touched, batch.rows.select(*self.keys)) if batch.touched else 0
 
     def replace_matching(self, rows: DataFrame, matching: DataFrame) -> None:
-        """Make ``rows`` the part of the table that ``read(matching)`` gives; ``matching`` has the partition column."""
-        if writes := self._writes():
-            self._rewrite(writes, self._touched(writes, matching), matching, conform(rows, self.schema, self.path))
-        else:
-            self._write(rows, _WHOLE, writes)
-
-    def superseded(self) -> list[str]:
-        """The folders of earlier writes that new reads no longer use, for a retention policy to remove in order."""
-        writes = self._writes()
-        used = {folder.removeprefix(f"{self.path}/").partition("/")[0] for _, folder in self._folders(writes)}
-        earlier = (attempt[0] for attempt in self._attempts() if writes and attempt[0] < writes[-1][0])
-        return [f"{self.path}/{name}" for name in earlier if name not in used]
-
-    def _folders(self, writes: Sequence[re.Match]) -> list[tuple[str, str]]:
-        return list(dict(super()._folders(writes)).items())
-
-    def _rewrite(self, writes: Sequence[re.Match], parts: set[str], outdated: DataFrame, rows: DataFrame) -> None:
-        if parts:
-            stored = self._scan(folder for part, folder in self._folders(writes) if part in parts)
-            kept = lookup(stored, outdated, outdated.columns, "left_anti")
-            self._write(kept.unionByName(rows), _PARTS, writes, parts)
+        """Make ``rows`` the part of the table that ``read(matching)`` gives."""
+        if not (version := self._version()).editions:
+            self._replace(rows, after=None)
+            return
+        batch = self._batch(rows, version)
+        if redone := batch.touched | self._ranges(version).holding(matching)[0]:
+            self._write(batch, version, redone, matching)
 
 
 class FolderLog(_Folder):
-    """A table that only grows, by one folder per batch."""
+    """A table that only grows. A batch adds a folder to each partition that it touches.
+
+    A partition that has gathered many folders, or would overflow from one batch, is written whole instead.
+    """
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is not stored yet."""
         rows = conform(rows, self.schema, self.path)
-        if not (writes := self._writes()):
+        if not (version := self._version()).editions:
             return rows
-        touched = self._touched(writes, rows) if self.partitioned_by else {""}
-        stored = self._scan(folder for part, folder in self._folders(writes) if part in touched)
+        stored = self._near(rows, version, set(version.folders))
         return rows.join(stored, list(self.keys), "left_anti").select(*self.schema)
 
     def append(self, rows: DataFrame) -> int:
         """Store rows that are known to be new, and return their number."""
-        return self._write(rows, _PARTS, self._writes())
+        return self._append(self._version(), rows)
 
     def add(self, rows: DataFrame) -> int:
         """Store those of ``rows``, one per key, that are new, and return their number."""
-        writes = self._writes()
-        return self._write(self.unseen(rows), _PARTS, writes)
+        return self._append(self._version(), self.unseen(rows))
+
+    def _append(self, version: _Version, rows: DataFrame) -> int:
+        if not version.editions:
+            return self._replace(rows, after=None)
+        batch = self._batch(rows, version)
+        crowded = {start for start in batch.touched if len(version.folders[start]) >= _MOST_FOLDERS_PER_PARTITION}
+        flooded = {start for start, cuts in self._ranges(version).cuts(batch.probes).items() if cuts}
+        return self._write(batch, version, crowded | flooded) if batch.touched else 0
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """``superseded`` for the table or log under ``path``, whatever its columns are."""
+    if any(edition.label not in (_WHOLE, _PARTS) for edition in Editions(spark, path).attempts()):
+        raise ValueError(f"{path} is not a stored table.")
+    return _Folder(spark, path, {}, ()).superseded()
+
+
+def _name(start: Position) -> str:
+    return "_".join(map(str, start)) or "first"
+
+
+def _position(name: str) -> Position:
+    return FIRST if name == _name(FIRST) else tuple(map(int, name.split("_")))

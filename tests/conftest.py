@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lotfolio.plans.catalog import QUERIES
-from lotfolio.runtime import GROUP_ROWS, build_session
+from lotfolio.runtime import GROUP_ROWS, PARTITION_BYTES, build_session
 from lotfolio.sources.tables import ParquetTables
 from tests.odd_tables import odd_rows
 from tests.tables import write_tables
@@ -41,6 +41,7 @@ def strained(spark) -> SparkSession:
     """
     session = spark.newSession()
     session.conf.set(GROUP_ROWS, "12")
+    session.conf.set(PARTITION_BYTES, "20000")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.ansi.enabled", "false")
     session.conf.set("spark.sql.session.timeZone", "America/Santiago")
@@ -48,6 +49,14 @@ def strained(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def fine_grained(spark) -> SparkSession:
+    """A session whose stored tables have a partition for every few dozen rows."""
+    session = spark.newSession()
+    session.conf.set(PARTITION_BYTES, "3000")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -65,3 +65,8 @@ def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     chosen = zip(*(table[name].to_pylist() for name in columns or table.column_names))
     return sorted(chosen, key=lambda row: [(value is not None, value) for value in row])
+
+
+def stop(*_arguments: object) -> None:
+    """Stands in for a step at which a job is interrupted."""
+    raise InterruptedError

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
@@ -10,7 +11,8 @@ from pyspark.errors import PySparkException
 
 from lotfolio.functions.dates import Period
 from lotfolio.sinks.database_table import DatabaseTable
-from lotfolio.sinks.folder_table import ConcurrentWriteError, FolderLog, FolderTable
+from lotfolio.sinks.editions import ConcurrentWriteError
+from lotfolio.sinks.folder_table import FolderLog, FolderTable
 from lotfolio.sources.database import Database, session_database
 from tests.tables import frame, tuples
 
@@ -88,47 +90,53 @@ def test_seeding_leaves_an_existing_table_alone(table, rows):
     assert tuples(table.read()) == FIRST_ROWS
 
 
-def test_replacing_a_part_can_empty_a_partition(spark, tmp_path, rows):
-    table = FolderTable(spark, str(tmp_path), SCHEMA, ["id"], partitioned_by="team")
-    table.replace(rows(*FIRST_ROWS))
-    team_a, team_b = (rows(row).select("team") for row in FIRST_ROWS[1:])
-    table.replace_matching(rows((1, "a", 1.0), (5, "a", 5.0)), team_a)
-    assert tuples(table.read()) == [(1, "a", 1), (3, "b", None), (5, "a", 5)]
-    assert tuples(table.read(team_a), "id") == [(1,), (5,)]
-    table.replace_matching(rows(), team_b)
-    assert tuples(table.read(), "id") == [(1,), (5,)] and len(table.superseded()) == 1
-
-
-def test_a_small_batch_neither_reads_nor_rewrites_other_months(spark, tmp_path):
-    table = FolderTable(spark, str(tmp_path), {"day": "date", "score": "double"}, ["day"], partitioned_by="day")
-    year = spark.range(365).selectExpr("date_add(DATE '2023-01-01', int(id)) AS day", "0 AS score")
-    table.replace(year)
-    others = {file: file.read_bytes() for file in tmp_path.glob("*/*/*.parquet") if "2023-03" not in file.parent.name}
+def test_replacing_a_part_can_empty_a_partition(fine_grained, tmp_path):
+    def team(name, first_id, count):
+        return fine_grained.range(first_id, first_id + count).selectExpr("id", f"'{name}' AS team", "id AS score")
+
+    table = FolderTable(fine_grained, str(tmp_path), SCHEMA, ["id"], partitioned_by="team")
+    table.replace(team("a", 0, 200).union(team("b", 200, 200)))
+    team_a, team_b = (team(name, 0, 1).select("team") for name in "ab")
+    table.replace_matching(team("a", 999, 2), team_a)
+    assert tuples(table.read(), "id") == [(number,) for number in (*range(200, 400), 999, 1000)]
+    assert tuples(table.read(team_a)) == [(999, "a", 999), (1000, "a", 1000)]
+    table.replace_matching(team("b", 0, 0), team_b)
+    assert tuples(table.read(), "id") == [(999,), (1000,)]
+    assert any(not list(partition.glob("*.parquet")) for partition in tmp_path.glob("*3-parts-*/from=*"))
+
+
+def test_a_small_batch_neither_reads_nor_rewrites_other_days(fine_grained, tmp_path):
+    table = FolderTable(fine_grained, str(tmp_path), {"day": "date", "score": "double"}, ["day"], partitioned_by="day")
+    days = fine_grained.range(730).selectExpr("date_add(DATE '2023-01-01', int(id)) AS day", "0 AS score")
+    table.replace(days)
+    wanted = {date(2023, 3, 8), date(2023, 3, 9)}
+    files = {file: pq.read_table(file)["day"].to_pylist() for file in tmp_path.glob("*/*/*.parquet")}
+    others = {file: file.read_bytes() for file, held in files.items() if wanted.isdisjoint(held)}
     for file in others:
         file.write_text("made-up damage, which any read would stumble over")
 
-    table.upsert(year.where("day = '2023-03-09'").selectExpr("day", "1 AS score"))
-    assert tuples(table.read(during=Period(date(2023, 3, 8), date(2023, 3, 9))), "score") == [(0,), (1,)]
-    assert len(others) == 11 and [part.name for part in tmp_path.glob("*-parts-*/part=*")] == ["part=2023-03-01"]
+    table.upsert(days.where("day = '2023-03-09'").selectExpr("day", "1 AS score"))
+    assert tuples(table.read(during=Period(min(wanted), max(wanted))), "score") == [(0,), (1,)]
+    assert len(others) >= 11 and len(list(tmp_path.glob("*-parts-*/from=*"))) == 1
+    assert all(held == sorted(held) for held in files.values())
     for file, content in others.items():
         file.write_bytes(content)
-    assert tuples(table.read().groupBy("score").count()) == [(0, 364), (1, 1)]
+    assert tuples(table.read().groupBy("score").count()) == [(0, 729), (1, 1)]
 
 
-def test_buckets_outlast_a_change_of_the_shuffle_partitions(strained, folder_table):
+def test_partitions_outlast_a_change_of_the_settings(strained, folder_table):
     table = FolderTable(strained, folder_table.path, SCHEMA, ["id"], partitioned_by="id")
     table.upsert(strained.range(1, 4).selectExpr("id", "'z' AS team", "0 AS score"))
     assert tuples(folder_table.read()) == [(number, "z", 0) for number in (1, 2, 3)]
 
 
 def test_the_slower_of_two_writers_fails(folder_table, rows, monkeypatch):
-    rewrite = FolderTable._rewrite
-
     def overtaken(table, *arguments):
+        monkeypatch.undo()
         table.replace(rows((8, "y", 8.0)))
-        rewrite(table, *arguments)
+        table._write(*arguments)
 
-    monkeypatch.setattr(FolderTable, "_rewrite", overtaken)
+    monkeypatch.setattr(FolderTable, "_write", overtaken)
     with pytest.raises(ConcurrentWriteError):
         folder_table.upsert(rows((9, "z", 9.0)))
     assert tuples(folder_table.read()) == [(8, "y", 8)]

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from lotfolio.jobs.bookings import quarantine_table
 from lotfolio.plans.catalog import QUERIES
 from lotfolio.plans.streams import stream_account_value, stream_metal_upsert, stream_trade_import
-from lotfolio.runtime import BATCH_BYTES
+from lotfolio.runtime import BATCH_BYTES, PARTITION_BYTES
 from lotfolio.sinks.folder_table import FolderLog, FolderTable
 from lotfolio.sources.tables import ParquetTables
 from lotfolio.streaming.quotes import live_price_alerts
@@ -33,7 +33,8 @@ ARRIVING = {
 @pytest.fixture(scope="module")
 def piecemeal_results(spark, tmp_path_factory):
     """Each stream fed in three shuffled parts, and stopped just after its first write of the second."""
-    stopping, write = set(), FolderTable._write
+    stopping, write, spark = set(), FolderTable._write, spark.newSession()
+    spark.conf.set(PARTITION_BYTES, "20000")
 
     def write_then_stop(table, *arguments, **options):
         written = write(table, *arguments, **options)
@@ -101,11 +102,11 @@ def test_a_backlog_comes_in_several_batches_and_a_refused_upload_is_quarantined_
     assert len(list(tmp_path.glob("*_progress/commits/[0-9]"))) == 2
 
 
-def test_a_quote_opens_only_the_holdings_of_its_ticker_and_of_its_holders(spark, tmp_path, monkeypatch):
-    buys = "trade_id,account_id,asset,quantity\n" + "\n".join(f"{n},{n},A{n},2" for n in range(50))
-    tickers = [{"seq": n, "asset": f"A{n}", "ticker": f"T{n}"} for n in range(50)]
+def test_a_quote_opens_only_the_holdings_of_its_ticker_and_of_its_holders(fine_grained, tmp_path, monkeypatch):
+    buys = "trade_id,account_id,asset,quantity\n" + "\n".join(f"{n},{n},A{n},2" for n in range(200))
+    tickers = [{"seq": n, "asset": f"A{n}", "ticker": f"T{n}"} for n in range(200)]
     write_tables(tmp_path, {"buys": buys, "tickers": tickers})
-    stream_account_value(spark, tmp_path, output=tmp_path / "output")
+    stream_account_value(fine_grained, tmp_path, output=tmp_path / "output")
 
     def recording(table, folders):
         opened.extend(folders := list(folders))
@@ -114,6 +115,6 @@ def test_a_quote_opens_only_the_holdings_of_its_ticker_and_of_its_holders(spark,
     opened, scan = [], FolderTable._scan
     monkeypatch.setattr(FolderTable, "_scan", recording)
     add_file(tmp_path, "share_quotes", "seq,ticker,quote_date,close_price\n1,T7,2024-01-02,21")
-    values = stream_account_value(spark, tmp_path, output=tmp_path / "output")
+    values = stream_account_value(fine_grained, tmp_path, output=tmp_path / "output")
     assert tuples(values.where("unpriced = 0"), "account_id", "current_value") == [(7, 42)]
     assert len([folder for folder in opened if "holdings_by" in folder]) == 2
