@@ -7,21 +7,21 @@ from pathlib import Path
 
 from lotfolio.jobs.nightly import NightlySettings
 from lotfolio.operators.metals import PRICE_KEYS
-from lotfolio.operators.trades import POOLED
 from lotfolio.operators.valuation import SNAPSHOT
 from lotfolio.schemas import INPUTS
 from lotfolio.sinks.database_table import DatabaseTable
 from lotfolio.sources.database import Database, DatabaseTables, TableSource
 
-_OUTPUTS = {"snapshot": (SNAPSHOT, POOLED), "metal_history": (INPUTS["metal_prices"], PRICE_KEYS)}
+_OUTPUTS = {"snapshot": (SNAPSHOT, ()), "metal_history": (INPUTS["metal_prices"], PRICE_KEYS)}
 
 
 def use_database(settings: NightlySettings, path: str | Path) -> NightlySettings:
     """``settings`` with the inputs and outputs that the file lists moved to its database.
 
     The file has a JDBC ``url``, optional ``connections`` and ``[options]``, and a section with a
-    ``table`` and optional ``columns`` for each ``[inputs.<name>]`` and ``[outputs.<name>]``. Options
-    may refer to environment variables as ``$NAME``, which keeps passwords out of the file.
+    ``table`` and optional ``columns`` for each ``[inputs.<name>]`` and ``[outputs.<name>]``. An input may
+    name its ``split_by`` column. Options may refer to environment variables as ``$NAME``, which keeps
+    passwords out of the file.
     """
     config = tomllib.loads(Path(path).read_text(encoding="utf-8"))
     inputs, outputs = config.pop("inputs", {}), config.pop("outputs", {})

@@ -1,7 +1,7 @@
 """Relational databases over JDBC: parallel reads, and transactions for the sinks."""
 
 import hashlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
@@ -11,8 +11,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotfolio.runtime import fresh_folder, is_local
-from lotfolio.schemas import Schema, conform
+from lotfolio.runtime import fresh_folder, is_local, written_out
+from lotfolio.schemas import Schema, conform, require_names
+from lotfolio.sources.database_ranges import TableProfile, quoted, range_predicates
 from lotfolio.sources.tables import Tables
 
 JDBC_URL = "spark.lotfolio.jdbcUrl"
@@ -25,12 +26,7 @@ _DIALECT_TYPES = {
     "derby": {"string": "CLOB", "key": "VARCHAR(4000)", "timestamp_ntz": "VARCHAR(32)"},
     "sqlserver": {"string": "NVARCHAR(MAX)", "key": "NVARCHAR(400)", "timestamp_ntz": "DATETIME2"},
 }
-_SPLITTABLE_TYPES = ("bigint", "int", "date")
-
-
-def quoted(column: str) -> str:
-    """A column name as a delimited SQL identifier."""
-    return '"' + column.replace('"', '""') + '"'
+_SPLIT = '"_split"'
 
 
 @dataclass(frozen=True)
@@ -49,35 +45,45 @@ class Database:
         """Names the database without showing its URL, which may hold a password."""
         return f"Database({hashlib.sha256(self.url.encode()).hexdigest()[:12]})"
 
+    @property
+    def dialect(self) -> str:
+        """The subprotocol of the URL, such as ``derby`` or ``sqlserver``."""
+        return self.url.split(":")[1]
+
     def sql_type(self, kind: str) -> str:
         """This database's name for a Spark type."""
-        return {**_STANDARD_TYPES, **_DIALECT_TYPES.get(self.url.split(":")[1], {})}.get(kind, kind.upper())
+        return {**_STANDARD_TYPES, **_DIALECT_TYPES.get(self.dialect, {})}.get(kind, kind.upper())
 
-    def read(self, table: str, schema: Schema, columns: Mapping[str, str] | None = None) -> DataFrame:
-        """A whole table, read in ranges of its first whole-number or date column.
+    def read(
+        self, table: str, schema: Schema, columns: Mapping[str, str] | None = None, split_by: str | None = None
+    ) -> DataFrame:
+        """A whole table, read in one range per connection, each with the same number of rows.
 
-        ``columns`` gives the SQL for any column that the table names differently or lacks. Local
-        times travel as text, because JDBC would shift them by the time zone of the JVM.
+        The ranges are of the table's own column ``split_by``, which need not be among those read. Without
+        it, the primary key is tried first and then the other columns. ``columns`` gives the SQL for any
+        column that the table names differently or lacks. Local times travel as text, because JDBC would
+        shift them by the time zone of the JVM.
         """
-        sources = {name: (columns or {}).get(name, quoted(name)) for name in schema}
+        columns = columns or {}
+        with self.transaction() as statement:
+            profile = TableProfile(statement, table, self.dialect)
+            require_names({*columns, *map(str.lower, profile.columns), *profile.columns}, schema, table)
+            split_by, cuts = profile.even_cuts(self.connections, split_by)
+
+        sources = {name: columns.get(name, quoted(name)) for name in schema}
         for name, kind in schema.items():
             if kind == "timestamp_ntz":
                 sources[name] = f"CAST(CAST({sources[name]} AS {self.sql_type(kind)}) AS VARCHAR(32))"
-        selection = ", ".join(f"{source} AS {quoted(name)}" for name, source in sources.items())
-
-        ranges = {}
-        split_by = next((name for name, kind in schema.items() if kind in _SPLITTABLE_TYPES), None)
-        if split_by:
-            bounds = self.query(f"SELECT MIN({sources[split_by]}) AS lo, MAX({sources[split_by]}) AS hi FROM {table}")
-            low, high = bounds.select(*(F.col(end).cast(schema[split_by]) for end in bounds.columns)).first()
-            if low is not None:
-                ranges = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high}
-        return conform(self.query(f"SELECT {selection} FROM {table}", **ranges), schema, table)
-
-    def query(self, sql: str, **ranges: object) -> DataFrame:
-        """The result of a query that the database runs."""
-        options = {"fetchsize": 10_000, **self.options, **ranges, "numPartitions": self.connections}
-        return self.spark.read.format("jdbc").options(**options, url=self.url, dbtable=f"({sql}) q").load()
+        selection = [f"{source} AS {quoted(name)}" for name, source in sources.items()]
+        if cuts:
+            selection.append(f"{quoted(split_by)} AS {_SPLIT}")
+        rows = self.query(f"SELECT {', '.join(selection)} FROM {table}", range_predicates(_SPLIT, cuts))
+        return conform(rows, schema, table)
+
+    def query(self, sql: str, predicates: Sequence[str] = ()) -> DataFrame:
+        """The result of a query that the database runs, in one task for each of the ``predicates`` if there are any."""
+        options = {name: str(value) for name, value in {"fetchsize": 10_000, **self.options}.items()}
+        return self.spark.read.jdbc(self.url, f"({sql}) q", predicates=list(predicates) or None, properties=options)
 
     def count(self, table: str) -> int:
         """The number of rows in a table, counted by the database."""
@@ -129,14 +135,19 @@ def session_database(spark: SparkSession) -> Database:
 
 @dataclass(frozen=True)
 class TableSource:
-    """Where a database keeps an input: its ``table``, and the SQL for ``columns`` it names differently."""
+    """Where a database keeps an input, in the terms of ``Database.read``."""
 
     table: str
     columns: Mapping[str, str] = field(default_factory=dict)
+    split_by: str | None = None
 
 
 class DatabaseTables(Tables):
-    """Input tables of which those in ``sources`` come from a database and the rest from ``others``."""
+    """Input tables of which those in ``sources`` come from a database and the rest from ``others``.
+
+    A table is copied to the shared folder as it is opened. The database then serves it once, and every
+    step of a job sees the same rows even if trades are booked meanwhile.
+    """
 
     def __init__(self, database: Database, sources: Mapping[str, TableSource], others: Tables):
         super().__init__(database.spark)
@@ -146,5 +157,6 @@ class DatabaseTables(Tables):
         return f"DatabaseTables({self._database!r}, {self._sources!r}, {self._others!r})"
 
     def _open(self, name: str, schema: Schema) -> DataFrame:
-        source = self._sources.get(name)
-        return self._database.read(source.table, schema, source.columns) if source else self._others.only(name, *schema)
+        if source := self._sources.get(name):
+            return written_out(self._database.read(source.table, schema, source.columns, source.split_by))
+        return self._others.only(name, *schema)
