@@ -1,57 +1,160 @@
-"""Checking that every file of a Parquet table has a column, and not just the one that Spark took the schema from."""
+"""Checking that every file of a Parquet table has its columns, nested ones included.
 
-from collections.abc import Collection
+Spark takes a table's schema from one file and silently reads null for whatever another file lacks. Here the
+executors read each file's footer with Arrow. On a file system that only Spark can open, Spark is told to fill
+in an extreme value for a missing column instead, and that value is searched for.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from operator import or_
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem, FileType
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 
 from lotfolio.files import literal_pattern
-from lotfolio.schemas import require_columns
+from lotfolio.schemas import Schema, ddl, require_columns, require_names
+from lotfolio.sources.listing import count_files, listed_files
+
+
+def require_columns_in_every_file(rows: DataFrame, path: str, schema: Schema, table: str) -> None:
+    """Raise ``SchemaError`` if a file of ``rows``, read from ``path``, lacks a column or nested field of ``schema``."""
+    require_columns(rows, schema, table)
+    required = _required(schema)
+    require_names(_present(rows, schema), required, table)
+    if count_files(rows) == 1:
+        return
 
+    def inspect(batches):
+        for batch in batches:
+            footers = ((uri, _footer_columns(uri)) for uri in batch["uri"].to_pylist())
+            doubtful = [(uri, found) for uri, found in footers if not set(required).issubset(found or ())]
+            if doubtful:
+                uris, columns = zip(*doubtful)
+                yield pa.record_batch({"uri": uris, "columns": pa.array(columns, pa.list_(pa.string()))})
 
-def require_columns_in_every_file(rows: DataFrame, path: str, columns: Collection[str], table: str) -> None:
-    """Raise ``SchemaError`` if a file of ``rows``, read from ``path``, lacks one of the columns.
+    findings = listed_files(rows).mapInArrow(inspect, "uri string, columns array<string>")
+    if finding := findings.orderBy(F.isnull("columns"), "uri").first():
+        if finding.columns is not None:
+            require_names(finding.columns, required, f"{table} file {finding.uri}")
+        for (uri,) in _suspects(rows, path, schema).toLocalIterator():
+            file = rows.sparkSession.read.parquet(literal_pattern(unquote(uri)))
+            require_names(_present(file, schema), required, f"{table} file {uri}")
 
-    Spark would read the column as null there. Here it is told to fill in an extreme value instead, and
-    the executors search for that value. The statistics in a sound file's footer rule it out, so only
-    columns of local times, for which Spark keeps none, are scanned. Nested columns are not checked.
+
+def checked_stream(reader: DataStreamReader, folder: str, schema: Schema, table: str) -> DataFrame:
+    """A stream of the Parquet files in ``folder`` whose batch fails if one of its files lacks a column.
+
+    The check is a second branch that sees each file's first row and gives none, so the data itself stays in the JVM.
     """
-    require_columns(rows, columns, table)
-    if len(rows.inputFiles()) == 1:
-        return
-    spark, fields = rows.sparkSession, [rows.schema[name] for name in columns]
-    for has_statistics in (True, False):
-        group = [field for field in fields if isinstance(field.dataType, T.TimestampNTZType) != has_statistics]
-        fillers = {field.name: value for field in group if (value := _extreme_value(field.dataType))}
-        if not fillers:
-            continue
-        marked = [T.StructField(name, rows.schema[name].dataType, True, _default(sql)) for name, sql in fillers.items()]
-        is_filled = reduce(or_, (F.col(name) == F.expr(sql) for name, sql in fillers.items()))
-        suspects = spark.read.schema(T.StructType(marked)).parquet(path).where(is_filled).select("_metadata.file_path")
-        for (file,) in suspects.distinct().toLocalIterator():
-            require_columns(spark.read.parquet(literal_pattern(unquote(file))), columns, f"{table} file {file}")
+    fields, required = T.StructType.fromDDL(ddl(schema)).fields, _required(schema)
+    has_footers = _arrow_can_open(folder)
+    rows = reader.schema(T.StructType(fields if has_footers else list(map(_with_filler, fields)))).parquet(folder)
+    rows = rows.select(*schema, "_metadata.file_path", "_metadata.row_index")
+    filled = [] if has_footers else [F.when(_is_filled(field), field.name) for field in fields if _filler(field)]
+
+    def inspect(batches):
+        for batch in batches:
+            for uri, missing in zip(*batch.to_pydict().values()):
+                columns = _footer_columns(uri) if has_footers else set(required).difference(missing)
+                if columns is None:
+                    raise OSError(f"The footer of {table} file {uri} cannot be read.")
+                require_names(columns, required, f"{table} file {uri}")
+        return iter(())
+
+    files = rows.where("row_index = 0").select("file_path", F.array(*filled).cast("array<string>").alias("missing"))
+    return files.mapInArrow(inspect, ddl(schema)).union(rows.select(*schema))
+
+
+def _field_paths(fields: Iterable[pa.Field], prefix: str = "") -> Iterator[str]:
+    """The names of the fields, and dotted names of the fields nested in them or in their elements."""
+    for field in fields:
+        yield prefix + field.name
+        kind = field.type
+        while hasattr(kind, "value_type"):
+            kind = kind.value_type
+        if pa.types.is_struct(kind):
+            yield from _field_paths(kind, f"{prefix}{field.name}.")
+
+
+def _is_nested(schema: Schema) -> bool:
+    return any("struct<" in kind for kind in schema.values())
+
+
+def _required(schema: Schema) -> Sequence[str]:
+    return list(_field_paths(to_arrow_schema(T.StructType.fromDDL(ddl(schema)))) if _is_nested(schema) else schema)
+
+
+def _present(rows: DataFrame, schema: Schema) -> Sequence[str]:
+    if not _is_nested(schema):
+        return rows.columns
+    return list(_field_paths(to_arrow_schema(T.StructType([field for field in rows.schema if field.name in schema]))))
+
+
+def _footer_columns(uri: str) -> list[str] | None:
+    """The columns that a file's footer names, or ``None`` if Arrow cannot read it."""
+    try:
+        file_system, path = FileSystem.from_uri(uri)
+        return list(_field_paths(pq.read_schema(path, filesystem=file_system)))
+    except (OSError, pa.ArrowException):
+        return None
+
+
+def _arrow_can_open(folder: str) -> bool:
+    try:
+        file_system, path = FileSystem.from_uri(folder)
+        return file_system.get_file_info(path).type == FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def _suspects(rows: DataFrame, path: str, schema: Schema) -> DataFrame:
+    """The files in which Spark alone finds a filled-in value, or no value at all for a nested field.
+
+    The statistics in a sound file's footer rule out a filled-in value, so only nested columns and those
+    of local times, for which Spark uses none, are scanned.
+    """
+    file, fields = F.col("_metadata.file_path").alias("uri"), list(filter(_filler, (rows.schema[n] for n in schema)))
+    times = [field for field in fields if isinstance(field.dataType, T.TimestampNTZType)]
+    suspects = [rows.select(file).limit(0)]
+    for group in filter(None, (times, [field for field in fields if field not in times])):
+        marked = rows.sparkSession.read.schema(T.StructType(list(map(_with_filler, group)))).parquet(path)
+        suspects.append(marked.where(reduce(or_, map(_is_filled, group))).select(file))
+    if nested := [name for name in _required(schema) if name not in schema]:
+        is_absent = reduce(or_, (F.count_if(F.exists(name, F.isnotnull)) == 0 for name in nested))
+        suspects.append(rows.groupBy(file).agg(is_absent.alias("is_absent")).where("is_absent").select("uri"))
+    return reduce(DataFrame.union, suspects).distinct()
+
+
+def _with_filler(field: T.StructField) -> T.StructField:
+    defaults = dict.fromkeys(["CURRENT_DEFAULT", "EXISTS_DEFAULT"], sql) if (sql := _filler(field)) else None
+    return T.StructField(field.name, field.dataType, True, defaults)
 
 
-def _default(sql: str) -> dict[str, str]:
-    return {"CURRENT_DEFAULT": sql, "EXISTS_DEFAULT": sql}
+def _is_filled(field: T.StructField) -> Column:
+    return F.col(field.name) == F.expr(_filler(field))
 
 
-def _extreme_value(kind: T.DataType) -> str | None:
-    match kind:
+def _filler(field: T.StructField) -> str | None:
+    """The SQL for an extreme value of the field's type that real data is most unlikely to hold."""
+    match kind := field.dataType:
         case T.StringType():
-            text = "\U0010ffff"
+            text = "\U0010ffff missing"
         case T.DateType() | T.TimestampType() | T.TimestampNTZType():
-            text = "9999-12-30"
+            text = "9999-11-23"
         case T.DecimalType():
-            text = f"-{'9' * (kind.precision - kind.scale)}.0"
+            text = f"-{'8' * (kind.precision - kind.scale)}.0"
         case T.ByteType() | T.ShortType():
-            text = "-128"
+            text = "-127"
         case T.NumericType():
-            text = "-2147483648"
+            text = "-2147483392"
         case _:
             return None
     return f"CAST('{text}' AS {kind.simpleString()})"

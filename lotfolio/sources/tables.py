@@ -2,13 +2,14 @@
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotfolio.files import exists, is_folder, size_in_bytes
+from lotfolio.files import exists, is_folder, qualified, size_in_bytes
 from lotfolio.runtime import batch_bytes
 from lotfolio.schemas import INPUTS, Schema, conform, ddl
-from lotfolio.sources.parquet_checks import require_columns_in_every_file
+from lotfolio.sources.parquet_checks import checked_stream, require_columns_in_every_file
 
 log = logging.getLogger(__name__)
 
@@ -48,11 +49,43 @@ class Tables(ABC):
         shared = "asset", "trade_ts", "quantity"
         return self.only("buys", "trade_id", *shared, "unit_price", "fee"), self.only("sells", *shared)
 
+    def replacing(self, **replacements: DataFrame) -> "Tables":
+        """The same tables, but with these DataFrames under their names."""
+        return _ReplacedTables(replacements, self)
+
     @abstractmethod
     def _open(self, name: str, schema: Schema) -> DataFrame:
         """The table as its source holds it, with at least these columns."""
 
 
+class _ReplacedTables(Tables):
+    def __init__(self, replacements: Mapping[str, DataFrame], others: Tables):
+        super().__init__(others.spark)
+        self._replacements, self._others = replacements, others
+
+    def _open(self, name: str, schema: Schema) -> DataFrame:
+        return self._replacements[name] if name in self._replacements else self._others.only(name, *schema)
+
+
+class CatalogTables(Tables):
+    """Input tables of which those in ``names`` come from the session's catalog and the rest from ``others``.
+
+    Ledgers that are bucketed by account and asset are netted per account without any shuffle.
+    """
+
+    def __init__(self, names: Mapping[str, str], others: Tables):
+        super().__init__(others.spark)
+        if unknown := names.keys() - INPUTS.keys():
+            raise ValueError(f"Unknown input tables: {', '.join(sorted(unknown))}")
+        self._names, self._others = dict(names), others
+
+    def __repr__(self) -> str:
+        return f"CatalogTables({self._names!r}, {self._others!r})"
+
+    def _open(self, name: str, schema: Schema) -> DataFrame:
+        return self.spark.read.table(self._names[name]) if name in self._names else self._others.only(name, *schema)
+
+
 class ParquetTables(Tables):
     """Tables stored as ``<folder>/<name>.parquet``, each a file or a folder of files.
 
@@ -77,12 +110,15 @@ class ParquetTables(Tables):
         return rows
 
     def stream(self, name: str) -> DataFrame:
-        """The table as a stream of the files that are in it now and that arrive later, a bounded batch at a time."""
-        path = f"{self.folder}/{name}.parquet"
+        """The table as a stream of the files that are in it now and that arrive later, a bounded batch at a time.
+
+        A file that lacks a column stops the stream before its batch is written.
+        """
+        path, schema = f"{self.folder}/{name}.parquet", INPUTS[name]
         if size_in_bytes(self.spark, path):
-            self._open(name, INPUTS[name])
-        if not is_folder(self.spark, path):
-            # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-            path = f"{self.folder}/{{{name}}}.parquet"
-        reader = self.spark.readStream.schema(ddl(INPUTS[name])).option("maxBytesPerTrigger", batch_bytes(self.spark))
-        return reader.parquet(path)
+            self._open(name, schema)
+        reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes(self.spark))
+        if is_folder(self.spark, path):
+            return checked_stream(reader, qualified(self.spark, path), schema, name)
+        # A file stream takes a folder or a pattern, so a single file, which is checked above, is named by a pattern.
+        return reader.schema(ddl(schema)).parquet(f"{self.folder}/{{{name}}}.parquet")
