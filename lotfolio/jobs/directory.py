@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from lotfolio.functions.text import strip_to_null
 from lotfolio.jobs.reporting import report
 from lotfolio.operators.tickers import entries_in_force
-from lotfolio.runtime import written_out
+from lotfolio.runtime import release, written_out
 from lotfolio.schemas import Schema
 from lotfolio.sinks.folder_table import FolderTable
-from lotfolio.sources.mapping_files import load_company_urls, load_ticker_map, read_text_files
+from lotfolio.sinks.text_files import write_text_files
+from lotfolio.sources.mapping_files import load_ticker_map, read_company_urls, read_text_files
 
 log = logging.getLogger(__name__)
 
@@ -34,15 +35,23 @@ def company_directory(tickers: DataFrame, file_tickers: DataFrame, urls: DataFra
     return names.select("company", F.coalesce("table", "file").alias("ticker"), source.alias("ticker_source"), "url")
 
 
+def export_mapping_files(files: DataFrame, mapping_folder: str) -> None:
+    """Write the ``.csv`` and ``.json`` rows of a table of mapping files into a folder, each named by its id."""
+    ending = F.regexp_extract("file_name", r"\.(csv|json)\z", 0)
+    named = files.where(ending != "").withColumn("file_name", F.concat(F.col("file_id").cast("string"), ending))
+    write_text_files(named, mapping_folder)
+
+
 def load_directory(tickers: DataFrame, mapping_folder: str, output: str) -> DataFrame:
     """Replace the stored directory from the ``.csv`` and ``.json`` files in a folder, and read it back.
 
     Refused files are reported with the reason. If the folder cannot be read, nothing is written.
     """
     spark = tickers.sparkSession
-    files = written_out(read_text_files(spark, mapping_folder))
-    urls, file_tickers = load_company_urls(files), load_ticker_map(files)
+    objects = written_out(read_text_files(spark, mapping_folder, "*.json"))
+    urls, file_tickers = read_company_urls(spark, mapping_folder), load_ticker_map(objects)
     report(urls.refused.union(file_tickers.refused).drop("file_id"), output, "refused_mapping_files")
     table = directory_table(spark, output)
     log.info("Stored %d companies", table.replace(company_directory(tickers, file_tickers.entries, urls.entries)))
+    release(objects)
     return table.read()

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotfolio.jobs.directory import export_mapping_files, load_directory
 from lotfolio.jobs.reporting import report
 from lotfolio.operators import identity, tickers
 from lotfolio.operators.trades import all_trades
@@ -34,6 +35,16 @@ def ticker_map_json(spark: SparkSession, data_dir: str, output: str | None = Non
     return mapping
 
 
+def company_directory_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: str | None = None
+) -> DataFrame:
+    """Add the delivered mapping files to the folder ``files``, and load all of it into the company directory."""
+    tables, output = ParquetTables(spark, data_dir), output_folder(spark, output)
+    names, files = tables["tickers"], str(files or f"{output}/mapping_files")
+    export_mapping_files(tables["mapping_files"], files)
+    return load_directory(names, files, output)
+
+
 def ticker_map_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The succession of each company's tickers, with the one in force marked."""
     return tickers.ticker_versions(ParquetTables(spark, data_dir)["tickers"])

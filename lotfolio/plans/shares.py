@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotfolio.functions.dates import Period
 from lotfolio.jobs import market_data
+from lotfolio.jobs.bars import load_bars
 from lotfolio.models import factors, forecasts, peers
 from lotfolio.operators import price_series
 from lotfolio.operators.quotes import latest_quote_days
 from lotfolio.operators.return_vectors import return_shapes
 from lotfolio.plans.defaults import AS_OF, output_folder
+from lotfolio.sinks.text_files import write_text_files
+from lotfolio.sources.bar_files import as_wide_files
 from lotfolio.sources.downloads import closes_per_download
 from lotfolio.sources.tables import ParquetTables
 
@@ -22,12 +25,23 @@ def normalize_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return closes_per_download(ParquetTables(spark, data_dir)["bar_downloads"])
 
 
+def wide_bar_files_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: str | None = None
+) -> DataFrame:
+    """Add the downloads as wide files to the folder ``files``, and load all of it into one table of daily bars."""
+    output = output_folder(spark, output)
+    files = str(files or f"{output}/bar_files")
+    write_text_files(as_wide_files(ParquetTables(spark, data_dir)["bar_downloads"]), files)
+    return load_bars(spark, files, output)
+
+
 def quote_history_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one close per ticker and day, upsert the provider's downloads, and read the history back."""
     tables = ParquetTables(spark, data_dir)
+    quotes, downloads = tables["share_quotes"], tables["bar_downloads"]
     history = market_data.quote_history_table(spark, output_folder(spark, output))
-    market_data.start_quote_history(tables["share_quotes"], history)
-    market_data.merge_downloads(tables["bar_downloads"], history)
+    market_data.start_quote_history(quotes, history)
+    market_data.merge_downloads(downloads, history)
     return history.read().drop("fetched_at")
 
 

@@ -1,10 +1,10 @@
-"""Daily bars in the shapes that market data providers deliver, flattened to one close per row."""
+"""A market data provider's nested downloads, flattened to one close per row."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotfolio.functions.dates import day_of
-from lotfolio.functions.numbers import is_present, to_number
+from lotfolio.functions.numbers import is_present
 from lotfolio.operators.relational import latest_per_key
 
 _CELL_ORDER = ("bar_time", "entry", "cell")
@@ -40,18 +40,6 @@ def newest_closes(downloads: DataFrame) -> DataFrame:
     return newest.select(*keys, "close_price", "download_id", "fetched_at")
 
 
-def closes_from_columns(bars: DataFrame, time_column: str = "Date") -> DataFrame:
-    """One ``close_price`` per ticker and date from a table with a column of closes for each ticker."""
-    tickers = [name for name in bars.columns if name != time_column]
-    closes = F.map_from_arrays(F.lit(tickers), F.array(*(to_number(f"`{name}`") for name in tickers)))
-    cells = (
-        bars.select(F.col(time_column).alias("bar_time"), F.explode(closes).alias("ticker", "close_price"))
-        .dropna()
-        .withColumn("quote_date", day_of("bar_time"))
-    )
-    return latest_per_key(cells, ["ticker", "quote_date"], ["bar_time", "close_price"]).drop("bar_time")
-
-
 def _close_cells(downloads: DataFrame) -> DataFrame:
     """Every cell of a ticker's ``Close`` series that has both a time and a value."""
     download = ["download_id", "fetched_at"]

@@ -1,26 +1,26 @@
-"""Lookup tables delivered as many small text files: company pages in CSV, tickers in JSON.
+"""Lookup tables delivered as text files: company pages in CSV, tickers in JSON.
 
-The loaders take one row per file (``file_id``, ``file_name``, ``file_text``), so that each file
-is accepted or refused as a whole while the files are parsed in parallel. ``file_id`` gives the
-order of delivery, and the last entry for a name wins.
+The loaders take one row per file (``file_id``, ``file_name``, ``file_text``), and ``read_company_urls``
+takes a folder of CSV files of any size. Each file is accepted or refused as a whole while all are parsed
+in parallel. ``file_id`` gives the order of delivery, and the last entry for a name wins.
 """
 
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotfolio.functions.text import strip_to_null
-from lotfolio.operators.relational import latest_per_key
+from lotfolio.operators.relational import broadcast_if_small, latest_per_key, lookup
+from lotfolio.sources.csv_files import CsvFormat, first_record, unquoted
+from lotfolio.sources.listing import file_name, listed_files, location
 
-_BYTE_ORDER_MARK_OR_CLOSING_CR = r"^\x{FEFF}|\r(?![^\n])"
-# A field is quoted from its first character to its last, or else runs to the next separator.
-_FIELD = r'(?>"(?:[^"]++|"")*+"(?![^;\n])|[^;\n]*+)'
-_LINE = rf"(?=[^\n]){_FIELD}(?:;{_FIELD})*+"
-_TWO_FIELDS = rf"^{_FIELD};"
-_THREE_FIELDS = rf"^{_FIELD};{_FIELD};"
-_COMPANY_AND_URL = rf"^({_FIELD});?({_FIELD})"
+_CSV = CsvFormat(";")
+_CLOSING_CR = r"\r(?![^\n])"
+_BYTE_ORDER_MARK_OR_CLOSING_CR = rf"^\x{{FEFF}}|{_CLOSING_CR}"
+_TWO_FIELDS = rf"^{_CSV.field};"
+_THREE_FIELDS = rf"^{_CSV.field};{_CSV.field};"
+_COMPANY_AND_URL = rf"^({_CSV.field});?({_CSV.field})"
 
 
 class Loaded(NamedTuple):
@@ -30,19 +30,27 @@ class Loaded(NamedTuple):
     refused: DataFrame
 
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """The UTF-8 files under ``path``, empty ones included, in the shape the loaders take.
+def read_text_files(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
+    """The UTF-8 files under ``path`` whose ``names`` match, empty ones included, in the shape the loaders take.
 
     They count as delivered in the order of the number that a name starts with, then of their paths.
     """
-    contents = spark.read.format("binaryFile").load(path)
-    # Spark lists an empty file but gives it no row.
-    listed = spark.createDataFrame(pa.table({"file": pa.array(contents.inputFiles(), pa.string())}))
-    texts = contents.select(_location("_metadata.file_path"), F.col("content").cast("string").alias("file_text"))
-    name = F.substring_index("location", "/", -1)
-    number = F.regexp_extract(name, "^-?[0-9]+", 0).try_cast("decimal(38,0)").alias("number")
-    files = listed.select(_location("file")).join(texts.hint("merge"), "location", "left")
-    return files.select(F.struct(number, "location").alias("file_id"), name.alias("file_name"), "file_text")
+    contents = spark.read.format("binaryFile").load(path, pathGlobFilter=names)
+    texts = contents.select(location("_metadata.file_path"), F.col("content").cast("string").alias("file_text"))
+    files = listed_files(contents).select(location("uri")).join(texts.hint("merge"), "location", "left")
+    return _delivered(files).select("file_id", "file_name", "file_text")
+
+
+def read_company_urls(spark: SparkSession, path: str) -> Loaded:
+    """``load_company_urls`` for the ``.csv`` files under ``path``, with a large file shared by many tasks."""
+    files, records = _CSV.read(spark, path)
+    has_wide_line = F.bool_or(F.col("record").rlike(_THREE_FIELDS)).alias("has_wide_line")
+    shapes = records.groupBy("location").agg(first_record().alias("header"), has_wide_line)
+    reason = _csv_refusal(F.col("header.record"), F.col("has_wide_line")).alias("reason")
+    judged = files.join(shapes, "location", "left").select("location", F.col("header.position").alias("header"), reason)
+    checked = broadcast_if_small(_delivered(judged))
+    lines = lookup(records, checked.where("reason IS NULL"), "location", "inner").where("position > header")
+    return Loaded(_last_urls(lines.withColumn("line", F.regexp_replace("record", _CLOSING_CR, ""))), _refused(checked))
 
 
 def load_company_urls(files: DataFrame) -> Loaded:
@@ -52,24 +60,13 @@ def load_company_urls(files: DataFrame) -> Loaded:
     two fields wide or any line is wider. Lines without a company are skipped.
     """
     text = F.regexp_replace("file_text", _BYTE_ORDER_MARK_OR_CLOSING_CR, "")
-    header = F.get("lines", 0)
-    reason = (
-        F.when(header.isNull(), "empty file")
-        .when(~header.rlike(_TWO_FIELDS) | header.rlike(_THREE_FIELDS), "header is not two fields wide")
-        .when(F.exists("lines", lambda line: line.rlike(_THREE_FIELDS)), "a line has more than two fields")
-    )
     checked = (
         files.where(F.col("file_name").endswith(".csv"))
-        .withColumn("lines", F.regexp_extract_all(text, F.lit(_LINE), 0))
-        .withColumn("reason", reason)
+        .withColumn("lines", _CSV.records_in(text))
+        .withColumn("reason", _csv_refusal(F.get("lines", 0), F.exists("lines", lambda row: row.rlike(_THREE_FIELDS))))
     )
-    entries = (
-        checked.select("file_id", F.posexplode(_if_accepted("lines")).alias("position", "line"))
-        .where(F.col("position") > 0)
-        .select("file_id", "position", _field("line", 1).alias("company"), _field("line", 2).alias("url"))
-        .dropna(subset="company")
-    )
-    return Loaded(_last_entries(entries, "company", "url"), _refused(checked))
+    lines = checked.select("file_id", F.posexplode(_if_accepted("lines")).alias("position", "line"))
+    return Loaded(_last_urls(lines.where(F.col("position") > 0)), _refused(checked))
 
 
 def load_ticker_map(files: DataFrame) -> Loaded:
@@ -93,15 +90,23 @@ def load_ticker_map(files: DataFrame) -> Loaded:
     return Loaded(_last_entries(entries, "asset", "ticker"), _refused(checked))
 
 
-def _location(uri: str) -> Column:
-    path = F.regexp_replace(uri, "^[^:/]+:/+", "/")
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))).alias("location")
+def _delivered(files: DataFrame) -> DataFrame:
+    number = F.regexp_extract(file_name(), "^-?[0-9]+", 0).try_cast("decimal(38,0)").alias("number")
+    return files.withColumns({"file_id": F.struct(number, "location"), "file_name": file_name()})
+
+
+def _csv_refusal(header: Column, has_wide_line: Column) -> Column:
+    return (
+        F.when(header.isNull(), "empty file")
+        .when(~header.rlike(_TWO_FIELDS) | header.rlike(_THREE_FIELDS), "header is not two fields wide")
+        .when(has_wide_line, "a line has more than two fields")
+    )
 
 
-def _field(line: str, number: int) -> Column:
-    field = F.regexp_extract(line, _COMPANY_AND_URL, number)
-    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return strip_to_null(F.when(field.like('"%"'), unquoted).otherwise(field))
+def _last_urls(lines: DataFrame) -> DataFrame:
+    company, url = (strip_to_null(unquoted(F.regexp_extract("line", _COMPANY_AND_URL, field))) for field in (1, 2))
+    entries = lines.select("file_id", "position", company.alias("company"), url.alias("url"))
+    return _last_entries(entries.dropna(subset="company"), "company", "url")
 
 
 def _is_one_json_value(text: Column) -> Column:

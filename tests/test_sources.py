@@ -1,13 +1,17 @@
 """Reading text that people and providers deliver. All files and addresses here are made up."""
 
-from datetime import date, datetime
+import csv
+from datetime import datetime
 from decimal import Decimal
+from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from lotfolio.functions.text import money_text, parse_decimal, parse_timestamp, strip
-from lotfolio.sources.downloads import closes_from_columns
-from lotfolio.sources.mapping_files import load_company_urls, load_ticker_map, read_text_files
+from lotfolio.runtime import GROUP_ROWS
+from lotfolio.sources.csv_files import CsvFormat
+from lotfolio.sources.mapping_files import load_company_urls, load_ticker_map, read_company_urls, read_text_files
 from tests.tables import frame, tuples
 
 
@@ -37,7 +41,8 @@ def test_money_has_thousands_and_two_decimals(spark):
     assert_converts(spark, money_text, {-1234.5: "-1,234.50", 0.0: "0.00", 1e9 + 0.126: "1,000,000,000.13"}, "double")
 
 
-def test_company_pages_are_loaded_from_files_on_disk(spark, tmp_path):
+@pytest.mark.parametrize("read", [read_company_urls, lambda *folder: load_company_urls(read_text_files(*folder))])
+def test_company_pages_are_loaded_from_files_on_disk(spark, tmp_path, read):
     lines = [
         "Empresa;Enlace",
         " Acme ; https://example.com/a1",
@@ -51,7 +56,7 @@ def test_company_pages_are_loaded_from_files_on_disk(spark, tmp_path):
     (tmp_path / "1.csv").write_text("a;b\nDune;https://example.com/superseded")
     (tmp_path / "3.csv").write_text("a;b\nAcme;x\nBolt;y;z")
     (tmp_path / "4.csv").write_text("name\nAcme")
-    urls, refused = load_company_urls(read_text_files(spark, str(tmp_path)))
+    urls, refused = read(spark, str(tmp_path))
 
     assert tuples(urls, "company", "url") == [
         ("Acme", "https://example.com/a2"),
@@ -83,13 +88,32 @@ def test_the_last_entry_of_a_json_object_wins(spark, tmp_path):
     assert tuples(refused, "file_name", "reason") == [("b.json", "not a JSON object"), ("c.json", "not valid JSON")]
 
 
-def test_a_column_per_ticker_is_flattened_to_each_days_last_close(spark):
-    bars = """
-        Date,ACM.XA,GC=F
-        2024-01-29,3.5,NaN
-        2024-01-30,3.6,2030
-        2024-01-30 15:00:00,3.7,
-    """
-    closes = closes_from_columns(frame(spark, {"Date": "timestamp_ntz", "ACM.XA": "double", "GC=F": "string"}, bars))
-    monday, tuesday = date(2024, 1, 29), date(2024, 1, 30)
-    assert tuples(closes) == [("ACM.XA", monday, 3.5), ("ACM.XA", tuesday, 3.7), ("GC=F", tuesday, 2030)]
+@pytest.fixture(scope="module")
+def splitting(spark):
+    """A session that reads a file of some kilobytes in many tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    session.conf.set("spark.sql.files.openCostInBytes", "100")
+    session.conf.set(GROUP_ROWS, "500")
+    return session
+
+
+def test_a_large_file_is_parsed_by_many_tasks_and_still_judged_as_a_whole(splitting, tmp_path):
+    lines = [f"Firm {number % 7};https://example.com/{number}" for number in range(3000)]
+    (tmp_path / "1.csv").write_text("\r\n".join(["\ufeffa;b", *lines]))
+    (tmp_path / "2.csv").write_text("\n".join(["a;b", *["Firm 0;later"] * 2000, "x;y;z", *["Firm 1;later"] * 900]))
+    assert CsvFormat(";").read(splitting, str(tmp_path)).records.select("position.block").distinct().count() > 10
+    urls, refused = read_company_urls(splitting, str(tmp_path))
+    assert tuples(urls, "company", "url") == sorted(tuple(line.split(";")) for line in lines[-7:])
+    assert tuples(refused, "file_name", "reason") == [("2.csv", "a line has more than two fields")]
+
+
+def test_quoted_line_breaks_are_joined_across_the_tasks_of_a_file(splitting, tmp_path):
+    random = Random(0)
+    rows = [["".join(random.choices(['"', ",", "\n", "\r\n", "ab", "é"], k=5)) for _ in "abc"] for _ in range(1200)]
+    with (tmp_path / "quotes + breaks.csv").open("w", newline="") as file:
+        csv.writer(file).writerows(rows)
+        file.write('5" disk,x\n"never closed,y\nlast,z')
+    records = CsvFormat(",").read(splitting, str(tmp_path)).records.orderBy("position")
+    fields = [row[0] for row in records.select(CsvFormat(",").fields_of("record")).collect()]
+    assert fields == [*rows, ['5" disk', "x"], ['"never closed', "y"], ["last", "z"]]
