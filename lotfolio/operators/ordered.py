@@ -170,9 +170,12 @@ class OrderedGroups:
         if self.cuts is None:
             return rows.withColumns(within(*self.keys))
 
+        dealt = rows
         if _SLICE not in rows.columns:
             rows = self.cuts.number_slices(rows)
-        partial = rows.withColumns(within(*self.keys, _SLICE))
+            # Rows that are bucketed by the keys would otherwise stay where they are, all slices in one task.
+            dealt = rows.repartition(*self.keys, _SLICE)
+        partial = dealt.withColumns(within(*self.keys, _SLICE))
         combined = {}
         for name, fold in folds.items():
             own, carried = F.col(name), F.col(f"_carried_{name}")

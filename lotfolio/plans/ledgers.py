@@ -1,16 +1,20 @@
 """Getting trades in and out, checking them, and totalling trading activity."""
 
+import hashlib
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotfolio.jobs.bookings import import_trades
 from lotfolio.jobs.cleanup import clean_ledgers
+from lotfolio.jobs.posting import CatalogLedgers
+from lotfolio.jobs.year_end import close_year
 from lotfolio.models import anomalies
 from lotfolio.operators import activity, audits
-from lotfolio.operators.trades import all_trades
-from lotfolio.plans.defaults import output_folder
+from lotfolio.operators.trades import PER_ACCOUNT, all_trades
+from lotfolio.plans.defaults import AS_OF, output_folder
 from lotfolio.schemas import LEDGER
 from lotfolio.sinks.database_table import DatabaseTable
 from lotfolio.sinks.folder_table import FolderTable
@@ -52,6 +56,27 @@ def trade_import(spark: SparkSession, data_dir: str, output: str | None = None)
     return import_trades(ParquetTables(spark, data_dir)["trade_imports"], output_folder(spark, output))
 
 
+def upload_posting(spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None) -> DataFrame:
+    """Post the accepted uploads to catalog tables of the ledgers, and show what they do to their positions.
+
+    The tables are named after ``output``, so runs on the same folder share them and post nothing twice.
+    """
+    tables, output = ParquetTables(spark, data_dir), output_folder(spark, output)
+    uploads, opening = tables["trade_imports"], tables.ledgers
+    ledgers = CatalogLedgers(spark, output, f"lotfolio_{hashlib.sha256(output.encode()).hexdigest()[:12]}_")
+    ledgers.seed(*opening)
+    positions = "held_before", "held_after", "cost_before", "cost_after"
+    posted = ledgers.effects(ledgers.post(uploads, booked_on=as_of))
+    return posted.select("import_id", "side", "trade_id", *PER_ACCOUNT, "quantity", *positions)
+
+
+def ledger_year_end_close(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None
+) -> DataFrame:
+    """Archive the trades settled by the end of last year, and show what each position carries forward."""
+    return close_year(*ParquetTables(spark, data_dir).ledgers, output_folder(spark, output), as_of.year - 1).balances
+
+
 def ledger_cleanup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store ledgers without unusable or doubled trades and with one name per company; say what became of each row."""
     return clean_ledgers(ParquetTables(spark, data_dir), output_folder(spark, output))
