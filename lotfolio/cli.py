@@ -1,4 +1,4 @@
-"""The command line: run the nightly jobs, load mapping files, run one query, or list the queries."""
+"""The command line: run the nightly jobs, load folders of files, run one query, or list the queries."""
 
 import argparse
 import inspect
@@ -6,12 +6,15 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from lotfolio.jobs.bars import load_bars
 from lotfolio.jobs.database_settings import use_database
 from lotfolio.jobs.directory import load_directory
 from lotfolio.jobs.nightly import JOBS, NightlySettings, run_nightly
+from lotfolio.jobs.snapshots import SnapshotHistory, run_daily_snapshots
 from lotfolio.plans.catalog import QUERIES
 from lotfolio.runtime import build_session
-from lotfolio.sources.tables import ParquetTables
+from lotfolio.sinks.folder_table import superseded_folders
+from lotfolio.sources.tables import CatalogTables, ParquetTables
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -36,6 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     nightly.add_argument("--exclude", nargs="*", metavar="ASSET", help="use these instead of the excluded_assets table")
     nightly.add_argument("--run-id", help="give a new one to redo a day that has finished")
     nightly.add_argument("--database", metavar="FILE", help="TOML file naming the tables that live in a database")
+    nightly.add_argument("--catalog", nargs="+", metavar="INPUT=TABLE", help="inputs that are tables of the catalog")
     nightly.add_argument(
         "--use-defaults", action="store_true", help="let instruments, excluded_assets and metal_prices be absent"
     )
@@ -53,12 +57,28 @@ def _parser() -> argparse.ArgumentParser:
     directory.add_argument("--output", required=True, help="folder of the stored tables and reports")
     directory.set_defaults(command=_directory)
 
+    bars = commands.add_parser("bars", help="load a folder of wide price files into the stored daily bars")
+    bars.add_argument("--files", required=True, metavar="FOLDER", help="folder of the provider's .csv files")
+    bars.add_argument("--output", required=True, help="folder of the stored tables and reports")
+    bars.set_defaults(command=_bars)
+
+    snapshot = commands.add_parser("snapshot", parents=[shared], help="add a day to the history of all accounts")
+    snapshot.add_argument("--output", required=True, help="folder of the stored tables and reports")
+    snapshot.add_argument("--keep", type=int, default=2, help="how many days stay whole (default: 2)")
+    snapshot.set_defaults(command=_snapshot)
+
+    superseded = commands.add_parser("superseded", help="list the folders of stored tables that are no longer read")
+    superseded.add_argument("tables", nargs="+", metavar="TABLE", help="folder of a stored table")
+    superseded.set_defaults(command=_superseded)
+
     commands.add_parser("list", help="list the queries").set_defaults(command=_list)
     return parser
 
 
 def _nightly(options: argparse.Namespace) -> None:
     tables = ParquetTables(build_session(), options.input, options.use_defaults)
+    if options.catalog:
+        tables = CatalogTables(dict(pair.split("=", 1) for pair in options.catalog), tables)
     settings = NightlySettings(tables, options.output, options.as_of, options.exclude, run_id=options.run_id)
     if options.database:
         settings = use_database(settings, options.database)
@@ -70,6 +90,24 @@ def _directory(options: argparse.Namespace) -> None:
     load_directory(tickers, options.files, options.output).show(truncate=40)
 
 
+def _bars(options: argparse.Namespace) -> None:
+    load_bars(build_session(), options.files, options.output).show()
+
+
+def _snapshot(options: argparse.Namespace) -> None:
+    tables = ParquetTables(build_session(), options.input)
+    history = SnapshotHistory(tables.spark, options.output, options.keep)
+    run_daily_snapshots(tables, history, [options.as_of], tables["excluded_assets"])
+    for folder in history.superseded():
+        print(folder)
+
+
+def _superseded(options: argparse.Namespace) -> None:
+    for table in options.tables:
+        for folder in superseded_folders(build_session(), table.rstrip("/")):
+            print(folder)
+
+
 def _query(options: argparse.Namespace) -> None:
     query = QUERIES[options.name]
     accepted = {"as_of", "output"}.intersection(inspect.signature(query).parameters)

@@ -35,6 +35,10 @@ class Period:
         """The number of calendar days."""
         return (self.last - self.first).days + 1
 
+    def weekdays(self) -> list[date]:
+        """The Mondays to Fridays among the days, in order."""
+        return [day for step in range(self.days) if (day := self.first + timedelta(days=step)).weekday() < 5]
+
     def extended_back(self, days: int) -> "Period":
         """The same period starting that many days earlier."""
         return Period(self.first - timedelta(days=days), self.last)

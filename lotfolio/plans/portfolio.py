@@ -4,13 +4,18 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotfolio.functions.dates import Period
 from lotfolio.jobs import portfolio
 from lotfolio.jobs.market_data import quote_history_table
 from lotfolio.jobs.nightly import NightlySettings, run_nightly, run_time
+from lotfolio.jobs.snapshots import SnapshotHistory, run_daily_snapshots
 from lotfolio.operators import explanations, lots, quotes, tickers, valuation
-from lotfolio.operators.trades import POOLED, holdings
+from lotfolio.operators.trades import POOLED, holdings, is_booked_by
 from lotfolio.plans.defaults import AS_OF, output_folder
 from lotfolio.runtime import checkpoint
+from lotfolio.schemas import INPUTS, LEDGER
+from lotfolio.sinks.database_table import DatabaseTable
+from lotfolio.sources.database import DatabaseTables, TableSource, session_database
 from lotfolio.sources.tables import ParquetTables, Tables
 
 _WEEK = timedelta(days=7)
@@ -58,6 +63,39 @@ def account_valuation(spark: SparkSession, data_dir: str, as_of: date = AS_OF, o
     return positions.read()
 
 
+def database_revaluation(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None
+) -> DataFrame:
+    """Value the portfolio from a relational database before and after a week's bookings, and say what moved.
+
+    The ledgers and tickers are loaded into that database, and both runs replace the snapshot there.
+    """
+    files, database, output = ParquetTables(spark, data_dir), session_database(spark), output_folder(spark, output)
+    ledgers, names, excluded = dict(zip(("buys", "sells"), files.ledgers)), files["tickers"], files["excluded_assets"]
+    stored = {name: DatabaseTable(database, name, LEDGER, ["trade_id"]) for name in ledgers}
+    snapshot, last_run = DatabaseTable(database, "position_snapshot", valuation.SNAPSHOT, ()), as_of - _WEEK
+
+    def in_database() -> Tables:
+        return DatabaseTables(database, {name: TableSource(name) for name in (*ledgers, "tickers")}, files)
+
+    DatabaseTable(database, "tickers", INPUTS["tickers"], ["seq"]).replace(names)
+    for name, ledger in ledgers.items():
+        stored[name].replace(ledger.where(is_booked_by(last_run)))
+    portfolio.run_valuation(in_database(), snapshot, output, run_time(last_run), excluded)
+    for name, ledger in ledgers.items():
+        stored[name].append(ledger.where(~is_booked_by(last_run)))
+    return portfolio.run_revaluation(in_database(), snapshot, output, run_time(as_of), excluded)
+
+
+def snapshot_retention(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None, keep: int = 2
+) -> DataFrame:
+    """Store all accounts' positions for each weekday of the past week, condensing all but the newest ``keep``."""
+    tables, history = ParquetTables(spark, data_dir), SnapshotHistory(spark, output_folder(spark, output), keep)
+    run_daily_snapshots(tables, history, Period.days_to(as_of, _WEEK.days).weekdays(), tables["excluded_assets"])
+    return history.read()
+
+
 def nightly_run(spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None) -> DataFrame:
     """Run the valuation and the metal refresh, and count the rows that each read and wrote."""
     return run_nightly(NightlySettings(ParquetTables(spark, data_dir), output_folder(spark, output), as_of))

@@ -14,7 +14,8 @@ from lotfolio.cli import main
 from lotfolio.jobs.bookings import LedgerView, import_trades, imported_table, quarantine_table
 from lotfolio.jobs.market_data import merge_downloads, metal_history_table, quote_history_table, start_quote_history
 from lotfolio.jobs.nightly import NightlySettings, run_nightly
-from lotfolio.jobs.portfolio import snapshot_table
+from lotfolio.jobs.portfolio import run_valuation, snapshot_table
+from lotfolio.jobs.reporting import Counted
 from lotfolio.operators.trades import all_trades
 from lotfolio.plans.ledgers import ledger_quality_report, trade_import
 from lotfolio.plans.lots import incremental_open_lots
@@ -26,16 +27,12 @@ from lotfolio.sources.database import session_database
 from lotfolio.sources.tables import ParquetTables
 from tests.comparison import assert_same_table, stated
 from tests.odd_tables import odd_rows
-from tests.tables import add_file, arrow_table, frame, tuples, write_tables
+from tests.tables import add_file, arrow_table, frame, stop, tuples, write_tables
 from tests.worked_examples import METALS, PORTFOLIO, REFRESHED_METAL_PRICES
 
 AS_OF = date(2024, 1, 30)
 
 
-def stop(*_arguments):
-    raise InterruptedError
-
-
 def test_valuation_reports_and_replaces_the_snapshot(spark, example, tmp_path, caplog):
     portfolio_valuation(spark, example.folder, date(2024, 1, 23), tmp_path)
     with caplog.at_level(logging.INFO, "lotfolio"):
@@ -50,6 +47,22 @@ def test_valuation_reports_and_replaces_the_snapshot(spark, example, tmp_path, c
     assert snapshot[2] == ("DUN", "DUNE", 5, evening, 25, 0, 125, evening, 20, 100, -20)
 
 
+@pytest.mark.parametrize("session, folder", [("spark", "sample_dir"), ("strained", "odd_dir")])
+def test_the_ledgers_are_counted_by_the_valuations_own_scans(request, tmp_path, monkeypatch, session, folder):
+    tables = ParquetTables(*map(request.getfixturevalue, (session, folder)))
+    expected = [ledger.count() for ledger in tables.ledgers]
+    monkeypatch.setattr(type(tables["buys"]), "count", stop)
+    run = run_valuation(tables, snapshot_table(tables.spark, tmp_path), tmp_path, datetime(2024, 1, 30))
+    assert [run.counts["buys_read"], run.counts["sells_read"]] == expected
+
+
+def test_rows_whose_tasks_ran_twice_are_not_counted_twice(spark):
+    counted = Counted(spark.range(1000, numPartitions=4))
+    # A range partitioning runs the tasks below it once to sample and once more to shuffle.
+    counted.rows.repartitionByRange(3, "id").collect()
+    assert counted.count() == 1000
+
+
 @pytest.mark.parametrize("query", [portfolio_valuation, account_valuation])
 @pytest.mark.parametrize("flaw", ["absent", "corrupt", "column"])
 def test_a_bad_ledger_stops_the_valuation_before_it_writes(spark, example, tmp_path, query, flaw):
