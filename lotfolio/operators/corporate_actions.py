@@ -2,6 +2,9 @@
 
 A ticker has at most one action of a kind per day, so its actions fit in an array that is bounded by
 the calendar, and each trade or balance meets them in a join on the asset alone.
+
+A ratio such as 1 for 3 has no exact decimal. So trades are netted in *units* so small that a share of
+any date is a whole number of them, and a position that is sold out comes to exactly zero.
 """
 
 from datetime import date
@@ -15,9 +18,16 @@ from lotfolio.operators.relational import broadcast_if_small, latest_per_key, lo
 from lotfolio.operators.tickers import by_asset
 from lotfolio.operators.trades import PER_ACCOUNT, all_trades, dated, signed_quantity
 
-# A ratio such as 1 for 3 has no exact decimal, so a closed position can keep a trace far below this.
+_UNITS = "decimal(38,6)"
+# A ticker whose splits need more units per share than this would overflow, and is counted to 15 digits instead.
+_MOST_UNITS = 1e13
+_ROUNDED_UNITS = 1e12
 _DUST = 5e-7
-_SHARES = "decimal(38,18)"
+# Euclid's algorithm, which takes at most 46 steps on 32-bit numbers.
+_COMMON_DIVISOR = """
+    aggregate(sequence(1, 46), array(new_shares, old_shares),
+        (pair, step) -> if(pair[1] = 0, pair, array(pair[1], pair[0] % pair[1])))[0]
+"""
 
 
 def actions_in_force(actions: DataFrame, kind: str, as_of: date) -> DataFrame:
@@ -35,12 +45,13 @@ def split_adjusted_lots(
     """
     splits = _splits_by_asset(tickers, actions, as_of)
     lots = remaining_lots(_restated(buys, splits), _restated(sells, splits), PER_ACCOUNT)
-    return lots.where(F.col("quantity") > _DUST).select(
+    shares = F.col("quantity") / F.col("units_today")
+    return lots.where(shares > _DUST).select(
         "trade_id",
         *PER_ACCOUNT,
         "trade_ts",
         "split_factor",
-        F.col("quantity").cast("double"),
+        shares.alias("quantity"),
         (F.col("unit_price") / F.col("split_factor")).alias("unit_price"),
         "fee",
     )
@@ -73,8 +84,8 @@ def dividend_income(
 
     return (
         lookup(lookup(balances, payers, "asset", "inner"), splits, "asset")
-        .select(*PER_ACCOUNT, "balance", "splits", F.inline(F.filter("dividends", is_earned)))
-        .withColumn("shares_held", F.col("balance") / _factor_after(F.col("ex_date")))
+        .select(*PER_ACCOUNT, "balance", "splits", "is_exact", F.inline(F.filter("dividends", is_earned)))
+        .withColumn("shares_held", F.col("balance") / _units_per_share(F.col("ex_date")))
         .where(F.col("shares_held") > _DUST)
         .select(*PER_ACCOUNT, "ex_date", "ticker", "shares_held", "dividend_per_share", "currency")
         .withColumn("income", F.col("shares_held") * F.col("dividend_per_share"))
@@ -83,24 +94,37 @@ def dividend_income(
 
 def _splits_by_asset(tickers: DataFrame, actions: DataFrame, as_of: date) -> DataFrame:
     splits = actions_in_force(actions, "split", as_of).where("new_shares > 0 AND old_shares > 0")
-    split = F.struct("ex_date", (F.col("new_shares") / F.col("old_shares")).alias("ratio"))
-    per_ticker = splits.groupBy("ticker").agg(F.sort_array(F.collect_list(split)).alias("splits"))
+    new, old = (F.col(f"{age}_shares") / F.expr(_COMMON_DIVISOR) for age in ("new", "old"))
+    per_ticker = splits.groupBy("ticker").agg(
+        F.sort_array(F.collect_list(F.struct("ex_date", new.alias("new"), old.alias("old")))).alias("splits"),
+        (F.product(F.greatest(new, old)) <= _MOST_UNITS).alias("is_exact"),
+    )
     return broadcast_if_small(by_asset(per_ticker, tickers))
 
 
-def _factor_after(day: Column) -> Column:
-    """The product of the ratios of the ``splits`` after ``day``; 1 without splits or without a day."""
-    later = F.filter("splits", lambda split: split["ex_date"] > day)
-    return F.coalesce(F.aggregate(later, F.lit(1.0), lambda factor, split: factor * split["ratio"]), F.lit(1.0))
+def _units_per_share(day: Column) -> Column:
+    """The units in a share of ``day``: the ``old`` shares of the splits through it times the ``new`` of later ones.
+
+    A share without a day is one of today, and without splits a share is one unit.
+    """
+
+    def through(units: Column, split: Column) -> Column:
+        shares = F.when(split["ex_date"] > day, split["new"]).otherwise(split["old"])
+        return units * F.when(F.col("is_exact"), shares).otherwise(shares / split["old"])
+
+    start = F.when(F.col("is_exact"), 1.0).otherwise(_ROUNDED_UNITS)
+    return F.coalesce(F.aggregate("splits", start, through), F.lit(1.0))
 
 
 def _restated(trades: DataFrame, splits: DataFrame) -> DataFrame:
-    """Quantities in today's shares, as decimals again so that long sums of them gather no error."""
-    quantity, factor = F.col("quantity"), F.col("split_factor")
-    shares = F.when(factor == 1, quantity.cast(_SHARES)).otherwise((quantity * factor).cast(_SHARES))
+    """Quantities in units, with the ``units_today`` in one share and the ``split_factor`` since the trade."""
+    quantity, units = F.col("quantity"), F.col("units_then")
+    exact, rounded = (quantity * units.cast("decimal(14,0)")).cast(_UNITS), (quantity * units).cast(_UNITS)
+    days = {"units_then": day_of("trade_ts"), "units_today": F.lit(None).cast("date")}
     return (
         lookup(trades, splits, "asset")
-        .withColumn("split_factor", _factor_after(day_of("trade_ts")))
-        .withColumn("quantity", shares)
-        .drop("splits")
+        .withColumns({name: _units_per_share(day) for name, day in days.items()})
+        .withColumn("quantity", F.when(~F.col("is_exact"), rounded).otherwise(exact))
+        .withColumn("split_factor", units / F.col("units_today"))
+        .drop("splits", "is_exact", "units_then")
     )

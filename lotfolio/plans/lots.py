@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotfolio.functions.dates import previous_month_end
 from lotfolio.functions.numbers import is_positive
 from lotfolio.jobs.bookings import LedgerView
-from lotfolio.operators import corporate_actions, gains, history, lots
+from lotfolio.operators import backtests, corporate_actions, gains, history, lots
 from lotfolio.operators.quotes import latest_prices, price_window
 from lotfolio.operators.tickers import by_asset
 from lotfolio.operators.trades import PER_ACCOUNT, all_trades
@@ -60,6 +60,12 @@ def dividend_income(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     return corporate_actions.dividend_income(*tables.ledgers, tables["tickers"], tables["corporate_actions"], as_of)
 
 
+def trailing_stop_backtest(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Whether selling each purchase after a 20% fall from its peak would have beaten holding on."""
+    tables = ParquetTables(spark, data_dir)
+    return backtests.backtest_trailing_stop(tables["buys"], tables["tickers"], tables["share_quotes"], as_of)
+
+
 def holding_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken periods in which an account held an asset."""
     return history.holding_periods(*ParquetTables(spark, data_dir).ledgers)
