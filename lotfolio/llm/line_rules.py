@@ -22,6 +22,7 @@ def apply_line_rules(
     max_share: float = 0.005,
     min_kept_share: float = 0.5,
     short_line_words: int = 3,
+    copy_share: float = 0.6,
 ) -> DataFrame:
     """Remove the lines that many documents of a host share, and judge each document.
 
@@ -31,6 +32,10 @@ def apply_line_rules(
     Documents with the very same text count once, since they are a matter for deduplication, and
     those without a host form a host of their own.
 
+    Many near copies would all lose their article. So of the documents that would lose at least
+    ``copy_share`` of their words, among them the same longest line, one is spared: it loses only the lines
+    that are common without such documents. A text of any length costs time in proportion to that length.
+
     Returns the input's rows and columns with the cleaned ``text`` (null stays null), and:
 
     * the ``text_statistics`` of the original text;
@@ -42,7 +47,7 @@ def apply_line_rules(
     identity = F.struct(host_key.alias("host"), F.xxhash64(text).alias("content"), F.octet_length(text).alias("size"))
     key, figures, removed = (unused_name(docs, name) for name in ("document", "figures", "removed"))
     lines = staged(_lines(docs, identity, text))
-    removals = _removals(lines, max_documents, max_share, short_line_words).toDF(key, removed)
+    removals = _removals(lines, max_documents, max_share, short_line_words, copy_share).toDF(key, removed)
     # Exploded from a one-element array, so that a filter on the verdict is not rewritten to compute them again.
     counted = docs.withColumn(key, identity).withColumn(figures, F.explode(F.array(text_statistics(text))))
     joined = lookup(counted, removals, key)
@@ -107,14 +112,18 @@ def _repeated_words(words: Column) -> Column:
 
 
 def _lines(docs: DataFrame, identity: Column, text: Column) -> DataFrame:
-    lines = docs.select(identity.alias("document"), F.posexplode(F.split(text, "\n")).alias("place", "line"))
+    # In the same projection as the explode, the whole text would be hashed again for each of its lines.
+    known = docs.select(identity.alias("document"), text.alias("text"))
+    lines = known.select("document", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     words = _words(F.regexp_replace(F.lower("line"), "[0-9]+", "0"))
     digest = F.transform(F.array(words), lambda found: F.struct(F.xxhash64(found), F.size(found)))
     hashed = lines.select("document", "document.host", "place", F.inline(digest).alias("line", "words"))
     return hashed.where("words > 0")
 
 
-def _removals(lines: DataFrame, max_documents: int, max_share: float, short_line_words: int) -> DataFrame:
+def _removals(
+    lines: DataFrame, max_documents: int, max_share: float, short_line_words: int, copy_share: float
+) -> DataFrame:
     """For each distinct document that loses lines, their ``places`` and their number of ``words``."""
     documents = F.count_distinct("document.content")
     limits = lines.groupBy("host").agg((documents * max_share).alias("limit"))
@@ -122,9 +131,24 @@ def _removals(lines: DataFrame, max_documents: int, max_share: float, short_line
     common = lookup(held.where(F.col("documents") > max_documents), limits, "host", "inner")
     beyond_chance = (F.col("words") > short_line_words) | (F.col("documents") > F.col("limit"))
     boilerplate = common.where(beyond_chance).select("host", "line")
-    removed = lookup(lines, boilerplate, ["host", "line"], "left_semi").select("document", "place", "words").distinct()
+    removed = staged(lookup(lines, boilerplate, ["host", "line"], "left_semi"))
+    lost = lookup(removed, _spared(lines, removed, max_documents, copy_share), ["document", "place"], "left_anti")
     losses = F.struct(F.collect_list("place").alias("places"), F.sum("words").alias("words"))
-    return removed.groupBy("document").agg(losses)
+    return lost.select("document", "place", "words").distinct().groupBy("document").agg(losses)
+
+
+def _spared(lines: DataFrame, removed: DataFrame, max_documents: int, copy_share: float) -> DataFrame:
+    """The ``document`` and ``place`` of the removed lines that one of each group of near copies keeps after all."""
+    # The number of words in the high half and part of the hash in the low half.
+    longest = F.max(F.shiftleft(F.col("words").cast("long"), 32) + F.shiftrightunsigned("line", 32)).alias("longest")
+    losses = removed.groupBy("document").agg(F.sum("words").alias("lost"), longest)
+    sizes = lines.groupBy("document").agg(F.sum("words").alias("size"))
+    copies = staged(losses.join(sizes, "document").where(F.col("lost") >= copy_share * F.col("size")))
+    chosen = copies.groupBy("document.host", "longest").agg(F.min("document").alias("document"))
+    elsewhere = lookup(removed, copies, "document", "left_anti").groupBy("host", "line")
+    common = elsewhere.agg(F.count_distinct("document.content").alias("held")).where(F.col("held") > max_documents)
+    own = lookup(lookup(removed, chosen, "document", "left_semi"), common, ["host", "line"], "left_anti")
+    return own.select("document", "place").distinct()
 
 
 def _without_lines(text: Column, places: Column) -> Column:

@@ -1,6 +1,8 @@
 """Text statistics against SQL, and the removal of boilerplate on hand-made hosts."""
 
 import random
+import re
+import time
 from collections import Counter
 
 import duckdb
@@ -11,7 +13,7 @@ from lotfolio.llm.line_rules import apply_line_rules
 from lotfolio.llm.queries import line_rule_verdicts
 from lotfolio.llm.statements import TEXT_STATISTICS_SQL
 from tests.comparison import assert_same_table, plan
-from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, with_clashing_columns, words_of
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -68,5 +70,46 @@ def test_a_line_of_several_words_goes_however_large_the_host(spark):
     assert bag(result, "text", "n_words_removed") == Counter(expected)
 
 
+def plain_line_rules(rows):
+    """Each distinct host and text with its cleaned text, and whether it is one of a group of near copies."""
+    pages = {(host, text or "") for _, text, host in rows}
+    keys = {text: [tuple(words_of(n)) for n in re.sub("[0-9]+", "0", text.lower()).split("\n")] for _, text in pages}
+    hosts = Counter(host for host, text in pages if any(keys[text]))
+    holders = Counter((host, key) for host, text in pages for key in set(keys[text]) if key)
+    for host, text in pages:
+        goes = [holders[host, key] > max(5, 0.005 * hosts[host] * (len(key) <= 3)) for key in keys[text]]
+        cleaned = "\n".join(line for line, is_common in zip(text.split("\n"), goes) if not is_common)
+        yield (host, text), (cleaned, any(goes) and len(words_of(cleaned)) <= 0.4 * len(words_of(text)))
+
+
+def test_texts_and_verdicts_equal_a_plain_version_on_the_sample(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet").selectExpr("doc_id", "text", "lang AS source")
+    expected, changed = dict(plain_line_rules(docs.collect())), 0
+    for row in apply_line_rules(docs.selectExpr("*", "text AS original")).collect():
+        cleaned, is_copy = expected[row.source, row.original or ""]
+        assert (row.text or "") == cleaned or (is_copy and len(row.text) > len(cleaned))
+        assert row.n_words_removed == row.n_words - len(words_of(row.text))
+        assert row.kept == (not row.base_failed and 2 * row.n_words_removed <= row.n_words)
+        changed += row.text != row.original
+    assert changed > 20
+
+
+def test_one_of_many_near_copies_keeps_its_article_but_not_the_footer(spark):
+    rng = random.Random(4)
+    article, footer = "\n".join(prose(rng, 30) for _ in range(9)), "Subscribe to our newsletter"
+    copies, others = [f"{article}\n{prose(rng, 30)}" for _ in range(6)], [prose(rng, 60) for _ in range(6)]
+    rows = [(n, f"{text}\n{footer}", "host") for n, text in enumerate(copies + others)]
+    kept = {row.text for row in apply_line_rules(documents(spark, rows, SCHEMA)).where("kept").collect()}
+    assert len(kept) == 7 and set(others) < kept < {*others, *copies}
+
+
+def test_a_text_of_very_many_lines_is_hashed_once(spark):
+    # Hashing these ten megabytes again for every line would take many minutes.
+    docs = spark.range(1).selectExpr("id", "repeat(concat(repeat('w', id + 33), '\n'), 300000) AS text", "'' AS source")
+    start = time.perf_counter()
+    assert bag(apply_line_rules(docs), "n_words", "n_dup_lines") == Counter([(300_000, 299_999)])
+    assert time.perf_counter() - start < 120
+
+
 def test_empty_table(spark):
     assert apply_line_rules(documents(spark, [], SCHEMA)).collect() == []
