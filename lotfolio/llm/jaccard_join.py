@@ -53,6 +53,7 @@ def near_duplicate_groups(
     A document without words or without an id links with nothing and is kept. Different texts under
     one id count as one document when components are formed. ``boundary`` overrides the largest prefix
     that counts as small; like ``cell_members`` and ``block_bytes``, it changes no result.
+    A text of any length is read whole, at a cost in proportion to its length.
     """
     blocks = Blocks.of(docs.select("doc_id", "text"), block_bytes)
     groups = _groups(_items(blocks, shingle_words, min_percent), min_percent, boundary, cell_members)
@@ -149,7 +150,9 @@ def _groups(items: DataFrame, min_percent: int, boundary: int | None, cell_membe
         limit = cheapest_boundary(signed, postings) if boundary is None else boundary
         scanned = matching_cells(postings.where(F.col("prefix") > limit), postings)
         heavy = scanned.groupBy("cell_a", "cell_b").count().where(F.col("count") >= _OVERLAP).drop("count")
-        subsets = posting_lists(signed.where(F.col("prefix") <= limit).withColumn("signatures", F.expr(_SUBSETS)))
+        # The filter alone is not enough: Spark infers another from the explode, and tries that on every row.
+        is_small = F.col("prefix") <= limit
+        subsets = posting_lists(signed.where(is_small).withColumn("signatures", F.when(is_small, F.expr(_SUBSETS))))
         return heavy.union(matching_cells(subsets, subsets))
 
     def verify(one: Cell, other: Cell) -> np.ndarray:

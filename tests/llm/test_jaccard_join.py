@@ -124,3 +124,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
+
+
+def test_very_long_near_copies_are_linked_while_small_sets_list_their_subsets(spark):
+    # Listing the subsets of the two long texts as well would take billions of steps.
+    rng = random.Random(5)
+    long_text = prose(rng, 380_000)
+    texts = [long_text, long_text + " and a little more", *(" ".join(rng.choices("abcd", k=8)) for _ in range(300))]
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)), 3, 90, boundary=2, block_bytes=16 << 20)
+    assert bag(groups, *COLUMNS) == all_pairs(list(enumerate(texts)), 3, 90)
