@@ -11,13 +11,17 @@ from typing import NamedTuple
 
 import numpy as np
 
-from lotfolio.llm.arrays import GOLDEN, mix, ranges
+from lotfolio.llm.arrays import GOLDEN, mix, offsets_of, ranges
 
 _SHARED_PER_CODE = 0.25
 _TRIAL_PAIRS = 6000
 _LARGEST_CODEBOOK = 2048
 _FEWEST_DIMENSIONS = 32
 _CANDIDATE_COST = 20
+_FEWEST_SAMPLES = 200
+_CROWDING_COSINE = 0.15
+_INNER_SHARE = 0.01
+_WEAKEST_CENTRED_COSINE = 0.6
 
 
 class CapFilters(NamedTuple):
@@ -76,6 +80,55 @@ class CapFilters(NamedTuple):
         return rows, filters, margins
 
 
+class Cone(NamedTuple):
+    """Unit vectors around a ``mean``: the ``usual`` distance from it, and the ``inner`` one that few lie within."""
+
+    mean: np.ndarray
+    usual: float
+    inner: float
+
+    @classmethod
+    def around(cls, units: np.ndarray, min_cosine: float) -> "Cone | None":
+        """The cone of a sample; none if it spreads over the sphere, or is too tight for centring to tell it apart."""
+        if len(units) < _FEWEST_SAMPLES or len(units := np.unique(units, axis=0)) < _FEWEST_SAMPLES:
+            return None
+        mean = units.mean(axis=0)
+        cone = cls(mean, *np.quantile(np.linalg.norm(units - mean, axis=1), [0.5, _INNER_SHARE]).tolist())
+        helps = mean @ mean >= _CROWDING_COSINE and cone.usual**2 >= (1 - min_cosine) / (1 - _WEAKEST_CENTRED_COSINE)
+        return cone if helps else None
+
+
+class CentredFilters(NamedTuple):
+    """Filters for vectors that share a direction, and would all crowd into the few plain filters near it.
+
+    Seen from their mean they spread evenly again, and a linked pair spans a wider angle. The ``centred``
+    filters reach their recall for a pair at the usual distance from the mean, and somewhat less for one nearer
+    to it. The few vectors so near that their direction says little pass the ``plain`` filters as well.
+    """
+
+    cone: Cone
+    centred: CapFilters
+    plain: CapFilters
+
+    @classmethod
+    def design(
+        cls, cone: Cone, length: int, n_vectors: int, min_cosine: float, recall: float, seed: int
+    ) -> "CentredFilters":
+        """``CapFilters.design`` for the vectors of a cone."""
+        centred = CapFilters.design(length, n_vectors, 1 - (1 - min_cosine) / cone.usual**2, recall, seed)
+        return cls(cone, centred, CapFilters.design(length, n_vectors, min_cosine, recall, seed))
+
+    def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As ``CapFilters.decode``, with a vector's plain filters before its centred ones."""
+        distances = np.linalg.norm(units - self.cone.mean, axis=1)
+        filters, offsets = self.centred.decode((units - self.cone.mean) / np.maximum(distances, 1e-12)[:, None])
+        inner, extra = np.flatnonzero(distances < self.cone.inner), np.zeros(len(units), np.int64)
+        plain, plain_offsets = self.plain.decode(units[inner])
+        extra[inner] = np.diff(plain_offsets)
+        # Both kinds number their filters alike, so the bits of one are flipped.
+        return np.insert(~filters, np.repeat(offsets[:-1], extra), plain), offsets + offsets_of(extra)
+
+
 def _normalised(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 

@@ -1,7 +1,7 @@
 """Near-duplicate embeddings: spherical-cap filters propose candidates, and exact cosines decide."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotfolio.llm.cap_filters import CapFilters
+from lotfolio.llm.cap_filters import CapFilters, CentredFilters, Cone
 from lotfolio.llm.frames import staged
 from lotfolio.llm.linking import CELL_MEMBERS, Cell, link_groups, matching_cells, payload_values, posting_lists
 from lotfolio.operators.relational import latest_per_key, lookup
@@ -30,12 +30,14 @@ def near_duplicate_vectors(
     recall: float = 0.9997,
     seed: int = 0,
     cell_members: int = CELL_MEMBERS,
+    sample_vectors: int = 2048,
 ) -> DataFrame:
     """Per row of ``vec_id`` and ``embedding``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     Two rows link if they pass a common filter and their cosine, in double precision, is at least
-    ``min_cosine``. A pair right at that limit is found with a probability of ``recall``, whatever the
-    data, and closer pairs are missed far more rarely. Exact copies always link.
+    ``min_cosine``. A pair right at that limit is found with a probability of ``recall``, and closer pairs
+    are missed far more rarely. Exact copies always link. Vectors that share a common direction are
+    filtered as ``CentredFilters`` says, by a mean that is fitted on about ``sample_vectors`` of them.
     ``n_links`` counts the other rows linked directly, ``component_id`` is the smallest id reachable,
     and ``kept`` says whether that is the row's own id. Repeated rows link with each other.
 
@@ -46,15 +48,18 @@ def near_duplicate_vectors(
         raise ValueError("min_cosine and recall must lie between 0 and 1")
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     n_vectors = rows.count()
+    sample = rows.sample(min(1.0, sample_vectors / max(n_vectors, 1)), seed).toArrow().combine_chunks().to_batches()
+    cones = {length: Cone.around(_units(alike, length)[1], min_cosine) for length, alike in _by_length(sample)}
+
+    def design(length: int) -> CapFilters | CentredFilters:
+        cone, terms = cones.get(length), (length, n_vectors, min_cosine, recall, seed)
+        return CentredFilters.design(cone, *terms) if cone else CapFilters.design(*terms)
 
     def describe(batches):
-        filters_for = lru_cache(8)(lambda length: CapFilters.design(length, n_vectors, min_cosine, recall, seed))
-        for batch in batches:
-            lengths = pc.list_value_length(batch["embedding"]).fill_null(0).to_numpy()
-            for length in np.unique(lengths).tolist():
-                alike = batch.filter(lengths == length)
-                for first in range(0, len(alike), _DECODED_AT_ONCE):
-                    yield _items(alike[first : first + _DECODED_AT_ONCE], length, filters_for)
+        filters_for = lru_cache(8)(design)
+        for length, alike in _by_length(batches):
+            for first in range(0, len(alike), _DECODED_AT_ONCE):
+                yield _items(alike[first : first + _DECODED_AT_ONCE], length, filters_for)
 
     def find_tiles(signed: DataFrame) -> DataFrame:
         postings = posting_lists(signed)
@@ -88,15 +93,29 @@ def _cliques(items: DataFrame, min_cosine: float, crowd: int) -> DataFrame | Non
     return cores.select("row_key", F.xxhash64("filter").alias("clique"))
 
 
-def _items(batch: pa.RecordBatch, length: int, filters_for: Callable[[int], CapFilters]) -> pa.RecordBatch:
-    """Vectors of one length in the shape that ``link_groups`` takes; the closest filter is the family."""
+def _by_length(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in batches:
+        lengths = pc.list_value_length(batch["embedding"]).fill_null(0).to_numpy()
+        for length in np.unique(lengths).tolist():
+            yield length, batch.filter(lengths == length)
+
+
+def _units(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which vectors of one length have a direction, and those directions."""
     values = batch["embedding"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), length)
     scales = np.abs(values).max(axis=1, initial=0)
     usable = np.flatnonzero(np.isfinite(scales) & (scales > 0))
+    units = values[usable] / scales[usable, None]
+    return usable, units / np.linalg.norm(units, axis=1, keepdims=True)
+
+
+def _items(
+    batch: pa.RecordBatch, length: int, filters_for: Callable[[int], CapFilters | CentredFilters]
+) -> pa.RecordBatch:
+    """Vectors of one length in the shape that ``link_groups`` takes; the closest filter is the family."""
+    usable, units = _units(batch, length)
     described = [(None, None, None, None)] * len(batch)
     if len(usable):
-        units = values[usable] / scales[usable, None]
-        units /= np.linalg.norm(units, axis=1, keepdims=True)
         filters, offsets = filters_for(length).decode(units)
         for row, unit, (start, end) in zip(usable, units, pairwise(offsets)):
             family = filters[start] if end > start else None

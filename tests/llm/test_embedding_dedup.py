@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lotfolio.llm import linking
-from lotfolio.llm.cap_filters import CapFilters
+from lotfolio.llm.cap_filters import CapFilters, CentredFilters, Cone
 from lotfolio.llm.embedding_dedup import near_duplicate_vectors
 from lotfolio.llm.queries import embedding_duplicates
 from tests.llm.corpus import bag, documents, smallest_reachable, with_clashing_columns
@@ -95,6 +95,30 @@ def test_a_huge_group_of_near_copies_is_linked_with_few_comparisons(spark, monke
     assert compared[0] < 0.05 * (6400 / 64) ** 2
 
 
+def cone_of(random, count):
+    """Unit vectors with a mean cosine of 0.7, as many real embeddings have."""
+    return normalised(np.sqrt(0.7) * np.eye(64)[0] + np.sqrt(0.3 / 64) * random.standard_normal((count, 64)))
+
+
+@pytest.mark.parametrize("n_vectors", [4000, 32_000])
+def test_vectors_with_a_common_direction_have_few_candidates_and_keep_their_recall(n_vectors):
+    random = np.random.default_rng(3)
+    units = cone_of(random, 2000)
+    filters = CentredFilters.design(Cone.around(units, 0.95), 64, n_vectors, 0.95, 0.9997, seed=0)
+    (found, offsets), (near, near_offsets) = filters.decode(units), filters.decode(turned(random, units, 0.95))
+    pairs = zip(np.split(found, offsets[1:-1]), np.split(near, near_offsets[1:-1]))
+    assert np.mean([np.isin(one, other).any() for one, other in pairs]) >= 0.995
+    sharing = np.unique(found, return_counts=True)[1]
+    assert (sharing * (sharing - 1)).sum() / len(units) ** 2 * n_vectors < 30
+
+
+def test_groups_in_a_cone_equal_brute_force_even_at_its_axis(spark):
+    random = np.random.default_rng(4)
+    units = np.vstack([cone_of(random, 700), turned(random, np.tile(np.eye(64)[0], (5, 1)), 0.98)])
+    rows = list(enumerate(np.vstack([units, turned(random, units[:80], 0.951)]).tolist()))
+    assert bag(near_duplicate_vectors(documents(spark, rows, SCHEMA)), "*") == all_pairs(rows)
+
+
 def test_query_equals_brute_force_on_the_sample(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/embeddings.parquet", columns=["vec_id", "embedding"])
     assert bag(embedding_duplicates(spark, sample_dir), "*") == all_pairs(list(zip(*table.to_pydict().values())))
