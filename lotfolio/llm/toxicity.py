@@ -50,7 +50,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``ordinary_log_likelihood`` and ``toxic_log_likelihood`` per token, ``score`` and ``predicted``.
 
     The score lies between 0 and 1 and depends on the whole text alone; ``predicted`` is 1 from 0.5 on.
-    A null or empty text is scored by its end token. Nothing is shuffled.
+    A null or empty text is scored by its end token. Nothing is shuffled. Likelihoods are means over
+    the whole text, however long, so a short toxic passage in a long clean page is diluted and usually missed.
     """
     score = 1 / (1 + F.exp(-(model.slope * _gap() + model.intercept)))
     return _with_likelihoods(docs, model.pair).withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})
