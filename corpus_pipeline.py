@@ -10,36 +10,54 @@ from pyspark.sql import functions as F
 
 from lotfolio.llm.frames import named, staged, tokenizer_file
 from lotfolio.llm.jaccard_join import drop_near_duplicates
-from lotfolio.llm.line_rules import apply_line_rules
+from lotfolio.llm.line_rules import WORD, apply_line_rules
 from lotfolio.llm.packing import pack_documents
 from lotfolio.llm.passage_dedup import remove_repeated_passages
 from lotfolio.llm.queries import PACKING_TOKENIZER, read_table, training_labels
 from lotfolio.llm.toxicity import fit_toxicity, score_toxicity
+from lotfolio.runtime import release
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Strip each host's common lines; drop short, repetitive and depleted documents, null and empty ones too."""
+    """Strip each host's common lines; drop short, repetitive and depleted documents, null and empty ones too.
+
+    One of many near copies keeps its article. Repeated rows are judged alike, and a null source is a host.
+    """
     return _restored(apply_line_rules(_set_aside(docs, "source")).where("kept"), docs)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are predicted toxic by a model of the folder's labelled documents."""
+    """Drop the documents that are predicted toxic by a model of the folder's labelled documents.
+
+    A null or empty text is scored by its end alone, a long one as a whole, and repeated rows alike.
+    """
     model = fit_toxicity(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
     return _restored(score_toxicity(_set_aside(docs), model).where("predicted = 0"), docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the smallest id, of each group linked by 80% of their five-word shingles."""
+    """Keep one row, that of the smallest id, of each group linked by 80% of their five-word shingles.
+
+    A repeated row stays once. Rows without an id or without words, null and empty texts among them, all stay.
+    """
     return drop_near_duplicates(docs, shingle_words=5, min_percent=80)
 
 
 def remove_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 50 bytes or more that a document with a smaller id holds. All rows stay."""
-    return _restored(remove_repeated_passages(_set_aside(docs)), docs)
+    """Cut out every passage of 50 bytes or more that a document with a smaller id holds.
+
+    A document of which that leaves no word goes. Null and empty texts stay as they are, as does a row without
+    an id, and repeated rows take nothing from each other.
+    """
+    cut = remove_repeated_passages(_set_aside(docs))
+    return _restored(cut.where((F.size("removed_spans") == 0) | F.col("text").rlike(WORD)), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into pieces, with their token ids, that fill sequences of 2,048 tokens."""
+    """Cut the documents into pieces, with their token ids, that fill sequences of 2,048 tokens.
+
+    A null or empty text is a lone end token, a long one spans sequences, and a repeated row is packed each time.
+    """
     return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER)).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -53,10 +71,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, storing each result in the shared folder."""
+    """Apply all stages to the folder's ``documents``, keeping each result in the shared folder until the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+        earlier, docs = docs, staged(stage(spark, docs, sf_dir))
+        release(earlier)
     return docs
 
 
