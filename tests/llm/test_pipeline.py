@@ -1,6 +1,7 @@
 """The corpus pipeline, stage by stage on planted cases and as a whole."""
 
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ import pytest
 
 import corpus_pipeline
 from lotfolio.runtime import written_out
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, bag, documents, edited, prose, with_clashing_columns
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -37,6 +38,28 @@ def test_each_stage_catches_its_own_cases_and_nothing_else(spark, sample_dir):
     assert {row.doc_id for row in pieces.collect()} == {*clean, 23, 24}
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:])
+def test_each_later_stage_takes_odd_rows_on_its_own(spark, sample_dir, name, stage):
+    rows = [(doc_id, text, None, None, None) for doc_id, text in [*enumerate(ODD_TEXTS), (3, "one"), (None, "one")]]
+    result = stage(spark, with_clashing_columns(documents(spark, rows, SCHEMA)), sample_dir)
+    expected = Counter(row[:1] for row in rows) - Counter([(3,)] if name == "ngram_jaccard_join" else [])
+    assert bag(result.where("start = 0") if name == "packing" else result, "doc_id") == expected
+
+
+def test_one_copy_of_each_article_gets_through_and_an_emptied_document_does_not(spark, sample_dir):
+    rng, rows = random.Random(12), []
+    for host, count in [("few", 6), ("many", 1000)]:
+        article = "\n".join(prose(rng, 30) for _ in range(10))
+        rows += [(len(rows) + n, f"{article} {prose(rng, 1)}x", None, host, None) for n in range(count)]
+    longer = prose(rng, 200)
+    rows += [(2000, longer, None, "whole", None), (2001, longer[: len(longer) // 2], None, "excerpt", None)]
+    docs = documents(spark, rows, SCHEMA)
+    for name in ("quality_rules", "ngram_jaccard_join", "suffix_array_dedup"):
+        docs = written_out(dict(corpus_pipeline.STAGES)[name](spark, docs, sample_dir))
+    left = sorted((row.source, len(row.text.split())) for row in docs.collect())
+    assert left == [("few", 301), ("many", 301), ("whole", 200)]
+
+
 @pytest.mark.parametrize("n_rows", [0, 300])
 def test_run_packs_most_documents_without_gaps(spark, sample_dir, tmp_path, n_rows):
     for name in ("documents", "labels"):
