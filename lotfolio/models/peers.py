@@ -1,76 +1,127 @@
 """For each share, the others that move most like it, without comparing all pairs.
 
-Random hyperplanes cut the shares into cells, several times over, and a share is compared with the
-members of its cells. Two shares fall on the same side of a hyperplane with a probability that follows
-from their correlation. So each share knows from the weakest peer that it has how likely a better one
-was missed, and searches again in cells of twice the size until that risk is small.
+The market is divided into cells around centres that are learnt by k-means, and every share is filed
+under its nearest centre. A share then looks for peers only in the cells of its nearest few centres.
+How many that must be is measured: some trial shares find their true peers, and show where those lie.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotfolio.functions.matrices import from_matrix, to_matrix
-from lotfolio.operators.relational import lookup, tile, top_per_key
-from lotfolio.runtime import written_out
+from lotfolio.functions.matrices import to_lists, to_matrix
+from lotfolio.operators.relational import tile, top_per_key
+from lotfolio.runtime import temporary_steps, written_out
 
 _MATCHES = "ticker string, peer string, correlation double"
-
-
-def correlated_peers(shapes: DataFrame, peers: int = 5, recall: float = 0.9, cell_size: int = 64) -> DataFrame:
+_LEARNING_ROUNDS = 8
+_FEWEST_VISITS = 2
+_SCORED_AT_ONCE = 512
+
+
+def correlated_peers(
+    shapes: DataFrame,
+    peers: int = 5,
+    recall: float = 0.96,
+    cell_size: int = 8,
+    sample_size: int = 32_768,
+    trials: int = 128,
+) -> DataFrame:
     """Per ticker of ``return_shapes``: its best ``peers`` by ``place``, with their exact ``correlation``.
 
-    Each of the true best peers is found with a probability of at least ``recall``, whatever the data.
-    The first cells hold about ``cell_size`` shares.
+    The centres are learnt from about ``sample_size`` tickers at most, one for every ``cell_size`` of them.
+    All tickers visit as many cells as ``trials`` of them need to find a share ``recall`` of their true peers.
     """
-    seekers = written_out(shapes.select("ticker", "shape"))
-    # Tickers with one and the same shape tie everywhere, so a few of them can stand for all.
-    members = written_out(top_per_key(seekers, ["shape"], ["ticker"], peers + 1).drop("place"))
-    finest = math.ceil(math.log2(max(members.count() / cell_size, 1)))
-    tables = math.ceil(6 * 2 ** (finest / 3))
-    same_side, missed = 1 - F.acos(F.min("correlation")) / math.pi, F.lit(1.0)
-    best = _best(shapes.sparkSession.createDataFrame([], _MATCHES), peers)
-    # Once the cells of all tables together are as large as the market, one cell with everybody is cheaper.
-    for planes in [*range(finest, int(math.log2(tables)), -1), 0]:
-        found = _matches(seekers, members, planes, tables if planes else 1, peers)
-        best = written_out(_best(best.drop("place").union(found), peers))
-        missed *= F.pow(1 - F.pow(same_side, planes), tables)
-        risks = best.groupBy("ticker").agg(F.count("*").alias("peers"), missed.alias("risk"))
-        settled = risks.where((F.col("peers") == peers) & (F.col("risk") <= 1 - recall))
-        if not planes or (seekers := written_out(seekers.join(settled, "ticker", "left_anti"))).isEmpty():
-            break
+    with temporary_steps(shapes.sparkSession) as kept:
+        seekers = written_out(shapes.select("ticker", "shape"))
+        # Tickers with one and the same shape tie everywhere, so a few of them can stand for all.
+        members = written_out(top_per_key(seekers, ["shape"], ["ticker"], peers + 1).drop("place"))
+        if not (size := members.count()):
+            return _best(shapes.sparkSession.createDataFrame([], _MATCHES), peers)
+        drawn = members.withColumn("lot", F.xxhash64("ticker")).where(F.pmod("lot", F.lit(size)) < sample_size)
+        sample = drawn.toArrow().sort_by("lot").combine_chunks()
+        centres = _learn_centres(_points(sample["shape"].chunk(0)), math.ceil(len(sample) / cell_size))
+        filed = written_out(members.toDF("peer", "peer_shape").withColumn("cell", _home_cell("peer_shape", centres)))
+
+        visits = max(_visits_needed(sample[-trials:], filed, centres, peers, recall), _FEWEST_VISITS)
+        visitors = seekers.withColumn("cell", F.explode(_cells_to_visit("shape", filed, centres, visits, peers)))
+        visitors, residents, keys = tile(written_out(visitors), filed, ["cell"])
+        tiles = visitors.groupBy(*keys).cogroup(residents.groupBy(*keys))
+        found = tiles.applyInArrow(lambda left, right: _search(left, right, peers), _MATCHES)
+        kept.append(best := written_out(_best(found, peers)))
     return best
 
 
-def _matches(seekers: DataFrame, members: DataFrame, planes: int, tables: int, peers: int) -> DataFrame:
-    """Each seeker's best matches in each of its cells, one cell per table."""
+def _points(shapes: pa.Array) -> np.ndarray:
+    return to_matrix(shapes, len(shapes[0])).astype(np.float32)
+
+
+def _scores(points: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
+    return (points[first : first + _SCORED_AT_ONCE] @ centres.T for first in range(0, len(points), _SCORED_AT_ONCE))
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.concatenate([scores.argmax(axis=1) for scores in _scores(points, centres)])
+
+
+def _learn_centres(points: np.ndarray, count: int) -> np.ndarray:
+    """Unit vectors by spherical k-means from the first points. A centre that attracts none stays where it is."""
+    centres = points[:count].copy()
+    for _ in range(_LEARNING_ROUNDS):
+        sums = np.zeros_like(centres)
+        np.add.at(sums, _nearest(points, centres), points)
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        np.divide(sums, lengths, out=centres, where=lengths > 0)
+    return centres
+
+
+def _home_cell(shape: str, centres: np.ndarray) -> Column:
+    @F.arrow_udf("long")
+    def home(shapes: pa.Array) -> pa.Array:
+        return pa.array(_nearest(_points(shapes), centres))
+
+    return home(shape)
+
+
+def _visits_needed(trials: pa.Table, filed: DataFrame, centres: np.ndarray, peers: int, recall: float) -> int:
+    """Within how many of their nearest cells the trial tickers have that share of their true peers."""
+
+    def compare_with_all(batches):
+        for batch in batches:
+            yield from _search(trials, pa.table(batch), peers).to_batches()
+
+    true_peers = _best(filed.mapInArrow(compare_with_all, _MATCHES), peers)
+    places = true_peers.join(filed, "peer").select("ticker", "cell").collect()
+    scores = dict(zip(trials["ticker"].to_pylist(), _points(trials["shape"].chunk(0)) @ centres.T))
+    needed = [(scores[ticker] >= scores[ticker][cell]).sum() for ticker, cell in places]
+    return int(np.quantile(needed or [1], recall, method="higher"))
+
+
+def _cells_to_visit(shape: str, filed: DataFrame, centres: np.ndarray, visits: int, peers: int) -> Column:
+    """The nearest ``visits`` cells, and further ones until they hold enough others to fill all places."""
+    sizes = np.zeros(len(centres), np.int64)
+    for cell, count in filed.groupBy("cell").count().collect():
+        sizes[cell] = count
 
     @F.arrow_udf("array<long>")
-    def cells(batch: pa.Array) -> pa.Array:
-        points = to_matrix(batch, len(batch[0]))
-        normals = np.random.default_rng(planes).standard_normal((planes, points.shape[1], tables))
-        numbers = np.tile(np.arange(tables), (len(points), 1))
-        for normal in normals:
-            numbers = 2 * numbers + (points @ normal > 0)
-        return from_matrix(numbers)
-
-    seekers, members = (
-        written_out(side.withColumn("cell", cells("shape"))).withColumn("cell", F.explode("cell"))
-        for side in (seekers, members)
-    )
-    sought = lookup(members.toDF("peer", "peer_shape", "cell"), seekers.select("cell").distinct(), "cell", "left_semi")
-    seekers, sought, keys = tile(seekers, sought, ["cell"])
-    tiles = seekers.groupBy(*keys).cogroup(sought.groupBy(*keys))
-    return tiles.applyInArrow(lambda left, right: _search(left, right, peers), _MATCHES)
+    def route(shapes: pa.Array) -> pa.Array:
+        routes = []
+        for scores in _scores(_points(shapes), centres):
+            cells = np.argsort(-scores, axis=1)
+            wanted = (np.arange(len(centres)) < visits) | (sizes[cells].cumsum(axis=1) - sizes[cells] <= peers)
+            routes.append(to_lists(cells[wanted], wanted.sum(axis=1)))
+        return pa.concat_arrays(routes)
+
+    return route(shape)
 
 
 def _best(matches: DataFrame, peers: int) -> DataFrame:
-    distinct = matches.groupBy("ticker", "peer").agg(F.max("correlation").alias("correlation"))
-    ranked = top_per_key(distinct, ["ticker"], [F.desc("correlation"), "peer"], peers)
+    ranked = top_per_key(matches, ["ticker"], [F.desc("correlation"), "peer"], peers)
     return ranked.select("ticker", "place", "peer", "correlation")
 
 

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
-from weakref import WeakKeyDictionary
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary, WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +34,8 @@ _SESSION_SETTINGS = {
 }
 
 _step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_checkpoints: WeakSet[DataFrame] = WeakSet()
+_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -96,7 +100,13 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    _checkpoints.add(stored := rows.checkpoint())
+    return stored
+
+
+def is_stored(rows: DataFrame) -> bool:
+    """Whether ``rows`` is itself a result of ``checkpoint`` or ``written_out``, and so cheap to read again."""
+    return rows in _checkpoints or rows in _step_folders
 
 
 def written_out(rows: DataFrame) -> DataFrame:
@@ -107,6 +117,7 @@ def written_out(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = make_own_folder(spark, f"{shared_folder(spark)}/step")
+    _temporary_folders.get([]).append(folder)
     rows.write.parquet(folder, mode="append")
     stored = spark.read.schema(rows.schema).parquet(folder)
     _step_folders[stored] = folder
@@ -118,3 +129,16 @@ def release(*steps: DataFrame) -> None:
     for step in steps:
         if folder := _step_folders.pop(step, None):
             remove_own(step.sparkSession, folder)
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[list[DataFrame]]:
+    """Free all that ``written_out`` stores within the block at its end, but for the tables added to the list."""
+    folders, kept = [], []
+    outer = _temporary_folders.set(folders)
+    try:
+        yield kept
+    finally:
+        _temporary_folders.reset(outer)
+        for folder in set(folders).difference(map(_step_folders.get, kept)):
+            remove_own(spark, folder)

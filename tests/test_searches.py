@@ -16,6 +16,7 @@ from lotfolio.operators.identity import suggest_tickers
 from lotfolio.operators.overlap import assets_held_together, similar_accounts
 from lotfolio.operators.relational import tile
 from lotfolio.operators.risk_parity import risk_parity_weights
+from lotfolio.plans import shares
 from lotfolio.plans.defaults import AS_OF
 from lotfolio.runtime import GROUP_ROWS
 from tests.comparison import recent_returns, run_sql, stated
@@ -212,6 +213,13 @@ def count_matches_per_tile(monkeypatch, module: str) -> list[int]:
     return sizes
 
 
+def test_the_sample_market_is_searched_in_small_tiles_that_leave_most_pairs_out(spark, data_root, monkeypatch):
+    sizes, folder = count_matches_per_tile(monkeypatch, "lotfolio.models.peers"), data_root / "sf0.1"
+    returns = well_quoted(recent_returns(folder)).fillna(0)
+    assert_mostly_true_peers(shares.correlated_peers(spark, folder).toPandas(), returns)
+    assert sum(sizes) < 0.35 * len(returns) ** 2 and max(sizes) < 0.05 * len(returns) ** 2
+
+
 def test_the_compared_fraction_of_pairs_falls_as_the_market_grows(spark, monkeypatch):
     sizes = count_matches_per_tile(monkeypatch, "lotfolio.models.peers")
     fractions, random = [], np.random.default_rng(1)
