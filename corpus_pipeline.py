@@ -15,7 +15,7 @@ from lotfolio.llm.packing import pack_documents
 from lotfolio.llm.passage_dedup import remove_repeated_passages
 from lotfolio.llm.queries import PACKING_TOKENIZER, read_table, training_labels
 from lotfolio.llm.toxicity import fit_toxicity, score_toxicity
-from lotfolio.runtime import release
+from lotfolio.runtime import release, temporary_steps
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,7 +74,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, keeping each result in the shared folder until the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        earlier, docs = docs, staged(stage(spark, docs, sf_dir))
+        with temporary_steps(spark) as kept:
+            earlier, docs = docs, staged(stage(spark, docs, sf_dir))
+            kept.append(docs)
         release(earlier)
     return docs
 
