@@ -105,7 +105,7 @@ def test_one_of_many_near_copies_keeps_its_article_but_not_the_footer(spark):
 
 def test_a_text_of_very_many_lines_is_hashed_once(spark):
     # Hashing these ten megabytes again for every line would take many minutes.
-    docs = spark.range(1).selectExpr("id", "repeat(concat(repeat('w', id + 33), '\n'), 300000) AS text", "'' AS source")
+    docs = spark.range(1).selectExpr("repeat(concat(repeat('w', id + 33), '\n'), 300000) AS text", "'' AS source")
     start = time.perf_counter()
     assert bag(apply_line_rules(docs), "n_words", "n_dup_lines") == Counter([(300_000, 299_999)])
     assert time.perf_counter() - start < 120

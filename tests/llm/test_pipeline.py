@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from lotfolio.runtime import written_out
+from lotfolio.files import names_in
+from lotfolio.runtime import shared_folder, written_out
 from tests.llm.corpus import ODD_TEXTS, bag, documents, edited, prose, with_clashing_columns
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -65,6 +66,8 @@ def test_run_packs_most_documents_without_gaps(spark, sample_dir, tmp_path, n_ro
     for name in ("documents", "labels"):
         table: pa.Table = pq.read_table(f"{sample_dir}/{name}.parquet")
         pq.write_table(table[:n_rows], tmp_path / f"{name}.parquet")
+    before = names_in(spark, shared_folder(spark))
     pieces = corpus_pipeline.run(spark, str(tmp_path)).toPandas()
+    assert len([name for name in names_in(spark, shared_folder(spark)) if "step" in name and name not in before]) == 1
     assert 0.6 * n_rows <= pieces.doc_id.nunique() <= 0.9 * n_rows
     assert (pieces.groupby("sequence_id").length.sum()[:-1] == 2048).all()
