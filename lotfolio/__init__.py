@@ -4,7 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 # Task code travels with the job, so executors need NumPy, pandas and Arrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
