@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotfolio.jobs.reporting import report
 from lotfolio.operators.quotes import SYMBOL_DAY
+from lotfolio.runtime import temporary_steps
 from lotfolio.sinks.folder_table import FolderTable
 from lotfolio.sources.bar_files import DAILY_BAR, daily_bars, read_bar_files
 
@@ -22,8 +23,9 @@ def load_bars(spark: SparkSession, bar_folder: str, output: str) -> DataFrame:
 
     Files without bars are reported and skipped. If any one file is damaged, nothing is written.
     """
-    bars, without_bars = read_bar_files(spark, bar_folder)
-    report(without_bars, output, "files_without_bars")
     table = bar_table(spark, output)
-    log.info("Stored %d daily bars", table.replace(daily_bars(bars)))
+    with temporary_steps(spark):
+        bars, without_bars = read_bar_files(spark, bar_folder)
+        report(without_bars, output, "files_without_bars")
+        log.info("Stored %d daily bars", table.replace(daily_bars(bars)))
     return table.read()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotfolio.functions.text import strip_to_null
 from lotfolio.jobs.reporting import report
 from lotfolio.operators.tickers import entries_in_force
-from lotfolio.runtime import release, written_out
+from lotfolio.runtime import temporary_steps, written_out
 from lotfolio.schemas import Schema
 from lotfolio.sinks.folder_table import FolderTable
 from lotfolio.sinks.text_files import write_text_files
@@ -48,10 +48,10 @@ def load_directory(tickers: DataFrame, mapping_folder: str, output: str) -> Data
     Refused files are reported with the reason. If the folder cannot be read, nothing is written.
     """
     spark = tickers.sparkSession
-    objects = written_out(read_text_files(spark, mapping_folder, "*.json"))
-    urls, file_tickers = read_company_urls(spark, mapping_folder), load_ticker_map(objects)
-    report(urls.refused.union(file_tickers.refused).drop("file_id"), output, "refused_mapping_files")
     table = directory_table(spark, output)
-    log.info("Stored %d companies", table.replace(company_directory(tickers, file_tickers.entries, urls.entries)))
-    release(objects)
+    with temporary_steps(spark):
+        urls = read_company_urls(spark, mapping_folder)
+        file_tickers = load_ticker_map(written_out(read_text_files(spark, mapping_folder, "*.json")))
+        report(urls.refused.union(file_tickers.refused).drop("file_id"), output, "refused_mapping_files")
+        log.info("Stored %d companies", table.replace(company_directory(tickers, file_tickers.entries, urls.entries)))
     return table.read()

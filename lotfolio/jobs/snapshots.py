@@ -110,8 +110,10 @@ class SnapshotHistory:
         make_marker(self.spark, f"{edition.folder}/{_CONDENSED}")
 
     def _unused(self) -> list[Edition]:
-        whole = self._whole()
-        return [edition for edition in reversed(self._editions.attempts()) if edition not in whole]
+        """An attempt after the newest finished one may still be under way."""
+        newest, whole = self._editions.newest(), self._whole()
+        earlier = (edition for edition in reversed(self._editions.attempts()) if newest and edition <= newest)
+        return [edition for edition in earlier if edition not in whole]
 
     def _free(self, still_read: list[Edition]) -> None:
         """What was current a moment ago may still have readers, so it waits for the next day.

@@ -18,7 +18,8 @@ bought AS (
     FROM marked GROUP BY ALL
 )
 SELECT account_id, asset, coalesce(retired, 0) AS archived_buys, coalesce(old_sales, 0) AS archived_sells,
-       coalesce(live, 0) AS live_buys, (coalesce(old_total, 0) - coalesce(shares, 0))::DECIMAL(28, 6) AS carried_quantity,
+       coalesce(live, 0) AS live_buys,
+       (coalesce(old_total, 0) - coalesce(shares, 0))::DECIMAL(28, 6) AS carried_quantity,
        coalesce(paid, 0)::DOUBLE AS archived_cost
 FROM bought FULL JOIN sold USING (account_id, asset)
 WHERE archived_buys + archived_sells > 0

@@ -16,7 +16,8 @@ held AS (
     GROUP BY ALL
 ),
 kept AS (
-    SELECT as_of, account_id, asset, 'position' AS grain, 1::BIGINT AS positions, total_quantity, cost_basis, market_value
+    SELECT as_of, account_id, asset, 'position' AS grain, 1::BIGINT AS positions,
+           total_quantity, cost_basis, market_value
     FROM held WHERE as_of >= '2024-01-29'
     UNION ALL
     SELECT as_of, account_id, NULL, 'account', count(*), NULL, sum(cost_basis), coalesce(sum(market_value), 0)

@@ -4,7 +4,7 @@ Every write is a new edition that holds the partitions it changed, and the newes
 one read. A partition is a range of keys of bounded size, so a write costs what its batch touches.
 """
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import islice
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lotfolio.files import make_folder, names_in, remove_own
 from lotfolio.functions.dates import Period
 from lotfolio.operators.relational import lookup
-from lotfolio.runtime import checkpoint, kept_versions, partition_bytes
+from lotfolio.runtime import checkpoint, is_stored, kept_versions, partition_bytes
 from lotfolio.schemas import Schema, conform
 from lotfolio.sinks.editions import Edition, Editions, draft, read_folders
 from lotfolio.sinks.key_ranges import FIRST, KeyRanges, Position, constant_array
@@ -37,10 +37,13 @@ class _Version(NamedTuple):
 
 
 class _Batch(NamedTuple):
-    """Rows to be written, the partitions that they have ``touched``, and the ``probes`` that tell their size."""
+    """Rows to be written, the partitions that they have ``touched``, and the ``probes`` that tell their size.
+
+    ``size`` gives their number, at the latest once they are written.
+    """
 
     rows: DataFrame
-    seen: Observation
+    size: Callable[[], int]
     touched: set[Position]
     probes: list[Position]
 
@@ -126,14 +129,17 @@ class _Folder:
         return self._scan(version.folders_of(starts & holding)).where(is_near)
 
     def _batch(self, rows: DataFrame, version: _Version) -> _Batch:
-        rows, seen, count = conform(rows, self.schema, self.path), Observation(), F.count("*").alias("rows")
+        is_cheap, rows, seen = is_stored(rows), conform(rows, self.schema, self.path), Observation()
+        ranges, measures = self._ranges(version), [F.count("*").alias("rows")]
         if not self._order:
-            return _Batch(rows.observe(seen, count), seen, {FIRST}, [])
-        ranges = self._ranges(version)
-        probes = F.collect_list(ranges.probe(self.schema, partition_bytes(self.spark))).alias("probes")
-        rows = checkpoint(rows.observe(seen, count, probes, F.collect_set(ranges.number()).alias("ranges")))
-        found = seen.get
-        return _Batch(rows, seen, {ranges.starts[number] for number in found["ranges"]}, [*map(tuple, found["probes"])])
+            return _Batch(rows.observe(seen, *measures), lambda: seen.get["rows"], {FIRST}, [])
+        measures.append(F.collect_list(ranges.probe(self.schema, partition_bytes(self.spark))).alias("probes"))
+        measures.append(F.collect_set(ranges.number()).alias("ranges"))
+        if not is_cheap:
+            rows = checkpoint(rows.observe(seen, *measures))
+        found = rows.agg(*measures).first() if is_cheap else seen.get
+        touched = {ranges.starts[number] for number in found["ranges"]}
+        return _Batch(rows, lambda: found["rows"], touched, list(map(tuple, found["probes"])))
 
     def _replace(self, rows: DataFrame, after: Edition | None) -> int:
         blank = _Version([after] if after else [], {FIRST: []})
@@ -159,7 +165,7 @@ class _Folder:
         if version.editions:
             for edition, partitions in list(self._unused()):
                 remove_own(self.spark, edition.folder, partitions or None)
-        return batch.seen.get["rows"]
+        return batch.size()
 
     def _cuts(self, batch: _Batch, version: _Version, redone: set[Position]) -> list[Position]:
         """Where the redone partitions must be cut. Only one that gains a probe can have outgrown its size."""

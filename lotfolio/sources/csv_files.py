@@ -19,7 +19,7 @@ _QUOTED_TEXT = '"(?:[^"]++|"")*+'
 
 
 class CsvFiles(NamedTuple):
-    """``files`` has every file's ``location``, and ``records`` each non-empty ``record`` there with its ``position``."""
+    """``files`` has every file's ``location``, and ``records`` each non-empty ``record`` with its ``position``."""
 
     files: DataFrame
     records: DataFrame

@@ -9,7 +9,6 @@ from urllib.parse import urlparse
 from py4j.java_gateway import JavaObject, is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lotfolio.runtime import fresh_folder, is_local, written_out
 from lotfolio.schemas import Schema, conform, require_names

@@ -54,7 +54,8 @@ def test_vast_positions_close_exactly_across_splits_without_a_finite_decimal(spa
 
 def test_a_long_history_of_splits_is_restated_without_overflow(spark):
     split = {"ticker": "A", "kind": "split", "new_shares": 103, "old_shares": 100}
-    actions = frame(spark, "corporate_actions", [split | {"seq": n, "ex_date": date(1990 + n, 6, 1)} for n in range(30)])
+    yearly = [split | {"seq": year, "ex_date": date(year, 6, 1)} for year in range(1990, 2020)]
+    actions = frame(spark, "corporate_actions", yearly)
     buys = frame(spark, "buys", "trade_id,account_id,asset,trade_ts,quantity\n1,1,A,1990-01-01,1000")
     tickers = frame(spark, "tickers", "seq,asset,ticker\n1,A,A")
     lots = split_adjusted_lots(buys, frame(spark, "sells"), tickers, actions, AS_OF)

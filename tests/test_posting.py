@@ -66,7 +66,8 @@ def test_posting_again_changes_nothing_and_rewrites_no_file(spark, ledgers, tmp_
         assert set(positions) == {("A", 3, 60, 4, 100), ("B", 0, 0, 0, 0)}
         after.append(set(tmp_path.glob("ledgers/*s/*/rows/*.parquet")))
     assert opening and opening < after[0] == after[1]
-    assert tuples(ledgers.ledger("sell").read(), "trade_id", "booked_on", "note") == [(1, TODAY, None), (2, TODAY, None)]
+    sales = ledgers.ledger("sell").read()
+    assert tuples(sales, "trade_id", "booked_on", "note") == [(1, TODAY, None), (2, TODAY, None)]
 
 
 def test_a_posting_stopped_halfway_is_completed_in_a_catalog_that_forgot_the_tables(spark, ledgers, monkeypatch):

@@ -73,7 +73,8 @@ def test_partitions_are_cut_as_they_grow_even_within_one_team(fine_grained, tmp_
     table = FolderTable(fine_grained, str(tmp_path), SCHEMA, ["id"], partitioned_by="team")
     random, expected = Random(0), {}
     for size in (20, 60, 150, 300):
-        batch = [(n, "hot" if n % 3 == 0 else str(n // 9), random.random()) for n in random.sample(range(-300, 300), size)]
+        ids = random.sample(range(-300, 300), size)
+        batch = [(number, "hot" if number % 3 == 0 else str(number // 9), random.random()) for number in ids]
         table.upsert(frame(fine_grained, SCHEMA, [dict(zip(SCHEMA, row)) for row in batch]))
         expected |= {row[0]: row for row in batch}
         assert tuples(table.read()) == sorted(expected.values())
