@@ -132,13 +132,16 @@ def _removals(
     beyond_chance = (F.col("words") > short_line_words) | (F.col("documents") > F.col("limit"))
     boilerplate = common.where(beyond_chance).select("host", "line")
     removed = staged(lookup(lines, boilerplate, ["host", "line"], "left_semi"))
-    lost = lookup(removed, _spared(lines, removed, max_documents, copy_share), ["document", "place"], "left_anti")
+    spared = _spared(lines, removed, max_documents, copy_share).withColumn("spared", F.lit(True))
+    # An aggregate thins out the lines of exact copies in every task, where an anti join would shuffle them all.
+    marked = removed.unionByName(spared, allowMissingColumns=True).groupBy("document", "place", "words")
+    lost = marked.agg(F.count("spared").alias("times_spared")).where("times_spared = 0")
     losses = F.struct(F.collect_list("place").alias("places"), F.sum("words").alias("words"))
-    return lost.select("document", "place", "words").distinct().groupBy("document").agg(losses)
+    return lost.groupBy("document").agg(losses)
 
 
 def _spared(lines: DataFrame, removed: DataFrame, max_documents: int, copy_share: float) -> DataFrame:
-    """The ``document`` and ``place`` of the removed lines that one of each group of near copies keeps after all."""
+    """Those of the ``removed`` lines that one of each group of near copies keeps after all."""
     # The number of words in the high half and part of the hash in the low half.
     longest = F.max(F.shiftleft(F.col("words").cast("long"), 32) + F.shiftrightunsigned("line", 32)).alias("longest")
     losses = removed.groupBy("document").agg(F.sum("words").alias("lost"), longest)
@@ -147,8 +150,7 @@ def _spared(lines: DataFrame, removed: DataFrame, max_documents: int, copy_share
     chosen = copies.groupBy("document.host", "longest").agg(F.min("document").alias("document"))
     elsewhere = lookup(removed, copies, "document", "left_anti").groupBy("host", "line")
     common = elsewhere.agg(F.count_distinct("document.content").alias("held")).where(F.col("held") > max_documents)
-    own = lookup(lookup(removed, chosen, "document", "left_semi"), common, ["host", "line"], "left_anti")
-    return own.select("document", "place").distinct()
+    return lookup(lookup(removed, chosen, "document", "left_semi"), common, ["host", "line"], "left_anti")
 
 
 def _without_lines(text: Column, places: Column) -> Column:
