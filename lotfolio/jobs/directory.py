@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from lotfolio.functions.text import strip_to_null
 from lotfolio.jobs.reporting import report
 from lotfolio.operators.tickers import entries_in_force
-from lotfolio.runtime import temporary_steps, written_out
+from lotfolio.runtime import temporary_steps
 from lotfolio.schemas import Schema
 from lotfolio.sinks.folder_table import FolderTable
 from lotfolio.sinks.text_files import write_text_files
-from lotfolio.sources.mapping_files import load_ticker_map, read_company_urls, read_text_files
+from lotfolio.sources.mapping_files import read_company_urls, read_ticker_map
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,7 @@ def load_directory(tickers: DataFrame, mapping_folder: str, output: str) -> Data
     table = directory_table(spark, output)
     with temporary_steps(spark):
         urls = read_company_urls(spark, mapping_folder)
-        file_tickers = load_ticker_map(written_out(read_text_files(spark, mapping_folder, "*.json")))
+        file_tickers = read_ticker_map(spark, mapping_folder)
         report(urls.refused.union(file_tickers.refused).drop("file_id"), output, "refused_mapping_files")
         log.info("Stored %d companies", table.replace(company_directory(tickers, file_tickers.entries, urls.entries)))
     return table.read()

@@ -26,6 +26,12 @@ def location(uri: str) -> Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))).alias("location")
 
 
+def place_in_file() -> list[Column]:
+    """For the rows of a text scan: the file's ``location``, and a ``block`` and ``row`` that sort in its order."""
+    block, row = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+    return [location("_metadata.file_path"), block.alias("block"), row.alias("row")]
+
+
 def file_name() -> Column:
     """The last part of a ``location``."""
     return F.substring_index("location", "/", -1)

@@ -1,8 +1,9 @@
 """Lookup tables delivered as text files: company pages in CSV, tickers in JSON.
 
-The loaders take one row per file (``file_id``, ``file_name``, ``file_text``), and ``read_company_urls``
-takes a folder of CSV files of any size. Each file is accepted or refused as a whole while all are parsed
-in parallel. ``file_id`` gives the order of delivery, and the last entry for a name wins.
+The ``load_`` functions take one row per file (``file_id``, ``file_name``, ``file_text``), and the ``read_`` functions
+a folder of files of any size. Each file is accepted or refused as a whole while all are parsed in parallel.
+``file_id`` gives the order of delivery, and the last entry for a name wins. The files of a folder count as
+delivered in the order of the number that a name starts with, then of their paths.
 """
 
 from typing import NamedTuple
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from lotfolio.functions.text import strip_to_null
 from lotfolio.operators.relational import broadcast_if_small, latest_per_key, lookup
 from lotfolio.sources.csv_files import CsvFormat, first_record, unquoted
-from lotfolio.sources.listing import file_name, listed_files, location
+from lotfolio.sources.json_files import members_of, read_objects, refusal
+from lotfolio.sources.listing import file_name
 
 _CSV = CsvFormat(";")
 _CLOSING_CR = r"\r(?![^\n])"
@@ -30,17 +32,6 @@ class Loaded(NamedTuple):
     refused: DataFrame
 
 
-def read_text_files(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
-    """The UTF-8 files under ``path`` whose ``names`` match, empty ones included, in the shape the loaders take.
-
-    They count as delivered in the order of the number that a name starts with, then of their paths.
-    """
-    contents = spark.read.format("binaryFile").load(path, pathGlobFilter=names)
-    texts = contents.select(location("_metadata.file_path"), F.col("content").cast("string").alias("file_text"))
-    files = listed_files(contents).select(location("uri")).join(texts.hint("merge"), "location", "left")
-    return _delivered(files).select("file_id", "file_name", "file_text")
-
-
 def read_company_urls(spark: SparkSession, path: str) -> Loaded:
     """``load_company_urls`` for the ``.csv`` files under ``path``, with a large file shared by many tasks."""
     files, records = _CSV.read(spark, path)
@@ -53,6 +44,12 @@ def read_company_urls(spark: SparkSession, path: str) -> Loaded:
     return Loaded(_last_urls(lines.withColumn("line", F.regexp_replace("record", _CLOSING_CR, ""))), _refused(checked))
 
 
+def read_ticker_map(spark: SparkSession, path: str) -> Loaded:
+    """``load_ticker_map`` for the ``.json`` files under ``path``, with a large file shared by many tasks."""
+    files, members = read_objects(spark, path)
+    return Loaded(_last_tickers(lookup(members, _delivered(files), "location", "inner")), _refused(_delivered(files)))
+
+
 def load_company_urls(files: DataFrame) -> Loaded:
     """``company``, ``url`` and ``file_id`` from the ``.csv`` files of two ``;``-separated columns.
 
@@ -74,20 +71,13 @@ def load_ticker_map(files: DataFrame) -> Loaded:
 
     Names and tickers are kept exactly as written. Any other content refuses the file.
     """
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    pairs = F.map_entries(F.from_json("file_text", "map<string,string>", strict))
-    reason = (
-        F.when(strip_to_null("file_text").isNull(), "empty file")
-        .when(~_is_one_json_value(F.col("file_text")), "not valid JSON")
-        .when(F.col("pairs").isNull(), "not a JSON object")
-    )
     checked = (
-        files.where(F.col("file_name").endswith(".json")).withColumn("pairs", pairs).withColumn("reason", reason)
-    )
-    entries = checked.select("file_id", F.posexplode(_if_accepted("pairs")).alias("position", "pair")).select(
-        "file_id", "position", F.col("pair.key").alias("asset"), F.col("pair.value").alias("ticker")
+        files.where(F.col("file_name").endswith(".json"))
+        .withColumn("members", members_of("file_text"))
+        .withColumn("reason", refusal("file_text", "members"))
     )
-    return Loaded(_last_entries(entries, "asset", "ticker"), _refused(checked))
+    members = checked.select("file_id", F.posexplode(_if_accepted("members")).alias("position", "member"))
+    return Loaded(_last_tickers(members.select("file_id", "position", "member.*")), _refused(checked))
 
 
 def _delivered(files: DataFrame) -> DataFrame:
@@ -109,10 +99,9 @@ def _last_urls(lines: DataFrame) -> DataFrame:
     return _last_entries(entries.dropna(subset="company"), "company", "url")
 
 
-def _is_one_json_value(text: Column) -> Column:
-    """``from_json`` ignores whatever follows the first value, so the text is counted inside arrays."""
-    alone, followed = (F.json_array_length(F.concat(F.lit("["), text, F.lit(end))) for end in ("]", ",0]"))
-    return alone.eqNullSafe(1) & followed.eqNullSafe(2)
+def _last_tickers(members: DataFrame) -> DataFrame:
+    entries = members.selectExpr("file_id", "position", "key AS asset", "value AS ticker")
+    return _last_entries(entries, "asset", "ticker")
 
 
 def _if_accepted(content: str) -> Column:

@@ -1,8 +1,10 @@
 """Reading text that people and providers deliver. All files and addresses here are made up."""
 
 import csv
+import json
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -11,7 +13,8 @@ from pyspark.sql import functions as F
 from lotfolio.functions.text import money_text, parse_decimal, parse_timestamp, strip
 from lotfolio.runtime import GROUP_ROWS
 from lotfolio.sources.csv_files import CsvFormat
-from lotfolio.sources.mapping_files import load_company_urls, load_ticker_map, read_company_urls, read_text_files
+from lotfolio.sources.json_files import read_objects
+from lotfolio.sources.mapping_files import load_company_urls, load_ticker_map, read_company_urls, read_ticker_map
 from tests.tables import frame, tuples
 
 
@@ -20,6 +23,13 @@ def assert_converts(spark, function, expected: dict, kind: str = "string") -> No
     assert dict(tuples(values.withColumn("result", function(F.col("value"))))) == expected
 
 
+def file_rows(spark, folder):
+    """A row for each file of a folder, in the order of their names."""
+    files = enumerate(sorted(Path(folder).iterdir()))
+    rows = [{"file_id": n, "file_name": file.name, "file_text": file.read_bytes().decode()} for n, file in files]
+    return frame(spark, "mapping_files", rows)
+
+
 def test_strip_removes_unicode_white_space_only(spark):
     assert_converts(spark, strip, {"\t\xa0a b\u3000\r\n": "a b", " ": "", "\u200ba\x1f": "\u200ba\x1f", None: None})
 
@@ -41,7 +51,7 @@ def test_money_has_thousands_and_two_decimals(spark):
     assert_converts(spark, money_text, {-1234.5: "-1,234.50", 0.0: "0.00", 1e9 + 0.126: "1,000,000,000.13"}, "double")
 
 
-@pytest.mark.parametrize("read", [read_company_urls, lambda *folder: load_company_urls(read_text_files(*folder))])
+@pytest.mark.parametrize("read", [read_company_urls, lambda *folder: load_company_urls(file_rows(*folder))])
 def test_company_pages_are_loaded_from_files_on_disk(spark, tmp_path, read):
     lines = [
         "Empresa;Enlace",
@@ -79,11 +89,12 @@ def test_very_long_fields_and_lines_are_read_whole(spark):
     assert tuples(urls) == [(name, "url", 0)] and tuples(refused, "file_id") == [(1,)]
 
 
-def test_the_last_entry_of_a_json_object_wins(spark, tmp_path):
+@pytest.mark.parametrize("read", [read_ticker_map, lambda *folder: load_ticker_map(file_rows(*folder))])
+def test_the_last_entry_of_a_json_object_wins(spark, tmp_path, read):
     (tmp_path / "a.json").write_text('{"Acme S.A.": "ACM", "Bolt": "OLD",\n"Bolt": "BLT"}')
     (tmp_path / "b.json").write_text('[{"Bolt": "IN AN ARRAY"}]')
     (tmp_path / "c.json").write_text('{"Bolt": "CUT OFF"')
-    mapping, refused = load_ticker_map(read_text_files(spark, str(tmp_path)))
+    mapping, refused = read(spark, str(tmp_path))
     assert tuples(mapping, "asset", "ticker") == [("Acme S.A.", "ACM"), ("Bolt", "BLT")]
     assert tuples(refused, "file_name", "reason") == [("b.json", "not a JSON object"), ("c.json", "not valid JSON")]
 
@@ -117,3 +128,54 @@ def test_quoted_line_breaks_are_joined_across_the_tasks_of_a_file(splitting, tmp
     records = CsvFormat(",").read(splitting, str(tmp_path)).records.orderBy("position")
     fields = [row[0] for row in records.select(CsvFormat(",").fields_of("record")).collect()]
     assert fields == [*rows, ['5" disk', "x"], ['"never closed', "y"], ["last", "z"]]
+
+
+def awkward_text(random: Random) -> str:
+    return "".join(random.choices(['"', "\\", ",", "{", "}", "[", "]", ":", "\n", "ab", "é"], k=random.randrange(7)))
+
+
+def test_a_json_object_on_one_long_line_is_parsed_by_many_tasks_and_still_judged_as_a_whole(splitting, tmp_path):
+    random = Random(1)
+    pairs = [(awkward_text(random), random.choice([None, awkward_text(random)])) for _ in range(6000)]
+    members = [json.dumps(dict([pair]), ensure_ascii=random.random() < 0.5)[1:-1] for pair in pairs]
+    (tmp_path / "9.json").write_text("{" + ",".join(members) + "}")
+    (tmp_path / "10.json").write_text('{"ab": "LAST"}')
+    (tmp_path / "11.json").write_text("{" + ",".join([*members[:700], '"no value"', *members[:700]]) + "}")
+    assert (tmp_path / "9.json").stat().st_size > 10 * int(splitting.conf.get("spark.sql.files.maxPartitionBytes"))
+
+    found = read_objects(splitting, str(tmp_path)).members.where(F.col("location").endswith("/9.json"))
+    assert [(row.key, row.value) for row in found.orderBy("position").collect()] == pairs
+    mapping, refused = read_ticker_map(splitting, str(tmp_path))
+    assert dict(mapping.select("asset", "ticker").collect()) == dict(pairs) | {"ab": "LAST"}
+    assert tuples(refused, "file_name", "reason") == [("11.json", "not valid JSON")]
+
+
+def plain_verdict(text: str) -> str | None:
+    try:
+        return None if isinstance(json.loads(text), dict) else "not a JSON object"
+    except ValueError:
+        return "not valid JSON" if text.strip() else "empty file"
+
+
+def test_damaged_json_files_are_judged_as_by_a_parser_of_whole_texts(spark, tmp_path):
+    random = Random(2)
+    texts = ["", " \n", ",", "{}", " { } \n", "{,}", "[]", "[1,]", "[1,2]", '"a,b"', "null", "1,2", "{},{}", "{}{}"]
+    texts += ['{"a":"b"},', '{"a":"b",}', '{,"a":"b"}', '{"a":"b",,"c":"d"}', '{"a":"b","c":"d"]', '\ufeff{"a":"b"}']
+    texts += ['{"a":{"b":[1,2],"c":"}"},"d":"e"}', '{"a":"b"}{"c":"d","e":"f"}', '{"a\\,":"b"}', "{'a':'b'}", "}{,}{"]
+    # Valid objects, each corrupted on purpose at one place.
+    for _ in range(100):
+        text = json.dumps({awkward_text(random): awkward_text(random) for _ in "abc"}, indent=random.choice([None, 1]))
+        place = random.randrange(len(text))
+        texts.append(text[:place] + random.choice(["", *'",\\{}[]']) + text[place + random.randrange(2) :])
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number:03}.json").write_text(text)
+
+    split, whole = read_ticker_map(spark, str(tmp_path)), load_ticker_map(file_rows(spark, tmp_path))
+    expected = [(f"{number:03}.json", reason) for number, reason in enumerate(map(plain_verdict, texts)) if reason]
+    assert tuples(split.refused, "file_name", "reason") == tuples(whole.refused, "file_name", "reason") == expected
+    assert tuples(split.entries, "asset", "ticker") == tuples(whole.entries, "asset", "ticker") != []
+
+
+def test_a_folder_without_json_files_gives_no_tickers(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("a;b")
+    assert [table.collect() for table in read_ticker_map(spark, str(tmp_path))] == [[], []]
