@@ -43,6 +43,15 @@ def segment_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
+def highest_window_means(values: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """For each segment, none being empty, the highest mean of ``width`` values in a row, or of all if it has fewer."""
+    widths = np.minimum(np.diff(offsets), width)
+    windows = np.diff(offsets) - widths + 1
+    starts, before = ranges(offsets[:-1], windows), np.append(0, np.cumsum(values))
+    sums = before[starts + np.repeat(widths, windows)] - before[starts]
+    return np.maximum.reduceat(sums, offsets_of(windows)[:-1]) / widths
+
+
 def run_offsets(*columns: np.ndarray) -> np.ndarray:
     """The offsets of the runs of equal neighbouring rows."""
     border = np.zeros(len(columns[0]) + 1, bool)

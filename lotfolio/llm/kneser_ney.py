@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotfolio.llm.arrays import GOLDEN, segment_sums
+from lotfolio.llm.arrays import GOLDEN
 from lotfolio.llm.frames import text_slices
 from lotfolio.llm.texts import END, Texts
 
@@ -53,10 +53,10 @@ class ModelPair(NamedTuple):
         chances[:, 1] += backoff[:, 1] * self.ordinary_share * chances[:, 0]
         return chances
 
-    def log_likelihoods(self, texts: Texts) -> np.ndarray:
-        """For each text and class, the mean natural log probability of its tokens."""
+    def log_chances(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """For each token and class, its natural log probability; and the texts' offsets."""
         *tokens, offsets = bigrams_of(texts)
-        return segment_sums(np.log(self.chances(*tokens)), offsets) / np.diff(offsets)[:, None]
+        return np.log(self.chances(*tokens)), offsets
 
 
 def bigrams_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -72,7 +72,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _texts(spark, folder)
     scored = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, folder)))
     held_out = is_held_out(LABEL_FOLDS).alias("held_out")
-    return scored.select("doc_id", held_out, "score", "predicted", "toxic_log_likelihood", "ordinary_log_likelihood")
+    details = "toxic_log_likelihood", "ordinary_log_likelihood", "worst_window_gap", "worst_window_score"
+    return scored.select("doc_id", held_out, "score", "predicted", *details)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

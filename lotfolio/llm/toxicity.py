@@ -6,10 +6,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotfolio.llm.frames import TextMeasure, labelled_texts, staged, with_measures
+from lotfolio.llm.arrays import highest_window_means, segment_sums
+from lotfolio.llm.frames import labelled_texts, staged, with_measures
 from lotfolio.llm.kneser_ney import CLASSES, ModelPair, fit_pair, trigram_rows
+from lotfolio.llm.texts import Texts
 from lotfolio.runtime import parallelism
 
+WINDOW_TOKENS = 100
 _FOLDS = 3
 _GAP_SCALE = 0.05
 _RIDGE = 0.01
@@ -42,19 +45,26 @@ def fit_toxicity(
     unseen = []
     for fold in range(_FOLDS):
         scored = _with_likelihoods(examples.where(F.col("fold") == fold), fit_without(fold))
-        unseen += scored.select(_gap(), "label").collect()
+        unseen += scored.select(_compressed(_gap()), "label").collect()
     return ToxicityModel(fit_without(_FOLDS), *_logistic_curve(*np.array(sorted(unseen), float).reshape(-1, 2).T))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, window_tokens: int = WINDOW_TOKENS) -> DataFrame:
     """Add ``ordinary_log_likelihood`` and ``toxic_log_likelihood`` per token, ``score`` and ``predicted``.
 
     The score lies between 0 and 1 and depends on the whole text alone; ``predicted`` is 1 from 0.5 on.
-    A null or empty text is scored by its end token. Nothing is shuffled. Likelihoods are means over
-    the whole text, however long, so a short toxic passage in a long clean page is diluted and usually missed.
+    A null or empty text is scored by its end token, and repeated rows alike. Nothing is shuffled.
+
+    Likelihoods are means over the whole text, however long, so a toxic passage in a long clean page is diluted.
+    To find such pages, ``worst_window_gap`` is the highest mean gap of any ``window_tokens`` tokens in a row (of all,
+    if there are fewer), and ``worst_window_score`` is what a text with that gap would score. The longer a clean
+    text, the likelier a window is high by chance, so these two do not enter ``predicted``.
     """
-    score = 1 / (1 + F.exp(-(model.slope * _gap() + model.intercept)))
-    return _with_likelihoods(docs, model.pair).withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})
+    if window_tokens < 1:
+        raise ValueError("window_tokens must be positive")
+    score, worst = (_score(gap, model) for gap in (_gap(), F.col("worst_window_gap")))
+    added = {"score": score, "predicted": (score >= 0.5).cast("int"), "worst_window_score": worst}
+    return _with_likelihoods(docs, model.pair, window_tokens).withColumns(added)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, sample_docs: int, sample_bytes: int) -> DataFrame:
@@ -81,19 +91,29 @@ def _bigram_counts(examples: DataFrame) -> DataFrame:
     return trigrams.groupBy(*bigram).agg(*counts)
 
 
-def _with_likelihoods(docs: DataFrame, pair: ModelPair) -> DataFrame:
+def _with_likelihoods(docs: DataFrame, pair: ModelPair, window_tokens: int = WINDOW_TOKENS) -> DataFrame:
     shipped = docs.sparkSession.sparkContext.broadcast(tuple(pair))
-    names = [f"{name}_log_likelihood" for name in CLASSES]
+    names = [*(f"{name}_log_likelihood" for name in CLASSES), "worst_window_gap"]
 
-    def prepare() -> TextMeasure:
-        return lambda texts: dict(zip(names, ModelPair(*shipped.value).log_likelihoods(texts).T))
+    def measure(texts: Texts) -> dict[str, np.ndarray]:
+        logs, offsets = ModelPair(*shipped.value).log_chances(texts)
+        means = segment_sums(logs, offsets).T / np.diff(offsets)
+        return dict(zip(names, [*means, highest_window_means(logs[:, 1] - logs[:, 0], offsets, window_tokens)]))
 
-    return with_measures(docs, prepare, ", ".join(f"{name} double" for name in names))
+    return with_measures(docs, lambda: measure, ", ".join(f"{name} double" for name in names))
 
 
 def _gap() -> Column:
-    """The difference of the log-likelihoods, with the huge ones of memorised texts compressed."""
-    return F.asinh((F.col("toxic_log_likelihood") - F.col("ordinary_log_likelihood")) / _GAP_SCALE)
+    return F.col("toxic_log_likelihood") - F.col("ordinary_log_likelihood")
+
+
+def _compressed(gap: Column) -> Column:
+    """A gap on a scale that reins in the huge ones of memorised texts."""
+    return F.asinh(gap / _GAP_SCALE)
+
+
+def _score(gap: Column, model: ToxicityModel) -> Column:
+    return 1 / (1 + F.exp(-(model.slope * _compressed(gap) + model.intercept)))
 
 
 def _logistic_curve(gaps: np.ndarray, labels: np.ndarray) -> tuple[float, float]:

@@ -59,6 +59,16 @@ def test_toxicity_reads_whole_texts_and_leaves_odd_ones_alone(spark, model):
     assert bag(scored, "text", "predicted") == Counter(expected)
 
 
+def test_the_worst_window_finds_a_toxic_passage_wherever_it_lies_in_a_long_page(spark, model):
+    rng = random.Random(11)
+    passage, page = insulting(rng, 90), prose(rng, 8000)
+    texts = [f"{passage} {page}", f"{page} {passage} {page}", f"{page} {passage}", page, passage, None, ""]
+    rows = score_toxicity(documents(spark, enumerate(texts)).coalesce(1), model).orderBy("doc_id").collect()
+    assert [row.predicted for row in rows] == [0, 0, 0, 0, 1, 0, 0]
+    assert [row.worst_window_score >= 0.5 for row in rows] == [True, True, True, False, True, False, False]
+    assert [row.worst_window_score for row in rows[4:]] == pytest.approx([row.score for row in rows[4:]])
+
+
 def test_both_models_are_distributions_after_every_context(spark):
     texts = [(f"a b {n} blorgface a b a c" + " c blorgface" * n, 1) for n in range(9)]
     texts += [(f"a b {n} a b c a" + " b" * n, 0) for n in range(9)]
