@@ -3,8 +3,9 @@
 Exact copies are reduced to one member first. Members that are probably alike, a *family*, are put
 into *cells* of bounded size, and candidates are sought between cells instead of members. A pair of
 cells, a *tile*, is verified in one task, which returns each member's number of links and one edge.
-A huge group of near copies is thus spread over many tasks and its pairs never become rows. Its core,
-a *clique* whose members provably all link with each other, is not compared within itself at all.
+Tiles are dealt by their size. A huge group of near copies is thus spread evenly over many tasks, and
+its pairs never become rows. Its core, a *clique* whose members provably all link with each other, is
+not compared within itself at all.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotfolio.llm.arrays import binary_values
-from lotfolio.llm.frames import staged
+from lotfolio.llm.frames import staged, with_total_before
 from lotfolio.operators.components import connected_components
 from lotfolio.operators.relational import broadcast_if_small, lookup, tiled_join
 from lotfolio.runtime import parallelism
@@ -66,7 +67,7 @@ def link_groups(
     signed = placed.join(items.select("row_key", "signatures"), "row_key")
     clique = F.lit(_NO_CLIQUE) if cliques is None else F.coalesce("clique", F.lit(_NO_CLIQUE))
     tiles = find_tiles(signed.select("cell", clique.alias("clique"), "signatures"))
-    links = _verified(tiles, placed, items.select("row_key", "size", "payload"), verify)
+    links = _verified(deal_tiles(tiles, members), placed, items.select("row_key", "size", "payload"), verify)
     links = staged(links if cliques is None else links.union(_links_within(placed)))
     components = connected_components(links.selectExpr("id AS node_a", "root AS node_b")).toDF("id", "component")
     groups = (
@@ -117,6 +118,27 @@ def matching_cells(probes: DataFrame, postings: DataFrame) -> DataFrame:
     return matches.where("cell_a != cell_b OR members > 1").select("cell_a", "cell_b")
 
 
+def deal_tiles(tiles: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``low`` and ``high`` cell of each distinct tile, and its ``task``, given each member's ``cell`` and ``size``.
+
+    The tiles are lined up and cut into stretches of equal weight, so no task exceeds its share by more than a tile.
+    """
+    rooms = members.groupBy("cell").agg(F.ceil(_room()))
+    tiles = tiles.selectExpr("least(cell_a, cell_b) AS low", "greatest(cell_a, cell_b) AS high").distinct()
+    for side in ("low", "high"):
+        tiles = lookup(tiles, rooms.toDF(side, f"{side}_room"), side, "inner")
+    tiles = staged(tiles.selectExpr("low", "high", "low_room + if(low = high, 0, high_room) AS weight"))
+    (total,) = tiles.agg(F.sum("weight")).first()
+    lined_up = with_total_before(tiles, ["low", "high"], F.col("weight"))
+    middle = (F.col("total_before") + F.col("weight") / 2) / (total or 1)
+    return lined_up.select("low", "high", (middle * parallelism(tiles.sparkSession)).cast("int").alias("task"))
+
+
+def _room() -> Column:
+    """Aggregate: the room that members take. A large one takes that of several."""
+    return F.sum(F.greatest(F.lit(1), 8 * F.col("size") / _MEMBER_BYTES))
+
+
 def _distinct_members(items: DataFrame) -> DataFrame:
     first = F.min(F.struct("id", "row_key", "family", "size")).alias("first")
     copies = items.groupBy("fingerprint").agg(first, F.count("*").alias("copies"))
@@ -124,10 +146,9 @@ def _distinct_members(items: DataFrame) -> DataFrame:
 
 
 def _with_cells(members: DataFrame, cell_members: int) -> DataFrame:
-    """Deal each family into as many cells as it needs. A large member takes the room of several."""
+    """Deal each family into as many cells as it needs."""
     related = members.where("family IS NOT NULL")
-    room = F.sum(F.greatest(F.lit(1), 8 * F.col("size") / _MEMBER_BYTES))
-    families = related.groupBy("family").agg(F.ceil(room / cell_members).alias("cells"))
+    families = related.groupBy("family").agg(F.ceil(_room() / cell_members).alias("cells"))
     cell = F.xxhash64("family", F.pmod(F.xxhash64("fingerprint"), F.col("cells")))
     placed = lookup(related, families, "family", "inner").withColumn("cell", cell).drop("cells")
     return placed.unionByName(members.where("family IS NULL"), allowMissingColumns=True)
@@ -146,12 +167,11 @@ def _verified(tiles: DataFrame, placed: DataFrame, payloads: DataFrame, verify:
         while chunk := list(islice(found, 10_000)):
             yield pa.record_batch(list(np.array(chunk, np.int64).T), _LINKS)
 
-    tiles = tiles.selectExpr("least(cell_a, cell_b) AS low", "greatest(cell_a, cell_b) AS high").distinct()
     sides = tiles.withColumn("cell", F.explode(F.array_distinct(F.array("low", "high"))))
     return (
         sides.join(placed, "cell")
         .join(payloads, "row_key")
-        .repartition(parallelism(tiles.sparkSession), "low", "high")
+        .repartitionById(parallelism(tiles.sparkSession), "task")
         .sortWithinPartitions("low", "high", "cell")
         .select("low", "high", "cell", "row_key", "id", "copies", "size", "payload")
         .mapInArrow(check, ", ".join(f"{name} long" for name in _LINKS))
