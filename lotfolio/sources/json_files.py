@@ -18,7 +18,8 @@ from lotfolio.sources.listing import listed_files, location, place_in_file
 
 _ESCAPE = r"(?s)\\."
 _STRING = '"[^"]*+"?'
-_EMPTY_BRACKETS = r"^\s*+[\[{]\s*+[\]}]"
+_OPENING, _CLOSING = r"[\[{]", r"[\]}]"
+_EMPTY_BRACKETS = rf"^\s*+{_OPENING}\s*+{_CLOSING}"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _EMPTY, _INVALID, _NO_OBJECT = "empty file", "not valid JSON", "not a JSON object"
 
@@ -50,7 +51,8 @@ def refusal(text: str, members: str) -> Column:
 def read_objects(spark: SparkSession, folder: str) -> JsonFiles:
     """The UTF-8 ``.json`` files in a folder. Only a single member has to fit in a task's memory."""
     scan = spark.read.text(folder, lineSep=",", pathGlobFilter="*.json")
-    pieces = written_out(scan.select(*place_in_file(), "_metadata.file_size", F.col("value").alias("piece")))
+    pieces = scan.select(*place_in_file(), "_metadata.file_size", F.col("value").alias("piece"))
+    pieces = written_out(_counted(pieces))
     numbered = written_out(_numbered(pieces))
     shapes = broadcast_if_small(_shapes(numbered))
     parts = written_out(_parsed(lookup(numbered, shapes.where("is_balanced"), "location", "inner")))
@@ -65,20 +67,30 @@ def read_objects(spark: SparkSession, folder: str) -> JsonFiles:
     return JsonFiles(files, accepted.select("location", F.col("part").alias("position"), F.inline("members")))
 
 
+def _counted(pieces: DataFrame) -> DataFrame:
+    """Add each piece's ``quotes``, and how many more brackets it opens than closes, whichever way it begins."""
+    plain = F.regexp_replace("piece", _ESCAPE, "")
+
+    def rise(text: Column) -> Column:
+        syntax = F.regexp_replace(text, _STRING, "")
+        net = _count(syntax, _OPENING) - _count(syntax, _CLOSING)
+        return F.when(F.col("piece").rlike(f"{_OPENING}|{_CLOSING}"), net).otherwise(0)
+
+    rises = {"rise_from_outside": rise(plain), "rise_from_string": rise(F.concat(F.lit('"'), plain))}
+    return pieces.withColumns({"quotes": _count(plain, '"'), **rises})
+
+
 def _numbered(pieces: DataFrame) -> DataFrame:
-    """Add each piece's ``quotes``, the ``depth`` of brackets at its start, its ``rise`` in depth, and its ``part``.
+    """Add whether each piece begins ``in_string`` and at what ``depth`` of brackets, its ``rise``, and its ``part``.
 
     The quotes so far tell which brackets lie in strings, and the other brackets tell which commas end a member.
     All three are running totals, so a large file is worked on in slices.
     """
     files = OrderedGroups.fit(pieces, ["location"], ["block", "row"])
-    plain = F.regexp_replace("piece", _ESCAPE, "")
-    pieces = files.before(pieces.withColumn("quotes", _count(plain, '"')), quotes_before=total("quotes"))
-
-    in_string = (F.col("quotes_before") % 2).eqNullSafe(1)
-    syntax = F.regexp_replace(F.when(in_string, F.concat(F.lit('"'), plain)).otherwise(plain), _STRING, "")
-    rise = _count(syntax, r"[\[{]") - _count(syntax, r"[\]}]")
-    pieces = files.before(pieces.withColumns({"in_string": in_string, "rise": rise}), depth=total("rise"))
+    pieces = files.before(pieces, quotes_before=total("quotes"))
+    pieces = pieces.withColumn("in_string", (F.col("quotes_before") % 2).eqNullSafe(1))
+    pieces = pieces.withColumn("rise", F.expr("if(in_string, rise_from_string, rise_from_outside)"))
+    pieces = files.before(pieces, depth=total("rise"))
     return files.through(pieces, part=total(F.expr("int(depth IS NULL OR depth <= 1 AND NOT in_string)")))
 
 
