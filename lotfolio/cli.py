@@ -1,4 +1,4 @@
-"""The command line: run the nightly jobs, load folders of files, run one query, or list the queries."""
+"""The command line: run the nightly jobs, keep the books, load folders of files, run one query, or list the queries."""
 
 import argparse
 import inspect
@@ -10,7 +10,9 @@ from lotfolio.jobs.bars import load_bars
 from lotfolio.jobs.database_settings import use_database
 from lotfolio.jobs.directory import load_directory
 from lotfolio.jobs.nightly import JOBS, NightlySettings, run_nightly
+from lotfolio.jobs.posting import CatalogLedgers
 from lotfolio.jobs.snapshots import SnapshotHistory, run_daily_snapshots
+from lotfolio.jobs.year_end import close_year
 from lotfolio.plans.catalog import QUERIES
 from lotfolio.runtime import build_session
 from lotfolio.sinks.folder_table import superseded_folders
@@ -67,6 +69,18 @@ def _parser() -> argparse.ArgumentParser:
     snapshot.add_argument("--keep", type=int, default=2, help="how many days stay whole (default: 2)")
     snapshot.set_defaults(command=_snapshot)
 
+    post = commands.add_parser("post", parents=[shared], help="post the accepted uploads to ledgers in the catalog")
+    post.add_argument("--output", required=True, help="folder of the stored tables and reports")
+    post.add_argument("--prefix", default="", help="what the names of the tables buys and sells begin with")
+    post.add_argument("--compact", action="store_true", help="afterwards, merge the small files of all postings")
+    post.set_defaults(command=_post)
+
+    close = commands.add_parser("close-year", help="archive a year's settled trades and carry the balances forward")
+    close.add_argument("year", type=int, help="the last year to archive")
+    close.add_argument("--input", required=True, help="folder of the input tables")
+    close.add_argument("--output", required=True, help="folder of the stored tables and reports")
+    close.set_defaults(command=_close_year)
+
     superseded = commands.add_parser("superseded", help="list the folders of stored tables that are no longer read")
     superseded.add_argument("tables", nargs="+", metavar="TABLE", help="folder of a stored table")
     superseded.set_defaults(command=_superseded)
@@ -102,6 +116,21 @@ def _snapshot(options: argparse.Namespace) -> None:
         print(folder)
 
 
+def _post(options: argparse.Namespace) -> None:
+    tables = ParquetTables(build_session(), options.input)
+    uploads, ledgers = tables["trade_imports"], CatalogLedgers(tables.spark, options.output, options.prefix)
+    ledgers.seed(*tables.ledgers)
+    ledgers.post(uploads, booked_on=options.as_of)
+    if options.compact:
+        ledgers.compact()
+    for folder in ledgers.superseded():
+        print(folder)
+
+
+def _close_year(options: argparse.Namespace) -> None:
+    print(close_year(*ParquetTables(build_session(), options.input).ledgers, options.output, options.year).folder)
+
+
 def _superseded(options: argparse.Namespace) -> None:
     for table in options.tables:
         for folder in superseded_folders(build_session(), table.rstrip("/")):

@@ -1,12 +1,16 @@
 """Posting uploaded trades to ledgers in the catalog, each under its own trade number and exactly once.
 
 An append to a catalog table can stop halfway. So the numbers are first fixed in a journal, which is written
-all or nothing, and the ledgers are then given whichever of the journal's trades they lack.
+all or nothing, and the ledgers are then given whichever of the journal's trades they lack. Last, the highest
+numbers are noted. The next posting looks only above them, so Spark skips all older files by their statistics.
 """
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +22,16 @@ from lotfolio.operators.ordered import numbered
 from lotfolio.operators.relational import broadcast_if_small, lookup
 from lotfolio.operators.trades import PER_ACCOUNT, all_trades
 from lotfolio.runtime import checkpoint
-from lotfolio.schemas import LEDGER, TOTAL_DECIMAL, Schema
+from lotfolio.schemas import LEDGER, TOTAL_DECIMAL, Schema, ddl
 from lotfolio.sinks.catalog_table import CatalogTable
-from lotfolio.sinks.folder_table import FolderLog
+from lotfolio.sinks.folder_table import FolderLog, FolderTable
 from lotfolio.sources.tables import CatalogTables, Tables
 from lotfolio.sources.uploads import accepted_trades, convert_uploads
 
 log = logging.getLogger(__name__)
 
 POSTING: Schema = {"import_id": "bigint", "side": "string", **LEDGER}
+_PROGRESS: Schema = {"side": "string", "trade_id": "bigint"}
 _SIDES = ("buy", "sell")
 
 
@@ -67,16 +72,26 @@ class CatalogLedgers:
         Whatever a stopped run had numbered but not yet appended is appended too.
         """
         accepted = checkpoint(accepted_trades(convert_uploads(uploads)).distinct())
+        settled = dict(self._progress.read().collect())
         taken = all_trades(*self._read()).unionByName(self.journal.read().drop("import_id"))
-        highest = dict(taken.groupBy("side").max("trade_id").collect())
+        highest = settled | dict(_above(taken, settled).groupBy("side").max("trade_id").collect())
         last_id = F.when(F.col("side") == "buy", highest.get("buy", 0)).otherwise(highest.get("sell", 0))
         new = numbered(checkpoint(self._unposted(accepted, booked_on)), ["side"], ["import_id"], "number")
         count = self.journal.append(new.withColumn("trade_id", last_id + F.col("number")))
-        for side in _SIDES:
-            self._catch_up(side)
+        self._catch_up(settled)
         log.info("Posted %d new uploads", count)
         return self.journal.read(accepted.select("import_id"))
 
+    def compact(self) -> None:
+        """Merge the small files that postings have added. It rewrites both ledgers, so do it only now and then."""
+        for side in _SIDES:
+            self.ledger(side).compact()
+
+    def superseded(self) -> list[str]:
+        """The folders that are no longer read. Other runs made them, so they are left to their owner."""
+        tables = *map(self.ledger, _SIDES), self.journal, self._progress
+        return [folder for table in tables for folder in table.superseded()]
+
     def effects(self, postings: DataFrame) -> DataFrame:
         """The postings with their position's ``held_`` quantity and ``cost_`` ``before`` and ``after`` all of them."""
         postings = checkpoint(postings)
@@ -92,6 +107,11 @@ class CatalogLedgers:
             postings = lookup(postings, positions, PER_ACCOUNT).select(*postings.columns, held, cost)
         return postings
 
+    @property
+    def _progress(self) -> FolderTable:
+        """Per side, the number up to which the ledger is known to hold all of the journal's trades."""
+        return FolderTable(self.spark, f"{self.output}/ledgers/posted_through", _PROGRESS, ["side"])
+
     def _read(self) -> list[DataFrame]:
         return [self.ledger(side).read() for side in _SIDES]
 
@@ -99,11 +119,19 @@ class CatalogLedgers:
         blanks = {"trade_id": F.lit(None), "booked_on": day_literal(booked_on), "note": F.lit(None)}
         return self.journal.unseen(accepted.withColumns(blanks))
 
-    def _catch_up(self, side: str) -> None:
-        """Files that hold only lower numbers than the journal's are skipped by their statistics."""
-        entries, ledger = self.journal.read().where(F.col("side") == side), self.ledger(side)
-        (first_id,) = entries.agg(F.min("trade_id")).first()
-        if first_id is not None:
+    def _catch_up(self, settled: Mapping[str, int]) -> None:
+        pending, reached = _above(self.journal.read(), settled), dict(settled)
+        for side, first_id, last_id in pending.groupBy("side").agg(F.min("trade_id"), F.max("trade_id")).collect():
+            entries, ledger = pending.where(F.col("side") == side), self.ledger(side)
             booked = ledger.read().where(F.col("trade_id") >= first_id)
             if not (missing := checkpoint(entries.join(booked, "trade_id", "left_anti"))).isEmpty():
                 ledger.append(missing)
+            reached[side] = last_id
+        if reached != settled:
+            self._progress.replace(self.spark.createDataFrame(list(reached.items()), ddl(_PROGRESS)))
+
+
+def _above(trades: DataFrame, numbers: Mapping[str, int]) -> DataFrame:
+    """The trades with a higher number than their side has in ``numbers``, and all of a side that has none."""
+    is_higher = {side: F.col("trade_id") > number for side, number in numbers.items()}
+    return trades.where(reduce(or_, ((F.col("side") == side) & is_higher.get(side, True) for side in _SIDES)))

@@ -6,12 +6,17 @@ Spark knows how such a table is laid out, so work that groups or joins by its bu
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lotfolio.runtime import parallelism
+from lotfolio.files import remove_own, size_in_bytes
+from lotfolio.runtime import kept_versions, parallelism
 from lotfolio.schemas import Schema, conform, ddl
-from lotfolio.sinks.editions import Editions, draft
+from lotfolio.sinks.editions import ConcurrentWriteError, Edition, Editions, draft
+
+_BUCKET = "_bucket"
 
 
 @dataclass(frozen=True)
@@ -32,12 +37,9 @@ class CatalogTable:
         """Start the table from ``rows``, unless an earlier run already has. The name appears only when all are in."""
         if self._is_named():
             return
-        buckets, loading = parallelism(self.spark), f"{self.name}_{uuid.uuid4().hex}"
-        with Editions(self.spark, self.path).writing(str(buckets), after=None) as folder:
-            writer = draft(self._dealt(rows)).bucketBy(buckets, *self.bucketed_by).sortBy(*self.sorted_by)
-            # Spark writes buckets only for a named table. This one is external, so its files stay when its name goes.
-            writer.saveAsTable(loading, "parquet", path=f"{folder}/rows")
-            self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": loading})
+        buckets = parallelism(self.spark)
+        with self._editions.writing(str(buckets), after=None) as folder:
+            self._write(rows, folder, buckets)
         self._is_named()
 
     def read(self) -> DataFrame:
@@ -46,24 +48,76 @@ class CatalogTable:
         return conform(self.spark.read.table(self.name), self.schema, self.name)
 
     def append(self, rows: DataFrame) -> None:
-        """Add new files to the buckets and rewrite none. A stop can leave some of the rows added."""
+        """Add a file to each bucket that gains rows, and rewrite none. A stop can leave some of the rows added."""
+        self._is_named()
+        dealt = self._dealt(rows, int(self._current().label))
+        dealt.select(self.spark.read.table(self.name).columns).write.insertInto(self.name)
+
+    def compact(self) -> None:
+        """Merge the small files of many appends, by writing the table again and pointing its name at the copy.
+
+        A stop changes no row. The last ``spark.lotfolio.keptVersions`` copies stay for those still reading them,
+        and older ones are freed if this run wrote them.
+        """
+        current = self._current()
+        size, rows = size_in_bytes(self.spark, current.folder), self.read()
+        with self._editions.writing(current.label, after=current) as folder:
+            self._write(rows, folder, int(current.label))
+            if size_in_bytes(self.spark, current.folder) != size:
+                raise ConcurrentWriteError(f"Rows were added to {self.name} meanwhile; it was not compacted.")
         self._is_named()
-        self._dealt(rows).select(self.spark.read.table(self.name).columns).write.insertInto(self.name)
+        for folder in self.superseded():
+            remove_own(self.spark, folder)
+
+    def superseded(self) -> list[str]:
+        """The folders of unfinished copies and of those older than the kept ones."""
+        kept = list(islice(self._editions.finished(), kept_versions(self.spark)))
+        return [edition.folder for edition in self._editions.attempts() if [edition] < kept[:1] and edition not in kept]
+
+    @property
+    def _editions(self) -> Editions:
+        return Editions(self.spark, self.path)
 
-    def _dealt(self, rows: DataFrame) -> DataFrame:
-        """One task writes a bucket, and several write one that is far larger than the others."""
-        return conform(rows, self.schema, self.name).hint("rebalance", *self.bucketed_by)
+    def _current(self) -> Edition:
+        if not (edition := self._editions.newest()):
+            raise ValueError(f"{self.name} was not seeded under {self.path}.")
+        return edition
+
+    def _write(self, rows: DataFrame, folder: str, buckets: int) -> None:
+        loading = f"{self.name}_{uuid.uuid4().hex}"
+        writer = draft(self._dealt(rows, buckets)).bucketBy(buckets, *self.bucketed_by).sortBy(*self.sorted_by)
+        # Spark writes buckets only for a named table. This one is external, so its files stay when its name goes.
+        writer.saveAsTable(loading, "parquet", path=f"{folder}/rows")
+        self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": loading})
+
+    def _dealt(self, rows: DataFrame, buckets: int) -> DataFrame:
+        """One task writes a bucket, however many tasks the session has, and several write one that is far larger."""
+        bucket = F.pmod(F.hash(*self.bucketed_by), buckets)
+        placed = conform(rows, self.schema, self.name).withColumn(_BUCKET, bucket)
+        return placed.hint("rebalance", _BUCKET).drop(_BUCKET)
 
     def _is_named(self) -> bool:
-        """Whether the catalog has the table, after entering it there if its files exist."""
+        """Whether the catalog has the table, after pointing its name at the newest copy if there is one."""
+        newest, *older = list(self._editions.finished()) or [None]
         if self.spark.catalog.tableExists(self.name):
+            if older and self._lies_in(older):
+                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_location(newest)}")
             self.spark.catalog.refreshTable(self.name)
             return True
-        if edition := Editions(self.spark, self.path).newest():
-            location = f"{edition.folder}/rows".replace("\\", "\\\\").replace("'", "\\'")
+        if newest:
             self.spark.sql(
                 f"CREATE TABLE {self.name} ({ddl(self.schema)}) USING parquet "
                 f"CLUSTERED BY ({', '.join(self.bucketed_by)}) SORTED BY ({', '.join(self.sorted_by)}) "
-                f"INTO {int(edition.label)} BUCKETS LOCATION '{location}'"
+                f"INTO {int(newest.label)} BUCKETS LOCATION {_location(newest)}"
             )
-        return edition is not None
+        return newest is not None
+
+    def _lies_in(self, editions: Sequence[Edition]) -> bool:
+        described = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": self.name}).collect()
+        location = {row.col_name: row.data_type for row in described}["Location"]
+        return any(location.endswith(f"/{edition.folder.rpartition('/')[2]}/rows") for edition in editions)
+
+
+def _location(edition: Edition) -> str:
+    """The folder of an edition's rows, as an SQL literal."""
+    return "'" + f"{edition.folder}/rows".replace("\\", "\\\\").replace("'", "\\'") + "'"

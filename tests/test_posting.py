@@ -1,15 +1,20 @@
 """Ledgers as catalog tables: what their buckets save, and how uploads reach them exactly once."""
 
 import re
+import uuid
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotfolio.cli import main
 from lotfolio.jobs.portfolio import snapshot_table, value_positions
 from lotfolio.jobs.posting import CatalogLedgers
+from lotfolio.jobs.year_end import closed_books
 from lotfolio.operators.trades import PER_ACCOUNT
+from lotfolio.schemas import INPUTS
 from lotfolio.sinks.catalog_table import CatalogTable
+from lotfolio.sinks.editions import ConcurrentWriteError
 from lotfolio.sources.tables import ParquetTables
 from tests.comparison import assert_same_table, plan, stated
 from tests.tables import frame, stop, tuples
@@ -37,6 +42,28 @@ def shuffles(rows):
     return re.findall(r"hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", plan(rows)))
 
 
+def made_up(spark, table, first, end, **values):
+    """Rows of an input table, numbered from ``first`` to below ``end``, of one share each in a hundred accounts."""
+    values = {"trade_id": F.col("id"), "import_id": F.col("id"), "account_id": F.col("id") % 100, **values}
+    values = {"asset": "A", "side": "buy", "quantity": 1, "unit_price": 1, **values}
+    columns = (F.lit(values.get(name)).cast(kind).alias(name) for name, kind in INPUTS[table].items())
+    return spark.range(first, end).select(*columns)
+
+
+def rows_read(spark, action):
+    """How many rows the scans of all jobs in ``action`` gave."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        action()
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 def test_accounts_are_valued_on_bucketed_ledgers_without_a_shuffle(spark, sample_dir, tmp_path):
     files, ledgers = ParquetTables(spark, sample_dir), CatalogLedgers(spark, str(tmp_path), "bucketed_")
     ledgers.seed(*files.ledgers)
@@ -82,3 +109,60 @@ def test_a_posting_stopped_halfway_is_completed_in_a_catalog_that_forgot_the_tab
     assert tuples(posted, "import_id", "side", "trade_id") == [(1, "sell", 3), *POSTED]
     assert tuples(ledgers.ledger("buy").read(), "trade_id", "quantity") == [(40, 3), (41, 2), (42, 4)]
     assert tuples(ledgers.ledger("sell").read(), "trade_id", "quantity") == [(1, 5), (2, 1), (3, 1)]
+
+
+def test_a_small_posting_reads_none_of_the_many_trades_before_it(spark, ledgers):
+    ledgers.post(made_up(spark, "trade_imports", 0, 20_000), TODAY)
+    assert 0 < rows_read(spark, lambda: ledgers.post(made_up(spark, "trade_imports", 20_000, 20_003), TODAY)) < 200
+    assert tuples(ledgers.ledger("buy").read(), "trade_id") == [(number,) for number in range(40, 20_044)]
+
+
+def test_a_session_with_other_parallelism_adds_one_file_per_bucket(spark, ledgers):
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", "5")
+    other.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sales = CatalogLedgers(other, ledgers.output, ledgers.prefix).ledger("sell")
+    before = len(sales.read().inputFiles())
+    sales.append(made_up(other, "sells", 0, 1000))
+    assert len(sales.read().inputFiles()) - before == 8
+
+
+def test_compacting_merges_the_files_spares_a_reader_and_keeps_two_copies(spark, ledgers, tmp_path):
+    purchases = ledgers.ledger("buy")
+    for first in (100, 600):
+        purchases.append(made_up(spark, "buys", first, first + 500))
+    reader = purchases.read()
+    purchases.compact()
+    assert len(reader.inputFiles()) > 16 and len(purchases.read().inputFiles()) == 8
+    assert tuples(reader, "trade_id") == tuples(purchases.read(), "trade_id") == [(n,) for n in (40, *range(100, 1100))]
+    assert shuffles(purchases.read().groupBy(*PER_ACCOUNT).count()) == []
+    purchases.compact()
+    assert len(list(tmp_path.glob("ledgers/buys/*"))) == 2 and ledgers.superseded() == []
+
+
+def test_no_trade_is_lost_to_a_compaction_that_stops_or_meets_an_append(spark, ledgers, monkeypatch):
+    purchases, write = ledgers.ledger("buy"), CatalogTable._write
+
+    def write_and_append(*arguments):
+        write(*arguments)
+        purchases.append(made_up(spark, "buys", 41, 42))
+
+    with monkeypatch.context() as patch, pytest.raises(ConcurrentWriteError):
+        patch.setattr(CatalogTable, "_write", write_and_append)
+        purchases.compact()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(CatalogTable, "_lies_in", lambda table, editions: stop(None))
+        purchases.compact()
+    purchases.append(made_up(spark, "buys", 42, 43))
+    spark.sql(f"DROP TABLE {purchases.name}")
+    assert tuples(purchases.read(), "trade_id") == [(40,), (41,), (42,)]
+
+
+def test_the_books_are_kept_from_the_command_line(spark, data_root, tmp_path, capsys):
+    folder = str(data_root / "sf0.001")
+    locations = ["--input", folder, "--output", str(tmp_path)]
+    main(["post", "--prefix", "commanded_", "--compact", "--as-of", "2024-01-30", *locations])
+    posted = CatalogLedgers(spark, str(tmp_path)).journal.read().where("side = 'buy'").count()
+    assert posted and spark.table("commanded_buys").count() == ParquetTables(spark, folder)["buys"].count() + posted
+    main(["close-year", "2023", *locations])
+    assert capsys.readouterr().out.split() == [closed_books(spark, str(tmp_path), 2023).folder]
