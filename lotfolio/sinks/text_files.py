@@ -1,11 +1,26 @@
-"""Rows that each hold a whole text, written as files of their own through Spark's file system."""
+"""Rows that each hold a whole text, written as files of their own."""
 
+import uuid
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import unquote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotfolio.files import exists, literal_pattern, make_marker, make_own_folder, move, paths_matching, remove_own
+from lotfolio.files import (
+    arrow_can_open,
+    as_uri,
+    exists,
+    literal_pattern,
+    make_marker,
+    make_own_folder,
+    move,
+    paths_matching,
+    remove_own,
+)
 from lotfolio.runtime import parallelism
 
 
@@ -16,20 +31,54 @@ def write_text_files(files: DataFrame, folder: str) -> None:
     that a null or empty one gives an empty file. A file that is already there is left as it is.
     """
     spark, text = files.sparkSession, F.coalesce("file_text", F.lit(""))
+    lines = files.select((text == "").alias("empty"), "file_name", F.regexp_replace(text, r"\n\z", "").alias("lines"))
+    dealt = lines.dropna(subset="file_name").repartition(parallelism(spark), "file_name")
     staging = make_own_folder(spark, f"{folder}/_staging")
     try:
-        lines = files.select((text == "").alias("empty"), "file_name", F.regexp_replace(text, r"\n\z", ""))
-        dealt = lines.repartition(parallelism(spark), "file_name")
-        dealt.write.mode("append").partitionBy("empty", "file_name").text(staging, compression="none")
-        for path in paths_matching(spark, f"{literal_pattern(staging)}/empty=*/*/part-*"):
-            empty, name = (unquote(level.partition("=")[2]) for level in path.split("/")[-3:-1])
-            if "/" in name:
-                raise ValueError(f"{name!r} is not a plain file name.")
-            if exists(spark, target := f"{folder}/{name}"):
-                continue
-            if empty == "true":
-                make_marker(spark, target)
-            else:
-                move(spark, path, target)
+        if arrow_can_open(uri := as_uri(spark, staging)):
+            _write_with_arrow(dealt, uri)
+        else:
+            _write_with_spark(dealt, staging, folder)
     finally:
         remove_own(spark, staging)
+
+
+def _write_with_arrow(files: DataFrame, staging_uri: str) -> None:
+    """Each task writes its files and moves them up from the staging folder, so the driver does nothing per file."""
+
+    def write(batches):
+        file_system, staging = FileSystem.from_uri(staging_uri)
+        folder, draft = staging.rpartition("/")[0], f"{staging}/{uuid.uuid4().hex}"
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for name, texts in groupby(rows, itemgetter(0)):
+            if "/" in name:
+                yield pa.record_batch({"refused": [name]})
+            elif file_system.get_file_info(target := f"{folder}/{name}").type == FileType.NotFound:
+                with file_system.open_output_stream(draft, compression=None) as file:
+                    file.writelines(text for _, text in texts)
+                file_system.move(draft, target)
+
+    content = F.when(F.col("empty"), "").otherwise(F.concat("lines", F.lit("\n"))).cast("binary")
+    in_order = files.select("file_name", content.alias("content")).sortWithinPartitions("file_name")
+    if refused := in_order.mapInArrow(write, "refused string").agg(F.min("refused")).first()[0]:
+        raise _not_plain(refused)
+
+
+def _write_with_spark(files: DataFrame, staging: str, folder: str) -> None:
+    """For a file system that only Spark can open. Its writer names no files, so the driver renames each."""
+    spark = files.sparkSession
+    files.write.mode("append").partitionBy("empty", "file_name").text(staging, compression="none")
+    for path in paths_matching(spark, f"{literal_pattern(staging)}/empty=*/*/part-*"):
+        empty, name = (unquote(level.partition("=")[2]) for level in path.split("/")[-3:-1])
+        if "/" in name:
+            raise _not_plain(name)
+        if exists(spark, target := f"{folder}/{name}"):
+            continue
+        if empty == "true":
+            make_marker(spark, target)
+        else:
+            move(spark, path, target)
+
+
+def _not_plain(name: str) -> ValueError:
+    return ValueError(f"{name!r} is not a plain file name.")

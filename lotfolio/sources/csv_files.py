@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lotfolio.operators.ordered import OrderedGroups, highest, lowest, total
 from lotfolio.operators.relational import broadcast_if_small, lookup
 from lotfolio.runtime import release, written_out
-from lotfolio.sources.listing import listed_files, location, place_in_file
+from lotfolio.sources.listing import listed_files, location, packing_small_files, place_in_file
 
 _QUOTED_TEXT = '"(?:[^"]++|"")*+'
 
@@ -48,7 +48,8 @@ class CsvFormat:
     def read(self, spark: SparkSession, folder: str) -> CsvFiles:
         """The UTF-8 ``.csv`` files in a folder. Lines end in LF or CRLF, and a byte-order mark is ignored."""
         scan = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv")
-        lines = written_out(scan.select(*place_in_file(), F.col("value").alias("line")))
+        with packing_small_files(spark):
+            lines = written_out(scan.select(*place_in_file(), F.col("value").alias("line")))
         records = lines.withColumn("part", F.lit(0))
         wrapped = broadcast_if_small(lines.where(self._ends_in_quotes(F.col("line"))).select("location").distinct())
         if not wrapped.isEmpty():

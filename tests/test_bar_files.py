@@ -7,8 +7,11 @@ import pytest
 from lotfolio.cli import main
 from lotfolio.jobs.bars import bar_table, load_bars
 from lotfolio.schemas import SchemaError
+from lotfolio.sinks import text_files
 from lotfolio.sinks.folder_table import FolderTable
 from lotfolio.sinks.text_files import write_text_files
+from lotfolio.sources import csv_files
+from tests.costs import tasks_of_steps
 from tests.tables import frame, tuples
 
 MONDAY, TUESDAY = date(2024, 1, 29), date(2024, 1, 30)
@@ -66,3 +69,27 @@ def test_texts_become_files_of_their_own_and_overwrite_none(spark, tmp_path):
     assert written == {"a=b 50%.csv": "ñ\n", "empty.csv": "", "kept.csv": "as it was"}
     with pytest.raises(ValueError, match="not a plain file name"):
         write_text_files(frame(spark, "mapping_files", "file_name,file_text\n../outside.csv,x"), f"{tmp_path}/inside")
+
+
+@pytest.mark.parametrize("has_arrow", [True, False])
+def test_the_driver_handles_single_files_only_where_arrow_cannot(spark, tmp_path, monkeypatch, has_arrow):
+    if has_arrow:
+        for step in ("exists", "move", "make_marker"):
+            monkeypatch.setattr(text_files, step, lambda *_: pytest.fail("A file was handled outside the tasks."))
+    else:
+        monkeypatch.setattr(text_files, "arrow_can_open", lambda _: False)
+    (folder := tmp_path / "año 50%").mkdir()
+    (folder / "3.gz").write_text("as it was")
+    files = spark.range(4).selectExpr("id || '.gz' AS file_name", "repeat('ñ', int(id)) AS file_text")
+    write_text_files(files, str(folder))
+    written = {file.name: file.read_text() for file in folder.glob("[!.]*")}
+    assert written == {"0.gz": "", "1.gz": "ñ\n", "2.gz": "ññ\n", "3.gz": "as it was"}
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path, monkeypatch):
+    cores, settings = spark.sparkContext.defaultParallelism, spark.conf.getAll
+    for number in range(100 * cores):
+        (tmp_path / f"{number}.csv").write_text("Date,A\n2024-01-30,3")
+    tasks = tasks_of_steps(monkeypatch, csv_files)
+    assert csv_files.CsvFormat(",").read(spark, str(tmp_path)).records.count() == 200 * cores
+    assert max(tasks) <= 2 * cores and spark.conf.getAll == settings
