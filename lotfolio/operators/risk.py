@@ -1,23 +1,27 @@
 """How today's holdings would have fared under past market moves."""
 
+from collections.abc import Iterable, Iterator
 from datetime import date
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotfolio.functions.dates import Period
-from lotfolio.functions.matrices import to_matrix
+from lotfolio.functions.matrices import from_matrix, list_lengths, to_matrix
 from lotfolio.functions.numbers import is_positive
-from lotfolio.operators.ordered import OrderedGroups
 from lotfolio.operators.quotes import latest_prices, latest_quote_days, price_window
-from lotfolio.operators.relational import broadcast_if_small, lookup, measured
+from lotfolio.operators.relational import broadcast_if_small, lookup
 from lotfolio.operators.return_vectors import array_sum, return_vectors
 from lotfolio.operators.tickers import by_asset
-from lotfolio.runtime import checkpoint
+from lotfolio.runtime import written_out
 
-_STRETCH_DAYS = 25
+_OUTCOMES_PER_BLOCK = 32 << 20  # 256 MB of doubles.
+_HOLDINGS_PER_STEP = 512
+_WORST_OUTCOMES = ["account_id", "exposure", "worst"]
 
 
 def value_at_risk(
@@ -30,33 +34,12 @@ def value_at_risk(
     days = latest_quote_days(quotes, as_of, scenarios)
     prices = latest_prices(quotes.where(is_positive("close_price")), price_window(as_of))
     moves = prices.join(return_vectors(quotes, days), "ticker", "left")
-    assets, are_few = measured(by_asset(moves, tickers).select("asset", "last_price", "returns"))
-    if are_few:
-        # Nothing shuffles after a broadcast, so accounts gathered now are summed where they lie.
-        holdings, assets = checkpoint(holdings), F.broadcast(assets)
-        holdings, _ = OrderedGroups.fit(holdings, ["account_id"], ["asset"]).gather(holdings)
-
-    # Days are summed a stretch at a time, a column each: fewer rows than one per day, and few enough
-    # columns for generated code.
-    sums = (f"coalesce(sum(value * get(returns, start + {day})), 0)" for day in range(_STRETCH_DAYS))
-    outcomes = F.slice(F.array(*map(F.expr, sums)), 1, len(days) - F.col("start"))
-    return (
-        lookup(holdings, assets, "asset", "inner")
-        .withColumn("value", F.col("quantity") * F.col("last_price"))
-        .withColumn("start", F.explode(F.lit(list(range(0, max(len(days), 1), _STRETCH_DAYS)))))
-        .groupBy("account_id", "start")
-        .agg(F.sum("value").alias("exposure"), outcomes.alias("outcomes"))
-        .groupBy("account_id")
-        .agg(
-            F.max("exposure").alias("exposure"),
-            F.slice(F.sort_array(F.flatten(F.collect_list("outcomes"))), 1, tail).alias("worst"),
-        )
-        .select(
-            "account_id",
-            "exposure",
-            (0 - F.array_max("worst")).alias("value_at_risk"),
-            (0 - array_sum("worst") / F.size("worst")).alias("shortfall"),
-        )
+    assets = by_asset(moves, tickers).select("asset", "last_price", "returns")
+    return _worst_outcomes(holdings, assets, len(days), tail).select(
+        "account_id",
+        "exposure",
+        (0 - F.array_max("worst")).alias("value_at_risk"),
+        (0 - array_sum("worst") / F.size("worst")).alias("shortfall"),
     )
 
 
@@ -76,6 +59,48 @@ def pair_correlations(
     return pairs.withColumn("overlap", _correlate(*both, len(days), min_days)).select("asset_a", "asset_b", "overlap.*")
 
 
+def _worst_outcomes(holdings: DataFrame, assets: DataFrame, days: int, tail: int) -> DataFrame:
+    """Per account that holds any of the ``assets``: its ``exposure``, and the ``worst`` of its daily outcomes.
+
+    Accounts are dealt into blocks whose outcomes fit in a task. An asset's returns travel once to each block that
+    holds it, not once per holding, and are added up as they stream past. The outcomes are never shuffled.
+    """
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        accounts, exposures, outcomes = pa.nulls(0), np.zeros(0), np.zeros(0)
+        for batch in batches:
+            ids, quantities = batch["holders"].flatten().flatten()
+            accounts = accounts.cast(ids.type)
+            accounts = pa.concat_arrays([accounts, ids.filter(pc.invert(pc.is_in(ids, accounts))).unique()])
+            exposures.resize(len(accounts), refcheck=False)
+            outcomes.resize(len(accounts) * days, refcheck=False)
+
+            account = pc.index_in(ids, accounts).to_numpy().astype(np.intp)
+            asset = np.repeat(np.arange(len(batch)), list_lengths(batch["holders"]))
+            values = quantities.to_numpy() * batch["last_price"].to_numpy()[asset]
+            np.add.at(exposures, account, values)
+
+            has_returns = batch["returns"].is_valid().to_numpy(zero_copy_only=False)
+            returns, values = np.zeros((len(batch), days)), np.where(has_returns[asset], values, 0.0)
+            returns[has_returns] = to_matrix(batch["returns"].drop_null(), days)
+            for start in range(0, len(values), _HOLDINGS_PER_STEP):
+                step = slice(start, start + _HOLDINGS_PER_STEP)
+                cells = account[step, None] * days + np.arange(days)
+                np.add.at(outcomes, cells.ravel(), (values[step, None] * returns[asset[step]]).ravel())
+        if len(accounts):
+            outcomes = outcomes.reshape(len(accounts), days)
+            outcomes.sort()
+            yield pa.record_batch([accounts, exposures, from_matrix(outcomes[:, :tail])], _WORST_OUTCOMES)
+
+    holdings = written_out(holdings.select("account_id", "asset", F.col("quantity").cast("double")))
+    outcome_count = holdings.agg(F.approx_count_distinct("account_id")).first()[0] * days
+    blocks = max(holdings.sparkSession.sparkContext.defaultParallelism, ceil(outcome_count / _OUTCOMES_PER_BLOCK))
+    block = F.pmod(F.xxhash64("account_id"), blocks).cast("int").alias("block")
+    holders = holdings.groupBy(block, "asset").agg(F.collect_list(F.struct("account_id", "quantity")).alias("holders"))
+    schema = f"account_id {holdings.dtypes[0][1]}, exposure double, worst array<double>"
+    return lookup(holders, assets, "asset", "inner").repartitionById(blocks, "block").mapInArrow(add_up, schema)
+
+
 def _correlate(left: Column, right: Column, width: int, min_days: int) -> Column:
     @F.arrow_udf("struct<common_days:int,correlation:double>")
     def correlate(first: pa.Array, second: pa.Array) -> pa.Array:
