@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from lotfolio.functions.dates import day_literal, day_of
 from lotfolio.operators.lots import remaining_lots
-from lotfolio.operators.relational import broadcast_if_small, latest_per_key, lookup
+from lotfolio.operators.relational import hashed_if_it_fits, latest_per_key, lookup
 from lotfolio.operators.tickers import by_asset
 from lotfolio.operators.trades import PER_ACCOUNT, all_trades, dated, signed_quantity
+from lotfolio.runtime import tasks_for
 
 _UNITS = "decimal(38,6)"
 # A ticker whose splits need more units per share than this would overflow, and is counted to 15 digits instead.
@@ -68,13 +69,18 @@ def dividend_income(
     splits = _splits_by_asset(tickers, actions, as_of)
     paid = actions_in_force(actions, "dividend", as_of).where(F.col("dividend_per_share") > 0)
     terms = F.struct("ex_date", "ticker", "dividend_per_share", "currency")
-    payers = broadcast_if_small(by_asset(paid.groupBy("ticker").agg(F.collect_list(terms).alias("dividends")), tickers))
+    payers = hashed_if_it_fits(by_asset(paid.groupBy("ticker").agg(F.collect_list(terms).alias("dividends")), tickers))
 
+    trades = lookup(dated(all_trades(buys, sells)), hashed_if_it_fits(payers.select("asset")), "asset", "left_semi")
+    tasks = tasks_for(buys.sparkSession, all_trades(buys, sells).count())
     days = Window.partitionBy(*PER_ACCOUNT).orderBy("trade_date")
     balances = (
-        _restated(lookup(dated(all_trades(buys, sells)), payers, "asset", "left_semi"), splits)
+        _restated(trades, splits)
+        .select(*PER_ACCOUNT, "trade_date", signed_quantity().alias("change"))
+        .repartition(tasks, *PER_ACCOUNT, "trade_date")
         .groupBy(*PER_ACCOUNT, "trade_date")
-        .agg(F.sum(signed_quantity()).alias("change"))
+        .agg(F.sum("change").alias("change"))
+        .repartition(tasks, *PER_ACCOUNT)
         .withColumns({"balance": F.sum("change").over(days), "until": F.lead("trade_date").over(days)})
         .where(F.col("balance") > 0)
     )
@@ -99,7 +105,7 @@ def _splits_by_asset(tickers: DataFrame, actions: DataFrame, as_of: date) -> Dat
         F.sort_array(F.collect_list(F.struct("ex_date", new.alias("new"), old.alias("old")))).alias("splits"),
         (F.product(F.greatest(new, old)) <= _MOST_UNITS).alias("is_exact"),
     )
-    return broadcast_if_small(by_asset(per_ticker, tickers))
+    return hashed_if_it_fits(by_asset(per_ticker, tickers))
 
 
 def _units_per_share(day: Column) -> Column:
