@@ -10,13 +10,15 @@ from lotfolio.functions.numbers import is_positive, varies
 from lotfolio.operators.metals import EUR_USD, PANEL_METALS, euro_ounce_price, named_instruments
 from lotfolio.operators.quotes import (
     MAX_PRICE_AGE,
+    SYMBOL_DAY,
     carry_forward,
     clipped_returns,
     in_date_order,
     positive_closes,
 )
-from lotfolio.operators.relational import broadcast_if_small
+from lotfolio.operators.relational import broadcast_if_small, hashed_if_it_fits
 from lotfolio.operators.rolling import with_trailing_moments
+from lotfolio.runtime import tasks_for
 
 _EURO_PAIR = r"^EUR(?!EUR)([A-Z]{3})=X\z"
 
@@ -127,14 +129,15 @@ def gold_ratios(instruments: DataFrame, metal_quotes: DataFrame, period: Period,
         .join(gold, "ticker")
         .select("quote_date", ounce_price.alias("gold_price"))
     )
+    rows = quotes.count()
     ratios = (
-        positive_closes(quotes)
-        .join(_weighable(instruments).where(F.col("metal") != "gold"), "ticker")
+        positive_closes(quotes.repartition(tasks_for(quotes.sparkSession, rows), *SYMBOL_DAY))
+        .join(hashed_if_it_fits(_weighable(instruments).where(F.col("metal") != "gold")), "ticker")
         .join(F.broadcast(gold_prices), "quote_date")  # At most one row per day of the period.
         .select("metal", "quote_date", F.try_divide(F.col("gold_price"), ounce_price).alias("ratio"))
     )
     z_score = F.try_divide(F.col("ratio") - F.col("trailing.mean"), F.col("trailing.deviation"))
-    return with_trailing_moments(ratios, "metal", "ratio", days=365).select(
+    return with_trailing_moments(ratios, "metal", "ratio", days=365, rows=rows).select(
         *ratios.columns, F.when(F.col("trailing.count") >= min_days, z_score).alias("z_score")
     )
 

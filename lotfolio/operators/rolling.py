@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lotfolio.functions.numbers import or_zero
 from lotfolio.operators.quotes import in_date_order
+from lotfolio.runtime import tasks_for
 
 _SMOOTHING_BLOCK = 256
 
@@ -31,13 +32,15 @@ def with_smoothed_close(closes: DataFrame, span: int) -> DataFrame:
     )
 
 
-def with_trailing_moments(series: DataFrame, key: str, value: str, days: int) -> DataFrame:
+def with_trailing_moments(series: DataFrame, key: str, value: str, days: int, rows: int | None = None) -> DataFrame:
     """Add ``trailing``: the ``count``, ``mean`` and sample ``deviation`` of the last ``days`` calendar days.
 
     Spark aggregates a sliding frame afresh for every row, and subtracting running sums would lose
     precision after an outlier. Instead the calendar is cut into blocks of ``days``. Every span is
     the head of one block and the tail of the block before, and the moments of the two are merged.
+    The tasks are sized by ``rows``, about the length of ``series``, which is counted if not given.
     """
+    tasks = tasks_for(series.sparkSession, 2 * (series.count() if rows is None else rows))  # As head and as tail.
     day, is_head = F.unix_date("quote_date"), F.col("is_head")
     block = Window.partitionBy(key, F.floor(day / days) - is_head.cast("int"))
 
@@ -62,7 +65,7 @@ def with_trailing_moments(series: DataFrame, key: str, value: str, days: int) ->
         F.sqrt(F.try_divide(within + between, count - 1)).alias("deviation"),
     )
     return (
-        series.repartition(key)
+        series.repartition(tasks, key)
         .withColumn("is_head", F.explode(F.lit([True, False])))
         .withColumns({"head": moments(is_head, order), "tail": moments(~is_head, [part.desc() for part in order])})
         .where(is_head)
