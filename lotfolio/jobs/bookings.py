@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotfolio.operators.lots import open_lots, open_positions
-from lotfolio.operators.relational import broadcast_if_small
+from lotfolio.operators.relational import hashed_if_it_fits
 from lotfolio.operators.trades import PER_ACCOUNT, is_booked_by
 from lotfolio.operators.valuation import POSITION
 from lotfolio.runtime import checkpoint
@@ -98,7 +98,7 @@ class LedgerView:
         elif new.isEmpty():
             return
         else:
-            touched = broadcast_if_small(new.select(*PER_ACCOUNT).distinct())
+            touched = hashed_if_it_fits(new.select(*PER_ACCOUNT).distinct())
             self.table.replace_matching(self._derived(checkpoint(self.trades.read(touched).union(new))), touched)
         log.info("Booked %d new trades", self.trades.append(new))
 
