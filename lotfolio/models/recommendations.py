@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from lotfolio.functions.dates import day_literal
 from lotfolio.operators.ordered import numbered
-from lotfolio.operators.relational import lookup, top_per_key
+from lotfolio.operators.relational import lookup, tiled_join, top_per_key
 from lotfolio.operators.trades import PER_ACCOUNT, dated
-from lotfolio.runtime import group_rows, parallelism, written_out
+from lotfolio.runtime import group_rows, release, tasks_for, written_out
 
 _EVERYBODY = 0
 _DOUBT = 10  # Counted as further members of every circle, so that small circles have little say.
 _STRANGERS_WEIGHT = 0.001
+_PAGE_RANKS = 64
 
 
 def recommend_assets(buys: DataFrame, before: date, places: int = 10, circles: int = 8) -> DataFrame:
@@ -35,34 +36,62 @@ def recommend_assets(buys: DataFrame, before: date, places: int = 10, circles: i
             F.count("*").alias("assets"), F.array(F.lit(_EVERYBODY).cast("long"), *min_hashes).alias("circles")
         )
     )
-    members = accounts.select("account_id", "assets", F.explode("circles").alias("circle"))
+    last_rank = (F.col("assets") + places).alias("last_rank")
+    members = accounts.select("account_id", last_rank, F.explode("circles").alias("circle"))
+    purchases = lookup(owned, accounts, "account_id")
+    unscored = F.array("asset").alias("names"), F.array(F.lit(None).cast("double")).alias("scores")
+    offers = _wanted_pages(members, _charts(purchases, members))
+    lists = offers.union(purchases.select("account_id", last_rank, *unscored))
+
+    # The lists are shuffled while still packed, and an account's are merged where they meet. Only those of
+    # a very wide account stay spread over the tasks.
+    spark, ranks = buys.sparkSession, accounts.select(last_rank)
+    all_ranks, most_ranks = ranks.agg(F.sum("last_rank"), F.max("last_rank")).fillna(0).first()
+    tasks, is_wide = tasks_for(spark, all_ranks * (circles + 1)), F.col("last_rank") > group_rows(spark)
+    ranked = _best_new_assets(lists.where(~is_wide).repartition(tasks, "account_id"), places)
+    return ranked.union(_best_new_assets(lists.where(is_wide), places)) if most_ranks > group_rows(spark) else ranked
+
+
+def _best_new_assets(lists: DataFrame, places: int) -> DataFrame:
+    """Each account's leaders in its lists of ``names`` and ``scores``. A name without a score is already owned."""
     scored = (
-        _wanted_ranks(members, F.col("assets") + places)
-        .join(_charts(lookup(owned, accounts, "account_id"), members), ["circle", "rank"])
+        lists.select("account_id", F.inline(F.arrays_zip("names", "scores")).alias("asset", "popularity"))
         .groupBy(*PER_ACCOUNT)
-        .agg(F.max("popularity").alias("score"))
-        .join(owned, list(PER_ACCOUNT), "left_anti")
+        .agg(F.max("popularity").alias("score"), F.every(F.isnotnull("popularity")).alias("is_new"))
     )
-    ranked = top_per_key(scored, ["account_id"], [F.desc("score"), "asset"], places)
+    ranked = top_per_key(scored.where("is_new"), ["account_id"], [F.desc("score"), "asset"], places)
     return ranked.select("account_id", "place", "asset", "score")
 
 
-def _wanted_ranks(members: DataFrame, last_rank: Column) -> DataFrame:
-    """A row for each ``rank`` up to a member's last, made in stretches that spread a very wide account over tasks."""
-    stretch = group_rows(members.sparkSession)
-    starts = members.withColumn("start", F.explode(F.sequence(F.lit(1), last_rank, F.lit(stretch))))
-    ranks = F.sequence("start", F.least(F.col("start") + stretch - 1, last_rank))
-    spread = starts.repartition(parallelism(members.sparkSession), "account_id", "start")
-    return spread.withColumn("rank", F.explode(ranks)).hint("merge")
+def _wanted_pages(members: DataFrame, charts: DataFrame) -> DataFrame:
+    """For each member, the ``names`` and ``scores`` on the pages of its circle's chart, down to its ``last_rank``."""
+    wanted = members.withColumn("page", F.explode(F.sequence(F.lit(0), _page_of("last_rank"))))
+    length = F.least(F.col("last_rank") - F.col("page") * _PAGE_RANKS, F.lit(_PAGE_RANKS)).cast("int")
+    shortened = (F.slice(name, 1, length).alias(name) for name in ("names", "scores"))
+    return tiled_join(wanted, charts, ["circle", "page"]).select("account_id", "last_rank", *shortened)
 
 
 def _charts(owned: DataFrame, members: DataFrame) -> DataFrame:
-    """Each circle's assets with their ``popularity``, the share of members who bought them, and their ``rank``."""
+    """Each circle's assets by falling popularity, as far as any member needs them, cut into pages.
+
+    A ``page`` has their ``names``, and as their ``scores`` the share of members who bought them.
+    """
     by_circle = owned.withColumn("circle", F.explode("circles")).groupBy("circle", "asset")
-    votes = written_out(by_circle.agg(F.count("*").alias("buyers"))).withColumn("descending", -F.col("buyers"))
+    votes = written_out(by_circle.agg(F.count("*").alias("buyers")))
     weight = F.when(F.col("circle") == _EVERYBODY, _STRANGERS_WEIGHT).otherwise(1.0)
     popularity = F.col("buyers") * weight / (F.col("count") + _DOUBT)
-    ranks = numbered(votes, ["circle"], ["descending", "asset"], "rank")
-    return lookup(ranks, members.groupBy("circle").count(), "circle").select(
-        "circle", "rank", "asset", popularity.alias("popularity")
+    ranks = numbered(votes.withColumn("descending", -F.col("buyers")), ["circle"], ["descending", "asset"], "rank")
+    circles = members.groupBy("circle").agg(F.count("*").alias("count"), F.max("last_rank").alias("last_rank"))
+    charts = written_out(
+        lookup(ranks, circles, "circle", "inner")
+        .where("rank <= last_rank")
+        .groupBy("circle", _page_of("rank").alias("page"))
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "asset", popularity.alias("score")))).alias("entries"))
+        .select("circle", "page", F.col("entries.asset").alias("names"), F.col("entries.score").alias("scores"))
     )
+    release(votes)
+    return charts
+
+
+def _page_of(rank: str) -> Column:
+    return F.floor((F.col(rank) - 1) / _PAGE_RANKS)
