@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from lotfolio.llm.arrays import binary_array, binary_values, run_offsets
+from lotfolio.llm.arrays import binary_array, binary_values, offsets_of, run_offsets
 from lotfolio.llm.frames import BATCH_BYTES, named, text_slices
 from lotfolio.runtime import checkpoint
 
@@ -28,6 +28,7 @@ _SHORT_BYTES = 128
 _UNCOMPRESSED = "="  # No Zstandard frame starts with this byte.
 
 BlockWork = Callable[[int, pa.Table, pa.Table], pa.Table]
+Preparation = Callable[[pa.RecordBatch], pa.RecordBatch]
 
 
 class KeySpace(NamedTuple):
@@ -59,16 +60,19 @@ class Blocks:
     block_bytes: int
 
     @classmethod
-    def of(cls, docs: DataFrame, block_bytes: int = BATCH_BYTES) -> "Blocks":
-        """Store ``docs`` in blocks of at most ``block_bytes`` plus one text, whatever their ids and contents."""
+    def of(cls, docs: DataFrame, block_bytes: int = BATCH_BYTES, prepare: Preparation | None = None) -> "Blocks":
+        """Store ``docs`` in blocks of at most ``block_bytes`` plus one text, whatever their ids and contents.
+
+        ``prepare`` does once what every pass would repeat. Tasks then see its result instead of the documents.
+        """
 
         def to_blocks(batches):
             options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
             for batch in batches:
                 for part in text_slices(batch["text"], block_bytes):
-                    sink = pa.BufferOutputStream()
-                    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
-                        writer.write_batch(batch[part])
+                    block, sink = prepare(batch[part]) if prepare else batch[part], pa.BufferOutputStream()
+                    with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
+                        writer.write_batch(block)
                     yield pa.record_batch({"size": [batch["text"][part].nbytes], "docs": [bytes(sink.getvalue())]})
 
         rest = F.struct(*map(named, docs.drop("text").columns)).alias("rest")
@@ -123,47 +127,59 @@ def _open(stored: pa.Table | pa.RecordBatch) -> tuple[int, pa.Table]:
     return stored["block"][0].as_py(), reader.read_all()
 
 
-def compressed(column: pa.Array, arrange: Callable[[bytes], bytes] = bytes) -> pa.Array:
-    """Compress the long values of a binary column, each after ``arrange``.
+def compressed(column: pa.Array) -> pa.Array:
+    """Compress the long values of a binary column.
 
     A huge corpus has so many ranges that parcels are short. Those are only tagged, all at once, and
     cost no more than the rows of an ordinary shuffle.
     """
     is_long, compressor = pc.greater(pc.binary_length(column), _SHORT_BYTES), zstandard.ZstdCompressor(level=1)
-    frames = [compressor.compress(arrange(value)) for value in column.filter(is_long).to_numpy(zero_copy_only=False)]
+    frames = [compressor.compress(value) for value in column.filter(is_long).to_numpy(zero_copy_only=False)]
     tagged = pc.binary_replace_slice(column, 0, 0, _UNCOMPRESSED)
     return pc.replace_with_mask(tagged, is_long, pa.array(frames, pa.binary()))
 
 
-def expanded(column: pa.ChunkedArray, restore: Callable[[bytes], bytes] = bytes) -> pa.Array:
+def expanded(column: pa.ChunkedArray) -> pa.Array:
     """The inverse of ``compressed``."""
     column, decompressor = column.combine_chunks(), zstandard.ZstdDecompressor()
     is_frame = pc.invert(pc.starts_with(column, _UNCOMPRESSED))
     frames = column.filter(is_frame).to_numpy(zero_copy_only=False)
-    values = pa.array([restore(decompressor.decompress(frame)) for frame in frames], column.type)
+    values = pa.array([decompressor.decompress(frame) for frame in frames], column.type)
     return pc.replace_with_mask(pc.binary_replace_slice(column, 0, 1, ""), is_frame, values)
 
 
 def pack(values: np.ndarray, offsets: np.ndarray, ascending: bool = False) -> pa.Array:
-    """Compress each segment of 64-bit integers, byte plane by byte plane; ``ascending`` ones as differences."""
-
-    def to_planes(segment: bytes) -> bytes:
-        numbers = np.frombuffer(segment, "<u8").copy()
-        if ascending:
-            numbers[1:] -= numbers[:-1]
-        return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Compress each segment of 64-bit integers, byte plane by byte plane; ``ascending`` ones as differences.
 
-    return compressed(binary_array(values.astype("<u8"), offsets), to_planes)
+    High planes that no value reaches are left out, so a segment starts with its number of planes.
+    """
+    numbers = values.astype("<u8")
+    if ascending:
+        firsts = offsets[:-1][np.diff(offsets) > 0]
+        numbers[1:] -= numbers[:-1]
+        numbers[firsts] = values[firsts]
+    width = (int(numbers.max(initial=1)).bit_length() + 7) // 8
+    planes = (binary_array(numbers.view(np.uint8)[byte::8], offsets) for byte in range(width))
+    return compressed(pc.binary_join_element_wise(bytes([width]), *planes, b""))
 
 
 def unpack(column: pa.ChunkedArray, ascending: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The inverse of ``pack``: all values, as signed integers, and the offsets of the segments."""
-
-    def from_planes(planes: bytes) -> bytes:
-        segment = np.frombuffer(planes, np.uint8).reshape(8, -1).T.tobytes()
-        return np.frombuffer(segment, "<u8").cumsum().tobytes() if ascending else segment
-
-    return binary_values(expanded(column, from_planes), "<i8")
+    data, starts = binary_values(expanded(column))
+    widths = data[starts[:-1]]
+    lengths = (np.diff(starts) - 1) // widths
+    numbers, offsets = np.zeros(lengths.sum(), "<i8"), offsets_of(lengths)
+    for byte in range(widths.max(initial=0)):
+        wide, at = widths > byte, starts[:-1] + 1 + byte * lengths
+        planes_and_gaps = binary_array(data, np.column_stack([at, at + lengths])[wide].ravel())
+        plane, _ = binary_values(planes_and_gaps.take(np.arange(0, len(planes_and_gaps), 2)))
+        numbers.view(np.uint8)[byte::8][slice(None) if wide.all() else np.repeat(wide, lengths)] = plane
+    if ascending:
+        # With each segment's total taken off the start of the next, one running sum restores them all.
+        firsts = offsets[:-1][lengths > 0]
+        numbers[firsts[1:]] -= np.add.reduceat(numbers, firsts)[:-1]
+        numbers = numbers.cumsum()
+    return numbers, offsets
 
 
 def parcels(block: int, space: KeySpace, keys: np.ndarray, **values: np.ndarray) -> pa.Table:

@@ -2,7 +2,8 @@
 
 After Ron, Singer and Tishby, "The power of amnesia". The tree grows one level per pass over the corpus.
 It grows with the corpus too, so no process holds it: counts and divergences are added up by key range,
-and each block is told only about the contexts that occur in it.
+and each block is told only about the contexts that occur in it. Texts are split into words only once:
+a block stores its distinct tokens, and which of them stands at each place.
 
 A context ``c`` seen ``n`` times, before ``t`` distinct words, gives up one count of each of them to its
 next shorter suffix: ``P(w | c) = (max(n(c, w) - 1, 0) + t * P(w | suffix)) / n``. The empty context
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from lotfolio.llm.arrays import mix, offsets_of, segment_sums
 from lotfolio.llm.blocks import ANSWERS, PARCELS, Blocks, KeySpace, answers, pack, parcels, unpack
 from lotfolio.llm.frames import BATCH_BYTES, staged
-from lotfolio.llm.texts import END, Texts
+from lotfolio.llm.texts import Texts
 
 SMOOTHING = 0.1
 # A context's id is its key range in the high half and its rank there in the low. Ids pack far smaller than hashes.
@@ -35,6 +36,17 @@ _SCORES = (
 )
 
 
+class _Tokens(NamedTuple):
+    """A block's ascending distinct token ``keys``, and the row among them of each place.
+
+    The places of text ``i`` are ``offsets[i]`` up to ``offsets[i + 1]``.
+    """
+
+    keys: np.ndarray
+    rows: np.ndarray
+    offsets: np.ndarray
+
+
 class _Phrases(NamedTuple):
     """A block's distinct phrases of one length: their ascending hash ``keys`` and corpus-wide training ``counts``.
 
@@ -63,7 +75,7 @@ class _Level(NamedTuple):
     admitted: np.ndarray
 
 
-_Walk = Callable[[np.ndarray, pa.Table], Iterator[_Level]]
+_Walk = Callable[[_Tokens, pa.Table], Iterator[_Level]]
 
 
 def score_with_suffix_tree(
@@ -89,7 +101,8 @@ def score_with_suffix_tree(
     """
     if min_count < 2:
         raise ValueError("min_count must be at least 2")
-    blocks = Blocks.of(docs.select("doc_id", "text", held_out.eqNullSafe(True).alias("held_out")), block_bytes)
+    marked = docs.select("doc_id", "text", held_out.eqNullSafe(True).alias("held_out"))
+    blocks = Blocks.of(marked, block_bytes, _tokenized)
     walk, words = _walker(0, min_count), _tallied(_word_counts(blocks), min_count)
     n_train, n_words = (total or 0 for total in words.agg(F.sum("n_sent"), F.sum("n_owned")).first())
     levels = [words]
@@ -108,12 +121,34 @@ def score_with_suffix_tree(
     return _scores(blocks, mail, walk, n_train, n_words + 1)
 
 
-def _tokens(docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return Texts.of(docs["text"]).lowered().words().tokens()
+def _tokenized(docs: pa.RecordBatch) -> pa.RecordBatch:
+    """A block as one row: its packed tokens, and lists of its documents' ``doc_id`` and ``held_out``."""
+    tokens, offsets = Texts.of(docs["text"]).lowered().words().tokens()
+    keys, rows = _distinct(tokens)
+    lists = {"doc_id": docs["doc_id"], "held_out": pc.struct_field(docs["rest"], "held_out"), "offsets": offsets}
+    return pa.record_batch(
+        {
+            "keys": pack(keys, offsets_of([len(keys)]), ascending=True),
+            "rows": pack(rows, offsets_of([len(rows)])),
+            **{name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()},
+        }
+    )
+
+
+def _tokens(docs: pa.Table) -> _Tokens:
+    offsets = pc.list_flatten(docs["offsets"]).to_numpy()
+    return _Tokens(unpack(docs["keys"], ascending=True)[0].view(np.uint64), unpack(docs["rows"])[0], offsets)
+
+
+def _is_training(docs: pa.Table, tokens: _Tokens) -> np.ndarray:
+    return np.repeat(~pc.list_flatten(docs["held_out"]).to_numpy(), np.diff(tokens.offsets))
 
 
-def _is_training(docs: pa.Table, offsets: np.ndarray) -> np.ndarray:
-    return np.repeat(~pc.struct_field(docs["rest"], "held_out").to_numpy(), np.diff(offsets))
+def _ranks(marks: np.ndarray) -> np.ndarray:
+    """The number, from 0, of the latest mark. Narrow numbers make the look-ups that follow miss the cache less."""
+    ranks = np.cumsum(marks, dtype=np.int32 if len(marks) < 1 << 31 else np.int64)
+    ranks -= 1
+    return ranks
 
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,15 +157,18 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     Sorting values is faster than sorting indices, so each index rides in the low bits of its key.
     """
     low = np.uint64((1 << len(keys).bit_length()) - 1)
-    order = (np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64)) & low).view(np.int64)
-    ordered = keys[order]
+    tagged = keys & ~low
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low
+    order = tagged.view(np.int64)
+    ordered = keys.take(order)
     if (ordered[1:] < ordered[:-1]).any():  # Some keys differ in their low bits alone.
-        order = order[np.argsort(ordered, kind="stable")]
-        ordered = keys[order]
-    first, rows = np.ones(len(keys), bool), np.empty(len(keys), np.intp)
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order[mended], ordered[mended]
+    first = np.ones(len(keys), bool)
     first[1:] = ordered[1:] != ordered[:-1]
-    rows[order] = np.cumsum(first) - 1
-    return ordered[np.flatnonzero(first)], rows
+    return ordered.compress(first), _one_per_key(_ranks(first), order, len(keys)).astype(np.intp)
 
 
 def _one_per_key(values: np.ndarray, same_key: np.ndarray, n_keys: int) -> np.ndarray:
@@ -139,6 +177,12 @@ def _one_per_key(values: np.ndarray, same_key: np.ndarray, n_keys: int) -> np.nd
     return chosen
 
 
+def _examples(wanted: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each of the ``wanted`` phrases in turn, one index at which ``rows`` names it."""
+    found = np.flatnonzero(wanted.take(rows))
+    return _one_per_key(found, _ranks(wanted).take(rows.take(found)), np.count_nonzero(wanted))
+
+
 def _mail(topic: str, *answered: DataFrame) -> DataFrame:
     """The packed ``values`` of the answers' column ``topic``, addressed to the blocks that asked."""
     rows = reduce(DataFrame.union, answered)
@@ -163,25 +207,28 @@ def _walker(max_depth: int, min_count: int) -> _Walk:
     """Follow a block's tokens from the root down. The deepest level's pairs need not have been counted yet."""
 
     def walk(tokens, received):
-        def pairs(depth, keys):
-            (keys, rows), told = _distinct(keys), _told(received, "counts", depth)
+        def pairs(depth, keys, rows):
+            told = _told(received, "counts", depth)
             return _Phrases(keys, told >> 1, (told & 1).astype(bool)), rows
 
-        root, rows = _Phrases(np.uint64([0]), np.int64([0]), np.array([False])), np.zeros(len(tokens), np.intp)
-        level = _Level(0, np.arange(len(tokens)), root, rows, *pairs(0, tokens), np.array([True]))
+        n_places, is_end = len(tokens.rows), np.zeros(len(tokens.rows), bool)
+        is_end[tokens.offsets[1:] - 1] = True
+        root, rows = _Phrases(np.uint64([0]), np.int64([0]), np.array([False])), np.broadcast_to(0, n_places)
+        level = _Level(0, np.arange(n_places), root, rows, *pairs(0, tokens.keys, tokens.rows), np.array([True]))
         yield level
         for depth in range(1, max_depth + 1):
             frequent = level.pairs.counts >= min_count
             admitted = frequent.copy()
             if depth > 1:
                 # An end alone stands for the start of a text, and no context reaches back beyond it.
-                admitted[level.pair_rows[tokens[level.places] == END]] = False
-            chosen, goes_on = np.flatnonzero(admitted), np.flatnonzero(admitted[level.pair_rows])
-            contexts = _Phrases(*(column[chosen] for column in level.pairs))
-            places, rows = level.places[goes_on] + 1, (np.cumsum(admitted) - 1)[level.pair_rows[goes_on]]
-            places[places == len(tokens)] = 0
-            keys = tokens[places] ^ mix(contexts.keys)[rows]
-            level = _Level(depth, places, contexts, rows, *pairs(depth, keys), admitted[frequent])
+                admitted[level.pair_rows[is_end.take(level.places)]] = False
+            chosen, goes_on = np.flatnonzero(admitted), np.flatnonzero(admitted.take(level.pair_rows))
+            contexts = _Phrases(*(column.take(chosen) for column in level.pairs))
+            places = level.places.take(goes_on) + 1
+            places[places == n_places] = 0
+            rows = _ranks(admitted).take(level.pair_rows.take(goes_on)).astype(np.intp)
+            keys = tokens.keys.take(tokens.rows.take(places)) ^ mix(contexts.keys).take(rows)
+            level = _Level(depth, places, contexts, rows, *pairs(depth, *_distinct(keys)), admitted.compress(frequent))
             yield level
 
     return walk
@@ -192,10 +239,9 @@ def _word_counts(blocks: Blocks) -> DataFrame:
     space = blocks.whole_keys
 
     def count(block, docs):
-        tokens, offsets = _tokens(docs)
-        keys, rows = _distinct(tokens)
-        counts = np.bincount(rows[_is_training(docs, offsets)], minlength=len(keys))
-        return _at_depth(0, parcels(block, space, keys, counts=counts))
+        tokens = _tokens(docs)
+        counts = np.bincount(tokens.rows[_is_training(docs, tokens)], minlength=len(tokens.keys))
+        return _at_depth(0, parcels(block, space, tokens.keys, counts=counts))
 
     return blocks.map(count, f"{PARCELS}, depth long")
 
@@ -205,9 +251,9 @@ def _pair_counts(blocks: Blocks, mail: DataFrame, walk: _Walk) -> DataFrame:
     space = blocks.whole_keys
 
     def count(block, docs, received):
-        tokens, offsets = _tokens(docs)
+        tokens = _tokens(docs)
         *_, level = walk(tokens, received)
-        rows = level.pair_rows[_is_training(docs, offsets)[level.places]]
+        rows = level.pair_rows[_is_training(docs, tokens)[level.places]]
         counts = np.bincount(rows, minlength=len(level.pairs.keys))
         return _at_depth(level.depth, parcels(block, space, level.pairs.keys, counts=counts))
 
@@ -245,12 +291,13 @@ def _escape_counts(blocks: Blocks, mail: DataFrame, walk: _Walk) -> DataFrame:
     """For the ids of each block's contexts (``keys``), how many distinct tokens follow them (``escapes``)."""
 
     def count(block, docs, received):
-        _, *levels = walk(_tokens(docs)[0], received)
+        _, *levels = walk(_tokens(docs), received)
         sent = []
         for level in levels:
             ids = _context_ids(received, level)
-            rows = _one_per_key(level.context_rows, level.pair_rows, len(level.pairs.keys))
-            counts = np.bincount(rows, level.pairs.owned, len(ids))
+            narrow = level.context_rows.astype(np.min_scalar_type(len(ids)))
+            rows = _one_per_key(narrow, level.pair_rows, len(level.pairs.keys))
+            counts = np.bincount(rows.compress(level.pairs.owned), minlength=len(ids))
             sent.append(_at_depth(level.depth, parcels(block, _IDS, ids, counts=counts)))
         return pa.concat_tables(sent)
 
@@ -273,26 +320,33 @@ def _gains(blocks: Blocks, mail: DataFrame, walk: _Walk, n_train: int, n_outcome
     """
 
     def compare(block, docs, received):
-        root, *levels = walk(_tokens(docs)[0], received)
-        chances = ((root.pairs.counts - 1 + SMOOTHING) / (n_train - 1 + SMOOTHING * n_outcomes))[root.pair_rows]
-        suffixes, sent = np.zeros(len(chances), np.uint64), []
-        for level in levels:
+        root, *levels = walk(_tokens(docs), received)
+        # Only one place of each owned repeated pair is predicted, at its own depth and at all shorter ones.
+        examples = [_examples(level.pairs.owned & (level.pairs.counts > 1), level.pair_rows) for level in levels]
+        needed, chances = np.zeros(len(root.places), bool), np.zeros(len(root.places))
+        for level, own in zip(levels, examples):
+            needed[level.places[own]] = True
+        places = np.flatnonzero(needed)
+        counts = root.pairs.counts[root.pair_rows[places]]
+        chances[places] = (counts - 1 + SMOOTHING) / (n_train - 1 + SMOOTHING * n_outcomes)
+        suffixes, suffix_ids, sent = np.zeros(len(chances), np.intp), np.uint64([0]), []
+        for level, own in zip(levels, examples):
             ids, pairs, (_, totals, owned) = _context_ids(received, level), level.pairs, level.contexts
-            escapes = _told(received, "escapes", level.depth)
-            repeated = np.flatnonzero((pairs.counts > 1)[level.pair_rows])
-            places, rows, pair_rows = level.places[repeated], level.context_rows[repeated], level.pair_rows[repeated]
-            counts, shorter = pairs.counts[pair_rows], chances[places]
-            chances[places] = longer = (counts - 2 + escapes[rows] * shorter) / (totals[rows] - 1)
+            escapes, own_places = _told(received, "escapes", level.depth), level.places[own]
+            shorter, predicted = chances[own_places], np.flatnonzero(needed[level.places])
+            places, rows = level.places[predicted], level.context_rows[predicted]
+            counts = pairs.counts[level.pair_rows[predicted]]
+            chances[places] = (counts - 2 + escapes[rows] * chances[places]) / (totals[rows] - 1)
 
             if_single = np.log(np.maximum(escapes - 1, 1) / (totals - 1))
-            own = _one_per_key(np.arange(len(places)), pair_rows, len(pairs.keys))[pairs.owned & (pairs.counts > 1)]
-            differences = counts[own] * (np.log(longer[own] / shorter[own]) - if_single[rows[own]])
-            gains = owned * totals * if_single + np.bincount(rows[own], differences, len(ids))
-
-            parents = _one_per_key(suffixes[level.places], level.context_rows, len(ids))
-            suffixes[level.places] = ids[level.context_rows]
-            due = np.flatnonzero(owned | (gains != 0))
-            packed = parcels(block, _IDS, ids[due], gains=gains[due].view(np.uint64), parents=parents[due])
+            rows, counts = level.context_rows[own], pairs.counts[level.pair_rows[own]]
+            differences = counts * (np.log(chances[own_places] / shorter) - if_single[rows])
+            gains = owned * totals * if_single + np.bincount(rows, differences, len(ids))
+
+            due = owned | (gains != 0)
+            parents = suffix_ids[suffixes[level.places[_examples(due, level.context_rows)]]]
+            suffixes, suffix_ids = _one_per_key(level.context_rows, level.places, len(chances)), ids
+            packed = parcels(block, _IDS, ids[due], gains=gains[due].view(np.uint64), parents=parents)
             sent.append(_at_depth(level.depth, packed))
         return pa.concat_tables(sent)
 
@@ -333,26 +387,25 @@ def _scores(blocks: Blocks, mail: DataFrame, walk: _Walk, n_train: int, n_outcom
     """Interpolate the counts along each token's path through the tree, as far as its contexts are retained."""
 
     def score(_, docs, received):
-        tokens, offsets = _tokens(docs)
+        tokens = _tokens(docs)
         root, *levels = walk(tokens, received)
-        unigram_counts = root.pairs.counts[root.pair_rows]
-        base = (unigram_counts + SMOOTHING) / (n_train + SMOOTHING * n_outcomes)
-        chances, depths = base.copy(), np.zeros(len(tokens), np.int64)
+        base, offsets = (root.pairs.counts + SMOOTHING) / (n_train + SMOOTHING * n_outcomes), tokens.offsets
+        chances, depths = base[tokens.rows], np.zeros(len(tokens.rows), np.min_scalar_type(len(levels)))
         for depth, places, contexts, rows, pairs, pair_rows, _ in levels:
             escapes = _told(received, "escapes", depth)
-            retained = np.flatnonzero((escapes > 0)[rows] & (depths[places] == depth - 1))
-            places, rows, pair_counts = places[retained], rows[retained], pairs.counts[pair_rows[retained]]
-            escaped = escapes[rows] * chances[places]
-            chances[places] = (np.maximum(pair_counts - 1, 0) + escaped) / contexts.counts[rows]
+            retained = np.flatnonzero((escapes > 0).take(rows) & (depths.take(places) == depth - 1))
+            places, rows, pair_rows = (column.take(retained) for column in (places, rows, pair_rows))
+            escaped = escapes.take(rows) * chances.take(places)
+            chances[places] = (np.maximum(pairs.counts.take(pair_rows) - 1, 0) + escaped) / contexts.counts.take(rows)
             depths[places] = depth
         return pa.table(
             {
-                "doc_id": docs["doc_id"],
-                "held_out": pc.struct_field(docs["rest"], "held_out"),
+                "doc_id": pc.list_flatten(docs["doc_id"]),
+                "held_out": pc.list_flatten(docs["held_out"]),
                 "n_tokens": np.diff(offsets),
-                "n_known": segment_sums(unigram_counts > 0, offsets),
-                "train_tokens": np.full(len(docs), n_train),
-                "base_score": segment_sums(np.log10(base), offsets),
+                "n_known": segment_sums((root.pairs.counts > 0)[tokens.rows], offsets),
+                "train_tokens": np.full(len(offsets) - 1, n_train),
+                "base_score": segment_sums(np.log10(base)[tokens.rows], offsets),
                 "score": segment_sums(np.log10(chances), offsets),
                 "mean_depth": segment_sums(depths, offsets) / np.diff(offsets),
             }

@@ -1,6 +1,7 @@
 """Words, hashes and parcels, and corpus-wide counts that stay balanced and survive failing tasks."""
 
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,21 @@ def test_short_and_long_parcels_come_back_unchanged(lengths, ascending):
     assert list(map(list, restored)) == [list(values), list(offsets)]
 
 
+def test_short_parcels_of_small_counts_take_about_a_byte_per_count():
+    packed = pack(np.arange(100), np.arange(0, 101, 10))
+    assert [len(parcel) for parcel in packed.to_pylist()] == [12] * 10
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 300), st.integers(0, 63))), st.booleans())
+def test_parcels_with_numbers_of_different_sizes_are_unpacked_together(shapes, ascending):
+    rng = np.random.default_rng(0)
+    sent = [rng.integers(0, 1 << bits, length) for length, bits in shapes]
+    column = pa.chunked_array([pack(values, offsets_of([len(values)]), ascending) for values in sent], pa.binary())
+    values, offsets = unpack(column, ascending)
+    assert [list(values[start:end]) for start, end in pairwise(offsets)] == list(map(list, sent))
+
+
 def test_a_hot_word_is_counted_right_in_bounded_blocks_although_tasks_fail(spark):
     def words(docs):
         return Texts.of(docs["text"]).words().hashes()

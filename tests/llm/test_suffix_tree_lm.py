@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from lotfolio.llm.blocks import Blocks
 from lotfolio.llm.frames import is_held_out
 from lotfolio.llm.queries import language_model_scores
 from lotfolio.llm.suffix_tree_lm import _distinct, score_with_suffix_tree
@@ -119,6 +120,21 @@ def test_other_depths_with_blocks_that_have_no_training_text_or_no_context(spark
         assert scores == pytest.approx(tree.scores(texts[doc_id]), rel=1e-9)
 
 
+def test_no_pass_over_the_stored_blocks_splits_the_texts_again(spark, monkeypatch):
+    map_with = Blocks.map_with
+
+    def without_texts(blocks, mail, work, schema):
+        def blind(block, docs, received):
+            return work(block, docs.select([name for name in docs.column_names if name != "text"]), received)
+
+        return map_with(blocks, mail, blind, schema)
+
+    monkeypatch.setattr(Blocks, "map_with", without_texts)
+    rows = list(enumerate(["The cat sat down", "a cat ran off", None] * 12))
+    result = score_with_suffix_tree(documents(spark, rows), is_held_out(10)).collect()
+    assert_equals_plain_tree(result, rows)
+
+
 def test_keys_that_differ_only_in_their_low_bits_stay_apart():
     keys, rows = _distinct(np.uint64([3, 1 << 63, 1, 3, 2, 1]))
     assert (keys.tolist(), rows.tolist()) == ([1, 2, 3, 1 << 63], [2, 3, 0, 2, 1, 0])
