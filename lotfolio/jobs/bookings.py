@@ -5,12 +5,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotfolio.operators.lots import open_lots, open_positions
 from lotfolio.operators.relational import hashed_if_it_fits
-from lotfolio.operators.trades import PER_ACCOUNT, is_booked_by
+from lotfolio.operators.trades import PER_ACCOUNT, is_booked_by, on_buys, on_sells
 from lotfolio.operators.valuation import POSITION
 from lotfolio.runtime import checkpoint
 from lotfolio.schemas import LEDGER, Schema, require_columns
@@ -87,12 +87,13 @@ class LedgerView:
         trades = FolderLog(table.spark, f"{table.path}_trades", schema, keys, partitioned_by=PER_ACCOUNT)
         return cls(trades, table, derive)
 
-    def book(self, batch: DataFrame) -> None:
+    def book(self, batch: DataFrame, may_recur: Column | bool = True) -> None:
         """Merge the trades of both sides that are not booked yet, and pass over the others.
 
         A trade counts as booked only once the table reflects it, so a stopped batch is simply done again.
+        ``may_recur`` must hold for every booked trade whose side and id are in the batch.
         """
-        new = checkpoint(self.trades.unseen(batch.where(F.col("asset").isNotNull())))
+        new = checkpoint(self.trades.unseen(batch.where(F.col("asset").isNotNull()), may_recur))
         if not self.trades.exists():
             self.table.replace(self._derived(new))
         elif new.isEmpty():
@@ -107,11 +108,25 @@ class LedgerView:
 
         Trades without a booking day go into the first batch. What is new is decided by side and id,
         never by date, so a row may arrive at any time with any booking day.
+
+        What follows the first batch is taken from the ledgers once and stored as one table, so each later
+        batch also searches the booked ids once, and not once per ledger.
         """
-        for cutoff in sorted(cutoffs):
-            self.book(trades.where(is_booked_by(cutoff)))
+        may_recur = True
+        for number, cutoff in enumerate(sorted(cutoffs)):
+            self.book(trades.where(is_booked_by(cutoff)), may_recur)
             trades = trades.where(~is_booked_by(cutoff))
-        self.book(trades)
+            if number == 0:
+                trades, may_recur = _set_aside(trades.select(*self.trades.schema, "booked_on"))
+        self.book(trades, may_recur)
 
     def _derived(self, trades: DataFrame) -> DataFrame:
         return self.derive(trades.where("side = 'buy'"), trades.where("side = 'sell'"), PER_ACCOUNT)
+
+
+def _set_aside(trades: DataFrame) -> tuple[DataFrame, Column]:
+    """Store ``trades``, and give a filter that drops only trades whose id lies below all of theirs on its side."""
+    lowest, ids = Observation(), F.col("trade_id").cast(LOT["trade_id"])
+    trades = checkpoint(trades.observe(lowest, F.min(on_buys(ids)).alias("buy"), F.min(on_sells(ids)).alias("sell")))
+    buys, sells = ((F.col("side") != side) | (F.col("trade_id") >= first) for side, first in lowest.get.items())
+    return trades, buys & sells

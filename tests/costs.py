@@ -1,8 +1,11 @@
-"""What a job costs in tasks and shuffles."""
+"""What a job costs in tasks, scans and shuffles."""
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lotfolio.runtime import written_out
 
@@ -39,3 +42,24 @@ def tasks_of_steps(monkeypatch, module) -> list[int]:
 
     monkeypatch.setattr(module, "written_out", counting)
     return tasks
+
+
+@contextmanager
+def scanned_paths(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that gains, when the block ends, the first path of each Parquet scan in the final plans that it ran."""
+    history, paths = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last_plan() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId() if history.executionsCount() else -1
+
+    before = last_plan()
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        yield paths
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    for plan in range(before + 1, last_plan() + 1):
+        nodes = history.planGraph(plan).allNodes()
+        for node in map(nodes.apply, range(nodes.size())):
+            paths += re.findall(r"^FileScan parquet .*? paths\)\[([^],]+)", node.desc())
