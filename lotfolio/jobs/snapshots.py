@@ -12,10 +12,10 @@ from lotfolio.files import exists, make_marker, remove_own
 from lotfolio.functions.dates import day_literal
 from lotfolio.functions.numbers import money_sum
 from lotfolio.jobs.portfolio import Exclusions, value_positions
-from lotfolio.operators.relational import fingerprint
-from lotfolio.operators.trades import PER_ACCOUNT, is_booked_by
-from lotfolio.operators.valuation import VALUATION
-from lotfolio.runtime import release, written_out
+from lotfolio.operators.relational import fingerprint, lookup
+from lotfolio.operators.trades import PER_ACCOUNT, all_trades, is_booked_by
+from lotfolio.operators.valuation import POSITION, VALUATION
+from lotfolio.runtime import checkpoint, release, written_out
 from lotfolio.schemas import Schema, conform
 from lotfolio.sinks.editions import Edition, Editions, draft, read_folders
 from lotfolio.sinks.folder_table import FolderTable
@@ -62,15 +62,15 @@ class SnapshotHistory:
         rows = positions.unionByName(condensed.withColumn("grain", F.lit("account")), allowMissingColumns=True)
         return rows.select("as_of", *PER_ACCOUNT, "grain", "positions", "total_quantity", *_AMOUNTS)
 
-    def publish(self, day: date, valuation: DataFrame) -> None:
+    def publish(self, day: date, valuation: DataFrame) -> str:
         """Make ``valuation`` the snapshot of ``day``, all or nothing, and then let the older ones expire.
 
-        A day that is already stored with the same rows is not written again.
+        A day that is already stored with the same rows is not written again. Returns the folder of the snapshot.
         """
         rows = conform(valuation.withColumn("as_of", day_literal(day)), DATED_POSITION, "valuation")
         newest, before = self._editions.newest(), self._whole()
         if same_day := [edition for edition in before if edition.label == day.isoformat()]:
-            rows = written_out(rows)
+            rows, folder = written_out(rows), same_day[0].folder
         if not same_day or fingerprint(rows) != fingerprint(self._positions(same_day)):
             with self._editions.writing(day.isoformat(), after=newest) as folder:
                 draft(rows).parquet(folder)
@@ -78,6 +78,7 @@ class SnapshotHistory:
         for edition in reversed(self._whole()[self.keep :]):
             self._condense(edition)
         self._free(still_read=before[:1])
+        return folder
 
     def superseded(self) -> list[str]:
         """The folders of expired, replaced and unfinished snapshots that are still there, in the order to remove.
@@ -104,7 +105,9 @@ class SnapshotHistory:
 
     def _condense(self, edition: Edition) -> None:
         sums = (money_sum(name).alias(name) for name in _AMOUNTS)
-        totals = self._positions([edition]).groupBy(*_ACCOUNT_DAY).agg(F.count("*").alias("positions"), *sums)
+        # A sum of doubles depends on their order, so they are added by asset, however the files are laid out.
+        in_order = self._positions([edition]).repartition("account_id").sortWithinPartitions(*PER_ACCOUNT)
+        totals = in_order.groupBy(*_ACCOUNT_DAY).agg(F.count("*").alias("positions"), *sums)
         day = self.spark.range(1).select(day_literal(date.fromisoformat(edition.label)).alias("as_of"))
         self._totals.replace_matching(totals, day)
         make_marker(self.spark, f"{edition.folder}/{_CONDENSED}")
@@ -140,10 +143,35 @@ def run_daily_snapshots(
 ) -> None:
     """Value all accounts on each day from the trades booked by then, and publish the days in order.
 
-    After a stop, the same call goes on with the last day that was stored.
+    After a stop, the same call goes on with the last day that was stored. Only the first day nets the whole
+    ledgers. The others net the positions with bookings in those days, and carry the rest over at new prices.
     """
     (buys, sells), last_day = tables.ledgers, history.last_day() or date.min
-    for day in sorted(day for day in days if day >= last_day):
+    days, carried = sorted(day for day in days if day >= last_day), None
+    for day in days:
         booked = tables.replacing(buys=buys.where(is_booked_by(day)), sells=sells.where(is_booked_by(day)))
-        history.publish(day, value_positions(booked, day, PER_ACCOUNT, excluded))
+        folder = history.publish(day, value_positions(booked, day, PER_ACCOUNT, excluded, carried=carried))
         log.info("Stored the snapshot of %s", day)
+        if carried is None and day < days[-1]:
+            snapshot = read_folders(history.spark, DATED_POSITION, folder)
+            carried, buys, sells = _carry_over(snapshot, buys, sells, day, days[-1])
+
+
+def _carry_over(
+    snapshot: DataFrame, buys: DataFrame, sells: DataFrame, day: date, until: date
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The positions of ``day`` without a further booking up to ``until``, and the purchases and sales of all others.
+
+    Trades without an account match nothing in a join, so they always count among the others. The columns that
+    netting does not use come back null.
+    """
+    trades = all_trades(buys.drop("note"), sells.select(*PER_ACCOUNT, "quantity", "booked_on"))
+    trades = trades.where(F.col("asset").isNotNull() & is_booked_by(until))
+    changing = checkpoint(trades.where(~is_booked_by(day)).select(*PER_ACCOUNT).distinct())
+
+    has_account = F.col("account_id").isNotNull()
+    positions = snapshot.where(has_account).select(*PER_ACCOUNT, *POSITION)
+    carried = checkpoint(lookup(positions, changing, PER_ACCOUNT, "left_anti"))
+    marked = lookup(trades, changing.withColumn("changes", F.lit(True)), PER_ACCOUNT)
+    others = checkpoint(marked.where(F.col("changes") | ~has_account).drop("changes")).withColumn("note", F.lit(None))
+    return carried, others.where("side = 'buy'"), others.where("side = 'sell'")
