stream_trade_slippage: match a batch without reading it back

Symptom: Each batch joined its purchases to the tickers twice, stored both sides, and then read them back through two semi joins to match them.
Evidence: At ten times sf0.1 the job read 16,613,062 rows in 31 stages; 4,494,625 of them were purchases and closes that the same batch had just written.
Fix: Compute the batch's purchases and current closes once and use them for both the match and the stored tables. Only earlier batches' rows are read, and no days are looked up while nothing is stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1283 -> 824 s, shuffle 3.82 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 9.90 -> 6.04 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6165 -> 4450 s, shuffle 24.72 -> 19.52 GB, spill 7.58 -> 5.29 GB, read 57.84 -> 35.24 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 776 -> 671 MB; with hot keys, at 1 GB of input CPU 1143 -> 863 s, shuffle 3.81 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 9.82 -> 6.00 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -10,7 +10,8 @@ from lotfolio.operators.quotes import SYMBOL_DAY
 from lotfolio.operators.relational import broadcast_if_small, latest_per_key, lookup
 from lotfolio.operators.tickers import listed_assets
 from lotfolio.operators.trades import all_trades, dated
-from lotfolio.schemas import TRADE_DECIMAL, Schema
+from lotfolio.runtime import checkpoint
+from lotfolio.schemas import TRADE_DECIMAL, Schema, conform
 from lotfolio.sinks.folder_table import FolderLog, FolderTable
 from lotfolio.sources.uploads import accepted_trades, convert_uploads, refused_uploads
 from lotfolio.streaming.live_table import LiveTable
@@ -61,13 +62,19 @@ def live_slippage(buys: DataFrame, quotes: DataFrame, tickers: DataFrame, output
     def match(batch: DataFrame) -> None:
         new_closes = batch.where(F.col("seq").isNotNull()).select(*_CLOSE)
         new_buys = batch.where(F.col("trade_id").isNotNull()).drop("ticker")
-        new_purchases = lookup(new_buys, listed_assets(tickers), "asset", "inner")
-        touched = broadcast_if_small(new_purchases.select(*SYMBOL_DAY).union(new_closes.select(*SYMBOL_DAY)).distinct())
-        purchases.add(new_purchases)
-        closes.upsert(latest_per_key(closes.read(touched).union(new_closes), SYMBOL_DAY, ["seq"]))
+        listed = lookup(new_buys, listed_assets(tickers), "asset", "inner")
+        new_purchases = checkpoint(conform(listed, _PURCHASE, "purchases"))
+        touched = new_purchases.select(*SYMBOL_DAY).union(new_closes.select(*SYMBOL_DAY)).distinct()
+        # While nothing is stored, there are no days to look up and no ids to pass over.
+        if purchases.exists():
+            touched, new_purchases = broadcast_if_small(touched), checkpoint(purchases.unseen(new_purchases))
+        day_closes = checkpoint(latest_per_key(closes.read(touched).union(new_closes), SYMBOL_DAY, ["seq"]))
+        matched = lookup(purchases.read(touched).union(new_purchases), day_closes, SYMBOL_DAY, "inner")
         slippage = F.col("quantity") * (F.col("unit_price") - F.col("close_price"))
-        matched = lookup(purchases.read(touched), closes.read(touched), SYMBOL_DAY, "inner")
+        # The matches come first, since storing the purchases may free files that they are read from.
         matches.upsert(matched.withColumn("slippage", slippage))
+        purchases.append(new_purchases)
+        closes.upsert(day_closes)
 
     priced_buys = (
         dated(buys)
